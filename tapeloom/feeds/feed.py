@@ -37,14 +37,14 @@ class Feed:
     convert: Callable[[DataFrame], DataFrame]
 
     def parse(self, payloads: DataFrame) -> "ParsedFeed":
-        """Judge this feed's rows of a payload table."""
+        """Inspect this feed's rows of a payload table."""
         inspected = self.inspect(payloads.where(F.col("feed") == self.name))
         rejected_body = F.when(F.col("reason").isNotNull(), F.col("body").cast("binary"))
         judged = inspected.select(*_ORIGIN, "reason", "records", rejected_body.alias("body"))
         return ParsedFeed(self, judged)
 
     def read(self, spark: SparkSession, data_dir: str) -> "ParsedFeed":
-        """Judge everything that has landed for this feed."""
+        """Inspect everything that has landed for this feed."""
         return self.parse(read_table(spark, data_dir, self.table))
 
 

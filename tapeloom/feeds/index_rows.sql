@@ -22,7 +22,7 @@ judged AS (
         ) AS bad_figures
     FROM split
 )
-SELECT feed, width, payload_id, row_no, market_id, trade_day, try_cast(figures AS DOUBLE[]) AS numbers
+SELECT feed, width, payload_id, row_no, market_id, trade_day, try(figures::DOUBLE[]) AS numbers
 FROM judged
 QUALIFY bool_and(coalesce(year(trade_day) <= 9999, false) AND len(bad_figures) = 0)
     OVER (PARTITION BY payload_id)

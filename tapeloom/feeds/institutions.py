@@ -10,9 +10,9 @@ from tapeloom.functions.text import without_commas
 from tapeloom.sources.documents import is_rectangular, widest_row, with_envelope
 from tapeloom.sources.tables import is_answered
 
-# Names in the amounts table: its first column "unit", its column "net", its last row "total".
+# Names in the amounts table: its first column "unit", its usual amounts, its last row "total".
 UNIT_FIELD = "單位名稱"
-NET_FIELD = "買賣差額"
+AMOUNT_FIELDS = {"bought_amount": "買進金額", "sold_amount": "賣出金額", "net_amount": "買賣差額"}
 TOTAL_UNIT = "合計"
 
 STOCK_FIELDS = ("block_mark", "stock_code", "stock_name", "buy_shares", "sell_shares", "net_shares")

@@ -18,7 +18,7 @@ from tapeloom.sources.tables import is_answered
 # "Net of long and short": with the foreign investors' name, it marks the positions table.
 NET_WORD = "多空淨額"
 
-POSITION_FIELDS = tuple(f"{investor}_{side}" for investor in INVESTORS for side in ("long", "short"))
+POSITION_FIELDS = tuple(f"{kind}_{side}" for kind in INVESTORS for side in ("long", "short"))
 
 _HEADER_ROWS = 2
 _LABEL_CELLS = 3

@@ -26,7 +26,7 @@ def _inspect(payloads: DataFrame) -> DataFrame:
 
 
 def _number(name: str) -> Column:
-    """A point's member if it is a JSON number. As JSON text, a string keeps its quotes and fails."""
+    """A point's member if it is a JSON number. As JSON text, a string keeps its quotes."""
     return F.to_json(F.try_variant_get("record", f"$.{name}", "variant")).try_cast("double")
 
 
@@ -36,7 +36,7 @@ def _convert(records: DataFrame) -> DataFrame:
         "payload_id",
         "row_no",
         "market_id",
-        F.date_from_unix_date(F.col("epoch_day").try_cast("int")).cast("string").alias("ratio_date"),
+        F.expr("string(date_from_unix_date(int(epoch_day)))").alias("ratio_date"),
         _number("y").alias("ratio"),
     )
 

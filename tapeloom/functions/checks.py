@@ -10,8 +10,7 @@ def first_failure(**requirements: Column) -> Column:
     Each keyword names the fault and gives the condition that rules it out, as in
     ``first_failure(bad_width=F.size("cells") == 15)``.
     """
-    (fault, holds), *others = requirements.items()
-    verdict = F.when(~holds.eqNullSafe(True), fault)
-    for fault, holds in others:
-        verdict = verdict.when(~holds.eqNullSafe(True), fault)
+    verdict = None
+    for fault, holds in reversed(requirements.items()):
+        verdict = F.when(holds, verdict).otherwise(fault)
     return verdict

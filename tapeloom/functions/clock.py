@@ -41,8 +41,9 @@ def _moment(year: Column, month: Column, day: Column, *time: Column) -> Column:
 
 def _digit_pairs(digits: Column) -> tuple[Column, Column, Column]:
     """Split ``yyyyMMdd`` or ``HHmmss`` digits into their three numbers."""
-    number = digits.cast("int")
-    return (number / 10000).cast("int"), (number / 100).cast("int") % 100, number % 100
+    number, pair = digits.cast("int"), F.lit(100)
+    upper = F.call_function("div", number, pair)
+    return F.call_function("div", upper, pair), F.pmod(upper, pair), F.pmod(number, pair)
 
 
 def compact_date(text: ColumnOrName) -> Column:

@@ -5,7 +5,6 @@ also let in ``NaN``, ``Infinity`` and exponents, which then win every maximum.
 """
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tapeloom.functions import ColumnOrName, as_column
 from tapeloom.functions.text import matches_trimmed, trimmed_match

@@ -23,11 +23,6 @@ def trim(text: ColumnOrName) -> Column:
     return F.btrim(F.trim(text), F.lit(WHITE_SPACE))
 
 
-def trim_to_null(text: ColumnOrName) -> Column:
-    """The trimmed text, or null if nothing is left."""
-    return F.nullif(trim(text), F.lit(""))
-
-
 def _padded(pattern: str) -> str:
     return rf"^{_PADDING}{pattern}{_PADDING}\z"
 
@@ -48,7 +43,7 @@ def without_commas(text: ColumnOrName) -> Column:
 
 
 def without_brackets(text: ColumnOrName) -> Column:
-    """Remove every part in round ASCII brackets, with the white space before it."""
+    """Remove every part in ASCII parentheses, with the white space before it."""
     return F.regexp_replace(text, rf"{_PADDING}\([^)]*\)", "")
 
 

@@ -123,5 +123,5 @@ def _distances(centres: np.ndarray) -> Column:
 
 def _nearest(centres: np.ndarray) -> Column:
     """The index of the nearest centre, the first of them on a tie."""
-    ranked = F.transform(_distances(centres), lambda far, index: F.struct(far, index.alias("index")))
+    ranked = F.transform(_distances(centres), lambda far, at: F.struct(far, at.alias("index")))
     return F.array_min(ranked)["index"]

@@ -74,7 +74,9 @@ def standardise(days: DataFrame, columns: Sequence[str], min_days: int) -> DataF
     Where most days are equal and the median deviation is 0, the mean deviation stands in.
     """
     product = Window.partitionBy("product")
-    centred = days.withColumns({name: F.col(name) - F.median(name).over(product) for name in columns})
+    centred = days.withColumns(
+        {name: F.col(name) - F.median(name).over(product) for name in columns}
+    )
     scores = {}
     for name in columns:
         spread = F.coalesce(

@@ -60,7 +60,8 @@ def _fit(squares: np.ndarray) -> tuple[float, float, float, float]:
         allowed = (alphas >= 0) & (betas >= 0) & (alphas + betas <= MAX_PERSISTENCE)
         alphas, betas = np.abs(alphas[allowed]), np.abs(betas[allowed])
         variances = _variances(squares, alphas, betas)
-        likelihoods = -0.5 * (np.log(variances[:-1]) + squares[:, None] / variances[:-1]).sum(axis=0)
+        known = variances[:-1]
+        likelihoods = -0.5 * (np.log(known) + squares[:, None] / known).sum(axis=0)
         best = likelihoods.argmax()
         alpha, beta = alphas[best], betas[best]
     return alpha, beta, likelihoods[best], np.sqrt(variances[-1, best])

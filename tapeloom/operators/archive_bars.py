@@ -43,4 +43,4 @@ def front_month_archive_bars(summaries: DataFrame) -> DataFrame:
 def dropped_front_month_lines(lines: DataFrame) -> DataFrame:
     """The front-month lines that are in no bar, each with its ``reason``."""
     faulty = lines.withColumn("reason", tick_fault()).dropna(subset="reason")
-    return of_least_expiry(faulty, lines.where(is_monthly()))
+    return of_least_expiry(faulty, lines, is_monthly())

@@ -73,7 +73,9 @@ def return_correlations(
         F.sqrt(_comoment("squares_a", "sum_a", "sum_a") * _comoment("squares_b", "sum_b", "sum_b")),
     )
     correlation = F.when(F.col("both_vary"), F.nanvl(correlation, F.lit(None)))
-    return pairs.select("product_a", "product_b", "shared_minutes", correlation.alias("correlation"))
+    return pairs.select(
+        "product_a", "product_b", "shared_minutes", correlation.alias("correlation")
+    )
 
 
 def _comoment(products: str, left_sum: str, right_sum: str) -> Column:
@@ -141,7 +143,7 @@ def _tile_sums(tile: pa.Table) -> pa.Table:
     left_first = left.products[:, None] < right.products[None, :]
     rows, columns = np.nonzero((shared > 0) & (left_first | (low != high)))
     left_sums = _side_sums(left, right, shared)
-    right_sums = left_sums if low == high else _side_sums(right, left, shared)
+    right_sums = left_sums if low == high else _side_sums(right, left, shared.T)
     sides = zip(
         ("product", "sum", "squares", "constant"),
         (left.products[rows], *left_sums[:, rows, columns]),

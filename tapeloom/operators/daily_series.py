@@ -28,7 +28,8 @@ def index_closes(index_store: DataFrame) -> DataFrame:
 def index_log_returns(index_store: DataFrame) -> DataFrame:
     """The closes with ``log_return`` since the close before, whatever the gap; null at first."""
     previous = F.lag("close_price").over(market_history())
-    return index_closes(index_store).withColumn("log_return", F.log(F.col("close_price") / previous))
+    log_return = F.log(F.col("close_price") / previous)
+    return index_closes(index_store).withColumn("log_return", log_return)
 
 
 def net_positions(oi_store: DataFrame) -> DataFrame:
@@ -55,5 +56,8 @@ def net_positions(oi_store: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("market_id", "investor").orderBy("trade_day")
     change = F.col("net_lots") - F.lag("net_lots").over(by_day)
     return positions.withColumns(
-        {"previous_day": F.lag("trade_day").over(by_day), "net_change": change.cast("decimal(24,2)")}
+        {
+            "previous_day": F.lag("trade_day").over(by_day),
+            "net_change": change.cast("decimal(24,2)"),
+        }
     )

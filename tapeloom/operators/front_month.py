@@ -15,18 +15,19 @@ def is_monthly() -> Column:
     return F.col("expiry").rlike(r"^[0-9]{6}\z")
 
 
-def of_least_expiry(lines: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The lines of one product whose expiry is their day's least among ``candidates``.
+def of_least_expiry(lines: DataFrame, among: DataFrame, qualifies: Column) -> DataFrame:
+    """The lines of one product whose expiry is the day's least that qualifies in ``among``.
 
     The choice has one row per calendar day, so it is broadcast and the lines are not shuffled.
     """
-    chosen = candidates.groupBy("file_day").agg(F.min("expiry").alias("expiry"))
+    expiries = among.groupBy("file_day", "expiry").agg(F.bool_or(qualifies).alias("qualifies"))
+    chosen = expiries.where("qualifies").groupBy("file_day").agg(F.min("expiry").alias("expiry"))
     return lines.join(F.broadcast(chosen), ["file_day", "expiry"], "semi").select(lines.columns)
 
 
 def least_expiry_bars(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the bars of the least expiry. Bars are few enough for a window: one a minute."""
-    least = F.min("expiry").over(Window.partitionBy(*keys))
+    """Per key, the bars of the least monthly expiry. A window holds a day's minutes, not trades."""
+    least = F.min(F.when(is_monthly(), F.col("expiry"))).over(Window.partitionBy(*keys))
     return bars.withColumn("least", least).where(F.col("expiry") == F.col("least")).drop("least")
 
 
@@ -34,13 +35,12 @@ def front_month_trades(ticks: DataFrame, product: str) -> DataFrame:
     """The front-month trades of one product on the raw tape."""
     lines = lines_of_product(ticks, product)
     # Copies cannot change a minimum, so the choice is made without shuffling them away.
-    candidates = typed_lines(lines).where(is_trade() & is_monthly())
-    return of_least_expiry(trades_of(lines), candidates)
+    return of_least_expiry(trades_of(lines), typed_lines(lines), is_trade() & is_monthly())
 
 
 def front_month_minute_bars(trades: DataFrame) -> DataFrame:
     """The minute bars of every product's front month, in one pass over the trades."""
-    bars = least_expiry_bars(minute_bars(trades.where(is_monthly())), PRODUCT_DAY)
+    bars = least_expiry_bars(minute_bars(trades), PRODUCT_DAY)
     return bars.select(*PRODUCT_DAY, "bar_end", "expiry", *BAR_VALUES)
 
 

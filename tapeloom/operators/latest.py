@@ -4,7 +4,7 @@ All of these discard the losers before the shuffle, so a key with many versions
 network traffic than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,12 +17,23 @@ def latest(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFr
 
     ``order`` must not be null and must tell a key's rows apart.
     """
+    return _chosen(F.max_by, rows, keys, order)
+
+
+def earliest(rows: DataFrame, keys: Sequence[str], *order: ColumnOrName) -> DataFrame:
+    """Like :func:`latest`, but the row that comes first."""
+    return _chosen(F.min_by, rows, keys, order)
+
+
+def _chosen(
+    choose: Callable, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
     values = [name for name in rows.columns if name not in keys]
     if len(order) == 1:
         # Column by column, numbers are hash-aggregated and unused columns are never read.
-        winners = rows.groupBy(*keys).agg(*(F.max_by(name, *order).alias(name) for name in values))
+        winners = rows.groupBy(*keys).agg(*(choose(name, *order).alias(name) for name in values))
     else:
-        winner = F.max_by(F.struct(*values), F.struct(*order)).alias("winner")
+        winner = choose(F.struct(*values), F.struct(*order)).alias("winner")
         winners = rows.groupBy(*keys).agg(winner).select(*keys, "winner.*")
     return winners.select(rows.columns)
 

@@ -47,17 +47,17 @@ def spikes(trades: DataFrame, reach: int, seconds: int, percent: int) -> DataFra
     middles = [F.get("near", F.floor((F.size("near") - back) / 2).cast("int")) for back in (0, 1)]
     twice_median, twice_price = middles[0] + middles[1], F.col("exact_price") * 2
     is_spike = F.abs(twice_price - twice_median) * 100 > twice_median * percent
-    spike = F.struct(
-        (twice_median.cast("double") / 2).alias("median_price"), F.size("near").alias("neighbours")
-    )
+    neighbours = F.when(F.col(IS_OWN) & stands_out, F.array(F.sort_array(near["exact_price"])))
     return (
         series.rows.withColumn("quote", F.struct("tick_time", "price", "exact_price"))
         .withColumns(beside)
-        .where(F.col(IS_OWN) & stands_out)
-        .withColumn("near", F.sort_array(near["exact_price"]))
-        .withColumn("spike", F.when((F.size("near") >= MIN_NEIGHBOURS) & is_spike, spike))
-        .where(F.col("spike").isNotNull())
-        .select("tick_id", *INSTRUMENT_DAY, "tick_time", "price", "spike.*")
+        .withColumn("near", F.explode(neighbours))
+        .where((F.size("near") >= MIN_NEIGHBOURS) & is_spike)
+        .select(
+            *("tick_id", *INSTRUMENT_DAY, "tick_time", "price"),
+            (twice_median.cast("double") / 2).alias("median_price"),
+            F.size("near").alias("neighbours"),
+        )
     )
 
 

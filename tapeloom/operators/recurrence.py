@@ -5,7 +5,6 @@ segment is summarised in parallel without knowing the state it will start in. Th
 a series are chained into those states, and then all segments run in parallel.
 """
 
-import pickle
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -14,6 +13,7 @@ from typing import Any, Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -57,13 +57,14 @@ def _states_at_cuts(series: Series, column: str, rule: Recurrence) -> DataFrame:
 
     def summarise(rows: pa.Table) -> pa.Table:
         summary = rule.summarise(rule.read(rows.sort_by(PLACE)[column].combine_chunks()))
-        return rows.select(located).slice(0, 1).append_column("summary", [[pickle.dumps(summary)]])
+        first_row = rows.select(located).slice(0, 1)
+        return first_row.append_column("summary", [[cloudpickle.dumps(summary)]])
 
     def chain(summaries: pa.Table) -> pa.Table:
         summaries, state, states = summaries.sort_by("resumes_at"), None, []
         for summary in summaries["summary"].to_pylist():
-            state = rule.skip(state, pickle.loads(summary))
-            states.append(pickle.dumps(state))
+            state = rule.skip(state, cloudpickle.loads(summary))
+            states.append(cloudpickle.dumps(state))
         return pa.table({PLACE: summaries["resumes_at"], "state": states})
 
     return (
@@ -91,7 +92,7 @@ def _run_segment(
         for start, end in pairwise([0, *(np.flatnonzero(starts[1:]) + 1), len(batch)]):
             if starts[start]:
                 saved = handed_over[start].as_py()
-                state = saved and pickle.loads(saved)
+                state = saved and cloudpickle.loads(saved)
             outputs, state = rule.run(state, values[start:end])
             stretches.append(outputs)
         last_key = [batch[name][-1] for name in keys]

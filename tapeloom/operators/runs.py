@@ -16,7 +16,7 @@ def runs_of_trading_days(rows: DataFrame, calendar: DataFrame, keys: Sequence[st
     """
     trading_days = calendar.where("is_trading").select(
         F.col("calendar_day").alias("trade_day"),
-        F.row_number().over(Window.partitionBy("is_trading").orderBy("calendar_day")).alias("day_no"),
+        F.row_number().over(Window.orderBy("calendar_day")).alias("day_no"),
     )
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("day_no"))
     return (

@@ -90,7 +90,9 @@ def _outcomes(days: tuple[dt.date, ...], bars: DataFrame, opened: DataFrame) ->
         F.count("bar_end").alias("bars"),
     )
     shortfall = first_failure(
-        missing=F.col("archives") > 0, failed=F.col("readable_archives") > 0, empty=F.col("bars") > 0
+        missing=F.col("archives") > 0,
+        failed=F.col("readable_archives") > 0,
+        empty=F.col("bars") > 0,
     )
     return counts.select(
         "file_day",

@@ -26,7 +26,7 @@ from tapeloom.sources.archives import (
     open_archives,
     read_archives,
 )
-from tapeloom.workspace import cached, checkpoint, output_folder
+from tapeloom.workspace import cached, checkpoint, output_folder, side_by_side
 
 
 def tick_archive_bars(
@@ -54,10 +54,13 @@ def publish_bar_files(
     blocks = checkpoint(open_archives(archives, containing=product))
     opened, lines = inventory(blocks), product_lines(blocks, product)
     days = days or distinct_days(opened, "file_day")
-    bars = checkpoint(front_month_archive_bars(monthly_summaries(lines)))
-    write_bar_files(bars, out_dir, days)
     rejects = archive_rejects(opened, dropped_front_month_lines(lines))
-    replace_days(rejects, out_dir, "quarantine", days)
+    with cached(lines):
+        bars = checkpoint(front_month_archive_bars(monthly_summaries(lines)))
+        side_by_side(
+            lambda: write_bar_files(bars, out_dir, days),
+            lambda: replace_days(rejects, out_dir, "quarantine", days),
+        )
     return bars, opened
 
 

@@ -8,7 +8,7 @@ from tapeloom.market import MAIN_FUTURE_CODE
 from tapeloom.operators.archive_bars import FILE_ORDER, product_lines
 from tapeloom.operators.front_month import of_least_expiry
 from tapeloom.sinks.csv_files import write_csv
-from tapeloom.sinks.tables import distinct_days, replace_days, write_table
+from tapeloom.sinks.tables import distinct_days, read_back, replace_days, write_table
 from tapeloom.sources.archives import (
     CSV_FEED,
     RPT_FEED,
@@ -20,7 +20,7 @@ from tapeloom.sources.archives import (
 )
 from tapeloom.sources.tables import read_table
 from tapeloom.sources.tape import is_spread, tick_fault, typed_lines
-from tapeloom.workspace import cached, checkpoint, output_folder
+from tapeloom.workspace import cached, checkpoint, output_folder, side_by_side
 
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +59,14 @@ def load_tick_archives(
         *("feed", "file_day", "product", "expiry", "tick_time", "price", "volume"),
         is_spread().alias("is_spread"),
     )
+    rejects = archive_rejects(opened, lines.where(~is_valid))
     days = distinct_days(opened, "file_day")
     with cached(lines):
-        replace_days(archive_rejects(opened, lines.where(~is_valid)), out_dir, "quarantine", days)
-        return replace_days(ticks, out_dir, "ticks", days)
+        side_by_side(
+            lambda: replace_days(ticks, out_dir, "ticks", days),
+            lambda: replace_days(rejects, out_dir, "quarantine", days),
+        )
+    return read_back(ticks, out_dir, "ticks")
 
 
 def front_month_tick_export(
@@ -77,9 +81,8 @@ def front_month_tick_export(
     out_dir = output_folder(spark, out_dir)
     blocks = open_archives(read_archives(spark, data_dir, CSV_FEED), containing=product)
     lines = product_lines(blocks, product)
-    ticks = of_least_expiry(lines.dropna(subset="tick_time"), candidates=lines).select(
-        *FILE_ORDER, "file_day", "expiry", "tick_time", "price"
-    )
+    nearest = of_least_expiry(lines.dropna(subset="tick_time"), lines, F.col("expiry") != "")
+    ticks = nearest.select(*FILE_ORDER, "file_day", "expiry", "tick_time", "price")
     with cached(blocks):
         write_table(archive_rejects(inventory(blocks)).hint("rebalance"), out_dir, "quarantine")
         return write_csv(ticks, out_dir, "ticks_csv")

@@ -9,5 +9,7 @@ SELECT
     net_shares,
     block_trade
 FROM net_flows
-WINDOW by_size AS (PARTITION BY market_id, trade_day, side ORDER BY abs(net_shares) DESC, stock_code)
+WINDOW by_size AS (
+    PARTITION BY market_id, trade_day, side ORDER BY abs(net_shares) DESC, stock_code
+)
 QUALIFY rank_no <= 10

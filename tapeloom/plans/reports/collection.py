@@ -5,31 +5,26 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tapeloom.feeds.catalog import FEEDS
 from tapeloom.feeds.pages import FEED_WORDS, gate_fault
 from tapeloom.functions.checks import first_failure
 from tapeloom.functions.clock import Day, date_text, parse_day
 from tapeloom.sinks.tables import write_apart, write_table
 from tapeloom.sources.documents import is_rectangular, with_envelope
 from tapeloom.sources.html import table_grids
-from tapeloom.sources.tables import PAYLOAD_TABLES, is_answered, read_table, scan_table
+from tapeloom.sources.tables import PAYLOAD_TABLES, all_fetches, read_table, scan_table
 from tapeloom.workspace import cached, output_folder
 
 _REQUEST = ["market_id", "feed", "request_day"]
 
 
-def all_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all payload tables, with ``is_answered`` in place of the body."""
-    tables = (scan_table(spark, data_dir, name) for name in PAYLOAD_TABLES)
-    fetches = (table.withColumn("is_answered", is_answered()).drop("body") for table in tables)
-    return reduce(DataFrame.union, fetches)
-
-
 def request_key() -> Column:
     """``request_day`` written as each feed's source wants it; null for feeds that take no day."""
     feed, compact = F.col("feed"), date_text("request_day", "")
     return (
         F.when(feed.isin("fut_oi", "fut_oi_night", "large_trader"), date_text("request_day", "/"))
-        .when(feed.isin("index_price", "index_total_return", "inst_amount", "foreign_stock"), compact)
+        .when(feed.isin("index_price", "index_total_return"), compact)
+        .when(feed.isin("inst_amount", "foreign_stock"), compact)
         .when(feed == "vix", F.substring(compact, 1, 6))
     )
 
@@ -78,6 +73,21 @@ def payload_gates(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return written.select("payload_id", *_REQUEST, "gate")
 
 
+def feed_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each feed's payloads per request day by outcome, to see when and why a source broke.
+
+    ``outcome`` is ``accepted`` or the reason for rejection; ``example_payload_id`` is one to open.
+    """
+    tables = {name: read_table(spark, data_dir, name) for name in PAYLOAD_TABLES}
+    judged = (feed.parse(tables[feed.table]).payloads.drop("records") for feed in FEEDS)
+    outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
+    return (
+        reduce(DataFrame.union, judged)
+        .groupBy("feed", "request_day", outcome)
+        .agg(F.count("*").alias("payloads"), F.min("payload_id").alias("example_payload_id"))
+    )
+
+
 def html_table_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract every table of every page with status 200 as a grid, to explore a new layout.
 

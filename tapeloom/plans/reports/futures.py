@@ -52,7 +52,8 @@ def large_trader_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(net10, _lots("market_oi")).alias("net10_share"),
     )
     by_day = Window.partitionBy("market_id", *labels).orderBy("trade_day")
-    return reports.withColumn("net10_change", F.col("net10_lots") - F.lag("net10_lots").over(by_day))
+    change = F.col("net10_lots") - F.lag("net10_lots").over(by_day)
+    return reports.withColumn("net10_change", change)
 
 
 def _lots(cell: str) -> Column:

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from tapeloom.feeds.feed import PUBLICATION_ORDER, quarantining
 from tapeloom.feeds.index import INDEX_PRICE, TOTAL_RETURN
-from tapeloom.feeds.institutions import INSTITUTION_AMOUNTS, NET_FIELD
+from tapeloom.feeds.institutions import AMOUNT_FIELDS, INSTITUTION_AMOUNTS
 from tapeloom.feeds.open_interest import OPEN_INTEREST
 from tapeloom.feeds.put_call import PUT_CALL
 from tapeloom.feeds.volatility_index import VOLATILITY_INDEX
 from tapeloom.market import INVESTORS, MAIN_FUTURE_NAME, MARKET_DAY
-from tapeloom.plans.reports.collection import all_fetches
 from tapeloom.sinks.tables import write_table
-from tapeloom.sources.tables import PAYLOAD_TABLES, read_table
+from tapeloom.sources.tables import PAYLOAD_TABLES, all_fetches, read_table
 from tapeloom.workspace import output_folder
 
 _FEEDS = (INDEX_PRICE, TOTAL_RETURN, VOLATILITY_INDEX, PUT_CALL, OPEN_INTEREST, INSTITUTION_AMOUNTS)
@@ -38,7 +37,9 @@ def daily_market_sheet(spark: SparkSession, data_dir: str, out_dir: str | None =
     positions = open_interest.where(
         (F.col("product") == MAIN_FUTURE_NAME) & (F.col("investor") == foreign)
     )
-    dealing = amounts.where((F.col("unit_name") == foreign) & (F.col("field_name") == NET_FIELD))
+    dealing = amounts.where(
+        (F.col("unit_name") == foreign) & (F.col("field_name") == AMOUNT_FIELDS["net_amount"])
+    )
     figures = {
         "close_price": (prices, _published("close_price")),
         "tri_close": (total_returns, _published("tri_close")),
@@ -61,7 +62,8 @@ def daily_market_sheet(spark: SparkSession, data_dir: str, out_dir: str | None =
         *(F.max(name)["value"].alias(name) for name in figures),
     )
     with quarantining(out_dir, *parsed):
-        return write_table(sheet.where("requested").drop("requested"), out_dir, "sheet", "trade_day")
+        requested_days = sheet.where("requested").drop("requested")
+        return write_table(requested_days, out_dir, "sheet", partition_by="trade_day")
 
 
 def _published(value: str, *tie_breaks: str) -> Column:

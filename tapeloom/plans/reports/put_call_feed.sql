@@ -5,7 +5,7 @@ WITH series AS (
     WHERE feed = 'put_call' AND http_status BETWEEN 200 AND 299
 ),
 points AS (
-    SELECT payload_id, market_id, generate_subscripts(points, 1)::INT AS row_no, unnest(points) AS xy
+    SELECT * EXCLUDE (points), generate_subscripts(points, 1)::INT AS row_no, unnest(points) AS xy
     FROM series
 ),
 numbers AS (
@@ -15,6 +15,7 @@ numbers AS (
         CASE WHEN json_type(xy, '$.y') SIMILAR TO 'DOUBLE|U?BIGINT' THEN xy.y::DOUBLE END AS y
     FROM points
 )
-SELECT payload_id, row_no, market_id, epoch_ms(floor(x)::BIGINT)::DATE::TEXT AS ratio_date, y AS ratio
+SELECT
+    payload_id, row_no, market_id, epoch_ms(floor(x)::BIGINT)::DATE::TEXT AS ratio_date, y AS ratio
 FROM numbers
 WHERE x >= 0 AND x < epoch_ms(TIMESTAMP '10000-01-01')

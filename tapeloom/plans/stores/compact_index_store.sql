@@ -7,7 +7,9 @@ JOIN (
         market_id,
         trade_day,
         count(*) AS copies,
-        count(DISTINCT [open_price, high_price, low_price, close_price, tri_close]) > 1 AS conflicting
+        count(
+            DISTINCT [open_price, high_price, low_price, close_price, tri_close]
+        ) > 1 AS conflicting
     FROM index_store
     GROUP BY ALL
 ) USING (market_id, trade_day)

@@ -7,7 +7,8 @@ WITH peaks AS (
         close_price,
         close_price / lag(close_price) OVER history - 1 AS daily_return,
         CASE
-            WHEN row_number() OVER history >= 20 THEN avg(close_price) OVER (history ROWS 19 PRECEDING)
+            WHEN row_number() OVER history >= 20
+            THEN avg(close_price) OVER (history ROWS 19 PRECEDING)
         END AS average_20,
         max(close_price) OVER history AS peak_close
     FROM index_closes

@@ -73,7 +73,9 @@ def store_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = reduce(DataFrame.union, stores).where(F.col("trade_day").isNotNull()).distinct()
     next_stored = F.lead("trade_day").over(Window.partitionBy(history).orderBy("trade_day"))
     gaps = stored.select(
-        *history, F.date_add("trade_day", 1).alias("first"), F.date_sub(next_stored, 1).alias("last")
+        *history,
+        F.date_add("trade_day", 1).alias("first"),
+        F.date_sub(next_stored, 1).alias("last"),
     )
     missing = gaps.where(F.col("first") <= F.col("last")).select(
         *history, F.explode(F.sequence("first", "last")).alias("trade_day")

@@ -9,7 +9,7 @@ from tapeloom.feeds.feed import PUBLICATION_ORDER, ParsedFeed
 from tapeloom.feeds.open_interest import ENTRY_FIELDS
 from tapeloom.market import INDEX_VALUES, MARKET_DAY, PRICES
 from tapeloom.operators.documents import nest_first_page
-from tapeloom.operators.latest import latest
+from tapeloom.operators.latest import earliest, latest
 
 _REQUEST = ("market_id", "request_day")
 
@@ -50,8 +50,7 @@ def first_index_days(prices: ParsedFeed, total_returns: ParsedFeed) -> DataFrame
         .agg(F.max("prices").alias("prices"), F.max("total_return").alias("total_return"))
         .select(*MARKET_DAY, "request_day", "prices.*", "total_return.tri_close")
     )
-    earliest = latest(offers, MARKET_DAY, -F.unix_date("request_day"))
-    return _without_id(earliest, INDEX_VALUES)
+    return _without_id(earliest(offers, MARKET_DAY, "request_day"), INDEX_VALUES)
 
 
 def newest_index_days(prices: ParsedFeed, total_returns: ParsedFeed) -> DataFrame:

@@ -15,7 +15,9 @@ from tapeloom.sources.tables import read_table
 from tapeloom.workspace import checkpoint, output_folder
 
 
-def correct_index_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def correct_index_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Upsert the newest published index figures, replacing provisional values and filling holes.
 
     The store starts from the current rows of ``index_store``. A published null never erases a
@@ -53,7 +55,9 @@ def _merge(stored: DataFrame, published: DataFrame) -> DataFrame:
     )
 
 
-def compact_index_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def compact_index_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Repair the index store after blind appends: keep the last row of each market and day.
 
     Works on the store in ``out_dir`` if there is one, else on the input table. Superseded and

@@ -3,8 +3,10 @@
 WITH requests AS (
     SELECT
         request_day,
-        min(payload_id) FILTER (payload_id IN (SELECT payload_id FROM index_price_feed)) AS price_id,
-        min(payload_id) FILTER (payload_id IN (SELECT payload_id FROM total_return_feed)) AS tri_id
+        min(payload_id)
+            FILTER (payload_id IN (SELECT payload_id FROM index_price_feed)) AS price_id,
+        min(payload_id)
+            FILTER (payload_id IN (SELECT payload_id FROM total_return_feed)) AS tri_id
     FROM json_payloads
     GROUP BY market_id, request_day
     HAVING price_id IS NOT NULL AND tri_id IS NOT NULL

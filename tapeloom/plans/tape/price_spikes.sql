@@ -13,7 +13,9 @@ WITH surrounded AS (
 sorted AS (
     SELECT
         *,
-        list_sort([other.paid FOR other IN around IF abs(epoch(other.at - tick_time)) <= 300]) AS near
+        list_sort(
+            [other.paid FOR other IN around IF abs(epoch(other.at - tick_time)) <= 300]
+        ) AS near
     FROM surrounded
 ),
 medians AS (

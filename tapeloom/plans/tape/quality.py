@@ -20,7 +20,7 @@ def tick_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Only ``delivered_rows`` counts copies. A tick can be in several of the other counts.
     """
     findings = {
-        "blank_keys": F.col("product").isNull() | F.col("expiry").isNull(),
+        "blank_keys": F.expr("(product != '' AND expiry != '') IS NOT TRUE"),
         "bad_times": F.col("tick_time").isNull(),
         "bad_prices": F.col("price").isNull(),
         "bad_quantities": F.col("quantity").isNull(),
@@ -40,7 +40,7 @@ def tick_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_spikes(
     spark: SparkSession, data_dir: str, reach: int = 5, seconds: int = 300, percent: int = 1
 ) -> DataFrame:
-    """Flag mistyped prices, which would distort highs and lows, by their distance from neighbours."""
+    """Flag mistyped prices, which would distort highs and lows, by comparing with neighbours."""
     return spikes(read_trades(spark, data_dir).drop("volume"), reach, seconds, percent)
 
 

@@ -1,4 +1,4 @@
-"""What minute bars say about price movement: trends, volatility, and products that move together."""
+"""What minute bars say about prices: trends, volatility, and products that move together."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

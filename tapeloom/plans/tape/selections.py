@@ -1,4 +1,4 @@
-"""Picking out a product's front-month trades. The front month is chosen over the whole day first."""
+"""Picking out a product's front-month trades. The front month is chosen over the whole day."""
 
 import datetime as dt
 

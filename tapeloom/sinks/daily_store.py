@@ -1,5 +1,7 @@
 """Stores that hold one document per market and trading day."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tapeloom.market import MARKET_DAY
 from tapeloom.operators.documents import days_between
 from tapeloom.sinks.store import Partitions, Store
 from tapeloom.sinks.tables import distinct_days
-from tapeloom.workspace import checkpoint
+from tapeloom.workspace import cached, checkpoint
 
 MONTH = "trade_month"
 
@@ -58,6 +60,15 @@ class DailyStore:
         """Put ``rows`` in the place of the given months, by default of everything."""
         self.table.replace(rows.withColumn(MONTH, trade_month()), months, label)
 
+    def merge(
+        self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], label: str | None = None
+    ) -> None:
+        """Replace the months of ``rows`` by ``fold`` of their stored rows together with these."""
+        with cached(rows):
+            months = months_of(rows)
+            both = self.read(months).unionByName(rows) if self.table.version() else rows
+            self.replace(fold(both), months, label)
+
     def mark_new_days(self, offered: DataFrame) -> DataFrame:
         """Add ``is_new``: whether the store, as it is now, has no row of that market and day."""
         offered = checkpoint(offered)
@@ -65,7 +76,7 @@ class DailyStore:
             return offered.withColumn("is_new", F.lit(True))
         stored = self.read(months_of(offered)).select(*MARKET_DAY).distinct()
         marked = offered.join(stored.withColumn("is_new", F.lit(False)), list(MARKET_DAY), "left")
-        return marked.fillna({"is_new": True})
+        return marked.select(*offered.columns, "is_new").fillna({"is_new": True})
 
     def append_new_days(self, marked: DataFrame, label: str | None = None) -> None:
         """Add the rows that :meth:`mark_new_days` found to be new."""

@@ -13,21 +13,20 @@ A store expects one writer at a time. It never removes a file; see :meth:`Store.
 import datetime as dt
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeloom.sinks.files import Folder
-from tapeloom.sinks.tables import distinct_days
 
 # How many of the latest labels a manifest keeps. Only recent changes are ever offered again.
 REMEMBERED_LABELS = 1000
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-Partitions = Iterable[dt.date | None]
+Partitions = Collection[dt.date | None]
 
 
 class Store:
@@ -51,11 +50,9 @@ class Store:
         """Whether the change with this label has been made."""
         return label in self._manifest()["labels"]
 
-    def partitions(self, label: str | None = None) -> list[dt.date]:
-        """The dates of the partitions in order: all of them, or those that one change wrote."""
-        manifest = self._manifest()
-        folders = self._folders_of(manifest["labels"][label]) if label else manifest["folders"]
-        values = {folder.rpartition("=")[2] for folder in folders}
+    def partitions(self) -> list[dt.date]:
+        """The dates of the stored partitions, in order."""
+        values = {folder.rpartition("=")[2] for folder in self._manifest()["folders"]}
         return sorted(dt.date.fromisoformat(value) for value in values - {_NULL_PARTITION})
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
@@ -79,6 +76,9 @@ class Store:
         manifest = self._manifest()
         if label in manifest["labels"]:
             return
+        schema = StructType.fromJson(manifest["schema"]) if manifest["version"] else rows.schema
+        if rows.schema.simpleString() != schema.simpleString():
+            raise ValueError(f"{rows.schema.simpleString()} is not {schema.simpleString()}")
         change = f"change={uuid.uuid4().hex}"
         keys = [self.partition_by] if self.partition_by else []
         rows.hint("rebalance", *keys).write.partitionBy(keys).parquet(f"{self._data}/{change}")
@@ -86,24 +86,23 @@ class Store:
         labels = [*manifest["labels"].items(), *([(label, change)] if label else [])]
         successor = {
             "version": manifest["version"] + 1,
-            "schema": rows.schema.jsonValue(),
+            "schema": schema.toNullable().jsonValue(),
             "folders": sorted([*kept, *self._folders_of(change)]),
             "labels": dict(labels[-REMEMBERED_LABELS:]),
         }
         self._manifests.create_text(f"{successor['version']:010d}.json", json.dumps(successor))
 
     def merge(
-        self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], label: str | None = None
+        self,
+        rows: DataFrame,
+        fold: Callable[[DataFrame], DataFrame],
+        partitions: Partitions | None = None,
+        label: str | None = None,
     ) -> None:
-        """Fold ``rows`` together with the stored rows of the partitions that they touch.
-
-        ``rows`` must be folded among themselves already.
-        """
-        if not self.version():
-            self.append(rows, label)
-            return
-        touched = distinct_days(rows, self.partition_by) if self.partition_by else None
-        self.replace(fold(self.read(touched).unionByName(rows)), touched, label)
+        """Replace partitions, by default all, by ``fold`` of their rows together with ``rows``."""
+        if self.version():
+            rows = self.read(partitions).unionByName(rows)
+        self.replace(fold(rows), partitions, label)
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never finished, for a retention policy to clear."""
@@ -135,7 +134,7 @@ class Store:
     def _read(self, manifest: dict, folders: list[str]) -> DataFrame:
         if not manifest["version"]:
             raise FileNotFoundError(f"no store has been written to {self._data}")
-        schema = StructType.fromJson(manifest["schema"]).toNullable()
+        schema = StructType.fromJson(manifest["schema"])
         if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(1).select(*nulls).limit(0)

@@ -1,7 +1,6 @@
 """Plain Parquet outputs, for results that a rerun can derive again from the job's input.
 
-Every table is a named subfolder of the job's output folder. Each writer returns the table as
-read back.
+Every table is a named subfolder of the job's output folder.
 """
 
 import datetime as dt
@@ -13,8 +12,10 @@ from pyspark.sql import functions as F
 from tapeloom.sinks.files import Folder
 
 
-def _read_back(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+def read_back(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """The whole table that ``rows`` were written to, with their columns."""
+    reader = rows.sparkSession.read.schema(rows.schema)
+    return reader.parquet(f"{out_dir}/{name}").select(rows.columns)
 
 
 def distinct_days(rows: DataFrame, day: Column | str) -> list[dt.date | None]:
@@ -25,12 +26,12 @@ def distinct_days(rows: DataFrame, day: Column | str) -> list[dt.date | None]:
 def write_table(
     rows: DataFrame, out_dir: str, name: str, partition_by: str | None = None
 ) -> DataFrame:
-    """Write a table in place of the one that an earlier run of the job left."""
+    """Write a table in place of the one that an earlier run left, and read it back."""
     path = f"{out_dir}/{name}"
     # Rebalancing gives a small partition one file and splits a large one among many tasks.
     laid_out = rows if partition_by is None else rows.hint("rebalance", partition_by)
     laid_out.write.parquet(path, mode="overwrite", partitionBy=partition_by)
-    return _read_back(rows, path)
+    return read_back(rows, out_dir, name)
 
 
 def write_apart(rows: DataFrame, out_dir: str, name: str, passed: Column) -> DataFrame:
@@ -38,10 +39,10 @@ def write_apart(rows: DataFrame, out_dir: str, name: str, passed: Column) -> Dat
     path = f"{out_dir}/{name}"
     status = F.when(passed, "passed").otherwise("quarantined")
     rows.withColumn("status", status).write.parquet(path, mode="overwrite", partitionBy="status")
-    return _read_back(rows, path)
+    return read_back(rows, out_dir, name)
 
 
-def replace_days(rows: DataFrame, out_dir: str, name: str, days: Iterable[dt.date]) -> DataFrame:
+def replace_days(rows: DataFrame, out_dir: str, name: str, days: Iterable[dt.date]) -> None:
     """Replace the ``file_day`` partitions that ``rows`` has, and leave all others alone.
 
     Those of ``days`` that have no rows any more are emptied.
@@ -55,4 +56,3 @@ def replace_days(rows: DataFrame, out_dir: str, name: str, days: Iterable[dt.dat
         nothing = rows.drop("file_day").limit(0)
         for day in earlier.difference(distinct_days(rows, "file_day")):
             nothing.write.parquet(f"{path}/file_day={day}", mode="overwrite")
-    return _read_back(rows, path)

@@ -9,7 +9,7 @@ SELECT
     market_id,
     feed,
     request_day,
-    CASE WHEN json_type(document, '$.fields') = 'ARRAY' THEN document ->> '$.fields[*]' END AS fields,
+    if(json_type(document, '$.fields') = 'ARRAY', document ->> '$.fields[*]', NULL) AS fields,
     list_transform(json_extract(document, '$.data[*]'), lambda cells: cells ->> '$[*]') AS data
 FROM documents
 WHERE json_type(document, '$.data') = 'ARRAY'

@@ -1,5 +1,7 @@
 """The input tables and their declared schemas."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ PAYLOAD_TABLES = ("html_payloads", "json_payloads", "vix_payloads")
 # Tables of raw text or bytes, which cost far more to parse than to read.
 _RAW_TABLES = ("ticks", "tick_archives", *PAYLOAD_TABLES)
 
+_GOOD_STATUS = "http_status IS NOT NULL AND http_status >= 200 AND http_status < 300"
+
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
@@ -47,6 +51,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return over_all_cores(rows) if name in _RAW_TABLES else rows
 
 
+def all_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all payload tables, with ``is_answered`` in place of the body."""
+    tables = (scan_table(spark, data_dir, name) for name in PAYLOAD_TABLES)
+    fetches = (table.withColumn("is_answered", is_answered()).drop("body") for table in tables)
+    return reduce(DataFrame.union, fetches)
+
+
 def over_all_cores(scan: DataFrame) -> DataFrame:
     """Deal a scan out by row id if it has too few splits to keep half of the cores busy.
 
@@ -60,9 +71,9 @@ def over_all_cores(scan: DataFrame) -> DataFrame:
 
 def has_good_status() -> Column:
     """Whether a fetch ended with a 2xx status; a timeout leaves none."""
-    return F.col("http_status").isNotNull() & F.col("http_status").between(200, 299)
+    return F.expr(_GOOD_STATUS)
 
 
 def is_answered() -> Column:
     """Whether a fetch brought a body with a 2xx status, whatever the body says."""
-    return has_good_status() & F.col("body").isNotNull()
+    return F.expr(f"{_GOOD_STATUS} AND body IS NOT NULL")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tapeloom.functions.checks import first_failure
 from tapeloom.functions.clock import plus_seconds, tape_time
 from tapeloom.functions.numbers import EXACT_NUMBER, number_text, to_lots
-from tapeloom.functions.text import trim, trim_to_null
+from tapeloom.functions.text import trim
 from tapeloom.market import INSTRUMENT_DAY
 from tapeloom.sources.tables import read_table
 
@@ -25,16 +25,16 @@ LATE_AFTER_SECONDS = 60
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
-    """Read the text fields of tape or archive lines; a blank or malformed one becomes null.
+    """Read the text fields of tape or archive lines. Codes are trimmed, and bad values null.
 
-    ``exact_price`` repeats the price as a decimal for rules that must not round. ``volume`` is
+    ``exact_price`` repeats the price as a decimal for rules that compare exactly. ``volume`` is
     the quantity, or 0 if that is unusable.
     """
     price, quantity = number_text("price"), to_lots("quantity")
     return lines.select(
         *(name for name in lines.columns if name not in LINE_FIELDS),
-        trim_to_null("product").alias("product"),
-        trim_to_null("expiry").alias("expiry"),
+        trim("product").alias("product"),
+        trim("expiry").alias("expiry"),
         tape_time("trade_date", "trade_time").alias("tick_time"),
         price.cast("double").alias("price"),
         price.cast(EXACT_NUMBER).alias("exact_price"),
@@ -51,10 +51,10 @@ def lines_of_product(lines: DataFrame, product: str) -> DataFrame:
 def tick_fault() -> Column:
     """Why a typed line is no valid tick; null if it is one."""
     return first_failure(
-        blank_product=F.col("product").isNotNull(),
-        blank_expiry=F.col("expiry").isNotNull(),
-        bad_time=F.col("tick_time").isNotNull(),
-        bad_price=F.col("price").isNotNull(),
+        blank_product=F.expr("product != ''"),
+        blank_expiry=F.expr("expiry != ''"),
+        bad_time=F.isnotnull("tick_time"),
+        bad_price=F.isnotnull("price"),
     )
 
 

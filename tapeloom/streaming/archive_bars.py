@@ -16,13 +16,18 @@ from tapeloom.operators.archive_bars import (
 from tapeloom.operators.bars import merge_summaries
 from tapeloom.sinks.bar_files import write_bar_files
 from tapeloom.sinks.store import Store
+from tapeloom.sinks.tables import distinct_days
 from tapeloom.sources.archives import CSV_FEED, archive_rejects, inventory, open_archives
+from tapeloom.sources.tables import over_all_cores
 from tapeloom.streaming.runner import replay, start_stream
-from tapeloom.workspace import cached, output_folder
+from tapeloom.workspace import cached, output_folder, side_by_side
 
 
 def start_archive_bars(
-    archives: DataFrame, out_dir: str, every: str | None = None, product: str = MAIN_FUTURE_CODE
+    tick_archives: DataFrame,
+    out_dir: str,
+    every: str | None = None,
+    product: str = MAIN_FUTURE_CODE,
 ) -> StreamingQuery:
     """Rewrite the ``bar_files`` of the days that each batch of archives adds to.
 
@@ -31,21 +36,29 @@ def start_archive_bars(
     archives go to the store ``quarantine``.
     """
 
+    def amend_days(blocks: DataFrame, label: str) -> None:
+        minutes = Store(blocks.sparkSession, f"{out_dir}/minutes", "file_day")
+        days = distinct_days(blocks.where(F.size("lines") > 0), "file_day")
+        summaries = monthly_summaries(product_lines(blocks, product))
+        minutes.merge(summaries, partial(merge_summaries, keys=SUMMARY_KEYS), days, label)
+        write_bar_files(front_month_archive_bars(minutes.read(days)), out_dir, days)
+
     def apply(batch: DataFrame, label: str) -> None:
-        spark = batch.sparkSession
-        minutes = Store(spark, f"{out_dir}/minutes", "file_day")
-        blocks = open_archives(batch.where(F.col("feed") == CSV_FEED), containing=product)
+        arrived = over_all_cores(batch).where(F.col("feed") == CSV_FEED)
+        blocks = open_archives(arrived, containing=product)
+        quarantine = Store(batch.sparkSession, f"{out_dir}/quarantine")
         with cached(blocks):
-            Store(spark, f"{out_dir}/quarantine").append(archive_rejects(inventory(blocks)), label)
-            summaries = monthly_summaries(product_lines(blocks, product))
-            minutes.merge(summaries, partial(merge_summaries, keys=SUMMARY_KEYS), label)
-        days = minutes.partitions(label)
-        write_bar_files(front_month_archive_bars(minutes.read(days)), out_dir, days)
+            side_by_side(
+                lambda: amend_days(blocks, label),
+                lambda: quarantine.append(archive_rejects(inventory(blocks)), label),
+            )
 
-    return start_stream(archives, out_dir, apply, every)
+    return start_stream(tick_archives, out_dir, apply, every)
 
 
-def stream_archive_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_archive_bars(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Replay the tick archives into front-month minute bars and their daily text files."""
     out_dir = output_folder(spark, out_dir)
     replay(spark, data_dir, "tick_archives", out_dir, start_archive_bars)

@@ -8,13 +8,16 @@ from tapeloom.feeds.feed import all_rejects
 from tapeloom.feeds.index import INDEX_PRICE, TOTAL_RETURN
 from tapeloom.market import MARKET_DAY, PRICES
 from tapeloom.plans.stores.offers import newest_index_days
-from tapeloom.sinks.daily_store import MONTH, DailyStore, trade_month
+from tapeloom.sinks.daily_store import DailyStore
 from tapeloom.sinks.store import Store
+from tapeloom.sources.tables import over_all_cores
 from tapeloom.streaming.runner import replay, start_stream
-from tapeloom.workspace import cached, output_folder
+from tapeloom.workspace import cached, output_folder, side_by_side
 
 
-def start_index_join(payloads: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
+def start_index_join(
+    json_payloads: DataFrame, out_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Upsert the index days of each batch of JSON payloads into the store ``index_days``.
 
     Each side of a day remembers its payload, and only a higher ``payload_id`` replaces it, so the
@@ -22,14 +25,17 @@ def start_index_join(payloads: DataFrame, out_dir: str, every: str | None = None
     """
 
     def apply(batch: DataFrame, label: str) -> None:
-        spark = batch.sparkSession
-        feeds = INDEX_PRICE.parse(batch), TOTAL_RETURN.parse(batch)
-        days = newest_index_days(*feeds).withColumn(MONTH, trade_month())
+        series = DailyStore(batch.sparkSession, f"{out_dir}/index_days")
+        quarantine = Store(batch.sparkSession, f"{out_dir}/quarantine")
+        arrived = over_all_cores(batch)
+        feeds = INDEX_PRICE.parse(arrived), TOTAL_RETURN.parse(arrived)
         with cached(*(feed.payloads for feed in feeds)):
-            Store(spark, f"{out_dir}/quarantine").append(all_rejects(*feeds), label)
-            DailyStore(spark, f"{out_dir}/index_days").table.merge(days, _newest_sides, label)
+            side_by_side(
+                lambda: series.merge(newest_index_days(*feeds), _newest_sides, label),
+                lambda: quarantine.append(all_rejects(*feeds), label),
+            )
 
-    return start_stream(payloads, out_dir, apply, every)
+    return start_stream(json_payloads, out_dir, apply, every)
 
 
 def stream_index_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,10 +46,9 @@ def stream_index_join(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _newest_sides(days: DataFrame) -> DataFrame:
-    newest = days.groupBy(*MARKET_DAY, MONTH).agg(
+    return days.groupBy(*MARKET_DAY).agg(
         *(F.max_by(name, "price_payload_id").alias(name) for name in PRICES),
         F.max_by("tri_close", "tri_payload_id").alias("tri_close"),
         F.max("price_payload_id").alias("price_payload_id"),
         F.max("tri_payload_id").alias("tri_payload_id"),
     )
-    return newest.select(days.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapeloom.sinks.files import Folder
-from tapeloom.sources.tables import SCHEMAS, over_all_cores, scan_table
+from tapeloom.sources.tables import SCHEMAS, scan_table
 
 # Bounds the work of one batch, however much has piled up while the stream was down.
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -20,7 +20,8 @@ def arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """A stream of the Parquet files that appear in ``inbox``, with the schema of an input table."""
     reader = spark.readStream.schema(SCHEMAS[table])
     # Without an explicit age, Spark ignores files that are a week older than the newest it saw.
-    return reader.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge="36500d").parquet(inbox)
+    reader = reader.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(inbox)
 
 
 def start_stream(
@@ -33,7 +34,7 @@ def start_stream(
     """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        apply(over_all_cores(batch), f"batch-{number}")
+        apply(batch, f"batch-{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(apply_batch).trigger(**trigger)

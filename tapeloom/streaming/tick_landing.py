@@ -4,49 +4,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapeloom.sinks.store import Store
-from tapeloom.sources.tape import distinct_ticks, is_late, is_spread, tick_fault
-from tapeloom.streaming.runner import replay, start_stream
-from tapeloom.workspace import cached, output_folder
+from tapeloom.sinks.store import Partitions, Store
+from tapeloom.sources.tape import (
+    LINE_FIELDS,
+    is_late,
+    is_spread,
+    once_each,
+    tick_fault,
+    typed_lines,
+)
+from tapeloom.streaming.redelivery import start_tick_stream
+from tapeloom.streaming.runner import replay
+from tapeloom.workspace import cached, output_folder, side_by_side
 
 
-def land_once(ticks: DataFrame, batch: DataFrame, store: Store, label: str) -> None:
-    """Append those ticks, taken from ``batch``, whose ``tick_id`` the store does not hold.
+def start_tick_landing(ticks: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
+    """Append valid ticks to the store ``ticks``, by day, and the others to ``quarantine``.
 
-    Copies share their day and id, so only the batch's days and range of ids are looked up.
+    A quarantined tick has its ``reason`` and its ``line`` as it came.
     """
-    if store.has(label):
-        return
-    if store.version():
-        extent = batch.agg(F.collect_set("file_day"), F.min("tick_id"), F.max("tick_id"))
-        days, low, high = extent.first()
-        landed = store.read(days).where(F.col("tick_id").between(F.lit(low), F.lit(high)))
-        ticks = ticks.join(landed.select("tick_id"), "tick_id", "anti")
-    store.append(ticks, label)
-
-
-def start_tick_landing(ticks: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
-    """Append valid ticks to the store ``ticks``, by day, and the others to ``quarantine``."""
 
-    def apply(batch: DataFrame, label: str) -> None:
-        judged = distinct_ticks(batch).select(
+    def land(lines: DataFrame, days: Partitions, label: str) -> None:
+        spark, fault = lines.sparkSession, tick_fault()
+        line = F.struct(*LINE_FIELDS, "remark", "received_at")
+        judged = typed_lines(lines.withColumn("line", line)).select(
             *("tick_id", "file_day", "product", "expiry", "tick_time", "price", "volume"),
             is_spread().alias("is_spread"),
             is_late().alias("is_late"),
-            tick_fault().alias("reason"),
+            fault.alias("reason"),
+            F.when(fault.isNotNull(), F.col("line")).alias("line"),
         )
-        valid = judged.where(F.col("reason").isNull()).drop("reason")
-        faults = judged.select("tick_id", "reason").dropna()
-        invalid = batch.join(faults, "tick_id").dropDuplicates(["tick_id"])
+        valid = once_each(judged.where("reason IS NULL").drop("reason", "line"))
+        invalid = judged.where("reason IS NOT NULL").select("tick_id", "file_day", "reason", "line")
         with cached(judged):
-            for name, rows in (("ticks", valid), ("quarantine", invalid)):
-                store = Store(batch.sparkSession, f"{out_dir}/{name}", "file_day")
-                land_once(rows, batch, store, label)
+            side_by_side(
+                lambda: Store(spark, f"{out_dir}/ticks", "file_day").append(valid, label),
+                lambda: Store(spark, f"{out_dir}/quarantine").append(invalid.distinct(), label),
+            )
 
-    return start_stream(ticks, out_dir, apply, every)
+    return start_tick_stream(ticks, out_dir, land, every)
 
 
-def stream_tick_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_tick_landing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Replay the tape into a typed table that has each line once, with invalid lines set aside."""
     out_dir = output_folder(spark, out_dir)
     replay(spark, data_dir, "ticks", out_dir, start_tick_landing)

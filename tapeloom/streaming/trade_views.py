@@ -1,10 +1,8 @@
 """Live views of the trades: minute bars, a quote board and bursts of trading.
 
-Each stream first lands a batch's trades in its own store ``trades``. Those that were new there
-are then folded into the view, so a redelivered tick counts once, in whichever batch it comes.
+Each view is kept as summaries that merge, so a batch folds in just its own new trades.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,35 +20,25 @@ from tapeloom.operators.bars import (
 )
 from tapeloom.operators.latest import latest
 from tapeloom.operators.runs import burst_pieces, merge_bursts
-from tapeloom.sinks.store import Store
+from tapeloom.sinks.store import Partitions, Store
 from tapeloom.sources.tape import trades_of
-from tapeloom.streaming.runner import replay, start_stream
-from tapeloom.streaming.tick_landing import land_once
-from tapeloom.workspace import output_folder
+from tapeloom.streaming.redelivery import start_tick_stream
+from tapeloom.streaming.runner import replay
+from tapeloom.workspace import cached, output_folder
 
 # A pause of more than this ends a burst.
 SILENCE_MINUTES = 5
 
 
-def _start_view(
-    ticks: DataFrame, out_dir: str, fold_in: Callable[[DataFrame, str], None], every: str | None
-) -> StreamingQuery:
-    def apply(batch: DataFrame, label: str) -> None:
-        trades = Store(batch.sparkSession, f"{out_dir}/trades", "file_day")
-        land_once(trades_of(batch).drop("exact_price"), batch, trades, label)
-        fold_in(trades.read_change(label), label)
-
-    return start_stream(ticks, out_dir, apply, every)
-
-
 def start_minute_bars(ticks: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep every instrument's minute bars in the store ``bars``; a late trade amends its bar."""
 
-    def fold_in(trades: DataFrame, label: str) -> None:
-        bars = Store(trades.sparkSession, f"{out_dir}/bars", "file_day")
-        bars.merge(minute_summaries(trades), partial(merge_summaries, keys=MINUTE_KEYS), label)
+    def fold_in(lines: DataFrame, days: Partitions, label: str) -> None:
+        bars = Store(lines.sparkSession, f"{out_dir}/bars", "file_day")
+        summaries = minute_summaries(trades_of(lines))
+        bars.merge(summaries, partial(merge_summaries, keys=MINUTE_KEYS), days, label)
 
-    return _start_view(ticks, out_dir, fold_in, every)
+    return start_tick_stream(ticks, out_dir, fold_in, every)
 
 
 def read_minute_bars(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -71,11 +59,11 @@ def start_quote_board(ticks: DataFrame, out_dir: str, every: str | None = None)
     def latest_days(summaries: DataFrame) -> DataFrame:
         return latest(merge_summaries(summaries, INSTRUMENT_DAY), INSTRUMENT, "file_day")
 
-    def fold_in(trades: DataFrame, label: str) -> None:
-        quotes = Store(trades.sparkSession, f"{out_dir}/quotes")
-        quotes.merge(latest_days(summarise(trades, INSTRUMENT_DAY)), latest_days, label)
+    def fold_in(lines: DataFrame, days: Partitions, label: str) -> None:
+        quotes = Store(lines.sparkSession, f"{out_dir}/quotes")
+        quotes.merge(summarise(trades_of(lines), INSTRUMENT_DAY), latest_days, label=label)
 
-    return _start_view(ticks, out_dir, fold_in, every)
+    return start_tick_stream(ticks, out_dir, fold_in, every)
 
 
 def read_quote_board(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -102,25 +90,31 @@ def stream_latest_prices(
     return read_quote_board(spark, out_dir)
 
 
-def start_trading_bursts(ticks: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
+def start_trading_bursts(
+    ticks: DataFrame, out_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep every product's stretches of unbroken trading in the store ``bursts``.
 
     A late trade can extend a burst or join two. The store is divided by the date on which a burst
     ends, and a batch rewrites it only from the date that its earliest trade can reach back to.
     """
 
-    def fold_in(trades: DataFrame, label: str) -> None:
-        bursts = Store(trades.sparkSession, f"{out_dir}/bursts", "last_day")
-        pieces, days = burst_pieces(trades, SILENCE_MINUTES), []
-        if bursts.version():
-            reach = date_text(plus_seconds(F.min("tick_time"), -60 * SILENCE_MINUTES))
-            since = trades.agg(reach).first()[0]
-            days = [day for day in bursts.partitions() if since and day.isoformat() >= since]
-            pieces = pieces.unionByName(bursts.read(days).drop("last_day"))
-        merged = merge_bursts(pieces, SILENCE_MINUTES)
-        bursts.replace(merged.withColumn("last_day", F.col("last_time").cast("date")), days, label)
-
-    return _start_view(ticks, out_dir, fold_in, every)
+    def dated(bursts: DataFrame) -> DataFrame:
+        return bursts.withColumn("last_day", F.col("last_time").cast("date"))
+
+    def joined(pieces: DataFrame) -> DataFrame:
+        return dated(merge_bursts(pieces, SILENCE_MINUTES))
+
+    def fold_in(lines: DataFrame, days: Partitions, label: str) -> None:
+        bursts = Store(lines.sparkSession, f"{out_dir}/bursts", "last_day")
+        pieces = dated(burst_pieces(trades_of(lines), SILENCE_MINUTES))
+        reach = date_text(plus_seconds(F.min("first_time"), -60 * SILENCE_MINUTES))
+        with cached(pieces):
+            since = pieces.agg(reach).first()[0]
+            reached = [day for day in bursts.partitions() if since and day.isoformat() >= since]
+            bursts.merge(pieces, joined, reached, label)
+
+    return start_tick_stream(ticks, out_dir, fold_in, every)
 
 
 def read_trading_bursts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -50,3 +53,14 @@ def cached(*frames: DataFrame) -> Iterator[None]:
     finally:
         for frame in reversed(frames):
             frame.unpersist()
+
+
+def side_by_side(*steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps as concurrent Spark jobs, and return their results.
+
+    A small write then no longer leaves the cluster idle. A failure is raised once all have ended.
+    """
+    in_job_group = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(in_job_group(step)) for step in steps]
+    return [step.result() for step in running]

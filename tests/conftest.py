@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 
 from tapeloom.session import build_session
+from tests.support.odd_tables import OddTables
+from tests.support.running import AS_ON_A_CLUSTER, changed_settings
+from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -11,6 +14,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with daylight saving shows where a job depends on the session's zone.
@@ -27,33 +31,24 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
-@pytest.fixture
-def out_dir(tmp_path):
-    return str(tmp_path / "out")
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """The folder of a full set of small tables with many odd rows."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **OddTables(seed=1).all())
 
 
 @pytest.fixture
-def settings(spark):
-    """A function that changes session settings until the end of the test."""
-    before = {}
+def tables(spark, tmp_path_factory):
+    """A function that writes the given rows as input tables and returns their folder."""
+    return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
 
-    def change(values):
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
 
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+@pytest.fixture
+def out_dir(tmp_path):
+    return str(tmp_path / "out")
 
 
 @pytest.fixture
-def as_on_a_cluster(settings):
-    """Keep small inputs in many partitions and batches, and join them by shuffling."""
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
-        }
-    )
+def as_on_a_cluster(spark):
+    with changed_settings(spark, AS_ON_A_CLUSTER):
+        yield

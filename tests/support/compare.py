@@ -4,11 +4,35 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tapeloom.definitions import definition
 from tapeloom.sources.tables import SCHEMAS
 
 
+def frame(spark, **columns):
+    """A DataFrame from lists of values."""
+    table = pa.table(columns)
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
+def bar_files(out_dir):
+    """The lines of each day's one bar file."""
+    days = {}
+    for folder in Path(out_dir, "bar_files").glob("day=*"):
+        (file,) = folder.glob("*.txt")
+        days[folder.name.removeprefix("day=")] = file.read_text().splitlines()
+    return days
+
+
+def file_stamps(folder):
+    """Every file below a folder with the time it was written."""
+    stamps = {(path, path.stat().st_mtime_ns) for path in Path(folder).rglob("part-*")}
+    assert stamps
+    return stamps
+
+
 def plain(value):
     """Nested rows, lists and dictionaries as nested tuples."""
     if isinstance(value, dict):
@@ -16,17 +40,19 @@ def plain(value):
     return tuple(map(plain, value)) if isinstance(value, (list, tuple)) else value
 
 
-def rows_of(frame, *columns):
+def rows_of(result, *columns):
     """The sorted rows of a DataFrame as tuples, of all or some columns."""
-    table = (frame.select(*columns) if columns else frame).toArrow()
+    table = (result.select(*columns) if columns else result).toArrow()
     return sorted(map(plain, table.to_pylist()), key=_sort_key)
 
 
-def assert_rows(frame, expected):
-    actual, expected = rows_of(frame), sorted(map(plain, expected), key=_sort_key)
+def assert_rows(result, expected):
+    """Check that a DataFrame has just these rows, and return their number."""
+    actual, expected = rows_of(result), sorted(map(plain, expected), key=_sort_key)
     for got, wanted in zip(actual, expected):
-        assert _is_close(got, wanted), f"{frame.columns}\ngot    {got}\nwanted {wanted}"
+        assert _is_close(got, wanted), f"{result.columns}\ngot    {got}\nwanted {wanted}"
     assert len(actual) == len(expected), (actual[len(expected) :][:3], expected[len(actual) :][:3])
+    return len(actual)
 
 
 def defined(name, data_dir):
@@ -39,10 +65,10 @@ def defined(name, data_dir):
     return database.sql(definition(name))
 
 
-def assert_as_defined(frame, name, data_dir):
+def assert_as_defined(result, name, data_dir):
     expected = defined(name, data_dir)
-    assert frame.columns == expected.columns
-    assert_rows(frame, expected.fetchall())
+    assert result.columns == expected.columns
+    return assert_rows(result, expected.fetchall())
 
 
 def _sort_key(value):
