@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.sinks.tables import write_table
+from tapeloom.sinks.tables import write_quarantine
 from tapeloom.sources.tables import read_table
 from tapeloom.workspace import cached
 
@@ -82,8 +82,8 @@ def all_rejects(*feeds: ParsedFeed) -> DataFrame:
 
 
 @contextmanager
-def quarantining(out_dir: str, *feeds: ParsedFeed) -> Iterator[None]:
+def quarantining(run_dir: str, *feeds: ParsedFeed) -> Iterator[None]:
     """Write the feeds' rejects to ``quarantine``; inside the block, nothing is parsed again."""
     with cached(*(feed.payloads for feed in feeds)):
-        write_table(all_rejects(*feeds).hint("rebalance"), out_dir, "quarantine")
+        write_quarantine(all_rejects(*feeds), run_dir)
         yield

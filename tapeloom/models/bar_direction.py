@@ -15,7 +15,7 @@ from tapeloom.operators.bars import with_minute_returns
 from tapeloom.operators.front_month import front_month_minute_bars
 from tapeloom.sinks.tables import write_table
 from tapeloom.sources.tape import read_trades
-from tapeloom.workspace import checkpoint, output_folder
+from tapeloom.workspace import checkpoint, run_folder
 
 RECENT_BARS = 10
 REGULARISATION = 0.01
@@ -34,7 +34,7 @@ def next_bar_direction(
     that of always predicting the training share of rises. Unless training saw both outcomes there
     is no model, and every chance is 0.5.
     """
-    out_dir = output_folder(spark, out_dir)
+    run_dir = run_folder(spark, out_dir)
     examples = checkpoint(direction_examples(front_month_minute_bars(read_trades(spark, data_dir))))
     examples = examples.withColumn("features", array_to_vector(F.col("features")))
     is_training = F.col("file_day") < parse_day(score_from)
@@ -45,8 +45,8 @@ def next_bar_direction(
         share_up, chance = 0.5, F.lit(0.5)
     else:
         learner = LogisticRegression(labelCol="went_up", regParam=REGULARISATION)
-        learner.fit(training).write().overwrite().save(f"{out_dir}/model")
-        later = LogisticRegressionModel.load(f"{out_dir}/model").transform(later)
+        learner.fit(training).save(f"{run_dir}/model")
+        later = LogisticRegressionModel.load(f"{run_dir}/model").transform(later)
         chance = _short_of_certain(vector_to_array(F.col("probability"))[1])
     scored = later.select(*PRODUCT_DAY, "bar_end", "went_up", chance.alias("probability_up"))
     report = scored.agg(
@@ -54,7 +54,7 @@ def next_bar_direction(
         _log_loss(F.col("probability_up")).alias("model_log_loss"),
         _log_loss(F.lit(share_up)).alias("baseline_log_loss"),
     )
-    write_table(report, out_dir, "report")
+    write_table(report, run_dir, "report")
     return scored
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tapeloom.market import PRODUCT_DAY
 from tapeloom.sinks.tables import write_table
 from tapeloom.sources.tape import read_trades
-from tapeloom.workspace import checkpoint, output_folder
+from tapeloom.workspace import checkpoint, run_folder
 
 HOURS = 24
 
@@ -46,7 +46,7 @@ def intraday_profile_clusters(
     days = checkpoint(hourly_profiles(read_trades(spark, data_dir), min_trades))
     clustered = cluster_profiles(days, clusters)
     means = clustered.groupBy("cluster_no").agg(F.count("*").alias("days"), _mean().alias("mean"))
-    write_table(means, output_folder(spark, out_dir), "cluster_means")
+    write_table(means, run_folder(spark, out_dir), "cluster_means")
     return clustered
 
 

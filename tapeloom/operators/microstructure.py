@@ -32,27 +32,23 @@ def spikes(trades: DataFrame, reach: int, seconds: int, percent: int) -> DataFra
     """
     series = Series.cut(trades, INSTRUMENT_DAY, TRADE_ORDER).overlapping(reach, reach)
     in_order = series.within_segment()
-    steps = [step for step in range(-reach, reach + 1) if step]
-    beside = {f"beside_{reach + step}": F.lead("quote", step).over(in_order) for step in steps}
-    # The median lies between the extremes, so this cheap test, with some slack for rounding,
-    # spares nearly all trades the sorting and the decimal arithmetic.
-    prices, slack = [F.col(name)["price"] for name in beside], 0.99 * percent / 100
-    stands_out = (F.col("price") > F.least(*prices) * (1 + slack)) | (
-        F.col("price") < F.greatest(*prices) * (1 - slack)
-    )
+    # Where prices stay close for twice the reach, a trade is no spike and no neighbour of one.
+    # That test, with slack for its doubles, spares nearly all trades the lists and the decimals.
+    wide = in_order.rowsBetween(-2 * reach, 2 * reach)
+    is_rough = F.max("price").over(wide) > F.min("price").over(wide) * (1 + 0.99 * percent / 100)
+    quote = F.struct(PLACE, "tick_time", "exact_price")
     near = F.filter(
-        F.array(*beside),
-        lambda other: F.abs(seconds_between("tick_time", other["tick_time"])) <= seconds,
+        F.collect_list(quote).over(in_order.rangeBetween(-reach, reach)),
+        lambda other: (other[PLACE] != F.col(PLACE))
+        & (F.abs(seconds_between("tick_time", other["tick_time"])) <= seconds),
     )
-    middles = [F.get("near", F.floor((F.size("near") - back) / 2).cast("int")) for back in (0, 1)]
-    twice_median, twice_price = middles[0] + middles[1], F.col("exact_price") * 2
-    is_spike = F.abs(twice_price - twice_median) * 100 > twice_median * percent
-    neighbours = F.when(F.col(IS_OWN) & stands_out, F.array(F.sort_array(near["exact_price"])))
+    twice_median = F.expr("get(near, size(near) div 2) + get(near, (size(near) - 1) div 2)")
+    is_spike = F.abs(F.col("exact_price") * 2 - twice_median) * 100 > twice_median * percent
     return (
-        series.rows.withColumn("quote", F.struct("tick_time", "price", "exact_price"))
-        .withColumns(beside)
-        .withColumn("near", F.explode(neighbours))
-        .where((F.size("near") >= MIN_NEIGHBOURS) & is_spike)
+        series.rows.withColumn("is_rough", is_rough)
+        .where("is_rough")
+        .withColumn("near", F.sort_array(near["exact_price"]))
+        .where(F.col(IS_OWN) & (F.size("near") >= MIN_NEIGHBOURS) & is_spike)
         .select(
             *("tick_id", *INSTRUMENT_DAY, "tick_time", "price"),
             (twice_median.cast("double") / 2).alias("median_price"),

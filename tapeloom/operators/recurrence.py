@@ -45,7 +45,7 @@ def with_recurrence(series: Series, column: str, rule: Recurrence) -> DataFrame:
     states = F.broadcast(_states_at_cuts(series, column, rule))
     rows = series.rows.join(states, PLACE, "left").sortWithinPartitions(PLACE)
     schema = StructType([*rows.drop("state").schema, *from_arrow_schema(rule.output)])
-    return rows.mapInArrow(partial(_run_segment, series.keys, column, rule), schema)
+    return rows.mapInArrow(partial(_run_partition, series.keys, column, rule), schema)
 
 
 def _states_at_cuts(series: Series, column: str, rule: Recurrence) -> DataFrame:
@@ -77,7 +77,7 @@ def _states_at_cuts(series: Series, column: str, rule: Recurrence) -> DataFrame:
     )
 
 
-def _run_segment(
+def _run_partition(
     keys: tuple[str, ...], column: str, rule: Recurrence, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Run the rule over a sorted partition, holding one batch at a time."""

@@ -22,29 +22,49 @@ PLACE = "place"
 
 IS_OWN = "is_own"
 
+# Segments reach their tasks by hash. With only one per task, some tasks would get several.
+SEGMENTS_PER_PARTITION = 16
+
+# How far apart monotonically_increasing_id puts the first rows of consecutive partitions.
+_PLACES_PER_PARTITION = 2**33
+
 
 @dataclass(frozen=True)
 class Series:
-    """Rows that form one ordered series per key, with their ``segment`` and ``place``."""
+    """Rows that form one ordered series per key, with their ``segment`` and ``place``.
+
+    The number of segments follows the number of partitions, not the number of rows, so a table
+    with a row per segment is small enough to broadcast.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
+    partition_rows: dict[int, int]
+    segment_rows: int
 
     @classmethod
     def cut(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], segments: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        partitions: int | None = None,
     ) -> "Series":
-        """Sort rows into segments, by default one per shuffle partition.
+        """Sort rows into partitions, by default as many as Spark chooses, and those into segments.
 
         Keys must not be null, and ``order`` must tell a key's rows apart. The range bounds come
         from a sample, so the result is checkpointed for all later steps to see the same cut.
         """
         columns = [*keys, *order]
-        ranges = rows.repartitionByRange(*([segments] if segments else []), *columns)
-        numbered = ranges.sortWithinPartitions(*columns).withColumns(
-            {SEGMENT: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
+        ranges = rows.repartitionByRange(*([partitions] if partitions else []), *columns)
+        placed = checkpoint(
+            ranges.sortWithinPartitions(*columns).withColumn(PLACE, F.monotonically_increasing_id())
         )
-        return cls(checkpoint(numbered), tuple(keys))
+        counts = placed.groupBy(F.expr(f"{PLACE} div {_PLACES_PER_PARTITION}")).count()
+        partition_rows = dict(sorted(counts.collect()))
+        segment_rows = 1 + max(partition_rows.values(), default=0) // SEGMENTS_PER_PARTITION
+        segmented = placed.withColumn(SEGMENT, F.expr(f"{PLACE} div {segment_rows}"))
+        return cls(segmented, tuple(keys), partition_rows, segment_rows)
 
     def within_segment(self) -> WindowSpec:
         """A window over the rows that one series has in one segment."""
@@ -69,29 +89,23 @@ class Series:
     def overlapping(self, before: int, after: int = 0) -> "Series":
         """Segments that also hold copies of the rows just before and after them.
 
-        A window within a segment then sees all neighbours of each row that has ``is_own``. The
-        rows are dealt into equal segments first, none shorter than the overlap, so a row is
-        only ever copied to an adjacent one.
+        A window within a segment then sees all neighbours of each row that has ``is_own``. Places
+        are first made to run on from one partition to the next, so that they tell who they are.
         """
-        # One row per segment.
-        extents = sorted(self.rows.groupBy(SEGMENT).agg(F.min(PLACE), F.count("*")).collect())
-        *starts, total = accumulate((count for _, _, count in extents), initial=0)
-        if len(extents) <= 1:
-            return replace(self, rows=self.rows.withColumn(IS_OWN, F.lit(True)))
-        length = max(-(-total // len(extents)), before, after)
-        shifts = pa.table(
-            {
-                SEGMENT: pa.array([segment for segment, _, _ in extents], pa.int32()),
-                "shift": [start - place for start, (_, place, _) in zip(starts, extents)],
-            }
+        starts = accumulate(self.partition_rows.values(), initial=0)
+        partitions = pa.Table.from_pylist(
+            [{"partition": key, "start": start} for key, start in zip(self.partition_rows, starts)],
+            pa.schema({"partition": pa.int64(), "start": pa.int64()}),
         )
+        length = max(self.segment_rows, before, after)
         first, own, last = (
             F.expr(f"({PLACE} + {step}) div {length}") for step in (-after, 0, before)
         )
         rows = (
-            self.rows.join(F.broadcast(self.rows.sparkSession.createDataFrame(shifts)), SEGMENT)
-            .withColumn(PLACE, F.col(PLACE) + F.col("shift"))
+            self.rows.withColumn("partition", F.expr(f"{PLACE} div {_PLACES_PER_PARTITION}"))
+            .join(F.broadcast(self.rows.sparkSession.createDataFrame(partitions)), "partition")
+            .withColumn(PLACE, F.expr(f"start + {PLACE} - partition * {_PLACES_PER_PARTITION}"))
             .withColumn(SEGMENT, F.explode(F.sequence(first, last)))
             .withColumn(IS_OWN, F.col(SEGMENT) == own)
         )
-        return replace(self, rows=rows.drop("shift"))
+        return replace(self, rows=rows.drop("partition", "start"), segment_rows=length)

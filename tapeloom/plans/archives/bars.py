@@ -17,7 +17,7 @@ from tapeloom.operators.archive_bars import (
 )
 from tapeloom.operators.bars import summarise, with_prices
 from tapeloom.sinks.bar_files import bar_line, write_bar_files
-from tapeloom.sinks.tables import distinct_days, replace_days, write_table
+from tapeloom.sinks.tables import distinct_days, write_quarantine, write_table
 from tapeloom.sources.archives import (
     CSV_FEED,
     RPT_FEED,
@@ -26,7 +26,7 @@ from tapeloom.sources.archives import (
     open_archives,
     read_archives,
 )
-from tapeloom.workspace import cached, checkpoint, output_folder, side_by_side
+from tapeloom.workspace import cached, checkpoint, output_folder, run_folder, side_by_side
 
 
 def tick_archive_bars(
@@ -53,14 +53,13 @@ def publish_bar_files(
         archives = archives.where(F.col("file_day").isin(*days))
     blocks = checkpoint(open_archives(archives, containing=product))
     opened, lines = inventory(blocks), product_lines(blocks, product)
-    days = days or distinct_days(opened, "file_day")
     rejects = archive_rejects(opened, dropped_front_month_lines(lines))
-    with cached(lines):
-        bars = checkpoint(front_month_archive_bars(monthly_summaries(lines)))
-        side_by_side(
-            lambda: write_bar_files(bars, out_dir, days),
-            lambda: replace_days(rejects, out_dir, "quarantine", days),
-        )
+    bars, days, _ = side_by_side(
+        lambda: checkpoint(front_month_archive_bars(monthly_summaries(lines))),
+        lambda: days or distinct_days(opened, "file_day"),
+        lambda: write_quarantine(rejects, run_folder(archives.sparkSession, out_dir)),
+    )
+    write_bar_files(bars, out_dir, days)
     return bars, opened
 
 
@@ -72,7 +71,7 @@ def rpt_archive_bars(
     A bar is labelled by its minute's start. A minute whose lines have no usable price stays, with
     null prices. Writes ``bars`` and ``quarantine``.
     """
-    out_dir = output_folder(spark, out_dir)
+    run_dir = run_folder(spark, out_dir)
     blocks = open_archives(read_archives(spark, data_dir, RPT_FEED), containing=product)
     lines = product_lines(blocks, product).dropna(subset="tick_time")
     minute = interval_start("tick_time").alias("minute")
@@ -83,5 +82,5 @@ def rpt_archive_bars(
         *PRICES,
     )
     with cached(blocks):
-        write_table(archive_rejects(inventory(blocks)).hint("rebalance"), out_dir, "quarantine")
-        return write_table(bars, out_dir, "bars")
+        write_quarantine(archive_rejects(inventory(blocks)), run_dir)
+        return write_table(bars, run_dir, "bars")

@@ -8,7 +8,8 @@ from tapeloom.market import MAIN_FUTURE_CODE
 from tapeloom.operators.archive_bars import FILE_ORDER, product_lines
 from tapeloom.operators.front_month import of_least_expiry
 from tapeloom.sinks.csv_files import write_csv
-from tapeloom.sinks.tables import distinct_days, read_back, replace_days, write_table
+from tapeloom.sinks.store import Store
+from tapeloom.sinks.tables import distinct_days, write_quarantine
 from tapeloom.sources.archives import (
     CSV_FEED,
     RPT_FEED,
@@ -20,7 +21,7 @@ from tapeloom.sources.archives import (
 )
 from tapeloom.sources.tables import read_table
 from tapeloom.sources.tape import is_spread, tick_fault, typed_lines
-from tapeloom.workspace import cached, checkpoint, output_folder, side_by_side
+from tapeloom.workspace import cached, checkpoint, output_folder, run_folder, side_by_side
 
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +35,12 @@ def load_tick_archives(
 ) -> DataFrame:
     """Load the ticks of all products from both archive formats into one typed table by day.
 
-    Of the refetches of a file, only the last readable one counts. Its valid lines go to ``ticks``,
-    its other lines and all unreadable archives to ``quarantine``. A load replaces the days that it
-    has archives for, or only ``day``. Returns the whole tick table.
+    Of the refetches of a file, only the last readable one counts. Its valid lines go to the store
+    ``ticks``, its other lines and all unreadable archives to ``quarantine``. A load replaces the
+    days that it has archives for, or only ``day``. Returns the whole store.
     """
     out_dir = output_folder(spark, out_dir)
+    table = Store(spark, f"{out_dir}/ticks", "file_day")
     archives = read_archives(spark, data_dir, CSV_FEED, RPT_FEED)
     if day is not None:
         archives = archives.where(F.col("file_day") == parse_day(day))
@@ -60,13 +62,12 @@ def load_tick_archives(
         is_spread().alias("is_spread"),
     )
     rejects = archive_rejects(opened, lines.where(~is_valid))
-    days = distinct_days(opened, "file_day")
     with cached(lines):
         side_by_side(
-            lambda: replace_days(ticks, out_dir, "ticks", days),
-            lambda: replace_days(rejects, out_dir, "quarantine", days),
+            lambda: table.replace(ticks, distinct_days(opened, "file_day")),
+            lambda: write_quarantine(rejects, run_folder(spark, out_dir)),
         )
-    return read_back(ticks, out_dir, "ticks")
+    return table.read()
 
 
 def front_month_tick_export(
@@ -78,11 +79,11 @@ def front_month_tick_export(
     Lines without a usable price stay. Writes ``ticks_csv`` and ``quarantine``, and returns the
     files as read back.
     """
-    out_dir = output_folder(spark, out_dir)
+    run_dir = run_folder(spark, out_dir)
     blocks = open_archives(read_archives(spark, data_dir, CSV_FEED), containing=product)
     lines = product_lines(blocks, product)
     nearest = of_least_expiry(lines.dropna(subset="tick_time"), lines, F.col("expiry") != "")
     ticks = nearest.select(*FILE_ORDER, "file_day", "expiry", "tick_time", "price")
     with cached(blocks):
-        write_table(archive_rejects(inventory(blocks)).hint("rebalance"), out_dir, "quarantine")
-        return write_csv(ticks, out_dir, "ticks_csv")
+        write_quarantine(archive_rejects(inventory(blocks)), run_dir)
+        return write_csv(ticks, run_dir, "ticks_csv")

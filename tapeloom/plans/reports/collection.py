@@ -13,7 +13,7 @@ from tapeloom.sinks.tables import write_apart, write_table
 from tapeloom.sources.documents import is_rectangular, with_envelope
 from tapeloom.sources.html import table_grids
 from tapeloom.sources.tables import PAYLOAD_TABLES, all_fetches, read_table, scan_table
-from tapeloom.workspace import cached, output_folder
+from tapeloom.workspace import cached, run_folder
 
 _REQUEST = ["market_id", "feed", "request_day"]
 
@@ -58,7 +58,7 @@ def fetch_manifest(
         .where(~F.col("is_answered"))
         .select(*_REQUEST, request_key().alias("request_key"), "attempts")
     )
-    return write_table(manifest, output_folder(spark, out_dir), "manifest")
+    return write_table(manifest, run_folder(spark, out_dir), "manifest")
 
 
 def payload_gates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,7 +69,7 @@ def payload_gates(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     pages = scan_table(spark, data_dir, "html_payloads").where(F.col("feed").isin(*FEED_WORDS))
     gated = pages.withColumn("gate", F.coalesce(gate_fault(), F.lit("ok")))
-    written = write_apart(gated, output_folder(spark, out_dir), "pages", F.col("gate") == "ok")
+    written = write_apart(gated, run_folder(spark, out_dir), "pages", F.col("gate") == "ok")
     return written.select("payload_id", *_REQUEST, "gate")
 
 
@@ -93,7 +93,7 @@ def html_table_rows(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Writes ``table_rows``, and to ``skipped_pages`` those with another status or no table row.
     """
-    out_dir = output_folder(spark, out_dir)
+    run_dir = run_folder(spark, out_dir)
     is_ok = F.col("http_status") == 200
     pages = read_table(spark, data_dir, "html_payloads").select(
         "payload_id",
@@ -114,8 +114,8 @@ def html_table_rows(spark: SparkSession, data_dir: str, out_dir: str | None = No
         )
     )
     with cached(pages):
-        write_table(skipped.hint("rebalance"), out_dir, "skipped_pages")
-        return write_table(rows, out_dir, "table_rows")
+        write_table(skipped.hint("rebalance"), run_dir, "skipped_pages")
+        return write_table(rows, run_dir, "table_rows")
 
 
 def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:

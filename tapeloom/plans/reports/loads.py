@@ -16,15 +16,15 @@ from tapeloom.feeds.positions import POSITIONS
 from tapeloom.feeds.put_call import PUT_CALL
 from tapeloom.feeds.volatility_index import VOLATILITY_INDEX
 from tapeloom.sinks.tables import write_table
-from tapeloom.workspace import output_folder
+from tapeloom.workspace import run_folder
 
 
 def load_feed(feed: Feed, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     """Parse a feed once, and write both its rows and its rejects."""
-    out_dir = output_folder(spark, out_dir)
+    run_dir = run_folder(spark, out_dir)
     parsed = feed.read(spark, data_dir)
-    with quarantining(out_dir, parsed):
-        return write_table(parsed.rows(), out_dir, "rows")
+    with quarantining(run_dir, parsed):
+        return write_table(parsed.rows(), run_dir, "rows")
 
 
 def open_interest_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

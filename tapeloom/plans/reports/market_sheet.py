@@ -14,7 +14,7 @@ from tapeloom.feeds.volatility_index import VOLATILITY_INDEX
 from tapeloom.market import INVESTORS, MAIN_FUTURE_NAME, MARKET_DAY
 from tapeloom.sinks.tables import write_table
 from tapeloom.sources.tables import PAYLOAD_TABLES, all_fetches, read_table
-from tapeloom.workspace import output_folder
+from tapeloom.workspace import run_folder
 
 _FEEDS = (INDEX_PRICE, TOTAL_RETURN, VOLATILITY_INDEX, PUT_CALL, OPEN_INTEREST, INSTITUTION_AMOUNTS)
 
@@ -26,7 +26,7 @@ def daily_market_sheet(spark: SparkSession, data_dir: str, out_dir: str | None =
     even if that is null, and is never carried over from another day. Writes ``sheet``, divided by
     day, and ``quarantine``.
     """
-    out_dir = output_folder(spark, out_dir)
+    run_dir = run_folder(spark, out_dir)
     tables = {name: read_table(spark, data_dir, name) for name in PAYLOAD_TABLES}
     parsed = [feed.parse(tables[feed.table]) for feed in _FEEDS]
     prices, total_returns, volatility, put_call, open_interest, amounts = (
@@ -61,9 +61,9 @@ def daily_market_sheet(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.bool_or("requested").alias("requested"),
         *(F.max(name)["value"].alias(name) for name in figures),
     )
-    with quarantining(out_dir, *parsed):
+    with quarantining(run_dir, *parsed):
         requested_days = sheet.where("requested").drop("requested")
-        return write_table(requested_days, out_dir, "sheet", partition_by="trade_day")
+        return write_table(requested_days, run_dir, "sheet", partition_by="trade_day")
 
 
 def _published(value: str, *tie_breaks: str) -> Column:

@@ -1,8 +1,8 @@
 """The daily routine: update the index store, then the open-interest store, and report.
 
-A run is named after the payloads that it is given, and leaves its records in
-``runs/<store>/<run>``. The store takes that name together with the new days, as the last step. So a
-restart can tell a finished update from a broken one, and reports what the first attempt found.
+An update is named after the payloads that it is given, and leaves its records in
+``updates/<store>/<name>``. The store takes that name together with the new days, as the last step.
+So a restart can tell a finished update from a broken one, and reports what the finished one found.
 """
 
 import logging
@@ -23,7 +23,7 @@ from tapeloom.plans.stores.updates import open_store
 from tapeloom.sinks.daily_store import insert_report
 from tapeloom.sinks.tables import write_table
 from tapeloom.sources.tables import over_all_cores, scan_table
-from tapeloom.workspace import output_folder
+from tapeloom.workspace import latest_run, output_folder, run_folder
 
 _COUNTS = ("payloads", "unusable_payloads", "offered_days", "inserted_days", "skipped_days")
 _REPORT = ", ".join(f"{name} bigint" for name in ("market_id", *_COUNTS))
@@ -73,8 +73,9 @@ def update_stores(
             "error": [str(errors.get(name, "")) for name in UPDATES],
         }
     )
-    write_table(spark.createDataFrame(status), out_dir, "status")
-    report = write_table(reduce(DataFrame.union, reports), out_dir, "report") if reports else None
+    run_dir = run_folder(spark, out_dir)
+    write_table(spark.createDataFrame(status), run_dir, "status")
+    report = write_table(reduce(DataFrame.union, reports), run_dir, "report") if reports else None
     if errors:
         raise ExceptionGroup(f"not updated: {', '.join(errors)}", list(errors.values()))
     return report
@@ -102,29 +103,30 @@ def daily_update_run(
 def update_store(
     spark: SparkSession, data_dir: str, out_dir: str, name: str, request_day: Day | None = None
 ) -> DataFrame:
-    """Update one store, unless it has had these very payloads, and return the run's report."""
+    """Update one store, unless it has had these very payloads, and return its report."""
     update = UPDATES[name]
     payloads = scan_table(spark, data_dir, update.feeds[0].table)
     payloads = payloads.where(F.col("feed").isin(*(feed.name for feed in update.feeds)))
     if request_day is not None:
         payloads = payloads.where(F.col("request_day") == parse_day(request_day))
-    run = _run_name(payloads)
-    run_dir = f"{out_dir}/runs/{name}/{run}"
+    label = _update_name(payloads)
+    records = f"{out_dir}/updates/{name}/{label}"
     store = open_store(spark, data_dir, out_dir, name)
-    if store.table.has(run):
-        logger.info("%s has had run %s already", name, run)
+    if store.table.has(label):
+        logger.info("%s has had update %s already", name, label)
     else:
+        run_dir = run_folder(spark, records)
         payloads = over_all_cores(payloads)
         feeds = [feed.parse(payloads) for feed in update.feeds]
         with quarantining(run_dir, *feeds):
             marked = store.mark_new_days(update.offer(*feeds))
             report = _payload_counts(feeds).join(insert_report(marked), "market_id", "left")
             write_table(report.fillna(0), run_dir, "report")
-        store.append_new_days(marked, label=run)
-    return spark.read.schema(_REPORT).parquet(f"{run_dir}/report")
+        store.append_new_days(marked, label)
+    return spark.read.schema(_REPORT).parquet(f"{latest_run(spark, records)}/report")
 
 
-def _run_name(payloads: DataFrame) -> str:
+def _update_name(payloads: DataFrame) -> str:
     """A name that changes whenever the set of payloads does."""
     count, digest = payloads.agg(F.count("*"), F.bit_xor(F.xxhash64("payload_id"))).first()
     return f"{count}-{(digest or 0) % 2**64:016x}"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapeloom.feeds.open_interest import ENTRY_FIELDS
 from tapeloom.operators.documents import current_documents
 from tapeloom.sources.tables import read_table
-from tapeloom.workspace import output_folder
+from tapeloom.workspace import run_folder
 
 # The Chinese names of a document's list and of an entry's fields, in the order of ENTRY_FIELDS.
 LOCAL_LIST_NAME = "期貨契約"
@@ -36,13 +36,13 @@ def export_open_interest_documents(
     That is the form in which document databases import them. Writes ``documents_json``, and returns
     the files as read back, under the store's own names.
     """
-    path = f"{output_folder(spark, out_dir)}/documents_json"
+    path = f"{run_folder(spark, out_dir)}/documents_json"
     documents = current_documents(read_table(spark, data_dir, "oi_store")).select(
         "market_id",
         F.col("trade_day").alias("date"),
         _with_field_names("contracts", LOCAL_FIELD_NAMES).alias(LOCAL_LIST_NAME),
     )
-    documents.write.json(path, mode="overwrite", ignoreNullFields=False)
+    documents.write.json(path, ignoreNullFields=False)
     return spark.read.json(path, documents.schema, mode="FAILFAST").select(
         "market_id",
         F.col("date").alias("trade_day"),

@@ -15,7 +15,7 @@ from tapeloom.operators.daily_series import net_positions
 from tapeloom.operators.documents import current_documents, entries_of
 from tapeloom.sinks.tables import write_apart, write_table
 from tapeloom.sources.tables import read_table
-from tapeloom.workspace import output_folder
+from tapeloom.workspace import run_folder
 
 
 def flatten_open_interest(
@@ -23,7 +23,7 @@ def flatten_open_interest(
 ) -> DataFrame:
     """Unnest every stored document into the flat table ``entries``, changing no value."""
     entries = entries_of(read_table(spark, data_dir, "oi_store"))
-    return write_table(entries, output_folder(spark, out_dir), "entries")
+    return write_table(entries, run_folder(spark, out_dir), "entries")
 
 
 def open_interest_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def validate_open_interest_docs(
     documents = read_table(spark, data_dir, "oi_store").withColumns(counts)
     documents = documents.withColumn("verdict", F.coalesce(fault, F.lit("valid")))
     is_valid = F.col("verdict") == "valid"
-    written = write_apart(documents, output_folder(spark, out_dir), "documents", is_valid)
+    written = write_apart(documents, run_folder(spark, out_dir), "documents", is_valid)
     return written.drop("contracts")
 
 

@@ -12,7 +12,7 @@ from tapeloom.sinks.daily_store import DailyStore, months_of
 from tapeloom.sinks.store import Store
 from tapeloom.sinks.tables import write_table
 from tapeloom.sources.tables import read_table
-from tapeloom.workspace import checkpoint, output_folder
+from tapeloom.workspace import checkpoint, output_folder, run_folder
 
 
 def correct_index_store(
@@ -28,8 +28,9 @@ def correct_index_store(
     store = DailyStore(spark, f"{out_dir}/index_store")
     if not store.table.version():
         store.append(current_documents(read_table(spark, data_dir, "index_store")))
+    run_dir = run_folder(spark, out_dir)
     feeds = INDEX_PRICE.read(spark, data_dir), TOTAL_RETURN.read(spark, data_dir)
-    with quarantining(out_dir, *feeds):
+    with quarantining(run_dir, *feeds):
         published = checkpoint(newest_index_days(*feeds))
     months = months_of(published)
     merged = checkpoint(_merge(current_documents(store.read(months)), published))
@@ -38,7 +39,7 @@ def correct_index_store(
     others = current_documents(store.read(set(store.table.partitions()).difference(months)))
     days = merged.union(others.withColumn("change_kind", F.lit("unchanged"))).drop("doc_id")
     report = days.groupBy("market_id", "change_kind").agg(F.count("*").alias("days"))
-    write_table(report, out_dir, "report")
+    write_table(report, run_dir, "report")
     return days
 
 

@@ -1,6 +1,6 @@
 """Adding landed days to the stores.
 
-Each job writes its store, ``quarantine`` with the rejected payloads, and ``report``.
+Besides changing its store, each run writes a ``report`` and a ``quarantine`` of rejected payloads.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from tapeloom.plans.stores.offers import (
 from tapeloom.sinks.daily_store import DailyStore
 from tapeloom.sinks.tables import write_table
 from tapeloom.sources.tables import read_table
-from tapeloom.workspace import output_folder
+from tapeloom.workspace import output_folder, run_folder
 
 
 def open_store(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> DailyStore:
@@ -40,11 +40,12 @@ def update_index_store(spark: SparkSession, data_dir: str, out_dir: str | None =
     ``inserted`` true for the rows that came from the feeds.
     """
     out_dir = output_folder(spark, out_dir)
+    run_dir = run_folder(spark, out_dir)
     store = open_store(spark, data_dir, out_dir, "index_store")
     feeds = INDEX_PRICE.read(spark, data_dir), TOTAL_RETURN.read(spark, data_dir)
-    with quarantining(out_dir, *feeds):
-        write_table(incomplete_requests(*feeds), out_dir, "skipped_requests")
-        write_table(store.insert_new_days(first_index_days(*feeds)), out_dir, "report")
+    with quarantining(run_dir, *feeds):
+        write_table(incomplete_requests(*feeds), run_dir, "skipped_requests")
+        write_table(store.insert_new_days(first_index_days(*feeds)), run_dir, "report")
     return store.read().withColumn("inserted", F.col("doc_id").isNull())
 
 
@@ -57,10 +58,11 @@ def update_open_interest_store(
     documents that came from the pages.
     """
     out_dir = output_folder(spark, out_dir)
+    run_dir = run_folder(spark, out_dir)
     store = open_store(spark, data_dir, out_dir, "oi_store")
     pages = OPEN_INTEREST.read(spark, data_dir)
-    with quarantining(out_dir, pages):
-        write_table(store.insert_new_days(first_open_interest_days(pages)), out_dir, "report")
+    with quarantining(run_dir, pages):
+        write_table(store.insert_new_days(first_open_interest_days(pages)), run_dir, "report")
     return store.read().withColumn("inserted", F.col("doc_id").isNull())
 
 
@@ -73,14 +75,15 @@ def update_large_trader_store(
     the ``report`` of run 2, which inserts nothing, confirms that every day can be read back.
     """
     out_dir = output_folder(spark, out_dir)
+    run_dir = run_folder(spark, out_dir)
     store = DailyStore(spark, f"{out_dir}/large_trader_store")
     pages = LARGE_TRADERS.read(spark, data_dir)
-    with quarantining(out_dir, pages):
+    with quarantining(run_dir, pages):
         documents = nest_first_page(pages.rows(), LARGE_TRADER_FIELDS)
         first, second = (
             store.insert_new_days(documents).withColumn("run_no", F.lit(run)) for run in (1, 2)
         )
-    write_table(first.union(second), out_dir, "report")
+    write_table(first.union(second), run_dir, "report")
     return store.read()
 
 
@@ -94,17 +97,18 @@ def append_open_interest_rows(
     what the history holds per market and day.
     """
     out_dir = output_folder(spark, out_dir)
+    run_dir = run_folder(spark, out_dir)
     history = DailyStore(spark, f"{out_dir}/open_interest_history")
     pages = OPEN_INTEREST.read(spark, data_dir)
     is_early = F.col("fetched_at").cast("date") < parse_day(cutoff)
     counts = []
-    with quarantining(out_dir, pages):
+    with quarantining(run_dir, pages):
         for in_load in (is_early, ~is_early):
             load = f"load-{history.table.version() + 1}"
             history.append(ParsedFeed(pages.feed, pages.payloads.where(in_load)).rows(), load)
             appended = history.table.read_change(load)
             counts.append(appended.agg(F.lit(load).alias("load"), F.count("*").alias("rows")))
-    write_table(DataFrame.union(*counts), out_dir, "report")
+    write_table(DataFrame.union(*counts), run_dir, "report")
     return (
         history.read()
         .groupBy(*MARKET_DAY)

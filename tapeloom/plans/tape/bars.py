@@ -25,7 +25,7 @@ from tapeloom.sinks.bar_files import bar_line
 from tapeloom.sinks.tables import write_table
 from tapeloom.sources.tables import read_table
 from tapeloom.sources.tape import lines_of_product, read_trades, trades_of
-from tapeloom.workspace import output_folder
+from tapeloom.workspace import run_folder
 
 INTERVAL_MINUTES = (5, 15, 60)
 
@@ -33,7 +33,7 @@ INTERVAL_MINUTES = (5, 15, 60)
 def front_month_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build every product's front-month minute bars with volume; writes ``bars``, by day."""
     bars = front_month_minute_bars(read_trades(spark, data_dir))
-    return write_table(bars, output_folder(spark, out_dir), "bars", partition_by="file_day")
+    return write_table(bars, run_folder(spark, out_dir), "bars", partition_by="file_day")
 
 
 def gap_preserving_bars(

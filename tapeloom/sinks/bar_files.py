@@ -10,7 +10,6 @@ from tapeloom.functions.clock import compact_date, date_text, time_text
 from tapeloom.functions.numbers import two_decimals
 from tapeloom.market import PRICES
 from tapeloom.sinks.files import Folder
-from tapeloom.sinks.tables import distinct_days
 
 BAR_FILES = "bar_files"
 
@@ -21,34 +20,36 @@ def bar_line() -> Column:
 
 
 def write_bar_files(bars: DataFrame, out_dir: str, days: Iterable[dt.date] = ()) -> None:
-    """Write each ``file_day``'s bars in time order to one file in ``bar_files/day=yyyyMMdd``.
+    """Write each ``file_day``'s bars in time order to ``<out_dir>/bar_files/<yyyyMMdd>.txt``.
 
-    A day's earlier file is replaced and other days are left alone. The files of those ``days``
-    that have no bars any more are emptied. One task writes a day: a line per minute.
+    A day's earlier file is replaced in one step, and other days are left alone. The files of those
+    ``days`` that have no bars any more are emptied. One task writes a day: a line per minute.
     """
-    path = f"{out_dir}/{BAR_FILES}"
-    present = set(Folder(bars.sparkSession, path).names())
-    earlier = {day for day in days if f"day={day:%Y%m%d}" in present}
+    spark = bars.sparkSession
+    folder = Folder(spark, f"{out_dir}/{BAR_FILES}")
+    outdated = {f"{day:%Y%m%d}.txt" for day in days}.intersection(folder.names())
     lines = (
         bars.withColumn("day", date_text("file_day", ""))
-        .repartition(bars.sparkSession.sparkContext.defaultParallelism, "day")
+        .repartition(spark.sparkContext.defaultParallelism, "day")
         .sortWithinPartitions("day", "bar_end")
         .select("day", bar_line().alias("line"))
     )
-    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("day").text(path)
-    if earlier:
-        nothing = lines.select("line").limit(0)
-        for day in earlier.difference(distinct_days(bars, "file_day")):
-            nothing.write.mode("overwrite").text(f"{path}/day={day:%Y%m%d}")
+    with folder.draft() as draft:
+        lines.write.partitionBy("day").option("maxRecordsPerFile", 0).text(draft, "none")
+        for part in Folder(spark, draft).glob("day=*/part-*"):
+            name = f"{part.split('/')[-2].removeprefix('day=')}.txt"
+            folder.move_in(part, name, replace=True)
+            outdated.discard(name)
+    for name in outdated:
+        folder.create_text(name, "", replace=True)
 
 
 def read_bar_files(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The bars in the files of :func:`write_bar_files`, with prices as rounded there."""
+    """The bars in the files of :func:`write_bar_files`, with the two decimals they have there."""
     fields = ["bar_date string", "bar_time string", *(f"{name} double" for name in PRICES)]
-    lines = spark.read.schema(", ".join([*fields, "day string"])).csv(f"{out_dir}/{BAR_FILES}")
+    lines = spark.read.schema(", ".join(fields)).csv(f"{out_dir}/{BAR_FILES}")
     return lines.select(
-        compact_date("day").alias("file_day"),
+        compact_date(F.substring_index("_metadata.file_name", ".", 1)).alias("file_day"),
         F.concat_ws(" ", "bar_date", "bar_time").cast("timestamp_ntz").alias("bar_end"),
         *PRICES,
     )

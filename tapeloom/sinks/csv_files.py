@@ -6,21 +6,17 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _FORMAT = {"header": True, "encoding": "UTF-8", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
-def write_csv(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
+def write_csv(rows: DataFrame, run_dir: str, name: str) -> DataFrame:
     """Write UTF-8 files that start with a byte order mark and a header; return them read back.
 
     Spreadsheets need the mark to recognise UTF-8. Spark has no option for it, so it goes in
     front of the first column's name. Times are written to the second.
     """
-    path = f"{out_dir}/{name}"
+    path = f"{run_dir}/{name}"
     first = rows.columns[0]
     marked = rows.withColumnRenamed(first, _BYTE_ORDER_MARK + first)
     marked.write.options(**_FORMAT).csv(
-        path,
-        mode="overwrite",
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+        path, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     reader = rows.sparkSession.read.schema(rows.schema).options(**_FORMAT)
     return reader.csv(path, escape='"', lineSep="\n", mode="FAILFAST")

@@ -1,59 +1,87 @@
-"""Listings and small text files on whatever file system the session can reach."""
+"""Listing and naming files, on whatever file system the session can reach."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_NOT_HIDDEN = "[^_.]*"
+
 
 class Folder:
     """A folder on HDFS, an object store or the local disk, through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
-        context = spark.sparkContext
-        self._new_path = context._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
-        self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+        self.path = path
+        self._context = spark.sparkContext
+        self._hadoop = self._context._jvm.org.apache.hadoop.fs
+        self._as_path = self._hadoop.Path
+        self._system = self._as_path(path).getFileSystem(self._context._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
         """The sorted names in the folder, hidden ones left out; none if it does not exist."""
-        return [entry.getPath().getName() for entry in self._entries()]
+        return [entry.getPath().getName() for entry in self._entries(_NOT_HIDDEN)]
 
     def last_name(self) -> str | None:
         """The last of :meth:`names`, without fetching the others from the JVM."""
-        entries = self._entries()
+        entries = self._entries(_NOT_HIDDEN)
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
+    def glob(self, pattern: str) -> list[str]:
+        """The full paths of what matches a pattern below the folder."""
+        return [entry.getPath().toString() for entry in self._entries(pattern)]
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
-        stream = self._system.open(self._new_path(self._path, name))
+        stream = self._system.open(self._as_path(self.path, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create(self, name: str, write: Callable[[str], None]) -> None:
-        """Have ``write`` fill a hidden path, and then give that the name.
+    def create(self, name: str, write: Callable[[str], None], replace: bool = False) -> None:
+        """Have ``write`` fill a draft and then name it, so that it appears whole or not at all."""
+        with self.draft() as draft:
+            write(draft)
+            self.move_in(draft, name, replace)
 
-        So the file or folder appears whole or not at all, and never in the place of another.
-        """
-        target = self._new_path(self._path, name)
-        draft = self._new_path(self._path, f"_draft-{uuid.uuid4().hex}")
-        write(draft.toString())
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(target.toString())
-
-    def create_text(self, name: str, text: str) -> None:
+    def create_text(self, name: str, text: str, replace: bool = False) -> None:
         """Create a UTF-8 file in the manner of :meth:`create`."""
 
         def write(path: str) -> None:
-            stream = self._system.create(self._new_path(path), False)
+            stream = self._system.create(self._as_path(path), False)
             try:
                 stream.write(bytearray(text.encode()))
             finally:
                 stream.close()
 
-        self.create(name, write)
+        self.create(name, write, replace)
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """A new hidden path to write to. What the block leaves there is cleared away."""
+        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+        try:
+            yield draft
+        finally:
+            self._system.delete(self._as_path(draft), True)
+
+    def move_in(self, source: str, name: str, replace: bool = False) -> None:
+        """Give a drafted file its name. Only with ``replace`` may a file have that name already."""
+        origin, target = self._as_path(source), self._as_path(self.path, name)
+        if not self._system.exists(target):
+            if not self._system.rename(origin, target):
+                raise OSError(f"could not rename {source} to {self.path}/{name}")
+        elif replace:
+            options = self._context._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
+            files = self._hadoop.FileContext.getFileContext(
+                self._system.getUri(), self._system.getConf()
+            )
+            files.rename(origin, target, options)
+        else:
+            raise FileExistsError(f"{self.path}/{name}")
 
-    def _entries(self) -> Sequence:
-        return self._system.globStatus(self._new_path(self._path, "[^_.]*")) or []
+    def _entries(self, pattern: str) -> Sequence:
+        return self._system.globStatus(self._as_path(self.path, pattern)) or []

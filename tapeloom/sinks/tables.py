@@ -1,22 +1,10 @@
-"""Plain Parquet outputs, for results that a rerun can derive again from the job's input.
-
-Every table is a named subfolder of the job's output folder.
-"""
+"""Plain Parquet tables in the folder of one run. Each writer returns its table as read back."""
 
 import datetime as dt
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeloom.sinks.files import Folder
-
-
-def read_back(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
-    """The whole table that ``rows`` were written to, with their columns."""
-    reader = rows.sparkSession.read.schema(rows.schema)
-    return reader.parquet(f"{out_dir}/{name}").select(rows.columns)
-
 
 def distinct_days(rows: DataFrame, day: Column | str) -> list[dt.date | None]:
     """The dates that occur in a column. The calendar bounds the list, not the number of rows."""
@@ -24,35 +12,28 @@ def distinct_days(rows: DataFrame, day: Column | str) -> list[dt.date | None]:
 
 
 def write_table(
-    rows: DataFrame, out_dir: str, name: str, partition_by: str | None = None
+    rows: DataFrame, run_dir: str, name: str, partition_by: str | None = None
 ) -> DataFrame:
-    """Write a table in place of the one that an earlier run left, and read it back."""
-    path = f"{out_dir}/{name}"
+    """Write the table ``<run_dir>/<name>``, divided by a column if one is named."""
+    path = f"{run_dir}/{name}"
     # Rebalancing gives a small partition one file and splits a large one among many tasks.
     laid_out = rows if partition_by is None else rows.hint("rebalance", partition_by)
-    laid_out.write.parquet(path, mode="overwrite", partitionBy=partition_by)
-    return read_back(rows, out_dir, name)
+    laid_out.write.parquet(path, partitionBy=partition_by)
+    return _read_back(rows, path)
 
 
-def write_apart(rows: DataFrame, out_dir: str, name: str, passed: Column) -> DataFrame:
+def write_apart(rows: DataFrame, run_dir: str, name: str, passed: Column) -> DataFrame:
     """Write rows to ``status=passed`` or ``status=quarantined`` in one pass, without a shuffle."""
-    path = f"{out_dir}/{name}"
+    path = f"{run_dir}/{name}"
     status = F.when(passed, "passed").otherwise("quarantined")
-    rows.withColumn("status", status).write.parquet(path, mode="overwrite", partitionBy="status")
-    return read_back(rows, out_dir, name)
-
-
-def replace_days(rows: DataFrame, out_dir: str, name: str, days: Iterable[dt.date]) -> None:
-    """Replace the ``file_day`` partitions that ``rows`` has, and leave all others alone.
-
-    Those of ``days`` that have no rows any more are emptied.
-    """
-    path = f"{out_dir}/{name}"
-    present = set(Folder(rows.sparkSession, path).names())
-    earlier = {day for day in days if f"file_day={day}" in present}
-    writer = rows.hint("rebalance", "file_day").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy="file_day")
-    if earlier:
-        nothing = rows.drop("file_day").limit(0)
-        for day in earlier.difference(distinct_days(rows, "file_day")):
-            nothing.write.parquet(f"{path}/file_day={day}", mode="overwrite")
+    rows.withColumn("status", status).write.parquet(path, partitionBy="status")
+    return _read_back(rows, path)
+
+
+def write_quarantine(rejects: DataFrame, run_dir: str) -> None:
+    """Write a run's ``quarantine``. Each task has few rejects, so they are gathered first."""
+    rejects.hint("rebalance").write.parquet(f"{run_dir}/quarantine")
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)

@@ -1,5 +1,7 @@
-"""Where jobs keep intermediate results, in ways that survive the loss of an executor."""
+"""Where jobs write, and how they keep interim results through the loss of an executor."""
 
+import datetime as dt
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -10,8 +12,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeloom.sinks.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -37,6 +43,23 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return f"{shared_folder(spark)}/tapeloom-{uuid.uuid4().hex}"
 
 
+def run_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """A new folder ``<out_dir>/runs/<time>``, so that no run has to remove what another wrote."""
+    started = dt.datetime.now(dt.UTC)
+    folder = f"{output_folder(spark, out_dir)}/runs/{started:%Y%m%dT%H%M%S.%f}Z"
+    logger.info("writing to %s", folder)
+    return folder
+
+
+def latest_run(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the run that was started last with this ``out_dir``."""
+    runs = Folder(spark, f"{out_dir}/runs")
+    name = runs.last_name()
+    if name is None:
+        raise FileNotFoundError(f"no job has written to {runs.path}")
+    return f"{runs.path}/{name}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, keep them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)

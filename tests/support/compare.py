@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tapeloom.definitions import definition
 from tapeloom.sources.tables import SCHEMAS
+from tapeloom.workspace import latest_run
 
 
 def frame(spark, **columns):
@@ -18,21 +19,23 @@ def frame(spark, **columns):
 
 
 def bar_files(out_dir):
-    """The lines of each day's one bar file."""
-    days = {}
-    for folder in Path(out_dir, "bar_files").glob("day=*"):
-        (file,) = folder.glob("*.txt")
-        days[folder.name.removeprefix("day=")] = file.read_text().splitlines()
-    return days
+    """The lines of each day's bar file."""
+    files = Path(out_dir, "bar_files").glob("[!.]*")
+    return {file.name.removesuffix(".txt"): file.read_text().splitlines() for file in files}
 
 
-def file_stamps(folder):
-    """Every file below a folder with the time it was written."""
-    stamps = {(path, path.stat().st_mtime_ns) for path in Path(folder).rglob("part-*")}
+def file_stamps(folder, pattern="part-*"):
+    """The matching files below a folder, each with the time it was written."""
+    stamps = {(path, path.stat().st_mtime_ns) for path in Path(folder).rglob(pattern)}
     assert stamps
     return stamps
 
 
+def last_written(spark, out_dir, name):
+    """A table of the latest run."""
+    return spark.read.parquet(f"{latest_run(spark, out_dir)}/{name}")
+
+
 def plain(value):
     """Nested rows, lists and dictionaries as nested tuples."""
     if isinstance(value, dict):

@@ -15,7 +15,7 @@ from tapeloom.plans.archives.ticks import (
 from tapeloom.sinks.bar_files import read_bar_files
 from tapeloom.sinks.store import Store
 from tapeloom.sources.archives import BLOCK_LINES
-from tests.support.compare import bar_files, file_stamps, rows_of
+from tests.support.compare import bar_files, file_stamps, last_written, rows_of
 from tests.support.running import stopping
 from tests.support.tables import CSV_HEADER, DAY, archive, day, zipped
 
@@ -43,7 +43,7 @@ def test_bar_files_and_quarantine(spark, tables, out_dir):
         ]
     }
     assert rows_of(read_bar_files(spark, out_dir)) == rows_of(bars.drop("expiry", "bar_line"))
-    quarantine = spark.read.parquet(f"{out_dir}/quarantine")
+    quarantine = last_written(spark, out_dir, "quarantine")
     assert rows_of(quarantine, "archive_id", "line", "reason") == [
         (1, lines[4], "bad_price"),
         (2, None, "bad_zip"),
@@ -56,7 +56,7 @@ def test_a_rerun_replaces_its_days_and_keeps_the_others(spark, tables, out_dir):
     second = [archive(LINE), archive(file_day=day(1))]
     tick_archive_bars(spark, tables(tick_archives=second), out_dir)
     assert bar_files(out_dir) == {"20241022": [BAR], "20241023": [], "20241024": [BAR]}
-    assert spark.read.parquet(f"{out_dir}/quarantine").isEmpty()
+    assert last_written(spark, out_dir, "quarantine").isEmpty()
 
 
 def test_inventory_outcomes(spark, tables):
@@ -106,14 +106,15 @@ def test_loading_a_day_again_replaces_only_that_day(spark, tables, out_dir):
     other_day = archive(LINE, "x", file_day=day(1), file_path="other.zip")
     first = [archive(LINE, LINE, "20241022,TX"), other_day]
     load_tick_archives(spark, tables(tick_archives=first), out_dir)
+    assert rows_of(last_written(spark, out_dir, "quarantine"), "line", "reason") == [
+        ("20241022,TX", "blank_expiry"),
+        ("x", "blank_product"),
+    ]
     refetches = [archive(LINE), archive(body=b""), other_day]
     ticks = load_tick_archives(spark, tables(tick_archives=first + refetches), out_dir, day=DAY)
     assert rows_of(ticks, "file_day", "archive_id") == [(DAY, 3), (day(1), 2)]
-    quarantine = spark.read.parquet(f"{out_dir}/quarantine")
-    assert rows_of(quarantine, "archive_id", "line", "reason") == [
-        (2, "x", "blank_product"),
-        (4, None, "bad_zip"),
-    ]
+    quarantine = last_written(spark, out_dir, "quarantine")
+    assert rows_of(quarantine, "archive_id", "line", "reason") == [(4, None, "bad_zip")]
 
 
 def test_exported_files_start_with_a_byte_order_mark_and_a_header(spark, tables, out_dir):
@@ -126,7 +127,7 @@ def test_exported_files_start_with_a_byte_order_mark_and_a_header(spark, tables,
 
 def test_an_rpt_archive_without_its_member_is_quarantined(spark, tables, out_dir):
     rpt_archive_bars(spark, tables(tick_archives=[archive(LINE, feed="ticks_rpt")]), out_dir)
-    assert rows_of(spark.read.parquet(f"{out_dir}/quarantine"), "reason") == [("no_member",)]
+    assert rows_of(last_written(spark, out_dir, "quarantine"), "reason") == [("no_member",)]
 
 
 class TestBackfill:
@@ -143,17 +144,16 @@ class TestBackfill:
 
     def test_a_restart_redoes_only_the_unrecorded_days(self, spark, data_dir, out_dir):
         assert backfill_bar_files(spark, data_dir, out_dir, days=5, stop_after=2).count() == 2
-        finished = file_stamps(f"{out_dir}/bar_files")
+        finished = file_stamps(out_dir, "*.txt")
         with stopping(Store, "replace"):
             backfill_bar_files(spark, data_dir, out_dir, days=5)
-        (half_written,) = Path(out_dir, "bar_files", "day=20241018").glob("*.txt")
-        half_written.write_text("2024-10")
+        Path(out_dir, "bar_files", "20241018.txt").write_text("2024-10")
 
         days = backfill_bar_files(spark, data_dir, out_dir, days=5)
         outcomes = [row.outcome for row in days.orderBy("file_day").collect()]
         assert outcomes == ["written", "empty", "missing", "failed", "written"]
         assert bar_files(out_dir) == {"20241018": [BAR], "20241022": [BAR]}
-        assert finished < file_stamps(f"{out_dir}/bar_files")
+        assert finished < file_stamps(out_dir, "*.txt")
 
     def test_a_day_is_taken_up_again_when_its_archive_lands(self, spark, tables, data_dir, out_dir):
         backfill_bar_files(spark, data_dir, out_dir, end_day="2024/10/21", days=1)

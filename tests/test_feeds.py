@@ -15,7 +15,7 @@ from tapeloom.plans.reports.collection import (
 from tapeloom.plans.reports.loads import open_interest_feed, put_call_feed
 from tapeloom.plans.stores.export import export_open_interest_documents
 from tapeloom.plans.stores.open_interest import validate_open_interest_docs
-from tests.support.compare import rows_of
+from tests.support.compare import last_written, rows_of
 from tests.support.tables import DAY, day, document, entry, envelope, interest_row, page, payload
 
 
@@ -29,7 +29,7 @@ def test_rejected_pages_are_quarantined_and_the_others_go_on(spark, tables, out_
     ]
     rows = open_interest_feed(spark, tables(html_payloads=pages), out_dir)
     assert rows_of(rows, "payload_id", "product", "net_oi_lots") == [(1, "臺股期貨", -1200)]
-    quarantine = spark.read.parquet(f"{out_dir}/quarantine")
+    quarantine = last_written(spark, out_dir, "quarantine")
     reasons = {2: "bad_status", 3: "no_data", 4: "no_table", 5: "bad_width"}
     assert dict(rows_of(quarantine, "payload_id", "reason")) == reasons
     assert dict(rows_of(quarantine, "payload_id", "body"))[4] == "日期 商品".encode()
@@ -113,21 +113,21 @@ def three_pages(tables):
 
 def test_gated_pages_are_written_apart(spark, three_pages, out_dir):
     payload_gates(spark, three_pages, out_dir)
-    assert rows_of(spark.read.parquet(f"{out_dir}/pages/status=passed"), "gate") == [("ok",)]
-    rejected = spark.read.parquet(f"{out_dir}/pages/status=quarantined")
+    assert rows_of(last_written(spark, out_dir, "pages/status=passed"), "gate") == [("ok",)]
+    rejected = last_written(spark, out_dir, "pages/status=quarantined")
     assert rows_of(rejected, "gate") == [("bad_status",), ("no_table",)]
 
 
 def test_pages_without_a_grid_are_reported(spark, three_pages, out_dir):
     html_table_rows(spark, three_pages, out_dir)
-    skipped = spark.read.parquet(f"{out_dir}/skipped_pages")
+    skipped = last_written(spark, out_dir, "skipped_pages")
     assert rows_of(skipped, "payload_id", "reason") == [(2, "no_table"), (3, "bad_status")]
 
 
 def test_the_manifest_covers_the_given_days(spark, tables, out_dir):
     fetches = [payload("vix", None), payload("vix", None), payload("vix", b"", request_day=day(-1))]
     fetch_manifest(spark, tables(vix_payloads=fetches), out_dir, end_day="2024/10/23", days=3)
-    assert rows_of(spark.read.parquet(f"{out_dir}/manifest")) == [
+    assert rows_of(last_written(spark, out_dir, "manifest")) == [
         (1, "vix", DAY, "202410", 2),
         (1, "vix", day(1), "202410", 0),
     ]
@@ -137,7 +137,7 @@ def test_documents_are_written_apart_even_if_their_figures_would_overflow(spark,
     extreme = entry(long_oi_lots=2**63 - 1, short_oi_lots=-1, net_oi_lots=-(2**63))
     data_dir = tables(oi_store=[document(0, [entry()]), document(0, [extreme])])
     validate_open_interest_docs(spark, data_dir, out_dir)
-    written = spark.read.parquet(f"{out_dir}/documents")
+    written = last_written(spark, out_dir, "documents")
     verdicts = {"passed": "valid", "quarantined": "unbalanced"}
     assert dict(rows_of(written, "status", "verdict")) == verdicts
 

@@ -16,7 +16,7 @@ from tapeloom.models.unusual_days import unusual_trading_days
 from tapeloom.models.volatility_forecast import index_volatility_forecast
 from tapeloom.operators.daily_series import index_log_returns
 from tapeloom.sources.tables import read_table
-from tests.support.compare import assert_rows, defined, frame, rows_of
+from tests.support.compare import assert_rows, defined, frame, last_written, rows_of
 from tests.support.tables import day, document, entry, index_day, tick
 
 
@@ -75,7 +75,7 @@ def test_the_direction_model_beats_the_baseline_on_later_days(spark, sample_dir,
     share_up = np.mean([row[3] for row in examples if row[1] < cut])
     losses = [-np.log(np.where(went_up, p, 1 - p)).mean() for p in (chances, share_up)]
     assert 0 < chances.min() and chances.max() < 1 and losses[0] < losses[1]
-    assert_rows(spark.read.parquet(f"{out_dir}/report"), [(len(chances), *losses)])
+    assert_rows(last_written(spark, out_dir, "report"), [(len(chances), *losses)])
     assert rows_of(next_bar_direction(spark, sample_dir)) == rows_of(scored)
 
 
@@ -116,7 +116,7 @@ def test_profile_clusters_are_settled_and_repeatable(spark, sample_dir, out_dir)
     ]
     unclustered = clustered.drop("cluster_no", "squared_distance")
     assert_rows(unclustered, profiles)
-    written = rows_of(spark.read.parquet(f"{out_dir}/cluster_means"))
+    written = rows_of(last_written(spark, out_dir, "cluster_means"))
     assert np.array([mean for *_, mean in written]) == pytest.approx(assert_settled(clustered, 4))
     assert_rows(cluster_profiles(unclustered.repartition(5), 4), rows_of(clustered))
 

@@ -37,7 +37,7 @@ def rows(spark):
 
 @pytest.fixture(scope="module", params=[1, 4, 30])
 def series(request, rows):
-    return Series.cut(rows, ["key"], ["id"], segments=request.param)
+    return Series.cut(rows, ["key"], ["id"], partitions=request.param)
 
 
 def test_totals_run_on_across_segments(rows, series):
@@ -55,9 +55,9 @@ def test_neighbours_are_seen_across_segments_shorter_than_the_overlap(rows, seri
     assert rows_of(found, *expected.columns) == rows_of(expected)
 
 
-@pytest.mark.parametrize("segments", [1, 30])
-def test_a_recurrence_runs_on_across_segments_and_batches(rows, as_on_a_cluster, segments):
-    series = Series.cut(rows.withColumn("value", F.col("value") * 1.0), ["key"], ["id"], segments)
+@pytest.mark.parametrize("partitions", [1, 30])
+def test_a_recurrence_runs_on_across_segments_and_batches(rows, as_on_a_cluster, partitions):
+    series = Series.cut(rows.withColumn("value", F.col("value") * 1.0), ["key"], ["id"], partitions)
     found = with_recurrence(series, "value", MacdRule(12, 26, 9)).select("id", "slow")
     expected, in_order = [], sorted(rows.collect())
     for key in range(4):
@@ -68,9 +68,9 @@ def test_a_recurrence_runs_on_across_segments_and_batches(rows, as_on_a_cluster,
 
 def test_one_key_in_one_second_is_spread_over_all_segments(spark):
     crowded = spark.range(8000).selectExpr("id", "'TX' AS key", "0 AS second")
-    series = Series.cut(crowded, ["key"], ["second", "id"], segments=8)
+    series = Series.cut(crowded, ["key"], ["second", "id"], partitions=8)
     sizes = [size for _, size in series.rows.groupBy(SEGMENT).count().collect()]
-    assert len(sizes) == 8 and max(sizes) < 1500
+    assert len(sizes) > 100 and max(sizes) < 100
 
 
 @settings(max_examples=500, deadline=None, database=None)

@@ -13,7 +13,7 @@ from tapeloom.plans.stores.updates import (
     update_large_trader_store,
 )
 from tapeloom.sinks.daily_store import DailyStore
-from tests.support.compare import file_stamps, rows_of
+from tests.support.compare import file_stamps, last_written, rows_of
 from tests.support.running import stopping
 from tests.support.tables import DAY, at, day, document, index_answer, index_day, interest_row, page
 
@@ -47,7 +47,7 @@ def data_dir(tables):
 
 @pytest.fixture
 def written(spark, out_dir):
-    return lambda name, *columns: rows_of(spark.read.parquet(f"{out_dir}/{name}"), *columns)
+    return lambda name, *columns: rows_of(last_written(spark, out_dir, name), *columns)
 
 
 @pytest.fixture
@@ -90,9 +90,9 @@ def test_a_restarted_daily_run_reports_like_an_unbroken_one(spark, data_dir, out
         update_stores(spark, data_dir, out_dir)
     assert rows_of(update_stores(spark, data_dir, out_dir)) == DAILY_REPORT
 
-    finished = file_stamps(f"{out_dir}/runs") | file_stamps(f"{out_dir}/index_store")
+    finished = file_stamps(f"{out_dir}/updates") | file_stamps(f"{out_dir}/index_store")
     assert rows_of(update_stores(spark, data_dir, out_dir)) == DAILY_REPORT
-    assert finished == file_stamps(f"{out_dir}/runs") | file_stamps(f"{out_dir}/index_store")
+    assert finished == file_stamps(f"{out_dir}/updates") | file_stamps(f"{out_dir}/index_store")
 
 
 def test_a_failed_update_does_not_block_the_other(spark, data_dir, out_dir, written):

@@ -105,7 +105,7 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path, out_dir):
 def test_a_late_archive_with_an_earlier_expiry_withdraws_its_days_bars(spark, deliveries, out_dir):
     deliver = deliveries(archive_bars.start_archive_bars, "tick_archives")
     deliver(*(archive("20241022,TX,202411,90000,1", file_day=day(offset)) for offset in range(3)))
-    untouched = file_stamps(f"{out_dir}/bar_files/day=20241024")
+    untouched = file_stamps(out_dir, "20241024.txt")
     with stopping(archive_bars, "write_bar_files", in_stream=True):
         deliver(
             archive("20241022,TX,202410,100000,2", archive_id=4),
@@ -118,7 +118,7 @@ def test_a_late_archive_with_an_earlier_expiry_withdraws_its_days_bars(spark, de
         "20241023": [],
         "20241024": ["2024-10-22,09:01:00,1.00,1.00,1.00,1.00"],
     }
-    assert untouched == file_stamps(f"{out_dir}/bar_files/day=20241024")
+    assert untouched == file_stamps(out_dir, "20241024.txt")
     assert rows_of(Store(spark, f"{out_dir}/quarantine").read(), "archive_id") == [(6,)]
 
 

@@ -21,7 +21,7 @@ from tests.support.tables import DAY, at, day, tick
 
 def test_front_month_bars_are_written_by_day(spark, tables, out_dir):
     front_month_bars(spark, tables(ticks=[tick(), tick(file_day=day(1))]), out_dir)
-    days = sorted(path.name for path in Path(out_dir, "bars").glob("file_day=*"))
+    days = sorted(path.name for path in Path(out_dir).glob("runs/*/bars/file_day=*"))
     assert days == ["file_day=2024-10-22", "file_day=2024-10-23"]
 
 
