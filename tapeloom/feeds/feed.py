@@ -35,13 +35,14 @@ class Feed:
     table: str
     inspect: Callable[[DataFrame], DataFrame]
     convert: Callable[[DataFrame], DataFrame]
+    shares_table: bool = True
 
     def parse(self, payloads: DataFrame) -> "ParsedFeed":
         """Inspect this feed's rows of a payload table."""
-        inspected = self.inspect(payloads.where(F.col("feed") == self.name))
-        rejected_body = F.when(F.col("reason").isNotNull(), F.col("body").cast("binary"))
-        judged = inspected.select(*_ORIGIN, "reason", "records", rejected_body.alias("body"))
-        return ParsedFeed(self, judged)
+        own = payloads.where(F.col("feed") == self.name) if self.shares_table else payloads
+        rejected_body = F.when(F.isnotnull("reason"), F.col("body").cast("binary"))
+        columns = [*_ORIGIN, "reason", "records", rejected_body.alias("body")]
+        return ParsedFeed(self, self.inspect(own).select(columns))
 
     def read(self, spark: SparkSession, data_dir: str) -> "ParsedFeed":
         """Inspect everything that has landed for this feed."""
@@ -57,7 +58,7 @@ class ParsedFeed:
 
     def rows(self) -> DataFrame:
         """The typed rows of the accepted payloads; ``row_no`` is the record's place, from 1."""
-        accepted_records = F.when(F.col("reason").isNull(), F.col("records"))
+        accepted_records = F.when(F.isnull("reason"), F.col("records"))
         records = self.payloads.select(
             "payload_id",
             "market_id",
@@ -68,7 +69,13 @@ class ParsedFeed:
 
     def rejects(self) -> DataFrame:
         """The rejected payloads, each with its ``reason`` and its body as fetched."""
-        return self.payloads.where(F.col("reason").isNotNull()).drop("records")
+        return self.payloads.where(F.isnotnull("reason")).drop("records")
+
+
+def read_feeds(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[ParsedFeed]:
+    """Like :meth:`Feed.read` for several feeds, listing the files of each table only once."""
+    tables = {name: read_table(spark, data_dir, name) for name in {feed.table for feed in feeds}}
+    return [feed.parse(tables[feed.table]) for feed in feeds]
 
 
 def requested_day_columns() -> list[Column | str]:

@@ -20,32 +20,30 @@ from tapeloom.sources.documents import widest_row, with_envelope
 from tapeloom.sources.tables import is_answered
 
 
-def _inspect(values: Sequence[str], payloads: DataFrame) -> DataFrame:
-    def has_sound_figures(row: Column) -> Column:
-        figures = F.slice(row, 2, len(values))
-        return F.forall(figures, lambda cell: cell.isNull() | is_number(without_commas(cell)))
+def _day(row: Column) -> Column:
+    figures = F.transform(F.slice(row, 2, F.size(row)), without_commas)
+    return F.struct(local_era_date(F.get(row, 0)).alias("trade_day"), figures.alias("figures"))
+
+
+def _has_sound_figures(day: Column) -> Column:
+    return F.forall(day["figures"], lambda figure: figure.isNull() | is_number(figure))
 
+
+def _inspect(values: Sequence[str], payloads: DataFrame) -> DataFrame:
     reason = first_failure(
         unanswered=is_answered(),
-        no_envelope=F.col("data").isNotNull(),
+        no_envelope=F.isnotnull("data"),
         bad_width=widest_row() == 1 + len(values),
-        bad_date=F.forall("data", lambda row: local_era_date(F.get(row, 0)).isNotNull()),
-        bad_number=F.forall("data", has_sound_figures),
+        bad_date=F.forall("records.trade_day", F.isnotnull),
+        bad_number=F.forall("records", _has_sound_figures),
     )
-    return with_envelope(payloads).withColumns({"reason": reason, "records": F.col("data")})
+    days = with_envelope(payloads).withColumn("records", F.transform("data", _day))
+    return days.withColumn("reason", reason)
 
 
 def _convert(values: Sequence[str], records: DataFrame) -> DataFrame:
-    return records.select(
-        "payload_id",
-        "row_no",
-        "market_id",
-        local_era_date(F.get("record", 0)).alias("trade_day"),
-        *(
-            to_number(without_commas(F.get("record", place))).alias(name)
-            for place, name in enumerate(values, 1)
-        ),
-    )
+    figures = (to_number(F.get("record.figures", at)).alias(name) for at, name in enumerate(values))
+    return records.select("payload_id", "row_no", "market_id", "record.trade_day", *figures)
 
 
 def _index_feed(name: str, values: Sequence[str]) -> Feed:

@@ -41,7 +41,7 @@ def _named_amounts(row: Column) -> Column:
 def _inspect_amounts(payloads: DataFrame) -> DataFrame:
     reason = first_failure(
         unanswered=is_answered(),
-        no_envelope=F.col("data").isNotNull(),
+        no_envelope=F.isnotnull("data"),
         bad_fields=F.get("fields", 0) == UNIT_FIELD,
         bad_width=is_rectangular(),
         bad_number=F.forall("data", _has_whole_amounts),
@@ -68,7 +68,7 @@ def _convert_amounts(records: DataFrame) -> DataFrame:
 def _inspect_stocks(payloads: DataFrame) -> DataFrame:
     reason = first_failure(
         unanswered=is_answered(),
-        no_envelope=F.col("data").isNotNull(),
+        no_envelope=F.isnotnull("data"),
         bad_fields=F.array_size("fields") >= len(STOCK_FIELDS),
         bad_width=widest_row() == F.array_size("fields"),
     )

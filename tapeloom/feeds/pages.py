@@ -35,7 +35,7 @@ def inspect_first_table(pages: DataFrame, gate: Column, width: int) -> DataFrame
     )
     return (
         pages.withColumn("gate", gate)
-        .withColumn("records", first_table_grid(F.when(F.col("gate").isNull(), F.col("body"))))
+        .withColumn("records", first_table_grid(F.when(F.isnull("gate"), F.col("body"))))
         .withColumn("reason", F.coalesce("gate", table_fault))
     )
 

@@ -54,7 +54,7 @@ def _is_sound(position: Column) -> Column:
 def _inspect(pages: DataFrame) -> DataFrame:
     reason = first_failure(
         unanswered=is_answered(),
-        no_table=F.col("records").isNotNull(),
+        no_table=F.isnotnull("records"),
         bad_number=F.forall("records", _is_sound),
     )
     table = F.get(F.filter("tables", _is_positions_table), 0)
@@ -66,7 +66,7 @@ def _inspect(pages: DataFrame) -> DataFrame:
 
 
 def _convert(records: DataFrame) -> DataFrame:
-    return records.where(F.col("record").isNotNull()).select(
+    return records.where(F.isnotnull("record")).select(
         *requested_day_columns(),
         "record.contract",
         *(F.col("record.lots")[place].alias(name) for place, name in enumerate(POSITION_FIELDS)),

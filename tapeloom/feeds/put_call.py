@@ -21,7 +21,7 @@ _LAST_EPOCH_DAY = (dt.date.max - dt.date(1970, 1, 1)).days
 
 def _inspect(payloads: DataFrame) -> DataFrame:
     points = json_object(F.col("body"), _DOCUMENT)["put_call_options"]["data"]
-    reason = first_failure(unanswered=is_answered(), no_series=F.col("records").isNotNull())
+    reason = first_failure(unanswered=is_answered(), no_series=F.isnotnull("records"))
     return payloads.withColumn("records", points).withColumn("reason", reason)
 
 

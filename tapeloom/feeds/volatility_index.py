@@ -28,12 +28,19 @@ def _decode_big5(bodies: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
-def _cell(line: Column, name: str) -> Column:
-    return F.get(F.split(line, "\t+"), (F.array_position("header", name) - 1).cast("int"))
+def _cells(line: Column) -> Column:
+    return F.split(line, "\t+")
 
 
-def _record(line: Column) -> Column:
-    return F.struct(_cell(line, DATE_HEADER).alias("day"), _cell(line, VALUE_HEADER).alias("value"))
+def _cell(cells: Column, name: str) -> Column:
+    return F.get(cells, (F.array_position("header", name) - 1).cast("int"))
+
+
+def _record(cells: Column) -> Column:
+    return F.struct(
+        compact_date(_cell(cells, DATE_HEADER)).alias("trade_day"),
+        _cell(cells, VALUE_HEADER).alias("value"),
+    )
 
 
 def _inspect(files: DataFrame) -> DataFrame:
@@ -42,13 +49,13 @@ def _inspect(files: DataFrame) -> DataFrame:
         unanswered=is_answered(),
         bad_header=F.array_contains("header", DATE_HEADER)
         & F.array_contains("header", VALUE_HEADER),
-        bad_date=F.forall("records", lambda record: compact_date(record["day"]).isNotNull()),
+        bad_date=F.forall("records.trade_day", F.isnotnull),
     )
     return (
         files.withColumn("text", F.arrow_udf(_decode_big5, StringType())("body"))
         .withColumn("lines", F.transform(F.split("text", "\n"), trim))
-        .withColumn("header", F.split(F.get("lines", 0), "\t+"))
-        .withColumn("records", F.transform(data_lines, _record))
+        .withColumn("header", _cells(F.get("lines", 0)))
+        .withColumn("records", F.transform(F.transform(data_lines, _cells), _record))
         .withColumn("reason", reason)
     )
 
@@ -58,9 +65,9 @@ def _convert(records: DataFrame) -> DataFrame:
         "payload_id",
         "row_no",
         "market_id",
-        compact_date("record.day").alias("trade_day"),
+        "record.trade_day",
         to_number("record.value").alias("vix"),
     )
 
 
-VOLATILITY_INDEX = Feed("vix", "vix_payloads", _inspect, _convert)
+VOLATILITY_INDEX = Feed("vix", "vix_payloads", _inspect, _convert, shares_table=False)

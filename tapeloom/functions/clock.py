@@ -21,6 +21,11 @@ DAY_SESSION = (dt.time(8, 45), dt.time(13, 45))
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
+# Spark would accept the year 0, and read second 60 as the start of the next minute.
+_DATE_DIGITS = "(?!0000)([0-9]{8})"
+_TIME_DIGITS = "([0-9]{1,6})(?<!60)"
+_LOCAL_ERA_DATE = "(0*[0-9]{1,4}/0*[0-9]{1,2}/0*[0-9]{1,2})"
+
 Day = dt.date | str
 
 
@@ -33,37 +38,40 @@ def parse_day(day: Day) -> dt.date:
     return dt.date.fromisoformat(day)
 
 
-def _moment(year: Column, month: Column, day: Column, *time: Column) -> Column:
-    """The wall-clock time of these parts, midnight by default; null if there is no such time."""
-    year = F.when((year >= dt.MINYEAR) & (year <= dt.MAXYEAR), year)
-    return F.try_make_timestamp_ntz(year, month, day, *(time or [F.lit(0)] * 3))
-
-
-def _digit_pairs(digits: Column) -> tuple[Column, Column, Column]:
-    """Split ``yyyyMMdd`` or ``HHmmss`` digits into their three numbers."""
-    number, pair = digits.cast("int"), F.lit(100)
+def _three_numbers(text: ColumnOrName, pattern: str) -> tuple[Column, Column, Column]:
+    """The parts of ``yyyyMMdd`` or ``HHmmss`` digits."""
+    number, pair = trimmed_match(text, pattern).cast("int"), F.lit(100)
     upper = F.call_function("div", number, pair)
     return F.call_function("div", upper, pair), F.pmod(upper, pair), F.pmod(number, pair)
 
 
+def _real_date(year: Column, month: Column, day: Column) -> Column:
+    """Like ``make_date``, but null instead of an error if there is no such date."""
+    return F.try_make_timestamp_ntz(year, month, day, *[F.lit(0)] * 3).cast("date")
+
+
 def compact_date(text: ColumnOrName) -> Column:
     """The date written ``yyyyMMdd``."""
-    return _moment(*_digit_pairs(trimmed_match(text, "([0-9]{8})"))).cast("date")
+    return _real_date(*_three_numbers(text, _DATE_DIGITS))
 
 
 def local_era_date(text: ColumnOrName) -> Column:
     """The date written year/month/day in the Minguo calendar: ``113/8/30`` is 2024-08-30."""
-    parts = F.split(trimmed_match(text, "(0*[0-9]{1,4}/0*[0-9]{1,2}/0*[0-9]{1,2})"), "/")
-    year, month, day = (parts[place].cast("int") for place in range(3))
-    return _moment(year + LOCAL_ERA_OFFSET, month, day).cast("date")
+
+    def date(parts: Column) -> Column:
+        year = parts[0] + LOCAL_ERA_OFFSET
+        return F.when(year <= dt.MAXYEAR, _real_date(year, parts[1], parts[2]))
+
+    numbers = F.split(trimmed_match(text, _LOCAL_ERA_DATE), "/").cast("array<int>")
+    # As the argument of a lambda, the text is taken apart once and not once for each use.
+    return F.transform(F.array(numbers), date)[0]
 
 
-def tape_time(date_text: ColumnOrName, time_text: ColumnOrName) -> Column:
+def tape_time(date: ColumnOrName, time: ColumnOrName) -> Column:
     """The time of a tape line, from ``yyyyMMdd`` and ``HHmmss`` with optional leading zeros."""
-    date = _digit_pairs(trimmed_match(date_text, "([0-9]{8})"))
-    hour, minute, second = _digit_pairs(trimmed_match(time_text, "([0-9]{1,6})"))
-    # Spark would read second 60 as the start of the next minute.
-    return _moment(*date, hour, minute, F.when(second < 60, second))
+    return F.try_make_timestamp_ntz(
+        *_three_numbers(date, _DATE_DIGITS), *_three_numbers(time, _TIME_DIGITS)
+    )
 
 
 def plus_seconds(time: ColumnOrName, seconds: Column | int) -> Column:

@@ -41,7 +41,7 @@ def position_return_regression(
             F.when(F.min("y") < F.max("y"), r_squared).alias("r_squared"),
         )
     )
-    return fits.where((F.col("samples") >= min_samples) & F.col("slope").isNotNull())
+    return fits.where((F.col("samples") >= min_samples) & F.isnotnull("slope"))
 
 
 def _is_foreign_main_future(entry: Column) -> Column:

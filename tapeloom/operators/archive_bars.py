@@ -29,7 +29,7 @@ def monthly_summaries(lines: DataFrame) -> DataFrame:
     Unusable lines are summarised under a null ``bar_end``, as they still show that their expiry
     was there.
     """
-    bar_end = F.when(F.col("price").isNotNull(), interval_end("tick_time"))
+    bar_end = F.when(F.isnotnull("price"), interval_end("tick_time"))
     monthly = lines.where(is_monthly()).withColumn("bar_end", bar_end)
     return summarise(monthly, SUMMARY_KEYS, ("tick_time", *FILE_ORDER))
 

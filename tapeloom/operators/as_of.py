@@ -22,7 +22,7 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        both.withColumn("is_left", F.col("known").isNull())
+        both.withColumn("is_left", F.isnull("known"))
         .withColumn("known", F.last("known", ignorenulls=True).over(so_far))
         .where("is_left")
         .select(*left.columns, "known.*")

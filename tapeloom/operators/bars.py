@@ -27,7 +27,7 @@ _MINUTES_PER_DAY = 24 * 60
 
 def summary_columns(order: Sequence[str] = TRADE_ORDER) -> list[Column]:
     """The aggregates of a summary. Rows without a price are counted but set no price."""
-    placed_price = F.when(F.col("price").isNotNull(), F.struct(*order, "price"))
+    placed_price = F.when(F.isnotnull("price"), F.struct(*order, "price"))
     return [
         F.min(placed_price).alias("opening"),
         F.max("price").alias("high_price"),

@@ -19,7 +19,7 @@ def insertion_order() -> Column:
 
 def current_documents(store: DataFrame) -> DataFrame:
     """The last-inserted row of every market and day; undated rows are left out."""
-    return latest(store.where(F.col("trade_day").isNotNull()), MARKET_DAY, insertion_order())
+    return latest(store.where(F.isnotnull("trade_day")), MARKET_DAY, insertion_order())
 
 
 def days_between(store: DataFrame, start: Day | None = None, end: Day | None = None) -> DataFrame:

@@ -49,19 +49,19 @@ def backfill_bar_files(
     ledger = Store(spark, f"{out_dir}/ledger")
     # Both hold one number per calendar day.
     landed = dict(archives.groupBy("file_day").count().collect())
-    done = dict(ledger.read().select("file_day", "archives").collect()) if ledger.version() else {}
+    done = dict(ledger.read().select("file_day", "archives").collect()) if ledger.exists() else {}
 
     last = max(landed, default=None) if end_day is None else parse_day(end_day)
     span = [last - dt.timedelta(days=back) for back in range(days)] if last else []
     pending = [day for day in span if day not in done or landed.get(day, 0) > done[day]]
     for step in batched(pending[:stop_after], DAYS_PER_STEP):
         outcomes = _outcomes(step, *publish_bar_files(archives, out_dir, product, step))
-        if ledger.version():
+        if ledger.exists():
             outcomes = ledger.read().where(~F.col("file_day").isin(*step)).union(outcomes)
         ledger.replace(outcomes)
         logger.info("backfilled %d days from %s to %s", len(step), step[-1], step[0])
 
-    if not (span and ledger.version()):
+    if not (span and ledger.exists()):
         return spark.createDataFrame([], _LEDGER)
     return ledger.read().where(F.col("file_day").between(span[-1], span[0]))
 

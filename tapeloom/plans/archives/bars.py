@@ -54,12 +54,14 @@ def publish_bar_files(
     blocks = checkpoint(open_archives(archives, containing=product))
     opened, lines = inventory(blocks), product_lines(blocks, product)
     rejects = archive_rejects(opened, dropped_front_month_lines(lines))
-    bars, days, _ = side_by_side(
-        lambda: checkpoint(front_month_archive_bars(monthly_summaries(lines))),
-        lambda: days or distinct_days(opened, "file_day"),
-        lambda: write_quarantine(rejects, run_folder(archives.sparkSession, out_dir)),
-    )
-    write_bar_files(bars, out_dir, days)
+
+    def publish() -> DataFrame:
+        bars = checkpoint(front_month_archive_bars(monthly_summaries(lines)))
+        write_bar_files(bars, out_dir, days or distinct_days(opened, "file_day"))
+        return bars
+
+    run_dir = run_folder(archives.sparkSession, out_dir)
+    bars, _ = side_by_side(publish, lambda: write_quarantine(rejects, run_dir))
     return bars, opened
 
 

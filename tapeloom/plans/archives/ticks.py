@@ -54,7 +54,7 @@ def load_tick_archives(
     blocks = open_archives(archives.join(counted, "archive_id", "semi"))
     lines = typed_lines(archive_lines(blocks)).drop("exact_price", "quantity")
     lines = lines.withColumn("reason", tick_fault())
-    is_valid = F.col("reason").isNull()
+    is_valid = F.isnull("reason")
     lines = lines.withColumn("line", F.when(~is_valid, F.col("line")))
     ticks = lines.where(is_valid).select(
         *FILE_ORDER,
@@ -62,11 +62,11 @@ def load_tick_archives(
         is_spread().alias("is_spread"),
     )
     rejects = archive_rejects(opened, lines.where(~is_valid))
-    with cached(lines):
-        side_by_side(
-            lambda: table.replace(ticks, distinct_days(opened, "file_day")),
-            lambda: write_quarantine(rejects, run_folder(spark, out_dir)),
-        )
+    side_by_side(
+        lambda: table.replace(ticks, distinct_days(opened, "file_day")),
+        lambda: write_quarantine(rejects, run_folder(spark, out_dir)),
+        sharing=[lines],
+    )
     return table.read()
 
 

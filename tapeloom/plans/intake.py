@@ -11,7 +11,7 @@ from tapeloom.operators.series import PLACE, Series
 from tapeloom.sinks.files import Folder
 from tapeloom.sources.archives import CSV_FEED, RPT_FEED
 from tapeloom.sources.landing import saved_files
-from tapeloom.sources.tables import PAYLOAD_TABLES, SCHEMAS, scan_table
+from tapeloom.sources.tables import PAYLOAD_TABLES, SCHEMAS, has_table, scan_table
 
 _FEEDS_OF_TABLE = {
     "tick_archives": [CSV_FEED, RPT_FEED],
@@ -45,10 +45,10 @@ def _append_new_files(files: DataFrame, data_dir: str, table: str) -> DataFrame:
     day = F.col("day")
     is_taken = day.isNotNull()
     if "market_id" in schema.names:
-        is_taken &= F.col("market_id").isNotNull()
+        is_taken &= F.isnotnull("market_id")
     # Files are compared and numbered by their listing alone; only the write reads their bytes.
     new = files.select("feed", *_FETCH, is_taken.alias("is_taken"))
-    if f"{table}.parquet" in Folder(spark, data_dir).names():
+    if has_table(spark, data_dir, table):
         taken = scan_table(spark, data_dir, table)
         last_id = taken.agg(F.max(id_name)).first()[0] or 0
         new = new.join(taken, _FETCH, "anti")

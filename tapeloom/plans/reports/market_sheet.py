@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.feeds.feed import PUBLICATION_ORDER, quarantining
+from tapeloom.feeds.feed import PUBLICATION_ORDER, quarantining, read_feeds
 from tapeloom.feeds.index import INDEX_PRICE, TOTAL_RETURN
 from tapeloom.feeds.institutions import AMOUNT_FIELDS, INSTITUTION_AMOUNTS
 from tapeloom.feeds.open_interest import OPEN_INTEREST
@@ -13,7 +13,7 @@ from tapeloom.feeds.put_call import PUT_CALL
 from tapeloom.feeds.volatility_index import VOLATILITY_INDEX
 from tapeloom.market import INVESTORS, MAIN_FUTURE_NAME, MARKET_DAY
 from tapeloom.sinks.tables import write_table
-from tapeloom.sources.tables import PAYLOAD_TABLES, all_fetches, read_table
+from tapeloom.sources.tables import all_fetches
 from tapeloom.workspace import run_folder
 
 _FEEDS = (INDEX_PRICE, TOTAL_RETURN, VOLATILITY_INDEX, PUT_CALL, OPEN_INTEREST, INSTITUTION_AMOUNTS)
@@ -27,8 +27,7 @@ def daily_market_sheet(spark: SparkSession, data_dir: str, out_dir: str | None =
     day, and ``quarantine``.
     """
     run_dir = run_folder(spark, out_dir)
-    tables = {name: read_table(spark, data_dir, name) for name in PAYLOAD_TABLES}
-    parsed = [feed.parse(tables[feed.table]) for feed in _FEEDS]
+    parsed = read_feeds(spark, data_dir, *_FEEDS)
     prices, total_returns, volatility, put_call, open_interest, amounts = (
         feed.rows() for feed in parsed
     )

@@ -29,5 +29,5 @@ def index_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lag("close_price").over(by_fetch).alias("old_close"),
         F.col("close_price").alias("new_close"),
     )
-    is_revision = F.col("previous_payload_id").isNotNull() & (F.col("changed_fields") > 0)
+    is_revision = F.isnotnull("previous_payload_id") & (F.col("changed_fields") > 0)
     return compared.where(F.col(IS_OWN) & is_revision).drop(IS_OWN)

@@ -11,9 +11,7 @@ from tapeloom.market import MARKET_DAY
 from tapeloom.operators.documents import days_between
 from tapeloom.operators.latest import first_rows
 from tapeloom.operators.runs import runs_of_trading_days
-from tapeloom.sources.tables import read_table, scan_table
-
-STORE_NAMES = ("index_store", "oi_store")
+from tapeloom.sources.tables import STORE_TABLES, read_table, scan_table
 
 
 def store_preview(
@@ -21,7 +19,8 @@ def store_preview(
 ) -> DataFrame:
     """Show the first documents inserted for each market, uncleaned, to check a load."""
     rows = read_table(spark, data_dir, store)
-    return first_rows(rows, ["market_id"], ["doc_id"], limit, "row_no").drop("row_no")
+    by_insertion = [F.asc_nulls_last("doc_id"), "trade_day"]
+    return first_rows(rows, ["market_id"], by_insertion, limit, "row_no").drop("row_no")
 
 
 def store_date_range(
@@ -59,7 +58,7 @@ def store_day_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return requests.join(first_documents, requests.columns, "left").select(
-        *requests.columns, F.col("doc_id").isNotNull().alias("is_stored"), "doc_id", "entry_count"
+        *requests.columns, F.isnotnull("doc_id").alias("is_stored"), "doc_id", "entry_count"
     )
 
 
@@ -68,9 +67,9 @@ def store_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     history = ["store_name", "market_id"]
     stores = (
         read_table(spark, data_dir, name).select(F.lit(name).alias("store_name"), *MARKET_DAY)
-        for name in STORE_NAMES
+        for name in STORE_TABLES
     )
-    stored = reduce(DataFrame.union, stores).where(F.col("trade_day").isNotNull()).distinct()
+    stored = reduce(DataFrame.union, stores).where(F.isnotnull("trade_day")).distinct()
     next_stored = F.lead("trade_day").over(Window.partitionBy(history).orderBy("trade_day"))
     gaps = stored.select(
         *history,

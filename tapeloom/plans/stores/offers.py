@@ -16,7 +16,7 @@ _REQUEST = ("market_id", "request_day")
 
 def index_requests(prices: ParsedFeed, total_returns: ParsedFeed) -> DataFrame:
     """Per market and request day, the first accepted payload of either index feed, if any."""
-    accepted_id = F.when(F.col("reason").isNull(), F.col("payload_id"))
+    accepted_id = F.when(F.isnull("reason"), F.col("payload_id"))
     is_price = F.col("feed") == prices.feed.name
     return (
         prices.payloads.union(total_returns.payloads)
@@ -31,7 +31,7 @@ def index_requests(prices: ParsedFeed, total_returns: ParsedFeed) -> DataFrame:
 def incomplete_requests(prices: ParsedFeed, total_returns: ParsedFeed) -> DataFrame:
     """The requests that offer nothing, because one index feed or both have no accepted payload."""
     requests = index_requests(prices, total_returns)
-    return requests.where(F.col("price_payload_id").isNull() | F.col("tri_payload_id").isNull())
+    return requests.where(F.isnull("price_payload_id") | F.isnull("tri_payload_id"))
 
 
 def first_index_days(prices: ParsedFeed, total_returns: ParsedFeed) -> DataFrame:

@@ -60,7 +60,7 @@ def validate_open_interest_docs(
         "unbalanced_entries": F.filter("contracts", _is_unbalanced),
     }
     fault = first_failure(
-        no_date=F.col("trade_day").isNotNull(),
+        no_date=F.isnotnull("trade_day"),
         no_entries=F.col("entries") > 0,
         incomplete=F.col("incomplete_entries") == 0,
         unbalanced=F.col("unbalanced_entries") == 0,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.feeds.feed import quarantining
+from tapeloom.feeds.feed import quarantining, read_feeds
 from tapeloom.feeds.index import INDEX_PRICE, TOTAL_RETURN
 from tapeloom.market import INDEX_VALUES, MARKET_DAY
 from tapeloom.operators.documents import current_documents, insertion_order
@@ -26,10 +26,10 @@ def correct_index_store(
     """
     out_dir = output_folder(spark, out_dir)
     store = DailyStore(spark, f"{out_dir}/index_store")
-    if not store.table.version():
+    if not store.exists():
         store.append(current_documents(read_table(spark, data_dir, "index_store")))
     run_dir = run_folder(spark, out_dir)
-    feeds = INDEX_PRICE.read(spark, data_dir), TOTAL_RETURN.read(spark, data_dir)
+    feeds = read_feeds(spark, data_dir, INDEX_PRICE, TOTAL_RETURN)
     with quarantining(run_dir, *feeds):
         published = checkpoint(newest_index_days(*feeds))
     months = months_of(published)
@@ -47,7 +47,7 @@ def _merge(stored: DataFrame, published: DataFrame) -> DataFrame:
     stored = stored.select("doc_id", *MARKET_DAY, F.struct(*INDEX_VALUES).alias("stored"))
     values = [F.coalesce(name, f"stored.{name}").alias(name) for name in INDEX_VALUES]
     change_kind = (
-        F.when(F.col("stored").isNull(), "inserted")
+        F.when(F.isnull("stored"), "inserted")
         .when(F.struct(*values) != F.col("stored"), "updated")
         .otherwise("unchanged")
     )
@@ -80,7 +80,7 @@ def compact_index_store(
         )
     )
     repeated = days.where(F.col("copies") > 1).select(*MARKET_DAY, F.col("doc_id").alias("kept_id"))
-    reason = F.when(F.col("trade_day").isNull(), "undated").when(
+    reason = F.when(F.isnull("trade_day"), "undated").when(
         insertion_order() < F.col("kept_id"), "superseded"
     )
     leaving = rows.join(repeated, list(MARKET_DAY), "left").withColumn("reason", reason)

@@ -6,7 +6,7 @@ Besides changing its store, each run writes a ``report`` and a ``quarantine`` of
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.feeds.feed import ParsedFeed, quarantining
+from tapeloom.feeds.feed import ParsedFeed, quarantining, read_feeds
 from tapeloom.feeds.index import INDEX_PRICE, TOTAL_RETURN
 from tapeloom.feeds.large_traders import LARGE_TRADER_FIELDS, LARGE_TRADERS
 from tapeloom.feeds.open_interest import OPEN_INTEREST
@@ -20,14 +20,17 @@ from tapeloom.plans.stores.offers import (
 )
 from tapeloom.sinks.daily_store import DailyStore
 from tapeloom.sinks.tables import write_table
-from tapeloom.sources.tables import read_table
-from tapeloom.workspace import output_folder, run_folder
+from tapeloom.sources.tables import has_table, read_table
+from tapeloom.workspace import output_folder, run_folder, side_by_side
 
 
 def open_store(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> DailyStore:
-    """The store ``<out_dir>/<name>``, started from the input table of that name if it is new."""
+    """The store ``<out_dir>/<name>``, started from the input table of that name if it is new.
+
+    Without such a table there is no history, and the first update creates the store.
+    """
     store = DailyStore(spark, f"{out_dir}/{name}")
-    if not store.table.version():
+    if not store.exists() and has_table(spark, data_dir, name):
         store.append(read_table(spark, data_dir, name))
     return store
 
@@ -42,11 +45,13 @@ def update_index_store(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = output_folder(spark, out_dir)
     run_dir = run_folder(spark, out_dir)
     store = open_store(spark, data_dir, out_dir, "index_store")
-    feeds = INDEX_PRICE.read(spark, data_dir), TOTAL_RETURN.read(spark, data_dir)
+    feeds = read_feeds(spark, data_dir, INDEX_PRICE, TOTAL_RETURN)
     with quarantining(run_dir, *feeds):
-        write_table(incomplete_requests(*feeds), run_dir, "skipped_requests")
-        write_table(store.insert_new_days(first_index_days(*feeds)), run_dir, "report")
-    return store.read().withColumn("inserted", F.col("doc_id").isNull())
+        side_by_side(
+            lambda: write_table(incomplete_requests(*feeds), run_dir, "skipped_requests"),
+            lambda: write_table(store.insert_new_days(first_index_days(*feeds)), run_dir, "report"),
+        )
+    return store.read().withColumn("inserted", F.isnull("doc_id"))
 
 
 def update_open_interest_store(
@@ -63,7 +68,7 @@ def update_open_interest_store(
     pages = OPEN_INTEREST.read(spark, data_dir)
     with quarantining(run_dir, pages):
         write_table(store.insert_new_days(first_open_interest_days(pages)), run_dir, "report")
-    return store.read().withColumn("inserted", F.col("doc_id").isNull())
+    return store.read().withColumn("inserted", F.isnull("doc_id"))
 
 
 def update_large_trader_store(

@@ -21,9 +21,9 @@ def tick_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     findings = {
         "blank_keys": F.expr("(product != '' AND expiry != '') IS NOT TRUE"),
-        "bad_times": F.col("tick_time").isNull(),
-        "bad_prices": F.col("price").isNull(),
-        "bad_quantities": F.col("quantity").isNull(),
+        "bad_times": F.isnull("tick_time"),
+        "bad_prices": F.isnull("price"),
+        "bad_quantities": F.isnull("quantity"),
         "spreads": is_spread(),
         "late_ticks": is_late(),
         "trades": is_trade(),

@@ -54,7 +54,7 @@ def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(F.col("price") * F.col("volume")).alias("points"),
         )
     )
-    unvalued = F.when(F.col("point_value").isNull(), F.col("trades")).otherwise(0)
+    unvalued = F.when(F.isnull("point_value"), F.col("trades")).otherwise(0)
     totals = {
         "trades": F.sum("trades"),
         "volume": F.sum("volume"),

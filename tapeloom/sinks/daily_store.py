@@ -34,6 +34,10 @@ class DailyStore:
     def __init__(self, spark: SparkSession, path: str):
         self.table = Store(spark, path, MONTH)
 
+    def exists(self) -> bool:
+        """Whether anything has been written to the store."""
+        return self.table.exists()
+
     def read(self, months: Partitions | None = None) -> DataFrame:
         """The stored rows, of all or some months."""
         return self.table.read(months).drop(MONTH)
@@ -66,13 +70,13 @@ class DailyStore:
         """Replace the months of ``rows`` by ``fold`` of their stored rows together with these."""
         with cached(rows):
             months = months_of(rows)
-            both = self.read(months).unionByName(rows) if self.table.version() else rows
+            both = self.read(months).unionByName(rows) if self.exists() else rows
             self.replace(fold(both), months, label)
 
     def mark_new_days(self, offered: DataFrame) -> DataFrame:
         """Add ``is_new``: whether the store, as it is now, has no row of that market and day."""
         offered = checkpoint(offered)
-        if not self.table.version():
+        if not self.exists():
             return offered.withColumn("is_new", F.lit(True))
         stored = self.read(months_of(offered)).select(*MARKET_DAY).distinct()
         marked = offered.join(stored.withColumn("is_new", F.lit(False)), list(MARKET_DAY), "left")

@@ -42,6 +42,10 @@ class Store:
         self._data = f"{path}/data"
         self._manifests = Folder(spark, f"{path}/manifests")
 
+    def exists(self) -> bool:
+        """Whether anything has been written to the store."""
+        return self._manifests.last_name() is not None
+
     def version(self) -> int:
         """The number of changes made so far; 0 if the store does not exist yet."""
         return self._manifest()["version"]
@@ -100,7 +104,7 @@ class Store:
         label: str | None = None,
     ) -> None:
         """Replace partitions, by default all, by ``fold`` of their rows together with ``rows``."""
-        if self.version():
+        if self.exists():
             rows = self.read(partitions).unionByName(rows)
         self.replace(fold(rows), partitions, label)
 

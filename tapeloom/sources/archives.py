@@ -169,7 +169,7 @@ def inventory(blocks: DataFrame) -> DataFrame:
     ``outcome`` is ``ok``, or what made it unreadable: ``unanswered``, ``bad_zip``, ``no_member``,
     ``bad_encoding`` or ``bad_header``.
     """
-    return blocks.where(F.col("outcome").isNotNull()).drop("field_places", "lines")
+    return blocks.where(F.isnotnull("outcome")).drop("field_places", "lines")
 
 
 def archive_lines(blocks: DataFrame) -> DataFrame:

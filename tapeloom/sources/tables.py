@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.market import INDEX_VALUES, MEASURES
+from tapeloom.sinks.daily_store import DailyStore
+from tapeloom.sinks.files import Folder
 
 _FETCH = "file_path string, http_status int, fetched_at timestamp_ntz"
 _PAYLOAD = f"payload_id bigint, market_id bigint, feed string, request_day date, {_FETCH}"
@@ -33,6 +35,7 @@ SCHEMAS = {
 }
 
 PAYLOAD_TABLES = ("html_payloads", "json_payloads", "vix_payloads")
+STORE_TABLES = ("index_store", "oi_store")
 
 # Tables of raw text or bytes, which cost far more to parse than to read.
 _RAW_TABLES = ("ticks", "tick_archives", *PAYLOAD_TABLES)
@@ -46,11 +49,24 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`scan_table`, but raw tables come ready to be parsed on all cores."""
+    """Like :func:`scan_table`, but raw tables come ready to be parsed on all cores.
+
+    A store that updates keep in ``<data_dir>/<name>`` takes the place of the table it began as.
+    """
+    if name in STORE_TABLES:
+        store = DailyStore(spark, f"{data_dir}/{name}")
+        if store.exists():
+            return store.read()
     rows = scan_table(spark, data_dir, name)
     return over_all_cores(rows) if name in _RAW_TABLES else rows
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether :func:`read_table` would find the table."""
+    is_plain = f"{name}.parquet" in Folder(spark, data_dir).names()
+    return is_plain or DailyStore(spark, f"{data_dir}/{name}").exists()
+
+
 def all_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all payload tables, with ``is_answered`` in place of the body."""
     tables = (scan_table(spark, data_dir, name) for name in PAYLOAD_TABLES)

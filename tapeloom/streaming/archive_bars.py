@@ -20,7 +20,7 @@ from tapeloom.sinks.tables import distinct_days
 from tapeloom.sources.archives import CSV_FEED, archive_rejects, inventory, open_archives
 from tapeloom.sources.tables import over_all_cores
 from tapeloom.streaming.runner import replay, start_stream
-from tapeloom.workspace import cached, output_folder, side_by_side
+from tapeloom.workspace import output_folder, side_by_side
 
 
 def start_archive_bars(
@@ -47,11 +47,11 @@ def start_archive_bars(
         arrived = over_all_cores(batch).where(F.col("feed") == CSV_FEED)
         blocks = open_archives(arrived, containing=product)
         quarantine = Store(batch.sparkSession, f"{out_dir}/quarantine")
-        with cached(blocks):
-            side_by_side(
-                lambda: amend_days(blocks, label),
-                lambda: quarantine.append(archive_rejects(inventory(blocks)), label),
-            )
+        side_by_side(
+            lambda: amend_days(blocks, label),
+            lambda: quarantine.append(archive_rejects(inventory(blocks)), label),
+            sharing=[blocks],
+        )
 
     return start_stream(tick_archives, out_dir, apply, every)
 

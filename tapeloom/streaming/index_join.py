@@ -12,7 +12,7 @@ from tapeloom.sinks.daily_store import DailyStore
 from tapeloom.sinks.store import Store
 from tapeloom.sources.tables import over_all_cores
 from tapeloom.streaming.runner import replay, start_stream
-from tapeloom.workspace import cached, output_folder, side_by_side
+from tapeloom.workspace import output_folder, side_by_side
 
 
 def start_index_join(
@@ -29,11 +29,11 @@ def start_index_join(
         quarantine = Store(batch.sparkSession, f"{out_dir}/quarantine")
         arrived = over_all_cores(batch)
         feeds = INDEX_PRICE.parse(arrived), TOTAL_RETURN.parse(arrived)
-        with cached(*(feed.payloads for feed in feeds)):
-            side_by_side(
-                lambda: series.merge(newest_index_days(*feeds), _newest_sides, label),
-                lambda: quarantine.append(all_rejects(*feeds), label),
-            )
+        side_by_side(
+            lambda: series.merge(newest_index_days(*feeds), _newest_sides, label),
+            lambda: quarantine.append(all_rejects(*feeds), label),
+            sharing=[feed.payloads for feed in feeds],
+        )
 
     return start_stream(json_payloads, out_dir, apply, every)
 

@@ -11,7 +11,7 @@ from tapeloom.sinks.daily_store import DailyStore
 from tapeloom.sinks.store import Store
 from tapeloom.sources.tables import over_all_cores
 from tapeloom.streaming.runner import replay, start_stream
-from tapeloom.workspace import cached, output_folder, side_by_side
+from tapeloom.workspace import output_folder, side_by_side
 
 
 def start_open_interest_documents(
@@ -28,11 +28,11 @@ def start_open_interest_documents(
         quarantine = Store(batch.sparkSession, f"{out_dir}/quarantine")
         pages = OPEN_INTEREST.parse(over_all_cores(batch))
         documents = nest_first_page(pages.rows(), ENTRY_FIELDS)
-        with cached(pages.payloads):
-            side_by_side(
-                lambda: store.merge(documents, _of_first_page, label),
-                lambda: quarantine.append(pages.rejects(), label),
-            )
+        side_by_side(
+            lambda: store.merge(documents, _of_first_page, label),
+            lambda: quarantine.append(pages.rejects(), label),
+            sharing=[pages.payloads],
+        )
 
     return start_stream(html_payloads, out_dir, apply, every)
 

@@ -36,7 +36,7 @@ def start_tick_stream(
         ids = batch.selectExpr("file_day", f"{_WORD} AS word", f"{_BIT} AS bits")
         days, low, high = ids.selectExpr("collect_set(file_day)", "min(word)", "max(word)").first()
         lines = over_all_cores(batch)
-        if days and seen.version():
+        if days and seen.exists():
             # A batch that is run again may find its own ids there already, and must ignore them.
             earlier = seen.read(days).where(F.col("batch") != label)
             lines = _unseen(lines, earlier.where(f"word >= {low} AND word <= {high}"))

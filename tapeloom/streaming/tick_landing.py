@@ -15,7 +15,7 @@ from tapeloom.sources.tape import (
 )
 from tapeloom.streaming.redelivery import start_tick_stream
 from tapeloom.streaming.runner import replay
-from tapeloom.workspace import cached, output_folder, side_by_side
+from tapeloom.workspace import output_folder, side_by_side
 
 
 def start_tick_landing(ticks: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
@@ -36,11 +36,11 @@ def start_tick_landing(ticks: DataFrame, out_dir: str, every: str | None = None)
         )
         valid = once_each(judged.where("reason IS NULL").drop("reason", "line"))
         invalid = judged.where("reason IS NOT NULL").select("tick_id", "file_day", "reason", "line")
-        with cached(judged):
-            side_by_side(
-                lambda: Store(spark, f"{out_dir}/ticks", "file_day").append(valid, label),
-                lambda: Store(spark, f"{out_dir}/quarantine").append(invalid.distinct(), label),
-            )
+        side_by_side(
+            lambda: Store(spark, f"{out_dir}/ticks", "file_day").append(valid, label),
+            lambda: Store(spark, f"{out_dir}/quarantine").append(invalid.distinct(), label),
+            sharing=[judged],
+        )
 
     return start_tick_stream(ticks, out_dir, land, every)
 

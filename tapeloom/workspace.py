@@ -4,7 +4,7 @@ import datetime as dt
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -78,12 +78,15 @@ def cached(*frames: DataFrame) -> Iterator[None]:
             frame.unpersist()
 
 
-def side_by_side(*steps: Callable[[], Any]) -> list[Any]:
+def side_by_side(*steps: Callable[[], Any], sharing: Sequence[DataFrame] = ()) -> list[Any]:
     """Run independent steps as concurrent Spark jobs, and return their results.
 
-    A small write then no longer leaves the cluster idle. A failure is raised once all have ended.
+    A small write then no longer leaves the cluster idle. The DataFrames that the steps are
+    ``sharing`` are computed once beforehand. A failure is raised when all steps have ended.
     """
     in_job_group = inheritable_thread_target(SparkSession.active())
-    with ThreadPoolExecutor(len(steps)) as threads:
+    with cached(*sharing), ThreadPoolExecutor(len(steps)) as threads:
+        for frame in sharing:
+            frame.count()
         running = [threads.submit(in_job_group(step)) for step in steps]
     return [step.result() for step in running]

@@ -37,6 +37,16 @@ def test_from_a_saved_archive_to_a_bar_file(run, tmp_path, out_dir):
     assert bar_files(out_dir) == {"20241022": ["2024-10-22,09:01:00,2.00,2.00,2.00,2.00"]}
 
 
+def test_from_saved_answers_to_a_query_on_a_new_store(run, tmp_path, capsys):
+    for feed, close in (("index_price", "22,300.55"), ("index_total_return", "46,900.12")):
+        body = index_answer(feed, {0: close})["body"].encode()
+        save(tmp_path / "landing" / feed / "1/20241022.json", body)
+    run("take_in_files", tmp_path)
+    run("update_index_store", tmp_path, "--out-dir", tmp_path, "--show", 0)
+    run("index_monthly_summary", tmp_path)
+    assert "22300.55| 46900.12" in capsys.readouterr().out
+
+
 def test_a_file_is_taken_once_and_again_when_saved_anew(spark, tmp_path):
     data_dir, folder = str(tmp_path), tmp_path / "landing/index_total_return"
     first, second = (index_answer("index_total_return", {0: x})["body"].encode() for x in "12")

@@ -86,7 +86,7 @@ def test_blind_appends_pile_up(spark, data_dir, out_dir, written):
 
 @pytest.mark.parametrize("column", ["tri_close", "contracts"], ids=["index", "open interest"])
 def test_a_restarted_daily_run_reports_like_an_unbroken_one(spark, data_dir, out_dir, column):
-    with stopping(DailyStore, "append_new_days", lambda _, rows: column in rows.columns):
+    with stopping(DailyStore, "append_new_days", lambda _, rows, label: column in rows.columns):
         update_stores(spark, data_dir, out_dir)
     assert rows_of(update_stores(spark, data_dir, out_dir)) == DAILY_REPORT
 
