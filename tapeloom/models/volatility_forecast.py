@@ -44,6 +44,8 @@ def index_volatility_forecast(
         )
         .where((F.col("return_count") >= min_returns) & (F.col("mean_square") > 0))
     )
+    # The arrays are small but slow to fit, and Spark would size the tasks by bytes alone.
+    markets = markets.repartition(spark.sparkContext.defaultParallelism, "market_id")
     fitted = markets.withColumn("fit", F.arrow_udf(_fit_each, from_arrow_type(_FIT))("squares"))
     return fitted.select("market_id", "return_count", "mean_square", "fit.*")
 

@@ -1,23 +1,13 @@
 """Bars that end after an amount of trading or of price movement, instead of after a time."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from fractions import Fraction
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.market import INSTRUMENT, INSTRUMENT_DAY
-from tapeloom.operators.bars import (
-    BAR_TIMES,
-    BAR_VALUES,
-    summarise,
-    summary_columns,
-    with_prices_and_times,
-)
+from tapeloom.operators.bars import BAR_TIMES, BAR_VALUES, summarise, with_prices_and_times
+from tapeloom.operators.range_rule import RangeRule
 from tapeloom.operators.recurrence import with_recurrence
 from tapeloom.operators.series import Series
 from tapeloom.sources.tape import TRADE_ORDER
@@ -41,141 +31,8 @@ def bars_by_range(trades: DataFrame, share: Fraction) -> DataFrame:
     The closing trade belongs to its bar. ``is_closed`` is false for a day's unfinished last bar.
     """
     series = Series.cut(trades, INSTRUMENT_DAY, TRADE_ORDER)
-    summaries = (
-        with_recurrence(series, "exact_price", RangeRule(share))
-        .groupBy("bar_no", *INSTRUMENT_DAY)
-        .agg(*summary_columns(), F.bool_or("closes_bar").alias("is_closed"))
-    )
+    numbered = with_recurrence(series, "exact_price", RangeRule(share))
+    summaries = summarise(numbered, ["bar_no", *INSTRUMENT_DAY], is_closed=F.bool_or("closes_bar"))
     return with_prices_and_times(summaries).select(
         *INSTRUMENT_DAY, "bar_no", *BAR_TIMES, *BAR_VALUES, "is_closed"
     )
-
-
-class _OpenBar(NamedTuple):
-    """A bar under way: the range that will close it, and its extremes so far."""
-
-    limit: int
-    high: int
-    low: int
-
-
-class _Progress(NamedTuple):
-    """How many bars have closed, and the one under way, if any."""
-
-    closed: int = 0
-    bar: _OpenBar | None = None
-
-
-class _Record(NamedTuple):
-    """A new extreme of a segment, and the progress to its end if a bar closes there."""
-
-    high: int
-    low: int
-    afterwards: _Progress
-
-
-class _Summary(NamedTuple):
-    """A segment's progress when no bar is under way at its start, and its records."""
-
-    afresh: _Progress
-    records: list[_Record]
-
-
-@dataclass(frozen=True)
-class RangeRule:
-    """Numbers the range bars of a series of positive decimal prices, in whole-number arithmetic.
-
-    A bar that reaches into a segment can close only on one of the segment's new highs or lows,
-    and from there on the segment no longer depends on its past. So its summary lists just those
-    records, up to the range that would close any such bar.
-    """
-
-    share: Fraction
-    output = pa.schema({"bar_no": pa.int64(), "closes_bar": pa.bool_()})
-
-    def __post_init__(self) -> None:
-        if not 0 < self.share < 1:
-            raise ValueError(f"the range of a bar must be a share of its open, not {self.share}")
-
-    def read(self, column: pa.Array) -> np.ndarray:
-        levels = column.dictionary_encode()
-        unit = 10**column.type.scale
-        ratios = (price.as_integer_ratio() for price in levels.dictionary.to_pylist())
-        scaled = np.array([top * unit // bottom for top, bottom in ratios], dtype=object)
-        return scaled[levels.indices.to_numpy()]
-
-    def run(
-        self, state: _Progress | None, values: np.ndarray
-    ) -> tuple[list[np.ndarray], _Progress]:
-        closed, bar = state or _Progress()
-        prices, place, closes = values.tolist(), 0, np.zeros(len(values), bool)
-        while place < len(prices):
-            place, bar = self._follow(prices, place, bar)
-            closes[place - 1] = bar is None
-        closed_so_far = closed + closes.cumsum()
-        return [closed_so_far + ~closes, closes], _Progress(int(closed_so_far[-1]), bar)
-
-    def summarise(self, values: np.ndarray) -> _Summary:
-        prices = values.tolist()
-        known = {len(prices): _Progress()}
-        # A bar that outlives the first price opened below that price / (1 - share).
-        widest_limit = prices[0] * self.share / (1 - self.share)
-        records, high, low = [], prices[0], prices[0]
-        for place, price in enumerate(prices):
-            if place == 0 or not low <= price <= high:
-                high, low = max(high, price), min(low, price)
-                records.append(_Record(high, low, self._progress_from(prices, place + 1, known)))
-                if high - low >= widest_limit:
-                    break
-        return _Summary(self._progress_from(prices, 0, known), records)
-
-    def skip(self, state: _Progress | None, summary: _Summary) -> _Progress:
-        closed, bar = state or _Progress()
-        if bar is None:
-            return _Progress(closed + summary.afresh.closed, summary.afresh.bar)
-        for high, low, afterwards in summary.records:
-            bar = _OpenBar(bar.limit, max(bar.high, high), min(bar.low, low))
-            if bar.high - bar.low >= bar.limit:
-                return _Progress(closed + 1 + afterwards.closed, afterwards.bar)
-        return _Progress(closed, bar)
-
-    def _follow(
-        self, prices: Sequence[int], start: int, bar: _OpenBar | None
-    ) -> tuple[int, _OpenBar | None]:
-        """Follow one bar from ``start``: the place after it, and the bar if it is still open."""
-        if bar is None:
-            high = low = prices[start]
-            limit = -(-high * self.share.numerator // self.share.denominator)
-        else:
-            limit, high, low = bar
-        for place in range(start, len(prices)):
-            price = prices[place]
-            if price > high:
-                high = price
-            elif price < low:
-                low = price
-            else:
-                continue
-            if high - low >= limit:
-                return place + 1, None
-        return len(prices), _OpenBar(limit, high, low)
-
-    def _progress_from(
-        self, prices: Sequence[int], start: int, known: dict[int, _Progress]
-    ) -> _Progress:
-        """The progress from a bar that opens at ``start`` to the end of the prices.
-
-        Chains of bars from different starts soon meet, so ``known`` saves most of the work.
-        """
-        closed_starts = []
-        while start not in known:
-            end, bar = self._follow(prices, start, None)
-            if bar is None:
-                closed_starts.append(start)
-                start = end
-            else:
-                known[start] = _Progress(0, bar)
-        progress = known[start]
-        for start in reversed(closed_starts):
-            progress = known[start] = _Progress(progress.closed + 1, progress.bar)
-        return progress

@@ -40,7 +40,7 @@ def front_month_archive_bars(summaries: DataFrame) -> DataFrame:
     return with_prices(front).select("file_day", "bar_end", "expiry", *PRICES)
 
 
-def dropped_front_month_lines(lines: DataFrame) -> DataFrame:
+def dropped_front_month_lines(lines: DataFrame, summaries: DataFrame) -> DataFrame:
     """The front-month lines that are in no bar, each with its ``reason``."""
     faulty = lines.withColumn("reason", tick_fault()).dropna(subset="reason")
-    return of_least_expiry(faulty, lines, is_monthly())
+    return of_least_expiry(faulty, summaries, is_monthly())

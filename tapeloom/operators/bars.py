@@ -25,24 +25,27 @@ MINUTE_KEYS = ("bar_end", *INSTRUMENT_DAY)
 _MINUTES_PER_DAY = 24 * 60
 
 
-def summary_columns(order: Sequence[str] = TRADE_ORDER) -> list[Column]:
-    """The aggregates of a summary. Rows without a price are counted but set no price."""
-    placed_price = F.when(F.isnotnull("price"), F.struct(*order, "price"))
-    return [
-        F.min(placed_price).alias("opening"),
-        F.max("price").alias("high_price"),
-        F.min("price").alias("low_price"),
-        F.max(placed_price).alias("closing"),
-        F.sum("volume").alias("volume"),
-        F.count("*").alias("trades"),
-    ]
-
-
 def summarise(
-    trades: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[str] = TRADE_ORDER
+    trades: DataFrame,
+    keys: Sequence[ColumnOrName],
+    order: Sequence[str] = TRADE_ORDER,
+    **further: Column,
 ) -> DataFrame:
-    """One summary per key."""
-    return trades.groupBy(*keys).agg(*summary_columns(order))
+    """One summary per key, with any ``further`` aggregates under their keywords.
+
+    Null prices are ignored. Rows without a ``volume`` column give neither that nor ``trades``.
+    """
+    placed_price = F.when(F.isnotnull("price"), F.struct(*order, "price"))
+    aggregates = {
+        "opening": F.min(placed_price),
+        "high_price": F.max("price"),
+        "low_price": F.min("price"),
+        "closing": F.max(placed_price),
+    }
+    if "volume" in trades.columns:
+        aggregates |= {"volume": F.sum("volume"), "trades": F.count("*")}
+    named = (column.alias(name) for name, column in (aggregates | further).items())
+    return trades.groupBy(*keys).agg(*named)
 
 
 def merge_summaries(summaries: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
@@ -78,7 +81,8 @@ def minute_summaries(trades: DataFrame, minutes: int = 1) -> DataFrame:
 
 def finish_minute_bars(summaries: DataFrame) -> DataFrame:
     """The bars of :func:`minute_summaries`."""
-    return with_prices(summaries).select(*INSTRUMENT_DAY, "bar_end", *BAR_VALUES)
+    bars = with_prices(summaries)
+    return bars.select(*INSTRUMENT_DAY, "bar_end", *(n for n in BAR_VALUES if n in bars.columns))
 
 
 def minute_bars(trades: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.market import PRODUCT_DAY
-from tapeloom.operators.bars import BAR_VALUES, minute_bars
-from tapeloom.sources.tape import is_trade, lines_of_product, trades_of, typed_lines
+from tapeloom.operators.bars import minute_bars
+from tapeloom.sources.tape import delivered_trades, lines_of_product
 
 
 def is_monthly() -> Column:
@@ -20,8 +20,8 @@ def of_least_expiry(lines: DataFrame, among: DataFrame, qualifies: Column) -> Da
 
     The choice has one row per calendar day, so it is broadcast and the lines are not shuffled.
     """
-    expiries = among.groupBy("file_day", "expiry").agg(F.bool_or(qualifies).alias("qualifies"))
-    chosen = expiries.where("qualifies").groupBy("file_day").agg(F.min("expiry").alias("expiry"))
+    least = F.min(F.when(qualifies, F.col("expiry"))).alias("expiry")
+    chosen = among.groupBy("file_day").agg(least)
     return lines.join(F.broadcast(chosen), ["file_day", "expiry"], "semi").select(lines.columns)
 
 
@@ -33,15 +33,16 @@ def least_expiry_bars(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def front_month_trades(ticks: DataFrame, product: str) -> DataFrame:
     """The front-month trades of one product on the raw tape."""
-    lines = lines_of_product(ticks, product)
-    # Copies cannot change a minimum, so the choice is made without shuffling them away.
-    return of_least_expiry(trades_of(lines), typed_lines(lines), is_trade() & is_monthly())
+    trades = delivered_trades(lines_of_product(ticks, product)).drop("exact_price")
+    # Copies go last. With every column as a key, a caller's filters are applied before that too.
+    return of_least_expiry(trades, trades, is_monthly()).distinct()
 
 
 def front_month_minute_bars(trades: DataFrame) -> DataFrame:
     """The minute bars of every product's front month, in one pass over the trades."""
     bars = least_expiry_bars(minute_bars(trades), PRODUCT_DAY)
-    return bars.select(*PRODUCT_DAY, "bar_end", "expiry", *BAR_VALUES)
+    keys = [*PRODUCT_DAY, "bar_end"]
+    return bars.select(*keys, *bars.drop(*keys).columns)
 
 
 def front_month_closes(closes: DataFrame) -> DataFrame:

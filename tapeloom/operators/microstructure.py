@@ -10,8 +10,9 @@ from tapeloom.operators.as_of import as_of_join
 from tapeloom.operators.series import IS_OWN, PLACE, SEGMENT, Series
 from tapeloom.sources.tape import (
     TRADE_ORDER,
-    distinct_ticks,
-    is_trade,
+    delivered_trades,
+    is_spread,
+    once_each,
     tick_fault,
     typed_lines,
 )
@@ -149,13 +150,11 @@ def spreads_with_legs(ticks: DataFrame) -> DataFrame:
     so it grows with the length of the day and not with the amount of trading.
     """
     second = [*INSTRUMENT_DAY, "tick_time"]
-    legs = F.split("expiry", "/")
-    spreads = distinct_ticks(ticks.where(F.col("expiry").contains("/"))).where(
-        tick_fault().isNull() & (F.size(legs) == 2)
-    )
+    has_two_legs = F.size(F.split("expiry", "/")) == 2
+    spreads = typed_lines(ticks.where(is_spread())).where(F.isnull(tick_fault()) & has_two_legs)
     # Copies cannot change which trade is last, so they need not be removed.
-    last_price = F.max_by("price", F.when(is_trade(), F.col("tick_id"))).alias("leg_price")
-    last_prices = typed_lines(ticks).groupBy(second).agg(last_price).dropna(subset="leg_price")
+    last_price = F.max_by("price", "tick_id").alias("leg_price")
+    last_prices = delivered_trades(ticks).groupBy(second).agg(last_price)
     asked = (
         spreads.select(second)
         .distinct()
@@ -171,7 +170,7 @@ def spreads_with_legs(ticks: DataFrame) -> DataFrame:
             F.max(F.when(F.col("leg") == 1, F.col("leg_price"))).alias("far_price"),
         )
     )
-    return spreads.join(leg_prices, second, "left").select(
+    return once_each(spreads).join(leg_prices, second, "left").select(
         "tick_id",
         *second,
         F.col("price").alias("spread_price"),

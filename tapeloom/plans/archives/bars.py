@@ -53,15 +53,13 @@ def publish_bar_files(
         archives = archives.where(F.col("file_day").isin(*days))
     blocks = checkpoint(open_archives(archives, containing=product))
     opened, lines = inventory(blocks), product_lines(blocks, product)
-    rejects = archive_rejects(opened, dropped_front_month_lines(lines))
-
-    def publish() -> DataFrame:
-        bars = checkpoint(front_month_archive_bars(monthly_summaries(lines)))
-        write_bar_files(bars, out_dir, days or distinct_days(opened, "file_day"))
-        return bars
-
-    run_dir = run_folder(archives.sparkSession, out_dir)
-    bars, _ = side_by_side(publish, lambda: write_quarantine(rejects, run_dir))
+    summaries = checkpoint(monthly_summaries(lines))
+    bars = front_month_archive_bars(summaries)
+    rejects = archive_rejects(opened, dropped_front_month_lines(lines, summaries))
+    side_by_side(
+        lambda: write_bar_files(bars, out_dir, days or distinct_days(opened, "file_day")),
+        lambda: write_quarantine(rejects, run_folder(archives.sparkSession, out_dir)),
+    )
     return bars, opened
 
 

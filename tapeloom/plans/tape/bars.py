@@ -16,7 +16,7 @@ from tapeloom.operators.bars import (
     merge_summaries,
     minute_summaries,
     on_minute_grid,
-    summary_columns,
+    summarise,
     with_prices,
     with_prices_and_times,
 )
@@ -24,7 +24,7 @@ from tapeloom.operators.front_month import front_month_minute_bars
 from tapeloom.sinks.bar_files import bar_line
 from tapeloom.sinks.tables import write_table
 from tapeloom.sources.tables import read_table
-from tapeloom.sources.tape import lines_of_product, read_trades, trades_of
+from tapeloom.sources.tape import lines_of_product, read_prices, read_trades, trades_of
 from tapeloom.workspace import run_folder
 
 INTERVAL_MINUTES = (5, 15, 60)
@@ -52,7 +52,7 @@ def bar_text_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A text has a line per minute, so its length does not grow with the amount of trading.
     """
-    bars = front_month_minute_bars(read_trades(spark, data_dir))
+    bars = front_month_minute_bars(read_prices(spark, data_dir))
     lines = F.sort_array(F.collect_list(F.struct("bar_end", bar_line().alias("line"))))["line"]
     return bars.groupBy(*PRODUCT_DAY).agg(
         F.concat(date_text("file_day", ""), F.lit(".txt")).alias("file_name"),
@@ -80,11 +80,8 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each instrument's day and night session, with the volume-weighted average price."""
     session = F.when(is_time_between("tick_time", *DAY_SESSION), "day").otherwise("night")
     vwap = F.try_divide(F.sum(F.col("price") * F.col("volume")), F.sum("volume"))
-    summaries = (
-        read_trades(spark, data_dir)
-        .groupBy(*INSTRUMENT_DAY, session.alias("session_name"))
-        .agg(*summary_columns(), vwap.alias("vwap"))
-    )
+    keys = [*INSTRUMENT_DAY, session.alias("session_name")]
+    summaries = summarise(read_trades(spark, data_dir), keys, vwap=vwap)
     return with_prices_and_times(summaries).select(
         *INSTRUMENT_DAY, "session_name", *BAR_TIMES, *BAR_VALUES, "vwap"
     )

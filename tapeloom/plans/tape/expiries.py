@@ -9,7 +9,7 @@ from tapeloom.operators.daily_series import index_closes
 from tapeloom.operators.front_month import front_month_closes, is_monthly, rolls
 from tapeloom.operators.microstructure import spreads_with_legs
 from tapeloom.sources.tables import read_table
-from tapeloom.sources.tape import read_trades
+from tapeloom.sources.tape import read_prices
 from tapeloom.workspace import checkpoint
 
 
@@ -26,8 +26,7 @@ def continuous_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each bar is shifted by the gaps of all later rolls, so the newest prices stay as traded.
     """
-    bars = minute_bars(read_trades(spark, data_dir).where(is_monthly()))
-    bars = checkpoint(bars.drop("volume", "trades"))
+    bars = checkpoint(minute_bars(read_prices(spark, data_dir).where(is_monthly())))
     day_close = F.max_by("close_price", "bar_end").alias("close_price")
     closes = checkpoint(bars.groupBy(*INSTRUMENT_DAY).agg(day_close))
     later_days = (
@@ -80,5 +79,5 @@ def with_basis(days: DataFrame, products: DataFrame, index_store: DataFrame) ->
 
 
 def _monthly_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    days = summarise(read_trades(spark, data_dir).where(is_monthly()), INSTRUMENT_DAY)
+    days = summarise(read_prices(spark, data_dir).where(is_monthly()), INSTRUMENT_DAY)
     return with_prices(days).select(*INSTRUMENT_DAY, "close_price")

@@ -9,7 +9,7 @@ from tapeloom.operators.components import component_roots
 from tapeloom.operators.correlation import return_correlations
 from tapeloom.operators.front_month import front_month_minute_bars
 from tapeloom.operators.indicators import macd, moving_bands
-from tapeloom.sources.tape import read_trades
+from tapeloom.sources.tape import read_prices
 from tapeloom.workspace import checkpoint
 
 
@@ -17,14 +17,14 @@ def bar_moving_bands(
     spark: SparkSession, data_dir: str, length: int = 20, deviations: float = 2.0
 ) -> DataFrame:
     """Add a moving average, deviation bands and channel breakouts to every instrument's bars."""
-    return moving_bands(minute_bars(read_trades(spark, data_dir)), length, deviations)
+    return moving_bands(minute_bars(read_prices(spark, data_dir)), length, deviations)
 
 
 def bar_macd(
     spark: SparkSession, data_dir: str, fast: int = 12, slow: int = 26, signal: int = 9
 ) -> DataFrame:
     """Compute exponential averages and the MACD over each instrument's whole bar history."""
-    return macd(minute_bars(read_trades(spark, data_dir)), fast, slow, signal)
+    return macd(minute_bars(read_prices(spark, data_dir)), fast, slow, signal)
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,5 +81,5 @@ def comovement_groups(
 
 
 def _front_month_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = with_minute_returns(front_month_minute_bars(read_trades(spark, data_dir)))
+    bars = with_minute_returns(front_month_minute_bars(read_prices(spark, data_dir)))
     return bars.select(*PRODUCT_DAY, "bar_end", "minute_return")

@@ -176,15 +176,12 @@ def archive_lines(blocks: DataFrame) -> DataFrame:
     """One row per line of the readable archives, with its text and the fields of the raw tape."""
     located = ["archive_id", "feed", "file_day"]
     lines = blocks.select(*located, "field_places", F.inline("lines"))
-    return lines.withColumn("fields", F.split("line", ",")).select(
-        *located,
-        "line_no",
-        "line",
-        *(
-            F.get("fields", F.col("field_places")[place]).alias(name)
-            for place, name in enumerate(LINE_FIELDS)
-        ),
+    fields = (
+        F.get("cells", F.get("field_places", place)).alias(name)
+        for place, name in enumerate(LINE_FIELDS)
     )
+    cells = lines.withColumn("cells", F.split("line", ","))
+    return cells.select(*located, "line_no", "line", *fields)
 
 
 def archive_rejects(archives: DataFrame, bad_lines: DataFrame | None = None) -> DataFrame:

@@ -31,12 +31,17 @@ def typed_lines(lines: DataFrame) -> DataFrame:
     the quantity, or 0 if that is unusable.
     """
     price, quantity = number_text("price"), to_lots("quantity")
-    return lines.select(
-        *(name for name in lines.columns if name not in LINE_FIELDS),
+    decisive = F.struct(
         trim("product").alias("product"),
         trim("expiry").alias("expiry"),
         tape_time("trade_date", "trade_time").alias("tick_time"),
         price.cast("double").alias("price"),
+    )
+    return lines.select(
+        *(name for name in lines.columns if name not in LINE_FIELDS),
+        # Spark would push each filter on these fields down to the raw text, and parse that again.
+        # It pushes nothing through a generator, even one that gives a single row.
+        F.inline(F.array(decisive)),
         price.cast(EXACT_NUMBER).alias("exact_price"),
         quantity.alias("quantity"),
         F.coalesce(quantity, F.lit(0)).alias("volume"),
@@ -65,9 +70,7 @@ def is_spread() -> Column:
 
 def is_trade() -> Column:
     """Whether a typed line is a trade; never null."""
-    # As one expression it is evaluated on the typed columns. Separate conditions would each be
-    # pushed down to the raw text, and parse it again.
-    return F.when(tick_fault().isNull(), ~is_spread() & (F.col("price") > 0)).otherwise(False)
+    return F.isnull(tick_fault()) & ~is_spread() & F.expr("price > 0")
 
 
 def is_late() -> Column:
@@ -84,20 +87,26 @@ def once_each(ticks: DataFrame) -> DataFrame:
     return ticks.dropDuplicates(["tick_id", *INSTRUMENT_DAY])
 
 
-def distinct_ticks(ticks: DataFrame) -> DataFrame:
-    """Every line of the raw tape once, typed, valid or not."""
-    return once_each(typed_lines(ticks.drop("remark")))
+def delivered_trades(ticks: DataFrame) -> DataFrame:
+    """The trades on the raw tape, redelivered copies included."""
+    trades = typed_lines(ticks).where(is_trade())
+    return trades.select("tick_id", *INSTRUMENT_DAY, "tick_time", "price", "exact_price", "volume")
 
 
 def trades_of(ticks: DataFrame) -> DataFrame:
     """The trades on the raw tape, each once."""
-    return (
-        distinct_ticks(ticks)
-        .where(is_trade())
-        .select("tick_id", *INSTRUMENT_DAY, "tick_time", "price", "exact_price", "volume")
-    )
+    return once_each(delivered_trades(ticks))
 
 
 def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades of the ``ticks`` table."""
+    """The trades of the ``ticks`` table, each once."""
     return trades_of(read_table(spark, data_dir, "ticks"))
+
+
+def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of the ``ticks`` table with their copies, and therefore without ``volume``.
+
+    A copy changes no open, high, low or close. A job that needs no more than those can leave the
+    copies in, which saves it shuffling the whole tape.
+    """
+    return delivered_trades(read_table(spark, data_dir, "ticks")).drop("volume")

@@ -63,5 +63,5 @@ def replay(
     for number, (sent, due) in enumerate(pairwise([F.lit(False), *arrived_before, F.lit(True)]), 1):
         delivery = f"delivery-{number}"
         if delivery not in inbox.names():
-            inbox.create(delivery, rows.where(due & ~sent).write.parquet)
+            inbox.create(delivery, rows.where(due & ~sent).hint("rebalance").write.parquet)
         start(arrivals(spark, f"{out_dir}/inbox/delivery-*", table), out_dir).awaitTermination()

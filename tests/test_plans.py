@@ -6,6 +6,7 @@ from tapeloom.catalog import jobs
 from tapeloom.feeds.catalog import FEEDS
 from tapeloom.sources import tables
 from tapeloom.sources.tables import over_all_cores
+from tapeloom.sources.tape import is_trade, typed_lines
 
 JOBS = jobs()
 
@@ -35,7 +36,7 @@ def test_a_feed_is_parsed_once_and_without_a_shuffle(spark, odd_dir, plan_of, fe
         ("session_summary", 2),
         ("tick_quality_report", 2),
         ("multi_interval_bars", 3),
-        ("realized_volatility", 3),
+        ("realized_volatility", 2),
         ("volume_profile", 3),
         ("open_interest_wide", 1),
     ],
@@ -46,6 +47,12 @@ def test_one_scan_and_few_shuffles_in_the_jvm(spark, odd_dir, plan_of, name, shu
     assert "Python" not in plan
 
 
+def test_filtering_typed_lines_does_not_parse_them_again(spark, odd_dir, plan_of):
+    lines = typed_lines(tables.read_table(spark, odd_dir, "ticks"))
+    filtered = lines.where(is_trade()).where("hour(tick_time) BETWEEN 9 AND 12")
+    assert plan_of(filtered).count("regexp_extract") == plan_of(lines).count("regexp_extract")
+
+
 @pytest.mark.parametrize(
     ("name", "pushed", "unread"),
     [

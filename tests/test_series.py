@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tapeloom.operators.activity_bars import RangeRule
 from tapeloom.operators.indicators import MacdRule
+from tapeloom.operators.range_rule import RangeRule
 from tapeloom.operators.recurrence import with_recurrence
 from tapeloom.operators.series import IS_OWN, SEGMENT, Series
 from tests.support.compare import assert_rows, rows_of
@@ -24,7 +24,7 @@ def whole_series():
 
 
 def pieces_of(values):
-    return st.lists(st.lists(values, min_size=1, max_size=12), min_size=1, max_size=8)
+    return st.lists(st.lists(values, min_size=1, max_size=40), min_size=1, max_size=8)
 
 
 @pytest.fixture(scope="module")
