@@ -169,6 +169,8 @@ def spreads_with_legs(ticks: DataFrame) -> DataFrame:
             F.max(F.when(F.col("leg") == 0, F.col("leg_price"))).alias("near_price"),
             F.max(F.when(F.col("leg") == 1, F.col("leg_price"))).alias("far_price"),
         )
+        # Spark splits a crowded second in the join only if this side has a shuffle of its own.
+        .hint("rebalance")
     )
     return once_each(spreads).join(leg_prices, second, "left").select(
         "tick_id",

@@ -46,15 +46,17 @@ def _append_new_files(files: DataFrame, data_dir: str, table: str) -> DataFrame:
     is_taken = day.isNotNull()
     if "market_id" in schema.names:
         is_taken &= F.isnotnull("market_id")
-    # Files are compared and numbered by their listing alone; only the write reads their bytes.
-    new = files.select("feed", *_FETCH, is_taken.alias("is_taken"))
+    # Files are compared and numbered by their listing alone, without reading them.
+    new = files.select("feed", *_FETCH, "saved_at", is_taken.alias("is_taken"))
     if has_table(spark, data_dir, table):
         taken = scan_table(spark, data_dir, table)
         last_id = taken.agg(F.max(id_name)).first()[0] or 0
         new = new.join(taken, _FETCH, "anti")
     new = Series.cut(new, keys=(), order=_FETCH).rows
     ids = new.where("is_taken").select(*_FETCH, (F.col(PLACE) + last_id + 1).alias(id_name))
-    rows = files.join(ids, _FETCH).withColumns({"file_day": day, "request_day": day})
+    oldest = new.where("is_taken").agg(F.min(F.unix_micros("saved_at"))).first()[0]
+    recent = files.where(F.col("saved_at") >= F.timestamp_micros(F.lit(oldest)))
+    rows = recent.join(ids, _FETCH).withColumns({"file_day": day, "request_day": day})
     typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
     if ("body", "string") in typed.dtypes:
         typed = typed.withColumn("body", F.make_valid_utf8("body"))

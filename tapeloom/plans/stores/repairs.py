@@ -21,8 +21,9 @@ def correct_index_store(
     """Upsert the newest published index figures, replacing provisional values and filling holes.
 
     The store starts from the current rows of ``index_store``. A published null never erases a
-    stored value, and only the months with published days are rewritten. Returns every day with its
-    ``change_kind``: ``inserted``, ``updated`` or ``unchanged``; ``report`` counts them per market.
+    stored value. Only the months with published days are rewritten, with one row per day. Returns
+    every day with its ``change_kind``: ``inserted``, ``updated`` or ``unchanged``. ``report``
+    counts them per market.
     """
     out_dir = output_folder(spark, out_dir)
     store = DailyStore(spark, f"{out_dir}/index_store")

@@ -14,6 +14,7 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Callable, Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,24 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Partitions = Collection[dt.date | None]
 
 
+class _Manifest(NamedTuple):
+    """A store after one change; ``labels`` gives the folder of each labelled change."""
+
+    version: int
+    schema: dict | None
+    partition_by: str | None
+    folders: list[str]
+    labels: dict[str, str]
+
+    def folders_of(self, partitions: Partitions | None) -> list[str]:
+        if partitions is None:
+            return self.folders
+        wanted = {str(value or _NULL_PARTITION) for value in partitions}
+        return [folder for folder in self.folders if folder.rpartition("=")[2] in wanted]
+
+
 class Store:
-    """A table at ``path``, divided by the date column ``partition_by`` if one is named.
+    """A table at ``path``. If it is new, it is divided by the date column ``partition_by``, if any.
 
     A change can carry a ``label``, such as the number of a stream's batch. A change whose label
     the store already has is skipped, which makes it safe to repeat after a restart.
@@ -38,36 +55,36 @@ class Store:
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
-        self.partition_by = partition_by
         self._data = f"{path}/data"
         self._manifests = Folder(spark, f"{path}/manifests")
+        self._unwritten = _Manifest(0, None, partition_by, [], {})
 
     def exists(self) -> bool:
         """Whether anything has been written to the store."""
         return self._manifests.last_name() is not None
 
     def version(self) -> int:
-        """The number of changes made so far; 0 if the store does not exist yet."""
-        return self._manifest()["version"]
+        """The number of changes made so far."""
+        return self._manifest().version
 
     def has(self, label: str) -> bool:
         """Whether the change with this label has been made."""
-        return label in self._manifest()["labels"]
+        return label in self._manifest().labels
 
     def partitions(self) -> list[dt.date]:
         """The dates of the stored partitions, in order."""
-        values = {folder.rpartition("=")[2] for folder in self._manifest()["folders"]}
+        values = {folder.rpartition("=")[2] for folder in self._manifest().folders}
         return sorted(dt.date.fromisoformat(value) for value in values - {_NULL_PARTITION})
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The rows as they are now, of all or some partitions; later changes do not show in it."""
         manifest = self._manifest()
-        return self._read(manifest, self._within(manifest["folders"], partitions))
+        return self._read(manifest, manifest.folders_of(partitions))
 
     def read_change(self, label: str) -> DataFrame:
         """The rows that the change with this label wrote."""
         manifest = self._manifest()
-        return self._read(manifest, self._folders_of(manifest["labels"][label]))
+        return self._read(manifest, self._written(manifest, manifest.labels[label]))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, creating the store if need be. Stored files are not touched."""
@@ -78,23 +95,25 @@ class Store:
     ) -> None:
         """Put ``rows`` in the place of the given partitions, by default of the whole table."""
         manifest = self._manifest()
-        if label in manifest["labels"]:
+        if label in manifest.labels:
             return
-        schema = StructType.fromJson(manifest["schema"]) if manifest["version"] else rows.schema
+        schema = StructType.fromJson(manifest.schema) if manifest.schema else rows.schema
         if rows.schema.simpleString() != schema.simpleString():
             raise ValueError(f"{rows.schema.simpleString()} is not {schema.simpleString()}")
         change = f"change={uuid.uuid4().hex}"
-        keys = [self.partition_by] if self.partition_by else []
+        keys = [manifest.partition_by] if manifest.partition_by else []
         rows.hint("rebalance", *keys).write.partitionBy(keys).parquet(f"{self._data}/{change}")
-        kept = set(manifest["folders"]).difference(self._within(manifest["folders"], partitions))
-        labels = [*manifest["labels"].items(), *([(label, change)] if label else [])]
-        successor = {
-            "version": manifest["version"] + 1,
-            "schema": schema.toNullable().jsonValue(),
-            "folders": sorted([*kept, *self._folders_of(change)]),
-            "labels": dict(labels[-REMEMBERED_LABELS:]),
-        }
-        self._manifests.create_text(f"{successor['version']:010d}.json", json.dumps(successor))
+
+        kept = set(manifest.folders).difference(manifest.folders_of(partitions))
+        labels = [*manifest.labels.items(), *([(label, change)] if label else [])]
+        successor = manifest._replace(
+            version=manifest.version + 1,
+            schema=schema.toNullable().jsonValue(),
+            folders=sorted([*kept, *self._written(manifest, change)]),
+            labels=dict(labels[-REMEMBERED_LABELS:]),
+        )
+        name = f"{successor.version:010d}.json"
+        self._manifests.create_text(name, json.dumps(successor._asdict()))
 
     def merge(
         self,
@@ -109,36 +128,25 @@ class Store:
         self.replace(fold(rows), partitions, label)
 
     def unused_folders(self) -> list[str]:
-        """Folders that were replaced or never finished, for a retention policy to clear."""
-        live = set(self._manifest()["folders"])
-        return [
-            f"{self._data}/{folder}"
-            for change in Folder(self.spark, self._data).names()
-            for folder in self._folders_of(change)
-            if folder not in live
-        ]
-
-    def _manifest(self) -> dict:
+        """Folders that were replaced or not finished. They can go while no job is running."""
+        manifest = self._manifest()
+        changes = Folder(self.spark, self._data).names()
+        written = {folder for change in changes for folder in self._written(manifest, change)}
+        return [f"{self._data}/{folder}" for folder in sorted(written - set(manifest.folders))]
+
+    def _manifest(self) -> _Manifest:
         name = self._manifests.last_name()
-        if name is None:
-            return {"version": 0, "schema": None, "folders": [], "labels": {}}
-        return json.loads(self._manifests.read_text(name))
+        return _Manifest(**json.loads(self._manifests.read_text(name))) if name else self._unwritten
 
-    def _folders_of(self, change: str) -> list[str]:
-        if self.partition_by is None:
+    def _written(self, manifest: _Manifest, change: str) -> list[str]:
+        if manifest.partition_by is None:
             return [change]
         return [f"{change}/{name}" for name in Folder(self.spark, f"{self._data}/{change}").names()]
 
-    def _within(self, folders: list[str], partitions: Partitions | None) -> list[str]:
-        if partitions is None:
-            return folders
-        wanted = {str(value or _NULL_PARTITION) for value in partitions}
-        return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
-
-    def _read(self, manifest: dict, folders: list[str]) -> DataFrame:
-        if not manifest["version"]:
+    def _read(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
+        if manifest.schema is None:
             raise FileNotFoundError(f"no store has been written to {self._data}")
-        schema = StructType.fromJson(manifest["schema"])
+        schema = StructType.fromJson(manifest.schema)
         if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(1).select(*nulls).limit(0)

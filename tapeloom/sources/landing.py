@@ -19,13 +19,16 @@ def saved_files(spark: SparkSession, landing_dir: str, feeds: Sequence[str]) ->
     """A row per file in the feeds' folders, with what its path says; null where it says nothing.
 
     A saved file counts as answered, at the time it was last written. An empty one is no answer.
+    A filter on ``saved_at`` skips files without opening them.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    saved_at = F.col("_metadata.file_modification_time").alias("saved_at")
     folders = (
-        reader.load(f"{landing_dir}/{feed}").withColumn("feed", F.lit(feed)) for feed in feeds
+        reader.load(f"{landing_dir}/{feed}").select("*", saved_at, F.lit(feed).alias("feed"))
+        for feed in feeds
     )
     digits = F.regexp_extract("path", "/(?:Daily_)?([0-9]{4}_?[0-9]{2}_?[0-9]{2})[^/]*$", 1)
-    since_epoch = F.expr("unix_micros(modificationTime) * INTERVAL 1 MICROSECOND")
+    since_epoch = F.expr("unix_micros(saved_at) * INTERVAL 1 MICROSECOND")
     in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
     return reduce(DataFrame.union, folders).select(
         "feed",
@@ -34,5 +37,6 @@ def saved_files(spark: SparkSession, landing_dir: str, feeds: Sequence[str]) ->
         F.col("path").alias("file_path"),
         F.lit(200).alias("http_status"),
         F.convert_timezone(F.lit("UTC"), F.lit(EXCHANGE_ZONE), in_utc).alias("fetched_at"),
+        "saved_at",
         F.col("content").alias("body"),
     )

@@ -50,9 +50,8 @@ def _united(ids: DataFrame) -> DataFrame:
 
 
 def _unseen(lines: DataFrame, seen: DataFrame) -> DataFrame:
-    placed = lines.withColumn("word", F.expr(_WORD))
-    looked_up = placed.join(_united(seen), ["file_day", "word"], "left")
-    return looked_up.where(f"(coalesce(bits, 0) & {_BIT}) = 0").select(lines.columns)
+    is_seen = F.expr(f"file_day = seen_day AND {_WORD} = word AND (bits & {_BIT}) != 0")
+    return lines.join(seen.withColumnRenamed("file_day", "seen_day"), is_seen, "anti")
 
 
 def _remember(seen: Store, ids: DataFrame, days: Partitions, label: str) -> None:

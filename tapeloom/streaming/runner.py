@@ -34,7 +34,9 @@ def start_stream(
     """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        apply(batch, f"batch-{number}")
+        # A stream that is given a new checkpoint counts from 0 again, but under a new id.
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(batch, f"{stream}-{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(apply_batch).trigger(**trigger)

@@ -6,8 +6,7 @@ WITH marked AS (
     WINDOW in_time AS (PARTITION BY product ORDER BY tick_time)
 ),
 numbered AS (
-    SELECT
-        *, count(*) FILTER (after_silence) OVER (PARTITION BY product ORDER BY tick_time) AS burst
+    SELECT *, sum(if(after_silence, 1, 0)) OVER (PARTITION BY product ORDER BY tick_time) AS burst
     FROM marked
 )
 SELECT

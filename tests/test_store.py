@@ -31,6 +31,12 @@ def test_replacing_touches_only_the_named_partitions(spark, store):
     assert len(store.unused_folders()) == 2
 
 
+def test_a_store_knows_how_it_is_divided(spark, store, out_dir):
+    reopened = Store(spark, out_dir)
+    reopened.append(frame(spark, value=[4], day=[DAY]))
+    assert (values(store.read([DAY])), reopened.unused_folders()) == ([1, 4], [])
+
+
 def test_a_labelled_change_is_made_once(spark, store):
     for _ in range(2):
         store.append(frame(spark, value=[4], day=[DAY]), "second")

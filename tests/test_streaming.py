@@ -1,6 +1,7 @@
 """Late arrivals, redeliveries and restarts. The ticks, archives and payloads are made up."""
 
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -63,6 +64,14 @@ def test_ticks_land_once_across_a_fold_of_the_seen_ids(spark, deliveries, out_di
     assert rows_of(quarantine, "tick_id", "reason", "line.price") == [(62, "bad_price", "-")]
 
 
+def test_a_stream_that_lost_its_checkpoint_neither_skips_nor_repeats(spark, deliveries, out_dir):
+    deliver = deliveries(trade_views.start_quote_board, "ticks")
+    deliver(tick(tick_id=1))
+    Path(out_dir, "checkpoint").rename(Path(out_dir, "lost"))
+    deliver(tick(tick_id=2))
+    assert rows_of(trade_views.read_quote_board(spark, out_dir), "volume") == [(4,)]
+
+
 def test_a_replay_can_be_run_again(spark, tables, out_dir):
     data_dir = tables(ticks=[tick(), tick(received_at=at("10:00"))])
     for _ in range(2):
