@@ -47,7 +47,8 @@ def _parser() -> argparse.ArgumentParser:
                     f"--{parameter.name.replace('_', '-')}",
                     type=_reader(parameter.annotation),
                     default=parameter.default,
-                    help="default: %(default)s",
+                    metavar="yyyy/MM/dd" if dt.date in get_args(parameter.annotation) else None,
+                    help=None if parameter.default is None else "default: %(default)s",
                 )
         return command
 

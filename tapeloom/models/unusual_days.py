@@ -28,6 +28,8 @@ UNUSUAL_DEPARTURE = 3.5
 # A day's volatility is measured only from this many minute returns or more.
 MIN_RETURNS = 5
 
+BASIS_POINT = 0.0001
+
 
 def unusual_trading_days(spark: SparkSession, data_dir: str, min_days: int = 10) -> DataFrame:
     """Rank each product's days by how far they depart from its normal, for review.
@@ -36,7 +38,8 @@ def unusual_trading_days(spark: SparkSession, data_dir: str, min_days: int = 10)
     over the index, and the ``position_change`` of foreign investors in that market. A signal counts
     for a product that has it on ``min_days`` days. Every product day is returned.
     """
-    volatility = F.sqrt(F.avg(F.pow("minute_return", 2)))
+    # A geometric mean of the moves: in a mean square, one mistyped price would decide the day.
+    volatility = F.expm1(F.avg(F.log1p(F.abs("minute_return") / BASIS_POINT))) * BASIS_POINT
     days = (
         with_minute_returns(front_month_minute_bars(read_trades(spark, data_dir)))
         .groupBy(*PRODUCT_DAY)
@@ -60,7 +63,7 @@ def unusual_trading_days(spark: SparkSession, data_dir: str, min_days: int = 10)
     days = days.select(*PRODUCT_DAY, *signals).withColumns(
         {
             "volume_z": F.log1p("volume"),
-            "volatility_z": F.log1p(F.col("volatility") * 10_000),
+            "volatility_z": F.log1p(F.col("volatility") / BASIS_POINT),
             "basis_rate_z": F.col("basis_rate"),
             "position_change_z": F.col("position_change"),
         }

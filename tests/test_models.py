@@ -138,9 +138,10 @@ def test_planted_days_rank_first_with_the_signal_that_was_planted(spark, tables)
     chance = random.Random(1)
     planted = {3: "volume", 8: "volatility", 13: "basis_rate", 18: "position_change"}
     ticks, index, documents, position = [tick(product="NEW")], [], [], 0
+    mistyped = tick("91030", "100000", file_day=day(25))
     for offset in range(30):
         signal = planted.get(offset)
-        for minute in range(20):
+        for minute in range(60):
             price = 10_000 + chance.randint(-5, 5) * (30 if signal == "volatility" else 1)
             lots = chance.randint(5, 15) * (10 if signal == "volume" else 1)
             trade = tick(f"9{minute:02}00", str(price), quantity=str(lots), file_day=day(offset))
@@ -150,7 +151,9 @@ def test_planted_days_rank_first_with_the_signal_that_was_planted(spark, tables)
         position += chance.randint(-50, 50) - (2000 if signal == "position_change" else 0)
         documents.append(document(offset, [entry(net_oi_lots=position)]))
     products = [{"product": "TX", "market_id": 1}]
-    data_dir = tables(ticks=ticks, index_store=index, oi_store=documents, products=products)
+    data_dir = tables(
+        ticks=[*ticks, mistyped], index_store=index, oi_store=documents, products=products
+    )
 
     new, *days = unusual_trading_days(spark, data_dir).orderBy("product", "rank_no").collect()
     expected = {day(offset): signal for offset, signal in planted.items()}
