@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from tapeloom.market import INVESTORS, MARKET_DAY, PRODUCT_DAY
 from tapeloom.operators.bars import with_minute_returns
-from tapeloom.operators.daily_series import net_positions
+from tapeloom.operators.daily_series import net_positions, with_basis
 from tapeloom.operators.front_month import front_month_minute_bars
-from tapeloom.plans.tape.expiries import with_basis
 from tapeloom.sources.tables import read_table
 from tapeloom.sources.tape import read_trades
 

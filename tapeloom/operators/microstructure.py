@@ -51,7 +51,10 @@ def spikes(trades: DataFrame, reach: int, seconds: int, percent: int) -> DataFra
         .withColumn("near", F.sort_array(near["exact_price"]))
         .where(F.col(IS_OWN) & (F.size("near") >= MIN_NEIGHBOURS) & is_spike)
         .select(
-            *("tick_id", *INSTRUMENT_DAY, "tick_time", "price"),
+            "tick_id",
+            *INSTRUMENT_DAY,
+            "tick_time",
+            "price",
             (twice_median.cast("double") / 2).alias("median_price"),
             F.size("near").alias("neighbours"),
         )

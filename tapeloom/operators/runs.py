@@ -14,9 +14,9 @@ def runs_of_trading_days(rows: DataFrame, calendar: DataFrame, keys: Sequence[st
     ``rows`` must have at most one row per key and ``trade_day``. Closed days are dropped and break
     no run. The calendar has a row per day, which bounds its numbering and its broadcast.
     """
+    in_order = F.sort_array(F.collect_list("calendar_day"))
     trading_days = calendar.where("is_trading").select(
-        F.col("calendar_day").alias("trade_day"),
-        F.row_number().over(Window.orderBy("calendar_day")).alias("day_no"),
+        F.posexplode(in_order).alias("day_no", "trade_day")
     )
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("day_no"))
     return (

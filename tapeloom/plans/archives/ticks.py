@@ -20,7 +20,7 @@ from tapeloom.sources.archives import (
     read_archives,
 )
 from tapeloom.sources.tables import read_table
-from tapeloom.sources.tape import is_spread, tick_fault, typed_lines
+from tapeloom.sources.tape import stored_tick_columns, tick_fault, typed_lines
 from tapeloom.workspace import cached, checkpoint, output_folder, run_folder, side_by_side
 
 
@@ -52,15 +52,14 @@ def load_tick_archives(
     )
     # Choosing the archives before their lines exist means that only zipped bytes are ever joined.
     blocks = open_archives(archives.join(counted, "archive_id", "semi"))
-    lines = typed_lines(archive_lines(blocks)).drop("exact_price", "quantity")
-    lines = lines.withColumn("reason", tick_fault())
     is_valid = F.isnull("reason")
-    lines = lines.withColumn("line", F.when(~is_valid, F.col("line")))
-    ticks = lines.where(is_valid).select(
-        *FILE_ORDER,
-        *("feed", "file_day", "product", "expiry", "tick_time", "price", "volume"),
-        is_spread().alias("is_spread"),
+    lines = (
+        typed_lines(archive_lines(blocks))
+        .withColumn("reason", tick_fault())
+        .withColumn("line", F.when(~is_valid, F.col("line")))
+        .select(*FILE_ORDER, "feed", *stored_tick_columns(), "reason", "line")
     )
+    ticks = lines.where(is_valid).drop("reason", "line")
     rejects = archive_rejects(opened, lines.where(~is_valid))
     side_by_side(
         lambda: table.replace(ticks, distinct_days(opened, "file_day")),

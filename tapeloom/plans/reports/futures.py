@@ -31,7 +31,10 @@ def day_night_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return day.join(night, [*MARKET_DAY, *labels], "full").select(
         *MARKET_DAY,
         *labels,
-        *("day_lots", "night_lots", "day_net_lots", "night_net_lots"),
+        "day_lots",
+        "night_lots",
+        "day_net_lots",
+        "night_net_lots",
         F.try_divide("night_lots", "day_lots").alias("night_ratio"),
     )
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapeloom.market import INSTRUMENT_DAY, MARKET_DAY, PRICES, PRODUCT_DAY
+from tapeloom.market import INSTRUMENT_DAY, PRICES, PRODUCT_DAY
 from tapeloom.operators.bars import minute_bars, summarise, with_prices
-from tapeloom.operators.daily_series import index_closes
+from tapeloom.operators.daily_series import with_basis
 from tapeloom.operators.front_month import front_month_closes, is_monthly, rolls
 from tapeloom.operators.microstructure import spreads_with_legs
 from tapeloom.sources.tables import read_table
@@ -66,18 +66,6 @@ def futures_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def with_basis(days: DataFrame, products: DataFrame, index_store: DataFrame) -> DataFrame:
-    """To product days with a ``futures_close``, add the market, its close and the basis."""
-    index = index_closes(index_store).withColumnRenamed("close_price", "index_close")
-    basis = F.col("futures_close") - F.col("index_close")
-    return (
-        days.join(products.select("product", "market_id"), "product", "left")
-        .withColumn("trade_day", F.col("file_day"))
-        .join(index, list(MARKET_DAY), "left")
-        .withColumns({"basis": basis, "basis_rate": basis / F.col("index_close")})
-    )
-
-
 def _monthly_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     days = summarise(read_prices(spark, data_dir).where(is_monthly()), INSTRUMENT_DAY)
     return with_prices(days).select(*INSTRUMENT_DAY, "close_price")

@@ -23,6 +23,10 @@ class Folder:
         """The sorted names in the folder, hidden ones left out; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._entries(_NOT_HIDDEN)]
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this name is in the folder."""
+        return self._system.exists(self._as_path(self.path, name))
+
     def last_name(self) -> str | None:
         """The last of :meth:`names`, without fetching the others from the JVM."""
         entries = self._entries(_NOT_HIDDEN)
@@ -70,7 +74,7 @@ class Folder:
     def move_in(self, source: str, name: str, replace: bool = False) -> None:
         """Give a drafted file its name. Only with ``replace`` may a file have that name already."""
         origin, target = self._as_path(source), self._as_path(self.path, name)
-        if not self._system.exists(target):
+        if not self.has(name):
             if not self._system.rename(origin, target):
                 raise OSError(f"could not rename {source} to {self.path}/{name}")
         elif replace:

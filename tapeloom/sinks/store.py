@@ -7,7 +7,7 @@ folder, and a small manifest, written last, lists the folders that make up the t
     <path>/data/change=<id>/<partition>=<value>/part-*.parquet
     <path>/manifests/0000000007.json
 
-A store expects one writer at a time. It never removes a file; see :meth:`Store.unused_folders`.
+A store expects one writer at a time. It never removes a file; see :meth:`Store.unused_paths`.
 """
 
 import datetime as dt
@@ -23,7 +23,10 @@ from pyspark.sql.types import StructType
 from tapeloom.sinks.files import Folder
 
 # How many of the latest labels a manifest keeps. Only recent changes are ever offered again.
-REMEMBERED_LABELS = 1000
+REMEMBERED_LABELS = 100
+
+# A partition that lies in more folders than this is worth rewriting.
+MAX_FOLDERS = 32
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -127,12 +130,23 @@ class Store:
             rows = self.read(partitions).unionByName(rows)
         self.replace(fold(rows), partitions, label)
 
-    def unused_folders(self) -> list[str]:
-        """Folders that were replaced or not finished. They can go while no job is running."""
+    def gather_small_files(self, busy: Partitions = ()) -> None:
+        """Rewrite the partitions that appends have scattered, except those still ``busy``."""
+        manifest = self._manifest()
+        quiet = set(self.partitions()).difference(busy)
+        scattered = [day for day in quiet if len(manifest.folders_of([day])) > MAX_FOLDERS]
+        if scattered:
+            self.replace(self.read(scattered), scattered)
+
+    def unused_paths(self) -> list[str]:
+        """Old manifests, and replaced or unfinished folders. They can go while no job runs."""
         manifest = self._manifest()
         changes = Folder(self.spark, self._data).names()
         written = {folder for change in changes for folder in self._written(manifest, change)}
-        return [f"{self._data}/{folder}" for folder in sorted(written - set(manifest.folders))]
+        return [
+            *(f"{self._manifests.path}/{name}" for name in self._manifests.names()[:-1]),
+            *(f"{self._data}/{folder}" for folder in sorted(written - set(manifest.folders))),
+        ]
 
     def _manifest(self) -> _Manifest:
         name = self._manifests.last_name()

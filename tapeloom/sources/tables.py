@@ -63,7 +63,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether :func:`read_table` would find the table."""
-    is_plain = f"{name}.parquet" in Folder(spark, data_dir).names()
+    is_plain = Folder(spark, data_dir).has(f"{name}.parquet")
     return is_plain or DailyStore(spark, f"{data_dir}/{name}").exists()
 
 

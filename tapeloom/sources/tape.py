@@ -78,6 +78,19 @@ def is_late() -> Column:
     return F.col("received_at") > plus_seconds("tick_time", LATE_AFTER_SECONDS)
 
 
+def stored_tick_columns() -> list[Column | str]:
+    """What a tick table keeps of a typed line, besides the columns that identify it."""
+    return [
+        "file_day",
+        "product",
+        "expiry",
+        "tick_time",
+        "price",
+        "volume",
+        is_spread().alias("is_spread"),
+    ]
+
+
 def once_each(ticks: DataFrame) -> DataFrame:
     """Drop redelivered copies of typed ticks.
 

@@ -19,7 +19,7 @@ from tapeloom.sinks.store import Store
 from tapeloom.sinks.tables import distinct_days
 from tapeloom.sources.archives import CSV_FEED, archive_rejects, inventory, open_archives
 from tapeloom.sources.tables import over_all_cores
-from tapeloom.streaming.runner import replay, start_stream
+from tapeloom.streaming.runner import quarantine_batch, replay, start_stream
 from tapeloom.workspace import output_folder, side_by_side
 
 
@@ -33,7 +33,7 @@ def start_archive_bars(
 
     The store ``minutes`` keeps the minute summaries of all monthly expiries, so no archive is
     opened twice, and a late archive with an earlier expiry withdraws its day's bars. Unreadable
-    archives go to the store ``quarantine``.
+    archives go to ``quarantine``.
     """
 
     def amend_days(blocks: DataFrame, label: str) -> None:
@@ -46,10 +46,9 @@ def start_archive_bars(
     def apply(batch: DataFrame, label: str) -> None:
         arrived = over_all_cores(batch).where(F.col("feed") == CSV_FEED)
         blocks = open_archives(arrived, containing=product)
-        quarantine = Store(batch.sparkSession, f"{out_dir}/quarantine")
         side_by_side(
             lambda: amend_days(blocks, label),
-            lambda: quarantine.append(archive_rejects(inventory(blocks)), label),
+            lambda: quarantine_batch(archive_rejects(inventory(blocks)), out_dir, label),
             sharing=[blocks],
         )
 

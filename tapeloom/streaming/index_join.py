@@ -9,9 +9,8 @@ from tapeloom.feeds.index import INDEX_PRICE, TOTAL_RETURN
 from tapeloom.market import MARKET_DAY, PRICES
 from tapeloom.plans.stores.offers import newest_index_days
 from tapeloom.sinks.daily_store import DailyStore
-from tapeloom.sinks.store import Store
 from tapeloom.sources.tables import over_all_cores
-from tapeloom.streaming.runner import replay, start_stream
+from tapeloom.streaming.runner import quarantine_batch, replay, start_stream
 from tapeloom.workspace import output_folder, side_by_side
 
 
@@ -21,17 +20,16 @@ def start_index_join(
     """Upsert the index days of each batch of JSON payloads into the store ``index_days``.
 
     Each side of a day remembers its payload, and only a higher ``payload_id`` replaces it, so the
-    order of arrival does not matter. Rejected payloads go to the store ``quarantine``.
+    order of arrival does not matter. Rejected payloads go to ``quarantine``.
     """
 
     def apply(batch: DataFrame, label: str) -> None:
         series = DailyStore(batch.sparkSession, f"{out_dir}/index_days")
-        quarantine = Store(batch.sparkSession, f"{out_dir}/quarantine")
         arrived = over_all_cores(batch)
         feeds = INDEX_PRICE.parse(arrived), TOTAL_RETURN.parse(arrived)
         side_by_side(
             lambda: series.merge(newest_index_days(*feeds), _newest_sides, label),
-            lambda: quarantine.append(all_rejects(*feeds), label),
+            lambda: quarantine_batch(all_rejects(*feeds), out_dir, label),
             sharing=[feed.payloads for feed in feeds],
         )
 

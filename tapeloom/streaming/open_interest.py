@@ -8,9 +8,8 @@ from tapeloom.market import MARKET_DAY
 from tapeloom.operators.documents import nest_first_page
 from tapeloom.operators.latest import earliest
 from tapeloom.sinks.daily_store import DailyStore
-from tapeloom.sinks.store import Store
 from tapeloom.sources.tables import over_all_cores
-from tapeloom.streaming.runner import replay, start_stream
+from tapeloom.streaming.runner import quarantine_batch, replay, start_stream
 from tapeloom.workspace import output_folder, side_by_side
 
 
@@ -20,17 +19,16 @@ def start_open_interest_documents(
     """Keep one nested open-interest document per market and day in the store ``documents``.
 
     As in the batch update, a day's first page with rows counts. First means the lowest
-    ``payload_id``, whichever arrives first. Rejected pages go to the store ``quarantine``.
+    ``payload_id``, whichever arrives first. Rejected pages go to ``quarantine``.
     """
 
     def apply(batch: DataFrame, label: str) -> None:
         store = DailyStore(batch.sparkSession, f"{out_dir}/documents")
-        quarantine = Store(batch.sparkSession, f"{out_dir}/quarantine")
         pages = OPEN_INTEREST.parse(over_all_cores(batch))
         documents = nest_first_page(pages.rows(), ENTRY_FIELDS)
         side_by_side(
             lambda: store.merge(documents, _of_first_page, label),
-            lambda: quarantine.append(pages.rejects(), label),
+            lambda: quarantine_batch(pages.rejects(), out_dir, label),
             sharing=[pages.payloads],
         )
 

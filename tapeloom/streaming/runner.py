@@ -43,6 +43,13 @@ def start_stream(
     return writer.option("checkpointLocation", f"{out_dir}/checkpoint").start()
 
 
+def quarantine_batch(rejects: DataFrame, out_dir: str, label: str) -> None:
+    """Add a batch's rejects, once, to the plain Parquet table ``<out_dir>/quarantine``."""
+    quarantine = Folder(rejects.sparkSession, f"{out_dir}/quarantine")
+    if not quarantine.has(f"batch={label}"):
+        quarantine.create(f"batch={label}", rejects.hint("rebalance").write.parquet)
+
+
 def replay(
     spark: SparkSession,
     data_dir: str,
@@ -64,6 +71,6 @@ def replay(
     inbox = Folder(spark, f"{out_dir}/inbox")
     for number, (sent, due) in enumerate(pairwise([F.lit(False), *arrived_before, F.lit(True)]), 1):
         delivery = f"delivery-{number}"
-        if delivery not in inbox.names():
+        if not inbox.has(delivery):
             inbox.create(delivery, rows.where(due & ~sent).hint("rebalance").write.parquet)
         start(arrivals(spark, f"{out_dir}/inbox/delivery-*", table), out_dir).awaitTermination()

@@ -8,13 +8,13 @@ from tapeloom.sinks.store import Partitions, Store
 from tapeloom.sources.tape import (
     LINE_FIELDS,
     is_late,
-    is_spread,
     once_each,
+    stored_tick_columns,
     tick_fault,
     typed_lines,
 )
 from tapeloom.streaming.redelivery import start_tick_stream
-from tapeloom.streaming.runner import replay
+from tapeloom.streaming.runner import quarantine_batch, replay
 from tapeloom.workspace import output_folder, side_by_side
 
 
@@ -25,11 +25,11 @@ def start_tick_landing(ticks: DataFrame, out_dir: str, every: str | None = None)
     """
 
     def land(lines: DataFrame, days: Partitions, label: str) -> None:
-        spark, fault = lines.sparkSession, tick_fault()
-        line = F.struct(*LINE_FIELDS, "remark", "received_at")
+        landed = Store(lines.sparkSession, f"{out_dir}/ticks", "file_day")
+        fault, line = tick_fault(), F.struct(*LINE_FIELDS, "remark", "received_at")
         judged = typed_lines(lines.withColumn("line", line)).select(
-            *("tick_id", "file_day", "product", "expiry", "tick_time", "price", "volume"),
-            is_spread().alias("is_spread"),
+            "tick_id",
+            *stored_tick_columns(),
             is_late().alias("is_late"),
             fault.alias("reason"),
             F.when(fault.isNotNull(), F.col("line")).alias("line"),
@@ -37,10 +37,11 @@ def start_tick_landing(ticks: DataFrame, out_dir: str, every: str | None = None)
         valid = once_each(judged.where("reason IS NULL").drop("reason", "line"))
         invalid = judged.where("reason IS NOT NULL").select("tick_id", "file_day", "reason", "line")
         side_by_side(
-            lambda: Store(spark, f"{out_dir}/ticks", "file_day").append(valid, label),
-            lambda: Store(spark, f"{out_dir}/quarantine").append(invalid.distinct(), label),
+            lambda: landed.append(valid, label),
+            lambda: quarantine_batch(invalid.distinct(), out_dir, label),
             sharing=[judged],
         )
+        landed.gather_small_files(busy=days)
 
     return start_tick_stream(ticks, out_dir, land, every)
 

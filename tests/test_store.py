@@ -28,13 +28,23 @@ def test_replacing_touches_only_the_named_partitions(spark, store):
     assert values(store.read([day(1), day(9)])) == [2]
     assert values(store.read([])) == []
     assert values(before) == values(store.read_change("first")) == [1, 2, 3]
-    assert len(store.unused_folders()) == 2
+    unused = sorted(path.rpartition("/")[2] for path in store.unused_paths())
+    assert unused == ["0000000001.json", "day=2024-10-22", "day=__HIVE_DEFAULT_PARTITION__"]
 
 
 def test_a_store_knows_how_it_is_divided(spark, store, out_dir):
     reopened = Store(spark, out_dir)
     reopened.append(frame(spark, value=[4], day=[DAY]))
-    assert (values(store.read([DAY])), reopened.unused_folders()) == ([1, 4], [])
+    assert values(store.read([DAY])) == [1, 4]
+    assert reopened.unused_paths() == [f"{out_dir}/manifests/0000000001.json"]
+
+
+def test_small_files_are_gathered_once_their_day_is_quiet(spark, store, monkeypatch):
+    monkeypatch.setattr("tapeloom.sinks.store.MAX_FOLDERS", 1)
+    store.append(frame(spark, value=[4, 5], day=[DAY, day(1)]))
+    store.gather_small_files(busy=[day(1)])
+    assert [len(store.read([each]).inputFiles()) for each in (DAY, day(1))] == [1, 2]
+    assert values(store.read()) == [1, 2, 3, 4, 5]
 
 
 def test_a_labelled_change_is_made_once(spark, store):
@@ -48,7 +58,7 @@ def test_a_stop_before_the_manifest_changes_nothing(spark, store):
         store.replace(frame(spark, value=[4], day=[DAY]), label="second")
     assert not store.has("second")
     assert values(store.read()) == [1, 2, 3]
-    assert len(store.unused_folders()) == 1
+    assert len(store.unused_paths()) == 1
 
 
 def test_rows_of_another_shape_are_refused(spark, store):

@@ -60,7 +60,7 @@ def test_ticks_land_once_across_a_fold_of_the_seen_ids(spark, deliveries, out_di
         deliver(*lines)
     deliver(*lines)
     assert rows_of(Store(spark, f"{out_dir}/ticks").read(), "tick_id") == [(-1,), (0,), (63,)]
-    quarantine = Store(spark, f"{out_dir}/quarantine").read()
+    quarantine = spark.read.parquet(f"{out_dir}/quarantine")
     assert rows_of(quarantine, "tick_id", "reason", "line.price") == [(62, "bad_price", "-")]
 
 
@@ -128,7 +128,7 @@ def test_a_late_archive_with_an_earlier_expiry_withdraws_its_days_bars(spark, de
         "20241024": ["2024-10-22,09:01:00,1.00,1.00,1.00,1.00"],
     }
     assert untouched == file_stamps(out_dir, "20241024.txt")
-    assert rows_of(Store(spark, f"{out_dir}/quarantine").read(), "archive_id") == [(6,)]
+    assert rows_of(spark.read.parquet(f"{out_dir}/quarantine"), "archive_id") == [(6,)]
 
 
 def test_index_sides_meet_in_any_order(spark, deliveries, out_dir):
@@ -141,4 +141,4 @@ def test_index_sides_meet_in_any_order(spark, deliveries, out_dir):
     )
     days = DailyStore(spark, f"{out_dir}/index_days").read()
     assert rows_of(days) == [(1, DAY, None, None, None, None, 2.0, 5, 3)]
-    assert rows_of(Store(spark, f"{out_dir}/quarantine").read(), "payload_id") == [(6,)]
+    assert rows_of(spark.read.parquet(f"{out_dir}/quarantine"), "payload_id") == [(6,)]
