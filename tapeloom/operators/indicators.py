@@ -15,6 +15,9 @@ from tapeloom.operators.series import IS_OWN, Series
 BAR_ORDER = ("file_day", "bar_end")
 _CLOSES = (*INSTRUMENT, *BAR_ORDER, "close_price")
 
+# The last values of the fast, the slow and the signal average.
+_State = list[float]
+
 
 def moving_bands(bars: DataFrame, length: int, deviations: float) -> DataFrame:
     """The moving average of the close, bands around it, and breakouts from the price channel.
@@ -62,7 +65,7 @@ def macd(bars: DataFrame, fast: int, slow: int, signal: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class MacdRule:
-    """The three averages of the MACD, by their lengths. The state is their last values.
+    """The three averages of the MACD, by their lengths.
 
     The averages are linear. Whatever a segment's true starting state differs by from a fresh
     start dies away by a power of one fixed matrix, so a segment is summarised by its length and
@@ -77,21 +80,17 @@ class MacdRule:
     def read(self, column: pa.Array) -> np.ndarray:
         return column.to_numpy()
 
-    def run(
-        self, state: np.ndarray | None, values: np.ndarray
-    ) -> tuple[list[np.ndarray], np.ndarray]:
-        start = _fresh_state(values) if state is None else state
+    def run(self, state: _State | None, values: np.ndarray) -> tuple[list[np.ndarray], _State]:
+        start = state or _fresh_state(values)
         fast = _exponential_average(values, self.fast, start[0])
         slow = _exponential_average(values, self.slow, start[1])
         signal = _exponential_average(fast - slow, self.signal, start[2])
-        return [fast, slow, signal], np.array([fast[-1], slow[-1], signal[-1]])
+        return [fast, slow, signal], [fast[-1], slow[-1], signal[-1]]
 
-    def summarise(self, values: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    def summarise(self, values: np.ndarray) -> tuple[int, _State, _State]:
         return len(values), _fresh_state(values), self.run(None, values)[1]
 
-    def skip(
-        self, state: np.ndarray | None, summary: tuple[int, np.ndarray, np.ndarray]
-    ) -> np.ndarray:
+    def skip(self, state: _State | None, summary: tuple[int, _State, _State]) -> _State:
         steps, fresh_start, fresh_end = summary
         if state is None:
             return fresh_end
@@ -99,12 +98,13 @@ class MacdRule:
         one_step = np.array(
             [[fast, 0, 0], [0, slow, 0], [(1 - signal) * fast, -(1 - signal) * slow, signal]]
         )
-        return fresh_end + np.linalg.matrix_power(one_step, steps) @ (state - fresh_start)
+        remainder = np.linalg.matrix_power(one_step, steps) @ np.subtract(state, fresh_start)
+        return list(fresh_end + remainder)
 
 
-def _fresh_state(closes: np.ndarray) -> np.ndarray:
+def _fresh_state(closes: np.ndarray) -> _State:
     """The state that makes every average equal its input on the first bar."""
-    return np.array([closes[0], closes[0], 0.0])
+    return [closes[0], closes[0], 0.0]
 
 
 def _exponential_average(values: np.ndarray, length: int, previous: float) -> np.ndarray:

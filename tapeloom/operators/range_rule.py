@@ -103,13 +103,15 @@ class RangeRule:
 
     def skip(self, state: _Progress | None, summary: _Summary) -> _Progress:
         closed, bar = state or _Progress()
+        (closed_afresh, last_bar), records = summary
         if bar is None:
-            return _Progress(closed + summary.afresh.closed, summary.afresh.bar)
-        for high, low, afterwards in summary.records:
-            bar = _OpenBar(bar.limit, max(bar.high, high), min(bar.low, low))
-            if bar.high - bar.low >= bar.limit:
-                return _Progress(closed + 1 + afterwards.closed, afterwards.bar)
-        return _Progress(closed, bar)
+            return _Progress(closed + closed_afresh, last_bar)
+        limit, high, low = bar
+        for record_high, record_low, (closed_later, last_bar) in records:
+            high, low = max(high, record_high), min(low, record_low)
+            if high - low >= limit:
+                return _Progress(closed + 1 + closed_later, last_bar)
+        return _Progress(closed, _OpenBar(limit, high, low))
 
     def _opened_at(self, price: int) -> _OpenBar:
         return _OpenBar(-(-price * self.share.numerator // self.share.denominator), price, price)

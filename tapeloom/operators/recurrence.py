@@ -5,6 +5,7 @@ segment is summarised in parallel without knowing the state it will start in. Th
 a series are chained into those states, and then all segments run in parallel.
 """
 
+import json
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -13,7 +14,6 @@ from typing import Any, Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -23,7 +23,11 @@ from tapeloom.operators.series import PLACE, SEGMENT, Series
 
 
 class Recurrence(Protocol):
-    """A rule from one column of a series to new columns. A series starts in the state None."""
+    """A rule from one column of a series to new columns.
+
+    A series starts in the state None. States and summaries travel between tasks as JSON, so they
+    are made of numbers, None and sequences.
+    """
 
     output: pa.Schema
 
@@ -58,22 +62,22 @@ def _states_at_cuts(series: Series, column: str, rule: Recurrence) -> DataFrame:
     def summarise(rows: pa.Table) -> pa.Table:
         summary = rule.summarise(rule.read(rows.sort_by(PLACE)[column].combine_chunks()))
         first_row = rows.select(located).slice(0, 1)
-        return first_row.append_column("summary", [[cloudpickle.dumps(summary)]])
+        return first_row.append_column("summary", [[json.dumps(summary)]])
 
     def chain(summaries: pa.Table) -> pa.Table:
         summaries, state, states = summaries.sort_by("resumes_at"), None, []
         for summary in summaries["summary"].to_pylist():
-            state = rule.skip(state, cloudpickle.loads(summary))
-            states.append(cloudpickle.dumps(state))
+            state = rule.skip(state, json.loads(summary))
+            states.append(json.dumps(state))
         return pa.table({PLACE: summaries["resumes_at"], "state": states})
 
     return (
         series.rows.join(F.broadcast(cuts), piece)
         .select(*located, PLACE, column)
         .groupBy("resumes_at")
-        .applyInArrow(summarise, cuts.select(located).schema.toNullable().add("summary", "binary"))
+        .applyInArrow(summarise, cuts.select(located).schema.toNullable().add("summary", "string"))
         .groupBy(*series.keys)
-        .applyInArrow(chain, f"{PLACE} bigint, state binary")
+        .applyInArrow(chain, f"{PLACE} bigint, state string")
     )
 
 
@@ -92,7 +96,7 @@ def _run_partition(
         for start, end in pairwise([0, *(np.flatnonzero(starts[1:]) + 1), len(batch)]):
             if starts[start]:
                 saved = handed_over[start].as_py()
-                state = saved and cloudpickle.loads(saved)
+                state = saved and json.loads(saved)
             outputs, state = rule.run(state, values[start:end])
             stretches.append(outputs)
         last_key = [batch[name][-1] for name in keys]

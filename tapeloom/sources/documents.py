@@ -11,7 +11,7 @@ from tapeloom.sources.tables import is_answered
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ENVELOPE = "fields array<string>, data array<array<string>>"
-_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
+_STRING_OR_FLOAT = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9]++[.eE][0-9eE+-]++)'
 
 
 def single_json_value(text: Column) -> Column:
@@ -31,8 +31,8 @@ def json_object(text: Column, schema: str) -> Column:
 def with_envelope(payloads: DataFrame) -> DataFrame:
     """Add ``fields`` and ``data``; ``data`` is null unless the answer is an envelope."""
     body = single_json_value(F.when(is_answered(), F.col("body")))
-    # Quoting bare numbers keeps their digits: Spark would turn 12345678.9 into 1.23456789E7.
-    quoted = F.regexp_replace(body, _STRING_OR_NUMBER, '"$1$2"')
+    # Quoting bare floats keeps their digits: Spark would turn 12345678.9 into 1.23456789E7.
+    quoted = F.regexp_replace(body, _STRING_OR_FLOAT, '"$1$2"')
     rows = F.col("envelope.data")
     is_table = (F.size(rows) > 0) & F.forall(rows, lambda row: row.isNotNull())
     return (

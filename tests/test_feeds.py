@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tapeloom.feeds.index import TOTAL_RETURN
+from tapeloom.feeds.institutions import FOREIGN_STOCKS, STOCK_FIELDS
 from tapeloom.plans.reports.collection import (
     feed_outcome_report,
     fetch_manifest,
@@ -55,6 +56,12 @@ def test_only_one_well_formed_object_is_an_envelope(spark, tables):
     assert rows_of(parsed.rejects(), "reason") == [("no_envelope",)] * len(bad)
 
 
+def test_cells_that_are_no_strings_count_as_their_json_text(spark, tables):
+    answer = envelope("foreign_stock", [True, 2330, {"a": 1}, -1.25, [7], None], fields=[""] * 6)
+    rows = FOREIGN_STOCKS.read(spark, tables(json_payloads=[answer])).rows()
+    assert rows_of(rows, *STOCK_FIELDS) == [("true", "2330", '{"a":1}', "-1.25", "[7]", None)]
+
+
 def test_put_call_points_are_dated_in_utc(spark, tables):
     points = [{"x": 0, "y": 1}, None, {"x": 86399999.5}, {"x": 253402300799999, "y": "1"}]
     points += [{"x": 253402300800000}, {"x": -0.5}, {"x": 1e300}]
