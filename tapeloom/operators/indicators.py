@@ -26,7 +26,7 @@ def moving_bands(bars: DataFrame, length: int, deviations: float) -> DataFrame:
     every low, else 0. A value is null until there are enough bars for it.
     """
     rows = bars.select(*_CLOSES, "high_price", "low_price")
-    series = Series.cut(rows, INSTRUMENT, BAR_ORDER).overlapping(before=length)
+    series = Series.cut(rows, INSTRUMENT, BAR_ORDER)
     in_order = series.within_segment()
     recent, channel = in_order.rowsBetween(1 - length, 0), in_order.rowsBetween(-length, -1)
     bars_so_far, close = F.row_number().over(in_order), F.col("close_price")
@@ -35,7 +35,7 @@ def moving_bands(bars: DataFrame, length: int, deviations: float) -> DataFrame:
         .when(close < F.min("low_price").over(channel), -1)
         .otherwise(0)
     )
-    measured = series.rows.withColumns(
+    measured = series.with_overlap(before=length).withColumns(
         {
             "average": F.when(bars_so_far >= length, F.avg(close).over(recent)),
             "width": deviations * F.stddev_pop(close).over(recent),

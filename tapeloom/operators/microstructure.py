@@ -31,7 +31,7 @@ def spikes(trades: DataFrame, reach: int, seconds: int, percent: int) -> DataFra
     Neighbours are the up to ``reach`` trades on each side, in the same instrument and day, that
     are at most ``seconds`` away. A trade with fewer than three of them is never flagged.
     """
-    series = Series.cut(trades, INSTRUMENT_DAY, TRADE_ORDER).overlapping(reach, reach)
+    series = Series.cut(trades, INSTRUMENT_DAY, TRADE_ORDER)
     in_order = series.within_segment()
     # Where prices stay close for twice the reach, a trade is no spike and no neighbour of one.
     # That test, with slack for its doubles, spares nearly all trades the lists and the decimals.
@@ -46,7 +46,8 @@ def spikes(trades: DataFrame, reach: int, seconds: int, percent: int) -> DataFra
     twice_median = F.expr("get(near, size(near) div 2) + get(near, (size(near) - 1) div 2)")
     is_spike = F.abs(F.col("exact_price") * 2 - twice_median) * 100 > twice_median * percent
     return (
-        series.rows.withColumn("is_rough", is_rough)
+        series.with_overlap(reach, reach)
+        .withColumn("is_rough", is_rough)
         .where("is_rough")
         .withColumn("near", F.sort_array(near["exact_price"]))
         .where(F.col(IS_OWN) & (F.size("near") >= MIN_NEIGHBOURS) & is_spike)

@@ -7,7 +7,7 @@ by itself, and learns what came before it from a small summary of the earlier on
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
@@ -86,26 +86,34 @@ class Series:
         joined = self.rows.join(F.broadcast(carried), piece, "left")
         return joined.withColumn(name, total).drop("carried")
 
-    def overlapping(self, before: int, after: int = 0) -> "Series":
-        """Segments that also hold copies of the rows just before and after them.
-
-        A window within a segment then sees all neighbours of each row that has ``is_own``. Places
-        are first made to run on from one partition to the next, so that they tell who they are.
-        """
+    def with_dense_places(self) -> DataFrame:
+        """The rows with places that count from 0 and run on from one partition to the next."""
         starts = accumulate(self.partition_rows.values(), initial=0)
         partitions = pa.Table.from_pylist(
             [{"partition": key, "start": start} for key, start in zip(self.partition_rows, starts)],
             pa.schema({"partition": pa.int64(), "start": pa.int64()}),
         )
-        length = max(self.segment_rows, before, after)
-        first, own, last = (
-            F.expr(f"({PLACE} + {step}) div {length}") for step in (-after, 0, before)
-        )
-        rows = (
+        return (
             self.rows.withColumn("partition", F.expr(f"{PLACE} div {_PLACES_PER_PARTITION}"))
             .join(F.broadcast(self.rows.sparkSession.createDataFrame(partitions)), "partition")
             .withColumn(PLACE, F.expr(f"start + {PLACE} - partition * {_PLACES_PER_PARTITION}"))
-            .withColumn(SEGMENT, F.explode(F.sequence(first, last)))
-            .withColumn(IS_OWN, F.col(SEGMENT) == own)
+            .drop("partition", "start")
         )
-        return replace(self, rows=rows.drop("partition", "start"), segment_rows=length)
+
+    def with_overlap(self, before: int, after: int = 0) -> DataFrame:
+        """The rows in segments that also hold copies of the rows just before and after them.
+
+        A window within a segment then sees all neighbours of each row that has ``is_own``.
+        """
+        length = max(self.segment_rows, before, after)
+        first, own, last = (
+            F.expr(f"({PLACE} + {step}) div {length}") for step in (-after, 0, before)
+        )
+        copies = self.with_dense_places().withColumn(SEGMENT, F.explode(F.sequence(first, last)))
+        return copies.withColumn(IS_OWN, F.col(SEGMENT) == own)
+
+
+def with_row_ids(rows: DataFrame, order: Sequence[str], name: str, after: int) -> DataFrame:
+    """Give the rows the consecutive ids that follow ``after``, without sorting them in one task."""
+    numbered = Series.cut(rows, (), order).with_dense_places()
+    return numbered.select((F.col(PLACE) + after + 1).alias(name), *rows.columns)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeloom.feeds.catalog import FEEDS
-from tapeloom.operators.series import PLACE, Series
+from tapeloom.operators.series import with_row_ids
 from tapeloom.sinks.files import Folder
 from tapeloom.sources.archives import CSV_FEED, RPT_FEED
 from tapeloom.sources.landing import saved_files
 from tapeloom.sources.tables import PAYLOAD_TABLES, SCHEMAS, has_table, scan_table
+from tapeloom.workspace import checkpoint
 
 _FEEDS_OF_TABLE = {
     "tick_archives": [CSV_FEED, RPT_FEED],
@@ -52,8 +53,8 @@ def _append_new_files(files: DataFrame, data_dir: str, table: str) -> DataFrame:
         taken = scan_table(spark, data_dir, table)
         last_id = taken.agg(F.max(id_name)).first()[0] or 0
         new = new.join(taken, _FETCH, "anti")
-    new = Series.cut(new, keys=(), order=_FETCH).rows
-    ids = new.where("is_taken").select(*_FETCH, (F.col(PLACE) + last_id + 1).alias(id_name))
+    new = checkpoint(new)
+    ids = with_row_ids(new.where("is_taken").select(_FETCH), _FETCH, id_name, after=last_id)
     oldest = new.where("is_taken").agg(F.min(F.unix_micros("saved_at"))).first()[0]
     recent = files.where(F.col("saved_at") >= F.timestamp_micros(F.lit(oldest)))
     rows = recent.join(ids, _FETCH).withColumns({"file_day": day, "request_day": day})

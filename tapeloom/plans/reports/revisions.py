@@ -17,10 +17,10 @@ def index_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = INDEX_PRICE.read(spark, data_dir).rows()
     versions = latest(rows, [*MARKET_DAY, "payload_id"], "row_no")
     # Nothing limits how often one day is fetched, so its versions are a series like any other.
-    series = Series.cut(versions, MARKET_DAY, ["payload_id"]).overlapping(before=1)
+    series = Series.cut(versions, MARKET_DAY, ["payload_id"])
     by_fetch = series.within_segment()
     changes = [~F.col(name).eqNullSafe(F.lag(name).over(by_fetch)) for name in PRICES]
-    compared = series.rows.select(
+    compared = series.with_overlap(before=1).select(
         IS_OWN,
         *MARKET_DAY,
         "payload_id",

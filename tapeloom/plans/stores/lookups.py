@@ -11,7 +11,7 @@ from tapeloom.market import MARKET_DAY
 from tapeloom.operators.documents import days_between
 from tapeloom.operators.latest import first_rows
 from tapeloom.operators.runs import runs_of_trading_days
-from tapeloom.sources.tables import STORE_TABLES, read_table, scan_table
+from tapeloom.sources.tables import read_table, scan_table
 
 
 def store_preview(
@@ -67,7 +67,7 @@ def store_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     history = ["store_name", "market_id"]
     stores = (
         read_table(spark, data_dir, name).select(F.lit(name).alias("store_name"), *MARKET_DAY)
-        for name in STORE_TABLES
+        for name in ("index_store", "oi_store")
     )
     stored = reduce(DataFrame.union, stores).where(F.isnotnull("trade_day")).distinct()
     next_stored = F.lead("trade_day").over(Window.partitionBy(history).orderBy("trade_day"))

@@ -35,7 +35,9 @@ SCHEMAS = {
 }
 
 PAYLOAD_TABLES = ("html_payloads", "json_payloads", "vix_payloads")
-STORE_TABLES = ("index_store", "oi_store")
+
+# Tables that updates carry on as stores.
+_STORE_TABLES = ("index_store", "oi_store", "foreign_flows")
 
 # Tables of raw text or bytes, which cost far more to parse than to read.
 _RAW_TABLES = ("ticks", "tick_archives", *PAYLOAD_TABLES)
@@ -53,7 +55,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     A store that updates keep in ``<data_dir>/<name>`` takes the place of the table it began as.
     """
-    if name in STORE_TABLES:
+    if name in _STORE_TABLES:
         store = DailyStore(spark, f"{data_dir}/{name}")
         if store.exists():
             return store.read()

@@ -47,11 +47,10 @@ def test_totals_run_on_across_segments(rows, series):
 
 
 def test_neighbours_are_seen_across_segments_shorter_than_the_overlap(rows, series):
-    wide = series.overlapping(before=5, after=3)
-    around = F.collect_list("id").over(wide.within_segment().rowsBetween(-5, 3))
+    around = F.collect_list("id").over(series.within_segment().rowsBetween(-5, 3))
     uncut = F.collect_list("id").over(whole_series().rowsBetween(-5, 3))
     expected = rows.withColumn("around", uncut)
-    found = wide.rows.withColumn("around", around).where(IS_OWN)
+    found = series.with_overlap(before=5, after=3).withColumn("around", around).where(IS_OWN)
     assert rows_of(found, *expected.columns) == rows_of(expected)
 
 

@@ -4,6 +4,8 @@ from pathlib import Path
 
 import pytest
 
+from tapeloom.plans.flows.foreign import foreign_top_stocks
+from tapeloom.plans.flows.update import update_foreign_flows
 from tapeloom.plans.stores.daily_run import update_stores
 from tapeloom.plans.stores.lookups import store_date_range
 from tapeloom.plans.stores.repairs import compact_index_store, correct_index_store
@@ -15,7 +17,17 @@ from tapeloom.plans.stores.updates import (
 from tapeloom.sinks.daily_store import DailyStore
 from tests.support.compare import file_stamps, last_written, rows_of
 from tests.support.running import stopping
-from tests.support.tables import DAY, at, day, document, index_answer, index_day, interest_row, page
+from tests.support.tables import (
+    DAY,
+    at,
+    day,
+    document,
+    envelope,
+    index_answer,
+    index_day,
+    interest_row,
+    page,
+)
 
 TABLES = {
     "index_store": list(map(index_day, [-60, -2, -2, None], [1.0, 2.0, 3.0, 4.0])),
@@ -77,6 +89,14 @@ def test_the_second_large_trader_run_skips_what_the_first_stored(spark, data_dir
     assert written("report", "run_no", "inserted_days", "skipped_days") == [(1, 1, 0), (2, 0, 1)]
 
 
+def test_updated_flows_reach_the_rankings_once(spark, tables):
+    answer = envelope("foreign_stock", ["*", "0050", "甲", "3", "1", "2"], fields=[""] * 6)
+    data_dir = tables(json_payloads=[answer, answer])
+    for _ in range(2):
+        assert rows_of(update_foreign_flows(spark, data_dir, data_dir), "flow_id") == [(1,)]
+    assert rows_of(foreign_top_stocks(spark, data_dir)) == [(1, DAY, "buy", 1, "0050", 2, 1)]
+
+
 def test_blind_appends_pile_up(spark, data_dir, out_dir, written):
     append_open_interest_rows(spark, data_dir, out_dir)
     assert written("report") == [("load-1", 2), ("load-2", 1)]
