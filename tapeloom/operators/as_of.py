@@ -1,29 +1,55 @@
-"""The as-of join, which Spark lacks."""
+"""The as-of join, which Spark lacks.
+
+Both sides are sorted together and the last right row is carried forward, so no pairs are formed.
+Keys and times must not be null, and the right side must have one row per key and time.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Give each left row the other columns of its key's latest right row at or before its time.
 
-    Both sides are sorted together and the last right row is carried forward, so no pairs are
-    formed. A key is one window: reduce both sides to the ticks of a clock first, such as a row per
-    second or per day. ``right`` must have one row per key and time.
+    A key is one window, which suits short series such as daily ones.
     """
+    return _matched(_stacked(left, right, keys, time), keys, time).select(*left.columns, "known.*")
+
+
+def as_of_join_by_period(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, period: Column
+) -> DataFrame:
+    """Like :func:`as_of_join`, but a key is split by ``period``, which must rise with the time.
+
+    A left row that finds nothing in its own period takes the last right row of the earlier ones.
+    """
+    both, piece = _stacked(left, right, keys, time).withColumn("period", period), [*keys, "period"]
+    earlier = Window.partitionBy(*keys).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    last_of_period = F.max_by("known", F.when(F.isnotnull("known"), F.col(time)))
+    carry = F.last(last_of_period, ignorenulls=True).over(earlier)
+    return (
+        _matched(both, piece, time)
+        .join(both.groupBy(piece).agg(carry.alias("carried")), piece, "left")
+        .withColumn("known", F.coalesce("known", "carried"))
+        .select(*left.columns, "known.*")
+    )
+
+
+def _stacked(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """The rows of both sides; ``known`` has a right row's values, and is null for a left row."""
     values = [name for name in right.columns if name not in (*keys, time)]
     known = right.select(*keys, time, F.struct(*values).alias("known"))
-    both = left.unionByName(known, allowMissingColumns=True)
-    so_far = (
-        Window.partitionBy(*keys)
-        .orderBy(time, "is_left")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    return left.unionByName(known, allowMissingColumns=True)
+
+
+def _matched(both: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """The left rows, each with the latest ``known`` of its key."""
+    in_time = Window.partitionBy(*keys).orderBy(time, "is_left")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         both.withColumn("is_left", F.isnull("known"))
         .withColumn("known", F.last("known", ignorenulls=True).over(so_far))
         .where("is_left")
-        .select(*left.columns, "known.*")
     )

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeloom.functions.clock import seconds_between
+from tapeloom.functions.clock import interval_start, seconds_between
 from tapeloom.functions.text import trim
 from tapeloom.market import INSTRUMENT_DAY, PRODUCT_DAY
-from tapeloom.operators.as_of import as_of_join
+from tapeloom.operators.as_of import as_of_join_by_period
 from tapeloom.operators.series import IS_OWN, PLACE, SEGMENT, Series
 from tapeloom.sources.tape import (
     TRADE_ORDER,
@@ -151,7 +151,7 @@ def spreads_with_legs(ticks: DataFrame) -> DataFrame:
     """The calendar spreads on the raw tape, each with the latest outright price of its two legs.
 
     Trades and spreads are both reduced to one row per instrument and second for the as-of join,
-    so it grows with the length of the day and not with the amount of trading.
+    and that goes hour by hour, so no window grows with the amount of trading.
     """
     second = [*INSTRUMENT_DAY, "tick_time"]
     has_two_legs = F.size(F.split("expiry", "/")) == 2
@@ -166,8 +166,9 @@ def spreads_with_legs(ticks: DataFrame) -> DataFrame:
         .select("*", F.posexplode(F.split("spread", "/")).alias("leg", "leg_expiry"))
         .withColumn("expiry", trim("leg_expiry"))
     )
+    hour = interval_start("tick_time", minutes=60)
     leg_prices = (
-        as_of_join(asked, last_prices, INSTRUMENT_DAY, "tick_time")
+        as_of_join_by_period(asked, last_prices, INSTRUMENT_DAY, "tick_time", hour)
         .groupBy(*PRODUCT_DAY, F.col("spread").alias("expiry"), "tick_time")
         .agg(
             F.max(F.when(F.col("leg") == 0, F.col("leg_price"))).alias("near_price"),
