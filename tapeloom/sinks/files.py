@@ -19,6 +19,10 @@ class Folder:
         self._as_path = self._hadoop.Path
         self._system = self._as_path(path).getFileSystem(self._context._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._system.makeQualified(self._as_path(self.path)).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names in the folder, hidden ones left out; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._entries(_NOT_HIDDEN)]
