@@ -1,10 +1,14 @@
 """Moving between Arrow columns and numpy arrays inside a task, in pieces of bounded size."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 # A task works on this much text at a time. Its arrays take some thirty times as much memory.
 PIECE_BYTES = 4 << 20
@@ -68,6 +72,29 @@ def text_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
+def rows_of(batches: Iterable[pa.RecordBatch], at_a_time: int = 256) -> Iterator[dict]:
+    """The rows of the batches, only a few of which are Python objects at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), at_a_time):
+            yield from batch.slice(first, at_a_time).to_pylist()
+
+
+def map_to_rows(
+    rows: DataFrame,
+    function: Callable[[Iterable[pa.RecordBatch]], Iterable[tuple]],
+    schema: str,
+    at_a_time: int = 1024,
+) -> DataFrame:
+    """Like ``mapInArrow``, for a function that yields its result row by row."""
+    struct = to_arrow_type(StructType.fromDDL(schema))
+
+    def to_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(function(batches), at_a_time):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, struct))
+
+    return rows.mapInArrow(to_batches, schema)
+
+
 def utf8(texts: ArrowColumn) -> list[bytes]:
     """The bytes of each text; null counts as empty."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()

@@ -22,10 +22,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tapeloom.llm.arrays import changes, offsets_of, ranges, sums_between, utf8
+from tapeloom.llm.arrays import changes, map_to_rows, offsets_of, ranges, rows_of, sums_between, utf8
 from tapeloom.llm.columns import unused_name
 from tapeloom.llm.shards import Shards
 from tapeloom.llm.staging import scratch_folder, staged
@@ -40,6 +38,8 @@ SIMILAR_PERCENT = 75
 GROUP_SETS = 512
 GROUP_TOKENS = 1 << 18
 
+_GROUPS_AT_A_TIME = 32
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -158,21 +158,16 @@ def _groups(distinct: DataFrame, group_sets: int) -> DataFrame:
         .groupBy(F.xxhash64("family", part).alias("group_id"))
         .agg(F.collect_list(F.struct(*distinct.columns)).alias("members"))
     )
-    schema = StructType.fromDDL(
-        f"group_id bigint, n_sets int, rarest array<bigint>, sets {TokenGroup.SCHEMA}"
-    )
-    return members.mapInArrow(partial(_unite, to_arrow_schema(schema)), schema)
+    schema = f"group_id bigint, n_sets int, rarest array<bigint>, sets {TokenGroup.SCHEMA}"
+    return map_to_rows(members, _unite, schema, _GROUPS_AT_A_TIME)
 
 
-def _unite(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _few_at_a_time(batches):
-        for row in rows:
-            members = row.pop("members")
-            rarest = [np.frombuffer(one["tokens"], np.int64, one["n_rarest"]) for one in members]
-            row["n_sets"] = len(members)
-            row["rarest"] = np.unique(np.concatenate(rarest))
-            row["sets"] = TokenGroup.of(members).to_row()
-        yield pa.RecordBatch.from_pylist(rows, schema)
+def _unite(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for row in rows_of(batches, _GROUPS_AT_A_TIME):
+        members = row["members"]
+        rarest = [np.frombuffer(one["tokens"], np.int64, one["n_rarest"]) for one in members]
+        stored = TokenGroup.of(members).to_row()
+        yield row["group_id"], len(members), np.unique(np.concatenate(rarest)), stored
 
 
 def _neighbours(groups: DataFrame) -> DataFrame:
@@ -197,26 +192,15 @@ def _links(groups: DataFrame, neighbours: DataFrame, percent: int) -> DataFrame:
     )
     within = groups.where(F.col("n_sets") > 1).select(F.col("sets").alias("left"))
     pairs = between.unionByName(within, allowMissingColumns=True)
-    schema = StructType.fromDDL("digest binary, doc_id bigint, reached bigint, n_links bigint")
-    return pairs.mapInArrow(partial(_compare, percent, to_arrow_schema(schema)), schema)
-
-
-def _compare(
-    percent: int, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for pairs in _few_at_a_time(batches):
-        summaries = []
-        for pair in pairs:
-            left = TokenGroup.from_row(pair["left"])
-            right = TokenGroup.from_row(pair["right"]) if pair["right"] else left
-            summaries += link_summaries(left, right, percent)
-        yield pa.RecordBatch.from_struct_array(pa.array(summaries, pa.struct(schema)))
-
-
-def _few_at_a_time(batches: Iterable[pa.RecordBatch], count: int = 64) -> Iterator[list[dict]]:
-    for batch in batches:
-        for first in range(0, len(batch), count):
-            yield batch.slice(first, count).to_pylist()
+    schema = "digest binary, doc_id bigint, reached bigint, n_links bigint"
+    return map_to_rows(pairs, partial(_compare, percent), schema)
+
+
+def _compare(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for pair in rows_of(batches, _GROUPS_AT_A_TIME):
+        left = TokenGroup.from_row(pair["left"])
+        right = TokenGroup.from_row(pair["right"]) if pair["right"] else left
+        yield from link_summaries(left, right, percent)
 
 
 def _classes(sets: DataFrame, distinct: DataFrame, links: DataFrame, scratch: str) -> DataFrame:

@@ -1,11 +1,20 @@
-"""Each text operator as a job over a folder of tables, with production parameters."""
+"""The text operators as jobs over a folder of tables, with production parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.llm.jaccard import near_duplicate_classes
+from tapeloom.llm.language import fit_language_model, with_language
+from tapeloom.llm.main_text import with_main_text
+from tapeloom.llm.mixing import cyclic_weights, mix_plan
+from tapeloom.llm.packing import length_batches, token_lengths
 from tapeloom.llm.passages import remove_repeated_passages
+from tapeloom.llm.quality import fit_references, with_quality
+from tapeloom.llm.token_files import read_token_files, write_token_files
 from tapeloom.llm.words import split_words
+from tapeloom.workspace import run_folder
+
+END_ID = 2
 
 
 def text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,6 +22,29 @@ def text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the quarter that models never learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, from a model that has not seen the held-out ones."""
+    docs = text_table(spark, data_dir, "documents")
+    predicted = with_language(docs, fit_language_model(docs.where(~is_held_out())))
+    return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as one line of text."""
+    pages = with_main_text(text_table(spark, data_dir, "pages"), separator=" ")
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def length_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bucket, batch and slot of every token sequence of the documents."""
+    return length_batches(token_lengths(text_table(spark, data_dir, "documents")))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of those it keeps."""
     docs = text_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -22,6 +54,28 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, and whether it is kept."""
+    docs = text_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return with_quality(docs, fit_references(docs)).drop("text", "lang")
+
+
+def token_output(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the documents as token files, and list each with a checksum as read back."""
+    folder = run_folder(spark, out_dir)
+    write_token_files(text_table(spark, data_dir, "documents"), folder, END_ID)
+    stored = read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and its number of links."""
     return near_duplicate_classes(text_table(spark, data_dir, "documents"))
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix with the weights 5, 2, 1 takes."""
+    docs = text_table(spark, data_dir, "documents")
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    plan = mix_plan(docs, cyclic_weights(docs))
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
