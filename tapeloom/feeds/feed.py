@@ -4,16 +4,17 @@ A payload is judged as a whole while it is still one row, its records held in an
 needs no shuffle, and a bad payload is set aside with a reason while the others go on.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeloom.functions.clock import Day
 from tapeloom.sinks.tables import write_quarantine
-from tapeloom.sources.tables import read_table
+from tapeloom.sources.tables import over_all_cores, scan_payloads
 from tapeloom.workspace import cached
 
 # Later fetches, and within a payload later rows, are the newer word.
@@ -29,6 +30,7 @@ class Feed:
     ``inspect`` adds two columns to the payloads: ``reason``, null if the payload is accepted, and
     the array ``records``. ``convert`` gets a row per record, in the column ``record`` beside
     ``payload_id``, ``row_no``, ``market_id`` and ``request_day``, and returns the typed rows.
+    ``source_names`` has what the exchange itself calls their columns.
     """
 
     name: str
@@ -36,17 +38,23 @@ class Feed:
     inspect: Callable[[DataFrame], DataFrame]
     convert: Callable[[DataFrame], DataFrame]
     shares_table: bool = True
+    source_names: Mapping[str, str] = field(default_factory=dict, compare=False)
+
+    def owns(self) -> Column:
+        """Whether a row of the feed's payload table belongs to this feed."""
+        return F.col("feed") == self.name if self.shares_table else F.lit(True)
 
     def parse(self, payloads: DataFrame) -> "ParsedFeed":
         """Inspect this feed's rows of a payload table."""
-        own = payloads.where(F.col("feed") == self.name) if self.shares_table else payloads
         rejected_body = F.when(F.isnotnull("reason"), F.col("body").cast("binary"))
         columns = [*_ORIGIN, "reason", "records", rejected_body.alias("body")]
-        return ParsedFeed(self, self.inspect(own).select(columns))
+        return ParsedFeed(self, self.inspect(payloads.where(self.owns())).select(columns))
 
-    def read(self, spark: SparkSession, data_dir: str) -> "ParsedFeed":
-        """Inspect everything that has landed for this feed."""
-        return self.parse(read_table(spark, data_dir, self.table))
+    def read(
+        self, spark: SparkSession, data_dir: str, request_day: Day | None = None
+    ) -> "ParsedFeed":
+        """Inspect everything that has landed for this feed, or what was fetched for one day."""
+        return read_feeds(spark, data_dir, self, request_day=request_day)[0]
 
 
 @dataclass(frozen=True)
@@ -72,12 +80,31 @@ class ParsedFeed:
         return self.payloads.where(F.isnotnull("reason")).drop("records")
 
 
-def read_feeds(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[ParsedFeed]:
+def read_feeds(
+    spark: SparkSession, data_dir: str, *feeds: Feed, request_day: Day | None = None
+) -> list[ParsedFeed]:
     """Like :meth:`Feed.read` for several feeds, listing the files of each table only once."""
-    tables = {name: read_table(spark, data_dir, name) for name in {feed.table for feed in feeds}}
+    tables = {
+        name: over_all_cores(scan_payloads(spark, data_dir, name, request_day))
+        for name in {feed.table for feed in feeds}
+    }
     return [feed.parse(tables[feed.table]) for feed in feeds]
 
 
+def with_reasons(payloads: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
+    """The payloads of several feeds of one table, each with its ``reason``, in a single pass."""
+    owners = {feed: feed.owns() for feed in feeds}
+    judged = payloads.where(reduce(lambda one, other: one | other, owners.values())).withColumns(
+        {"fetched_body": F.col("body"), "own_reason": F.lit(None).cast("string")}
+    )
+    for feed, is_own in owners.items():
+        # To this feed the other feeds' payloads have no body, so they cost it next to nothing.
+        inspected = feed.inspect(judged.withColumn("body", F.when(is_own, F.col("fetched_body"))))
+        own_reason = F.when(is_own, F.col("reason")).otherwise(F.col("own_reason"))
+        judged = inspected.withColumn("own_reason", own_reason).select(judged.columns)
+    return judged.select(*_ORIGIN, F.col("own_reason").alias("reason"))
+
+
 def requested_day_columns() -> list[Column | str]:
     """The leading columns of a feed whose rows are about the day that was asked for."""
     return ["payload_id", "row_no", "market_id", F.col("request_day").alias("trade_day")]

@@ -2,24 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.clock import Day, parse_day
 from tapeloom.market import MARKET_DAY
 from tapeloom.operators.latest import latest, leading_rows
 
-_LEAST_ID = -(2**63)
-
-
-def insertion_order() -> Column:
-    """``doc_id``, never null: days that an update added have none, and no rival either."""
-    return F.coalesce("doc_id", F.lit(_LEAST_ID))
-
 
 def current_documents(store: DataFrame) -> DataFrame:
     """The last-inserted row of every market and day; undated rows are left out."""
-    return latest(store.where(F.isnotnull("trade_day")), MARKET_DAY, insertion_order())
+    return latest(store.where(F.isnotnull("trade_day")), MARKET_DAY, "doc_id")
 
 
 def days_between(store: DataFrame, start: Day | None = None, end: Day | None = None) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tapeloom.functions.clock import interval_start, seconds_between
+from tapeloom.functions.clock import interval_start, plus_seconds, seconds_between
 
 
 def runs_of_trading_days(rows: DataFrame, calendar: DataFrame, keys: Sequence[str]) -> GroupedData:
@@ -43,14 +43,44 @@ def burst_pieces(trades: DataFrame, silence_minutes: int) -> DataFrame:
 
 
 def merge_bursts(pieces: DataFrame, silence_minutes: int) -> DataFrame:
-    """Join a product's pieces or bursts, which may overlap, unless a longer silence parts them."""
-    in_time = Window.partitionBy("product").orderBy("first_time", "last_time")
+    """Join a product's pieces or bursts, which may overlap, unless a longer silence parts them.
+
+    Each date is merged by itself; a piece is in all dates that it reaches, and counts in its first.
+    Only the bursts at midnight, two per date at most, then meet those of other dates.
+    """
+    counts_here = (F.col("part") == F.col("first_time").cast("date")).cast("int")
+    by_date = pieces.withColumn("part", F.explode(_dates_reached(silence_minutes))).withColumns(
+        {name: F.col(name) * counts_here for name in ("trades", "volume")}
+    )
+    own_date = F.when(F.size(_dates_reached(silence_minutes)) == 1, F.col("part"))
+    within_dates = _merge_within_parts(by_date, silence_minutes).withColumn("part", own_date)
+    return _merge_within_parts(within_dates, silence_minutes).drop("part")
+
+
+def bursts_near(bursts: DataFrame, pieces: DataFrame, silence_minutes: int) -> DataFrame:
+    """The distinct bursts that no silence parts from one of their product's pieces."""
+    date = F.explode(_dates_reached(silence_minutes)).alias("date")
+    spans = pieces.select("product", "first_time", "last_time", date).toDF("of", "from", "to", "on")
+    apart = F.greatest(seconds_between("last_time", "from"), seconds_between("to", "first_time"))
+    meets = (F.col("product") == F.col("of")) & (F.col("date") == F.col("on"))
+    near = bursts.select("*", date).join(spans, meets & (apart <= 60 * silence_minutes), "semi")
+    return near.drop("date").distinct()
+
+
+def _dates_reached(silence_minutes: int) -> Column:
+    until = plus_seconds("last_time", 60 * silence_minutes)
+    first, last = (F.unix_date(time.cast("date")) for time in (F.col("first_time"), until))
+    return F.transform(F.sequence(first, last), lambda day: F.date_from_unix_date(day))
+
+
+def _merge_within_parts(pieces: DataFrame, silence_minutes: int) -> DataFrame:
+    in_time = Window.partitionBy("product", "part").orderBy("first_time", "last_time")
     traded_until = F.max("last_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     after_silence = seconds_between(traded_until, "first_time") > 60 * silence_minutes
     return (
         pieces.withColumn("after_silence", after_silence)
         .withColumn("burst", F.count_if("after_silence").over(in_time))
-        .groupBy("product", "burst")
+        .groupBy("product", "part", "burst")
         .agg(
             F.min("first_time").alias("first_time"),
             F.max("last_time").alias("last_time"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.feeds.feed import PUBLICATION_ORDER, quarantining
 from tapeloom.feeds.institutions import FOREIGN_STOCKS, STOCK_FIELDS
+from tapeloom.functions.clock import Day
 from tapeloom.market import MARKET_DAY
 from tapeloom.operators.latest import leading_rows
 from tapeloom.operators.series import with_row_ids
@@ -15,7 +16,7 @@ from tapeloom.workspace import output_folder, run_folder
 
 
 def update_foreign_flows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, request_day: Day | None = None
 ) -> DataFrame:
     """Add foreign investors' dealing per stock for the days that the history does not hold yet.
 
@@ -25,11 +26,10 @@ def update_foreign_flows(
     out_dir = output_folder(spark, out_dir)
     run_dir = run_folder(spark, out_dir)
     store = open_store(spark, data_dir, out_dir, "foreign_flows")
-    last_id = store.read().agg(F.max("flow_id")).first()[0] if store.exists() else None
-    answers = FOREIGN_STOCKS.read(spark, data_dir)
+    answers = FOREIGN_STOCKS.read(spark, data_dir, request_day)
     with quarantining(run_dir, answers):
         marked = store.mark_new_days(leading_rows(answers.rows(), MARKET_DAY, F.asc("payload_id")))
-    new = with_row_ids(marked.where("is_new"), PUBLICATION_ORDER, "flow_id", after=last_id or 0)
+    new = with_row_ids(marked.where("is_new"), PUBLICATION_ORDER, "flow_id", after=store.last_id())
     store.append(new.select("flow_id", *MARKET_DAY, *STOCK_FIELDS))
     write_table(insert_report(marked.select(*MARKET_DAY, "is_new").distinct()), run_dir, "report")
     return store.read()

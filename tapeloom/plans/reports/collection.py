@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeloom.feeds.catalog import FEEDS
-from tapeloom.feeds.feed import read_feeds
+from tapeloom.feeds.feed import with_reasons
 from tapeloom.feeds.pages import FEED_WORDS, gate_fault
 from tapeloom.functions.checks import first_failure
 from tapeloom.functions.clock import Day, date_text, parse_day
 from tapeloom.sinks.tables import write_apart, write_table
 from tapeloom.sources.documents import is_rectangular, with_envelope
 from tapeloom.sources.html import table_grids
-from tapeloom.sources.tables import all_fetches, read_table, scan_table
+from tapeloom.sources.tables import PAYLOAD_TABLES, all_fetches, read_table, scan_table
 from tapeloom.workspace import cached, run_folder
 
 _REQUEST = ["market_id", "feed", "request_day"]
@@ -79,7 +79,10 @@ def feed_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``outcome`` is ``accepted`` or the reason for rejection; ``example_payload_id`` is one to open.
     """
-    judged = (feed.payloads.drop("records") for feed in read_feeds(spark, data_dir, *FEEDS))
+    judged = (
+        with_reasons(read_table(spark, data_dir, name), (f for f in FEEDS if f.table == name))
+        for name in PAYLOAD_TABLES
+    )
     outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
     return (
         reduce(DataFrame.union, judged)

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from tapeloom.feeds.feed import Feed, ParsedFeed, quarantining
 from tapeloom.feeds.index import INDEX_PRICE, TOTAL_RETURN
 from tapeloom.feeds.open_interest import OPEN_INTEREST
-from tapeloom.functions.clock import Day, parse_day
+from tapeloom.functions.clock import Day
 from tapeloom.plans.stores.offers import first_index_days, first_open_interest_days
 from tapeloom.plans.stores.updates import open_store
 from tapeloom.sinks.daily_store import insert_report
 from tapeloom.sinks.tables import write_table
-from tapeloom.sources.tables import over_all_cores, scan_table
+from tapeloom.sources.tables import over_all_cores, scan_payloads
 from tapeloom.workspace import latest_run, output_folder, run_folder
 
 _COUNTS = ("payloads", "unusable_payloads", "offered_days", "inserted_days", "skipped_days")
@@ -105,10 +105,8 @@ def update_store(
 ) -> DataFrame:
     """Update one store, unless it has had these very payloads, and return its report."""
     update = UPDATES[name]
-    payloads = scan_table(spark, data_dir, update.feeds[0].table)
+    payloads = scan_payloads(spark, data_dir, update.feeds[0].table, request_day)
     payloads = payloads.where(F.col("feed").isin(*(feed.name for feed in update.feeds)))
-    if request_day is not None:
-        payloads = payloads.where(F.col("request_day") == parse_day(request_day))
     label = _update_name(payloads)
     records = f"{out_dir}/updates/{name}/{label}"
     store = open_store(spark, data_dir, out_dir, name)

@@ -8,36 +8,36 @@ from pyspark.sql import functions as F
 from tapeloom.feeds.open_interest import OPEN_INTEREST
 from tapeloom.functions.clock import Day
 from tapeloom.market import MARKET_DAY
-from tapeloom.operators.documents import days_between
 from tapeloom.operators.latest import first_rows
 from tapeloom.operators.runs import runs_of_trading_days
-from tapeloom.sources.tables import read_table, scan_table
+from tapeloom.sources.tables import STORES, read_store, read_table, scan_table
 
 
 def store_preview(
     spark: SparkSession, data_dir: str, store: str = "index_store", limit: int = 5
 ) -> DataFrame:
-    """Show the first documents inserted for each market, uncleaned, to check a load."""
-    rows = read_table(spark, data_dir, store)
-    by_insertion = [F.asc_nulls_last("doc_id"), "trade_day"]
-    return first_rows(rows, ["market_id"], by_insertion, limit, "row_no").drop("row_no")
+    """Show the first documents inserted for each market in any store, to check a load."""
+    rows = read_store(spark, data_dir, store)
+    return first_rows(rows, ["market_id"], STORES[store], limit, "place").drop("place")
 
 
 def store_date_range(
     spark: SparkSession,
     data_dir: str,
     store: str = "index_store",
-    start: Day | None = "2024/08/26",
-    end: Day | None = "2024/08/30",
+    start: Day | None = None,
+    end: Day | None = None,
     limit: int = 5,
 ) -> DataFrame:
     """List each market's earliest documents within a range of dates, as stored.
 
-    Both ends are included, and an end that is None is open. ``row_no`` counts by date and then by
-    insertion; undated documents, which only a wholly open range takes in, come first.
+    Both ends are included, and an end that is not given is open. ``row_no`` counts by date and then
+    by insertion; undated documents, which only a wholly open range takes in, come first. A store's
+    own ``row_no`` is shown as ``page_row_no``.
     """
-    rows = days_between(read_table(spark, data_dir, store), start, end)
-    return first_rows(rows, ["market_id"], ["trade_day", "doc_id"], limit, "row_no")
+    rows = read_store(spark, data_dir, store, start, end)
+    earliest = first_rows(rows, ["market_id"], ["trade_day", *STORES[store]], limit, "place")
+    return earliest.withColumnRenamed("row_no", "page_row_no").withColumnRenamed("place", "row_no")
 
 
 def store_day_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +52,13 @@ def store_day_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "oi_store")
         .groupBy("market_id", F.col("trade_day").alias("request_day"))
         .agg(
+            F.lit(True).alias("is_stored"),
             F.min("doc_id").alias("doc_id"),
             # Any one field has the length of the list, and spares reading the other thirteen.
             F.min_by(F.array_size("contracts.investor"), "doc_id").alias("entry_count"),
         )
     )
-    return requests.join(first_documents, requests.columns, "left").select(
-        *requests.columns, F.isnotnull("doc_id").alias("is_stored"), "doc_id", "entry_count"
-    )
+    return requests.join(first_documents, requests.columns, "left").fillna({"is_stored": False})
 
 
 def store_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:

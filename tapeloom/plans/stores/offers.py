@@ -50,7 +50,7 @@ def first_index_days(prices: ParsedFeed, total_returns: ParsedFeed) -> DataFrame
         .agg(F.max("prices").alias("prices"), F.max("total_return").alias("total_return"))
         .select(*MARKET_DAY, "request_day", "prices.*", "total_return.tri_close")
     )
-    return _without_id(earliest(offers, MARKET_DAY, "request_day"), INDEX_VALUES)
+    return earliest(offers, MARKET_DAY, "request_day").drop("request_day")
 
 
 def newest_index_days(prices: ParsedFeed, total_returns: ParsedFeed) -> DataFrame:
@@ -68,14 +68,9 @@ def newest_index_days(prices: ParsedFeed, total_returns: ParsedFeed) -> DataFram
 
 def first_open_interest_days(pages: ParsedFeed) -> DataFrame:
     """Each day's open-interest document, from the first page that has rows."""
-    return _without_id(nest_first_page(pages.rows(), ENTRY_FIELDS), ["contracts"])
+    return nest_first_page(pages.rows(), ENTRY_FIELDS).drop("payload_id")
 
 
 def _side(feed: ParsedFeed, name: str, values: Sequence[str]) -> DataFrame:
     """A feed's values behind their row number, so that the last row of a repeated day wins."""
     return feed.rows().select("payload_id", *MARKET_DAY, F.struct("row_no", *values).alias(name))
-
-
-def _without_id(offers: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Offers in the layout of a store. Only the rows that it was started from have a ``doc_id``."""
-    return offers.select(F.lit(None).cast("bigint").alias("doc_id"), *MARKET_DAY, *values)

@@ -31,7 +31,11 @@ def open_interest_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Repeated entries add up, and a column with nothing to sum is null.
     """
-    entries = entries_of(current_documents(read_table(spark, data_dir, "oi_store")))
+    # Spark prunes no nested field through an aggregate, so the four in use are picked before it.
+    used = ("product", "investor", "long_oi_lots", "short_oi_lots")
+    narrow = F.arrays_zip(*(F.col(f"contracts.{name}").alias(name) for name in used))
+    documents = read_table(spark, data_dir, "oi_store").withColumn("contracts", narrow)
+    entries = entries_of(current_documents(documents))
     lots = (
         F.sum(F.when(F.col("investor") == name, F.col(f"{side}_oi_lots"))).alias(f"{kind}_{side}")
         for kind, name in INVESTORS.items()

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tapeloom.feeds.feed import quarantining, read_feeds
 from tapeloom.feeds.index import INDEX_PRICE, TOTAL_RETURN
 from tapeloom.market import INDEX_VALUES, MARKET_DAY
-from tapeloom.operators.documents import current_documents, insertion_order
+from tapeloom.operators.documents import current_documents
+from tapeloom.operators.series import with_row_ids
 from tapeloom.plans.stores.offers import newest_index_days
 from tapeloom.sinks.daily_store import DailyStore, months_of
 from tapeloom.sinks.store import Store
@@ -26,7 +27,7 @@ def correct_index_store(
     counts them per market.
     """
     out_dir = output_folder(spark, out_dir)
-    store = DailyStore(spark, f"{out_dir}/index_store")
+    store = DailyStore(spark, f"{out_dir}/index_store", id_column="doc_id")
     if not store.exists():
         store.append(current_documents(read_table(spark, data_dir, "index_store")))
     run_dir = run_folder(spark, out_dir)
@@ -35,7 +36,9 @@ def correct_index_store(
         published = checkpoint(newest_index_days(*feeds))
     months = months_of(published)
     merged = checkpoint(_merge(current_documents(store.read(months)), published))
-    store.replace(merged.drop("change_kind"), months)
+    is_new = F.col("change_kind") == "inserted"
+    new = with_row_ids(merged.where(is_new).drop("doc_id"), MARKET_DAY, "doc_id", store.last_id())
+    store.replace(merged.where(~is_new).union(new).drop("change_kind"), months)
 
     others = current_documents(store.read(set(store.table.partitions()).difference(months)))
     days = merged.union(others.withColumn("change_kind", F.lit("unchanged"))).drop("doc_id")
@@ -75,14 +78,14 @@ def compact_index_store(
         rows.dropna(subset="trade_day")
         .groupBy(*MARKET_DAY)
         .agg(
-            *(F.max_by(name, insertion_order()).alias(name) for name in ("doc_id", *INDEX_VALUES)),
+            *(F.max_by(name, "doc_id").alias(name) for name in ("doc_id", *INDEX_VALUES)),
             F.count("*").alias("copies"),
             (F.min(values) != F.max(values)).alias("conflicting"),
         )
     )
     repeated = days.where(F.col("copies") > 1).select(*MARKET_DAY, F.col("doc_id").alias("kept_id"))
     reason = F.when(F.isnull("trade_day"), "undated").when(
-        insertion_order() < F.col("kept_id"), "superseded"
+        F.col("doc_id") < F.col("kept_id"), "superseded"
     )
     leaving = rows.join(repeated, list(MARKET_DAY), "left").withColumn("reason", reason)
     set_aside = Store(spark, f"{out_dir}/set_aside")

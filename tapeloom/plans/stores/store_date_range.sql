@@ -1,5 +1,6 @@
--- The five earliest index rows of each market from 26 to 30 August 2024.
-SELECT *, (row_number() OVER (PARTITION BY market_id ORDER BY trade_day, doc_id))::INT AS row_no
+-- The five earliest index rows of each market, with both ends of the range open.
+SELECT
+    *,
+    (row_number() OVER (PARTITION BY market_id ORDER BY trade_day NULLS FIRST, doc_id))::INT AS row_no
 FROM index_store
-WHERE trade_day BETWEEN DATE '2024-08-26' AND DATE '2024-08-30'
 QUALIFY row_no <= 5

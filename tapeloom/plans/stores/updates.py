@@ -1,6 +1,7 @@
 """Adding landed days to the stores.
 
 Besides changing its store, each run writes a ``report`` and a ``quarantine`` of rejected payloads.
+With a ``request_day``, it reads only the payloads that were fetched for that day.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,9 @@ from tapeloom.plans.stores.offers import (
     first_open_interest_days,
     incomplete_requests,
 )
-from tapeloom.sinks.daily_store import DailyStore
+from tapeloom.sinks.daily_store import DailyStore, insert_report
 from tapeloom.sinks.tables import write_table
-from tapeloom.sources.tables import has_table, read_table
+from tapeloom.sources.tables import STORES, has_table, read_table
 from tapeloom.workspace import output_folder, run_folder, side_by_side
 
 
@@ -29,50 +30,62 @@ def open_store(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> D
 
     Without such a table there is no history, and the first update creates the store.
     """
-    store = DailyStore(spark, f"{out_dir}/{name}")
+    store = DailyStore(spark, f"{out_dir}/{name}", id_column=STORES[name][0])
     if not store.exists() and has_table(spark, data_dir, name):
         store.append(read_table(spark, data_dir, name))
     return store
 
 
-def update_index_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def update_index_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, request_day: Day | None = None
+) -> DataFrame:
     """Join the price and total-return feeds by date and add the days that are not stored yet.
 
     A request counts only if both feeds answered it; the others are listed in ``skipped_requests``.
-    Stored rows are never rewritten, and a rerun adds nothing. Returns the whole store, with
-    ``inserted`` true for the rows that came from the feeds.
+    Stored rows are never rewritten, and a rerun adds nothing. Returns the whole store; the rows of
+    this run have ``inserted`` true, and their new ``doc_id`` is not shown.
     """
     out_dir = output_folder(spark, out_dir)
     run_dir = run_folder(spark, out_dir)
+    feeds = read_feeds(spark, data_dir, INDEX_PRICE, TOTAL_RETURN, request_day=request_day)
     store = open_store(spark, data_dir, out_dir, "index_store")
-    feeds = read_feeds(spark, data_dir, INDEX_PRICE, TOTAL_RETURN)
     with quarantining(run_dir, *feeds):
-        side_by_side(
+        updated, _ = side_by_side(
+            lambda: _insert_and_report(store, first_index_days(*feeds), run_dir),
             lambda: write_table(incomplete_requests(*feeds), run_dir, "skipped_requests"),
-            lambda: write_table(store.insert_new_days(first_index_days(*feeds)), run_dir, "report"),
         )
-    return store.read().withColumn("inserted", F.isnull("doc_id"))
+    return updated
 
 
 def update_open_interest_store(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, request_day: Day | None = None
 ) -> DataFrame:
     """Nest each day's open-interest page into one document and add the days not stored yet.
 
-    A day's first page with rows is used. Returns the whole store, with ``inserted`` true for the
-    documents that came from the pages.
+    A day's first page with rows is used. Returns the whole store; the documents of this run have
+    ``inserted`` true, and their new ``doc_id`` is not shown.
     """
     out_dir = output_folder(spark, out_dir)
     run_dir = run_folder(spark, out_dir)
     store = open_store(spark, data_dir, out_dir, "oi_store")
-    pages = OPEN_INTEREST.read(spark, data_dir)
+    pages = OPEN_INTEREST.read(spark, data_dir, request_day)
     with quarantining(run_dir, pages):
-        write_table(store.insert_new_days(first_open_interest_days(pages)), run_dir, "report")
-    return store.read().withColumn("inserted", F.isnull("doc_id"))
+        return _insert_and_report(store, first_open_interest_days(pages), run_dir)
+
+
+def _insert_and_report(store: DailyStore, offered: DataFrame, run_dir: str) -> DataFrame:
+    marked = store.mark_new_days(offered)
+    last_old_id, _ = side_by_side(
+        lambda: store.append_new_days(marked),
+        lambda: write_table(insert_report(marked), run_dir, "report"),
+    )
+    is_old = F.col("doc_id") <= last_old_id
+    shown = {"doc_id": F.when(is_old, F.col("doc_id")), "inserted": ~is_old}
+    return store.read().withColumns(shown)
 
 
 def update_large_trader_store(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, request_day: Day | None = None
 ) -> DataFrame:
     """Nest each day's large-trader page into one document and store it once.
 
@@ -82,7 +95,7 @@ def update_large_trader_store(
     out_dir = output_folder(spark, out_dir)
     run_dir = run_folder(spark, out_dir)
     store = DailyStore(spark, f"{out_dir}/large_trader_store")
-    pages = LARGE_TRADERS.read(spark, data_dir)
+    pages = LARGE_TRADERS.read(spark, data_dir, request_day)
     with quarantining(run_dir, pages):
         documents = nest_first_page(pages.rows(), LARGE_TRADER_FIELDS)
         first, second = (
@@ -93,7 +106,11 @@ def update_large_trader_store(
 
 
 def append_open_interest_rows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: Day = "2024/10/01"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: Day = "2024/10/01",
+    request_day: Day | None = None,
 ) -> DataFrame:
     """Append the open-interest rows to a flat history, without looking at what it holds.
 
@@ -104,7 +121,7 @@ def append_open_interest_rows(
     out_dir = output_folder(spark, out_dir)
     run_dir = run_folder(spark, out_dir)
     history = DailyStore(spark, f"{out_dir}/open_interest_history")
-    pages = OPEN_INTEREST.read(spark, data_dir)
+    pages = OPEN_INTEREST.read(spark, data_dir, request_day)
     is_early = F.col("fetched_at").cast("date") < parse_day(cutoff)
     counts = []
     with quarantining(run_dir, pages):

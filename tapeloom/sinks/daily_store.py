@@ -1,16 +1,15 @@
 """Stores that hold one document per market and trading day."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.functions.clock import Day, parse_day
 from tapeloom.market import MARKET_DAY
 from tapeloom.operators.documents import days_between
-from tapeloom.sinks.store import Partitions, Store
+from tapeloom.operators.series import with_row_ids
+from tapeloom.sinks.store import Fold, Partitions, Store
 from tapeloom.sinks.tables import distinct_days
-from tapeloom.workspace import cached, checkpoint
+from tapeloom.workspace import checkpoint
 
 MONTH = "trade_month"
 
@@ -28,11 +27,13 @@ def months_of(rows: DataFrame) -> Partitions:
 class DailyStore:
     """A :class:`Store` of rows with ``market_id`` and ``trade_day``.
 
-    It is divided by month, so updates and date ranges read only the months that they are about.
+    It is divided by month, so updates and date ranges read only the months that they are about. If
+    it has an ``id_column``, new days get the ids that follow the highest stored one.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, id_column: str | None = None):
         self.table = Store(spark, path, MONTH)
+        self.id_column = id_column
 
     def exists(self) -> bool:
         """Whether anything has been written to the store."""
@@ -64,14 +65,13 @@ class DailyStore:
         """Put ``rows`` in the place of the given months, by default of everything."""
         self.table.replace(rows.withColumn(MONTH, trade_month()), months, label)
 
-    def merge(
-        self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], label: str | None = None
-    ) -> None:
-        """Replace the months of ``rows`` by ``fold`` of their stored rows together with these."""
-        with cached(rows):
-            months = months_of(rows)
-            both = self.read(months).unionByName(rows) if self.exists() else rows
-            self.replace(fold(both), months, label)
+    def compact(self, fold: Fold) -> None:
+        """Replace the months that appends have scattered by ``fold`` of their rows."""
+        self.table.compact(lambda rows: fold(rows.drop(MONTH)).withColumn(MONTH, trade_month()))
+
+    def last_id(self) -> int:
+        """The highest stored id; 0 if there is none."""
+        return (self.exists() and self.read().agg(F.max(self.id_column)).first()[0]) or 0
 
     def mark_new_days(self, offered: DataFrame) -> DataFrame:
         """Add ``is_new``: whether the store, as it is now, has no row of that market and day."""
@@ -82,9 +82,14 @@ class DailyStore:
         marked = offered.join(stored.withColumn("is_new", F.lit(False)), list(MARKET_DAY), "left")
         return marked.select(*offered.columns, "is_new").fillna({"is_new": True})
 
-    def append_new_days(self, marked: DataFrame, label: str | None = None) -> None:
-        """Add the rows that :meth:`mark_new_days` found to be new."""
-        self.append(marked.where("is_new").drop("is_new"), label)
+    def append_new_days(self, marked: DataFrame, label: str | None = None) -> int | None:
+        """Add the rows that :meth:`mark_new_days` found to be new; returns the id they follow."""
+        new, last_id = marked.where("is_new").drop("is_new"), None
+        if self.id_column:
+            last_id = self.last_id()
+            new = with_row_ids(new, MARKET_DAY, self.id_column, after=last_id)
+        self.append(new, label)
+        return last_id
 
     def insert_new_days(self, offered: DataFrame) -> DataFrame:
         """Add the offered days that are not stored yet, and return :func:`insert_report`."""

@@ -27,6 +27,10 @@ class Folder:
         """The sorted names in the folder, hidden ones left out; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._entries(_NOT_HIDDEN)]
 
+    def size(self) -> int:
+        """The number of bytes in all files below the folder."""
+        return self._system.getContentSummary(self._as_path(self.path)).getLength()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name is in the folder."""
         return self._system.exists(self._as_path(self.path, name))

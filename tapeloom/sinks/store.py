@@ -6,6 +6,7 @@ folder, and a small manifest, written last, lists the folders that make up the t
 
     <path>/data/change=<id>/<partition>=<value>/part-*.parquet
     <path>/manifests/0000000007.json
+    <path>/labels/<label>
 
 A store expects one writer at a time. It never removes a file; see :meth:`Store.unused_paths`.
 """
@@ -13,6 +14,7 @@ A store expects one writer at a time. It never removes a file; see :meth:`Store.
 import datetime as dt
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from typing import NamedTuple
 
@@ -22,19 +24,21 @@ from pyspark.sql.types import StructType
 
 from tapeloom.sinks.files import Folder
 
-# How many of the latest labels a manifest keeps. Only recent changes are ever offered again.
-REMEMBERED_LABELS = 100
-
 # A partition that lies in more folders than this is worth rewriting.
 MAX_FOLDERS = 32
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Partitions = Collection[dt.date | None]
+Fold = Callable[[DataFrame], DataFrame]
 
 
 class _Manifest(NamedTuple):
-    """A store after one change; ``labels`` gives the folder of each labelled change."""
+    """A store after one change.
+
+    ``labels`` gives that change's folder by its label, if it has one. The next change first files
+    it under ``<path>/labels``, where it stays for good.
+    """
 
     version: int
     schema: dict | None
@@ -60,11 +64,12 @@ class Store:
         self.spark = spark
         self._data = f"{path}/data"
         self._manifests = Folder(spark, f"{path}/manifests")
+        self._labels = Folder(spark, f"{path}/labels")
         self._unwritten = _Manifest(0, None, partition_by, [], {})
 
     def exists(self) -> bool:
         """Whether anything has been written to the store."""
-        return self._manifests.last_name() is not None
+        return self._manifests.has(_manifest_name(1))
 
     def version(self) -> int:
         """The number of changes made so far."""
@@ -72,7 +77,7 @@ class Store:
 
     def has(self, label: str) -> bool:
         """Whether the change with this label has been made."""
-        return label in self._manifest().labels
+        return label in self._manifest().labels or self._labels.has(label)
 
     def partitions(self) -> list[dt.date]:
         """The dates of the stored partitions, in order."""
@@ -87,7 +92,8 @@ class Store:
     def read_change(self, label: str) -> DataFrame:
         """The rows that the change with this label wrote."""
         manifest = self._manifest()
-        return self._read(manifest, self._written(manifest, manifest.labels[label]))
+        change = manifest.labels.get(label) or self._labels.read_text(label)
+        return self._read(manifest, self._written(manifest, change))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, creating the store if need be. Stored files are not touched."""
@@ -97,9 +103,9 @@ class Store:
         self, rows: DataFrame, partitions: Partitions | None = None, label: str | None = None
     ) -> None:
         """Put ``rows`` in the place of the given partitions, by default of the whole table."""
-        manifest = self._manifest()
-        if label in manifest.labels:
+        if label and self.has(label):
             return
+        manifest = self._manifest()
         schema = StructType.fromJson(manifest.schema) if manifest.schema else rows.schema
         if rows.schema.simpleString() != schema.simpleString():
             raise ValueError(f"{rows.schema.simpleString()} is not {schema.simpleString()}")
@@ -107,21 +113,23 @@ class Store:
         keys = [manifest.partition_by] if manifest.partition_by else []
         rows.hint("rebalance", *keys).write.partitionBy(keys).parquet(f"{self._data}/{change}")
 
+        for earlier_label, earlier_change in manifest.labels.items():
+            if not self._labels.has(earlier_label):
+                self._labels.create_text(earlier_label, earlier_change)
         kept = set(manifest.folders).difference(manifest.folders_of(partitions))
-        labels = [*manifest.labels.items(), *([(label, change)] if label else [])]
         successor = manifest._replace(
             version=manifest.version + 1,
             schema=schema.toNullable().jsonValue(),
             folders=sorted([*kept, *self._written(manifest, change)]),
-            labels=dict(labels[-REMEMBERED_LABELS:]),
+            labels={label: change} if label else {},
         )
-        name = f"{successor.version:010d}.json"
-        self._manifests.create_text(name, json.dumps(successor._asdict()))
+        text = json.dumps(successor._asdict())
+        self._manifests.create_text(_manifest_name(successor.version), text)
 
     def merge(
         self,
         rows: DataFrame,
-        fold: Callable[[DataFrame], DataFrame],
+        fold: Fold,
         partitions: Partitions | None = None,
         label: str | None = None,
     ) -> None:
@@ -130,27 +138,44 @@ class Store:
             rows = self.read(partitions).unionByName(rows)
         self.replace(fold(rows), partitions, label)
 
-    def gather_small_files(self, busy: Partitions = ()) -> None:
-        """Rewrite the partitions that appends have scattered, except those still ``busy``."""
-        manifest = self._manifest()
+    def compact(
+        self, fold: Fold | None = None, busy: Partitions = (), max_folders: int = MAX_FOLDERS
+    ) -> None:
+        """Rewrite, through ``fold``, the partitions that appends have scattered and are not busy."""
+        folders = Counter(folder.rpartition("=")[2] for folder in self._manifest().folders)
         quiet = set(self.partitions()).difference(busy)
-        scattered = [day for day in quiet if len(manifest.folders_of([day])) > MAX_FOLDERS]
-        if scattered:
-            self.replace(self.read(scattered), scattered)
+        if scattered := [day for day in quiet if folders[str(day)] > max_folders]:
+            rows = self.read(scattered)
+            self.replace(fold(rows) if fold else rows, scattered)
 
     def unused_paths(self) -> list[str]:
         """Old manifests, and replaced or unfinished folders. They can go while no job runs."""
         manifest = self._manifest()
         changes = Folder(self.spark, self._data).names()
         written = {folder for change in changes for folder in self._written(manifest, change)}
+        spare = set(self._manifests.names()).difference(map(_manifest_name, self._way_to_latest()))
         return [
-            *(f"{self._manifests.path}/{name}" for name in self._manifests.names()[:-1]),
+            *(f"{self._manifests.path}/{name}" for name in sorted(spare)),
             *(f"{self._data}/{folder}" for folder in sorted(written - set(manifest.folders))),
         ]
 
     def _manifest(self) -> _Manifest:
-        name = self._manifests.last_name()
-        return _Manifest(**json.loads(self._manifests.read_text(name))) if name else self._unwritten
+        version = self._way_to_latest()[-1]
+        if not version:
+            return self._unwritten
+        return _Manifest(**json.loads(self._manifests.read_text(_manifest_name(version))))
+
+    def _way_to_latest(self) -> list[int]:
+        """The versions from 0 to the latest that a binary search passes, without any listing."""
+        way, step = [0], 1
+        while self._manifests.has(_manifest_name(step)):
+            way.append(step)
+            step *= 2
+        step = way[-1]
+        while step := step // 2:
+            if self._manifests.has(_manifest_name(way[-1] + step)):
+                way.append(way[-1] + step)
+        return way
 
     def _written(self, manifest: _Manifest, change: str) -> list[str]:
         if manifest.partition_by is None:
@@ -166,3 +191,7 @@ class Store:
             return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*(f"{self._data}/{name}" for name in folders)).select(schema.names)
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"

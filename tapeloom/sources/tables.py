@@ -5,7 +5,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeloom.functions.clock import Day, parse_day
 from tapeloom.market import INDEX_VALUES, MEASURES
+from tapeloom.operators.documents import days_between
 from tapeloom.sinks.daily_store import DailyStore
 from tapeloom.sinks.files import Folder
 
@@ -36,8 +38,14 @@ SCHEMAS = {
 
 PAYLOAD_TABLES = ("html_payloads", "json_payloads", "vix_payloads")
 
-# Tables that updates carry on as stores.
-_STORE_TABLES = ("index_store", "oi_store", "foreign_flows")
+# The daily stores, each with the columns that give the order of its rows' insertion.
+STORES = {
+    "index_store": ("doc_id",),
+    "oi_store": ("doc_id",),
+    "foreign_flows": ("flow_id",),
+    "large_trader_store": ("payload_id",),
+    "open_interest_history": ("payload_id", "row_no"),
+}
 
 # Tables of raw text or bytes, which cost far more to parse than to read.
 _RAW_TABLES = ("ticks", "tick_archives", *PAYLOAD_TABLES)
@@ -55,14 +63,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     A store that updates keep in ``<data_dir>/<name>`` takes the place of the table it began as.
     """
-    if name in _STORE_TABLES:
-        store = DailyStore(spark, f"{data_dir}/{name}")
-        if store.exists():
-            return store.read()
+    if name in STORES:
+        return read_store(spark, data_dir, name)
     rows = scan_table(spark, data_dir, name)
     return over_all_cores(rows) if name in _RAW_TABLES else rows
 
 
+def read_store(
+    spark: SparkSession, data_dir: str, name: str, start: Day | None = None, end: Day | None = None
+) -> DataFrame:
+    """One of the :data:`STORES` from ``start`` to ``end``, opening only the months in between."""
+    store = DailyStore(spark, f"{data_dir}/{name}")
+    if name in SCHEMAS and not store.exists():
+        return days_between(scan_table(spark, data_dir, name), start, end)
+    return store.between(start, end)
+
+
+def scan_payloads(
+    spark: SparkSession, data_dir: str, name: str, request_day: Day | None = None
+) -> DataFrame:
+    """A payload table, or just its fetches for one day, which the scan itself picks out."""
+    payloads = scan_table(spark, data_dir, name)
+    if request_day is None:
+        return payloads
+    return payloads.where(F.col("request_day") == parse_day(request_day))
+
+
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether :func:`read_table` would find the table."""
     is_plain = Folder(spark, data_dir).has(f"{name}.parquet")

@@ -1,10 +1,11 @@
 """Streaming jobs that keep tables current while data arrives.
 
 Exchange data can be days late, and no row may be dropped for that, so there are no watermarks.
-What a stream must remember is kept in its own tables, divided by day or month, and a batch reads
-and rewrites only the parts that it touches. Each change to a table is labelled with the batch's
-number, so a batch that is run again after a stop changes nothing twice.
+What a stream must remember is kept in its own tables, divided by day or month. A batch appends what
+it brings, readers fold the pieces together, and a part that has grown many pieces is compacted.
+Each change to a table is labelled with the batch's number, so a batch that is run again after a
+stop changes nothing twice.
 
 Every job has two entry points. ``start_...`` takes any streaming DataFrame and returns the running
-query. ``stream_...`` replays a stored table through it and returns the final table.
+query. ``stream_...`` feeds it what is new in a stored table, and returns the result.
 """

@@ -17,7 +17,7 @@ from tapeloom.workspace import output_folder, side_by_side
 def start_index_join(
     json_payloads: DataFrame, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert the index days of each batch of JSON payloads into the store ``index_days``.
+    """Upsert the index days of each batch of JSON payloads, for :func:`read_index_days`.
 
     Each side of a day remembers its payload, and only a higher ``payload_id`` replaces it, so the
     order of arrival does not matter. Rejected payloads go to ``quarantine``.
@@ -28,19 +28,25 @@ def start_index_join(
         arrived = over_all_cores(batch)
         feeds = INDEX_PRICE.parse(arrived), TOTAL_RETURN.parse(arrived)
         side_by_side(
-            lambda: series.merge(newest_index_days(*feeds), _newest_sides, label),
+            lambda: series.append(newest_index_days(*feeds), label),
             lambda: quarantine_batch(all_rejects(*feeds), out_dir, label),
             sharing=[feed.payloads for feed in feeds],
         )
+        series.compact(_newest_sides)
 
     return start_stream(json_payloads, out_dir, apply, every)
 
 
+def read_index_days(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The joined days of :func:`start_index_join` after its latest batch."""
+    return _newest_sides(DailyStore(spark, f"{out_dir}/index_days").read())
+
+
 def stream_index_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the JSON answers into one daily series of index prices and total-return closes."""
     out_dir = output_folder(spark, out_dir)
     replay(spark, data_dir, "json_payloads", out_dir, start_index_join)
-    return DailyStore(spark, f"{out_dir}/index_days").read()
+    return read_index_days(spark, out_dir)
 
 
 def _newest_sides(days: DataFrame) -> DataFrame:

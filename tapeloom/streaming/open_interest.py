@@ -16,7 +16,7 @@ from tapeloom.workspace import output_folder, side_by_side
 def start_open_interest_documents(
     html_payloads: DataFrame, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep one nested open-interest document per market and day in the store ``documents``.
+    """Keep one nested open-interest document per market and day, for :func:`read_documents`.
 
     As in the batch update, a day's first page with rows counts. First means the lowest
     ``payload_id``, whichever arrives first. Rejected pages go to ``quarantine``.
@@ -27,21 +27,27 @@ def start_open_interest_documents(
         pages = OPEN_INTEREST.parse(over_all_cores(batch))
         documents = nest_first_page(pages.rows(), ENTRY_FIELDS)
         side_by_side(
-            lambda: store.merge(documents, _of_first_page, label),
+            lambda: store.append(documents, label),
             lambda: quarantine_batch(pages.rejects(), out_dir, label),
             sharing=[pages.payloads],
         )
+        store.compact(_of_first_page)
 
     return start_stream(html_payloads, out_dir, apply, every)
 
 
+def read_documents(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The documents of :func:`start_open_interest_documents` after its latest batch."""
+    return _of_first_page(DailyStore(spark, f"{out_dir}/documents").read())
+
+
 def stream_open_interest_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Replay the fetched pages into one open-interest document per market and day."""
     out_dir = output_folder(spark, out_dir)
     replay(spark, data_dir, "html_payloads", out_dir, start_open_interest_documents)
-    return DailyStore(spark, f"{out_dir}/documents").read()
+    return read_documents(spark, out_dir)
 
 
 def _of_first_page(documents: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reading arrivals, starting a stream, and replaying stored history through one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +13,18 @@ from tapeloom.sources.tables import SCHEMAS, scan_table
 # Bounds the work of one batch, however much has piled up while the stream was down.
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
-REPLAY_DELIVERIES = 3
+# What is new in a stored table reaches its stream in about this many batches, or more.
+REPLAY_BATCHES = 3
 
 
-def arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+def arrivals(
+    spark: SparkSession, inbox: str, table: str, batch_bytes: int = MAX_BYTES_PER_BATCH
+) -> DataFrame:
     """A stream of the Parquet files that appear in ``inbox``, with the schema of an input table."""
     reader = spark.readStream.schema(SCHEMAS[table])
     # Without an explicit age, Spark ignores files that are a week older than the newest it saw.
     reader = reader.option("maxFileAge", "36500d")
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(inbox)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
 
 
 def start_stream(
@@ -57,20 +60,32 @@ def replay(
     out_dir: str,
     start: Callable[[DataFrame, str], StreamingQuery],
 ) -> None:
-    """Deliver a stored table to ``<out_dir>/inbox`` in the order of its arrival, in a few parts.
+    """Run a stream over the rows of a stored table that it has not had yet, and let it end.
 
-    The stream is started after each delivery and ends when it has caught up, so every start but
-    the first resumes from the checkpoint. A replay that is run again skips what it has delivered.
+    The files of a folder are streamed where they lie, and the checkpoint keeps track of them. A
+    table that is one file changes by being rewritten, so its new rows go through an inbox.
     """
+    path = f"{data_dir}/{table}.parquet"
     rows = scan_table(spark, data_dir, table)
-    arrived = F.col("received_at" if table == "ticks" else "fetched_at")
+    if not all(file.endswith(f"/{table}.parquet") for file in rows.inputFiles()):
+        batch_bytes = min(MAX_BYTES_PER_BATCH, 1 + Folder(spark, path).size() // REPLAY_BATCHES)
+        start(arrivals(spark, path, table, batch_bytes), out_dir).awaitTermination()
+        return
+    inbox = Folder(spark, f"{out_dir}/inbox")
+    deliveries, delivered = f"{inbox.path}/delivery-*", len(inbox.names())
+    if delivered:
+        rows = rows.join(spark.read.schema(rows.schema).parquet(deliveries), rows.columns[0], "anti")
+    for number, part in enumerate(_in_order_of_arrival(rows), delivered + 1):
+        inbox.create(f"delivery-{number}", part.hint("rebalance").write.parquet)
+        start(arrivals(spark, deliveries, table), out_dir).awaitTermination()
+
+
+def _in_order_of_arrival(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows in a few parts, by when they arrived; no rows are one empty part."""
+    arrived = F.col("received_at" if "received_at" in rows.columns else "fetched_at")
     first, last = rows.agg(F.min(arrived), F.max(arrived)).first()
-    steps = range(1, REPLAY_DELIVERIES) if first else ()
-    cuts = [first + (last - first) * step / REPLAY_DELIVERIES for step in steps]
+    steps = range(1, REPLAY_BATCHES) if first != last else ()
+    cuts = [first + (last - first) * step / REPLAY_BATCHES for step in steps]
     arrived_before = [arrived < F.lit(cut.isoformat()).cast("timestamp_ntz") for cut in cuts]
-    inbox = Folder(spark, f"{out_dir}/inbox")
-    for number, (sent, due) in enumerate(pairwise([F.lit(False), *arrived_before, F.lit(True)]), 1):
-        delivery = f"delivery-{number}"
-        if not inbox.has(delivery):
-            inbox.create(delivery, rows.where(due & ~sent).hint("rebalance").write.parquet)
-        start(arrivals(spark, f"{out_dir}/inbox/delivery-*", table), out_dir).awaitTermination()
+    for sent, due in pairwise([F.lit(False), *arrived_before, F.lit(True)]):
+        yield rows.where(due & ~sent)

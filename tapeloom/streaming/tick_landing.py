@@ -41,7 +41,7 @@ def start_tick_landing(ticks: DataFrame, out_dir: str, every: str | None = None)
             lambda: quarantine_batch(invalid.distinct(), out_dir, label),
             sharing=[judged],
         )
-        landed.gather_small_files(busy=days)
+        landed.compact(busy=days)
 
     return start_tick_stream(ticks, out_dir, land, every)
 

@@ -1,10 +1,8 @@
 """Live views of the trades: minute bars, a quote board and bursts of trading.
 
-Each view is kept as summaries that merge, so a batch folds in just its own new trades.
+Each view is kept as summaries that merge, so a batch writes only what its own new trades add.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,31 +17,35 @@ from tapeloom.operators.bars import (
     summarise,
 )
 from tapeloom.operators.latest import latest
-from tapeloom.operators.runs import burst_pieces, merge_bursts
+from tapeloom.operators.runs import burst_pieces, bursts_near, merge_bursts
 from tapeloom.sinks.store import Partitions, Store
 from tapeloom.sources.tape import trades_of
 from tapeloom.streaming.redelivery import start_tick_stream
 from tapeloom.streaming.runner import replay
-from tapeloom.workspace import cached, output_folder
+from tapeloom.workspace import cached, checkpoint, output_folder
 
 # A pause of more than this ends a burst.
 SILENCE_MINUTES = 5
 
 
 def start_minute_bars(ticks: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep every instrument's minute bars in the store ``bars``; a late trade amends its bar."""
+    """Keep every instrument's minute bars, for :func:`read_minute_bars`; late trades amend them."""
 
     def fold_in(lines: DataFrame, days: Partitions, label: str) -> None:
         bars = Store(lines.sparkSession, f"{out_dir}/bars", "file_day")
-        summaries = minute_summaries(trades_of(lines))
-        bars.merge(summaries, partial(merge_summaries, keys=MINUTE_KEYS), days, label)
+        bars.append(minute_summaries(trades_of(lines)), label)
+        bars.compact(_whole_minutes)
 
     return start_tick_stream(ticks, out_dir, fold_in, every)
 
 
 def read_minute_bars(spark: SparkSession, out_dir: str) -> DataFrame:
     """The bars of :func:`start_minute_bars` after its latest batch."""
-    return finish_minute_bars(Store(spark, f"{out_dir}/bars").read())
+    return finish_minute_bars(_whole_minutes(Store(spark, f"{out_dir}/bars").read()))
+
+
+def _whole_minutes(summaries: DataFrame) -> DataFrame:
+    return merge_summaries(summaries, MINUTE_KEYS)
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -93,33 +95,48 @@ def stream_latest_prices(
 def start_trading_bursts(
     ticks: DataFrame, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep every product's stretches of unbroken trading in the store ``bursts``.
+    """Keep every product's stretches of unbroken trading, for :func:`read_trading_bursts`.
 
-    A late trade can extend a burst or join two. The store is divided by the date on which a burst
-    ends, and a batch rewrites it only from the date that its earliest trade can reach back to.
+    A late trade can extend a burst or join two. A batch appends the bursts that result with
+    ``sign`` 1, and withdraws those that went into them with -1. No other burst is written.
     """
 
-    def dated(bursts: DataFrame) -> DataFrame:
-        return bursts.withColumn("last_day", F.col("last_time").cast("date"))
-
-    def joined(pieces: DataFrame) -> DataFrame:
-        return dated(merge_bursts(pieces, SILENCE_MINUTES))
-
     def fold_in(lines: DataFrame, days: Partitions, label: str) -> None:
         bursts = Store(lines.sparkSession, f"{out_dir}/bursts", "last_day")
-        pieces = dated(burst_pieces(trades_of(lines), SILENCE_MINUTES))
-        reach = date_text(plus_seconds(F.min("first_time"), -60 * SILENCE_MINUTES))
+        pieces = burst_pieces(trades_of(lines), SILENCE_MINUTES)
         with cached(pieces):
-            since = pieces.agg(reach).first()[0]
-            reached = [day for day in bursts.partitions() if since and day.isoformat() >= since]
-            bursts.merge(pieces, joined, reached, label)
+            joined = _stored_bursts_near(bursts, pieces)
+            merged = merge_bursts(pieces.unionByName(joined), SILENCE_MINUTES)
+            bursts.append(_signed(merged, 1).union(_signed(joined, -1)), label)
+        bursts.compact(_standing)
 
     return start_tick_stream(ticks, out_dir, fold_in, every)
 
 
 def read_trading_bursts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The bursts of :func:`start_trading_bursts` after its latest batch."""
-    return Store(spark, f"{out_dir}/bursts").read().drop("last_day")
+    return _standing(Store(spark, f"{out_dir}/bursts").read()).drop("last_day", "sign")
+
+
+def _signed(bursts: DataFrame, sign: int) -> DataFrame:
+    last_day = F.col("last_time").cast("date")
+    return bursts.withColumns({"last_day": last_day, "sign": F.lit(sign).cast("bigint")})
+
+
+def _standing(signed: DataFrame) -> DataFrame:
+    """The bursts that have not been withdrawn."""
+    totals = signed.groupBy(signed.drop("sign").columns).agg(F.sum("sign").alias("sign"))
+    return totals.where(F.col("sign") > 0)
+
+
+def _stored_bursts_near(bursts: Store, pieces: DataFrame) -> DataFrame:
+    reach = date_text(plus_seconds(F.min("first_time"), -60 * SILENCE_MINUTES))
+    since = pieces.agg(reach).first()[0]
+    reached = [day for day in bursts.partitions() if since and day.isoformat() >= since]
+    if not reached:
+        return pieces.limit(0)
+    near = _standing(bursts_near(bursts.read(reached), pieces, SILENCE_MINUTES))
+    return checkpoint(near.select(pieces.columns))
 
 
 def stream_trading_bursts(
@@ -128,4 +145,6 @@ def stream_trading_bursts(
     """Replay the tape into bursts of trading, between which halts and outages show as silences."""
     out_dir = output_folder(spark, out_dir)
     replay(spark, data_dir, "ticks", out_dir, start_trading_bursts)
+    # Once the stream has caught up, the withdrawn bursts leave the table for good.
+    Store(spark, f"{out_dir}/bursts").compact(_standing, max_folders=1)
     return read_trading_bursts(spark, out_dir)

@@ -90,7 +90,7 @@ def test_without_both_outcomes_in_training_the_chance_is_even(spark, tables, out
     ticks = [tick(*trade, file_day=day(offset)) for offset in (-30, 0) for trade in rising]
     scored = next_bar_direction(spark, tables(ticks=ticks), out_dir)
     assert rows_of(scored, "went_up", "probability_up") == [(1, 0.5)]
-    assert not Path(out_dir, "model").exists()
+    assert [path.name for path in Path(out_dir).glob("runs/*/*")] == ["report"]
 
 
 def assert_settled(clustered, clusters):

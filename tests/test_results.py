@@ -2,28 +2,13 @@
 
 import pytest
 
-from tapeloom.catalog import jobs
-from tapeloom.definitions import has_definition
-from tests.support import plain_archives, plain_reports, plain_series
-from tests.support.compare import assert_as_defined, assert_rows
+from tests.support.results import FIXED, JOBS, matching_rows
 from tests.support.running import AS_ON_A_CLUSTER, changed_settings, started_together
 from tests.support.tables import write_tables
 
-JOBS = {name: job for name, job in jobs().items() if name != "take_in_files"}
-PLAIN_VERSIONS = {
-    name: getattr(module, name)
-    for module in (plain_archives, plain_reports, plain_series)
-    for name in JOBS
-    if hasattr(module, name)
-}
-FIXED = [name for name in JOBS if has_definition(name) or name in PLAIN_VERSIONS]
 
-
-def matching_rows(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    if has_definition(name):
-        return assert_as_defined(result, name, data_dir)
-    return assert_rows(result, PLAIN_VERSIONS[name](data_dir))
+def run_and_match(spark, data_dir, name):
+    return matching_rows(JOBS[name](spark, data_dir), name, data_dir)
 
 
 class TestOddAndSkewedRows:
@@ -31,7 +16,7 @@ class TestOddAndSkewedRows:
     @staticmethod
     def checks(request, spark, odd_dir):
         with changed_settings(spark, AS_ON_A_CLUSTER):
-            yield from started_together(request, matching_rows, spark, odd_dir)
+            yield from started_together(request, run_and_match, spark, odd_dir)
 
     @pytest.mark.parametrize("name", FIXED)
     def test_result(self, checks, name):
@@ -42,7 +27,7 @@ class TestSampleTables:
     @pytest.fixture(scope="class")
     @staticmethod
     def checks(request, spark, sample_dir):
-        yield from started_together(request, matching_rows, spark, sample_dir)
+        yield from started_together(request, run_and_match, spark, sample_dir)
 
     @pytest.mark.parametrize("name", FIXED)
     def test_result(self, checks, name):

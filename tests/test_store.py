@@ -29,20 +29,19 @@ def test_replacing_touches_only_the_named_partitions(spark, store):
     assert values(store.read([])) == []
     assert values(before) == values(store.read_change("first")) == [1, 2, 3]
     unused = sorted(path.rpartition("/")[2] for path in store.unused_paths())
-    assert unused == ["0000000001.json", "day=2024-10-22", "day=__HIVE_DEFAULT_PARTITION__"]
+    assert unused == ["day=2024-10-22", "day=__HIVE_DEFAULT_PARTITION__"]
 
 
 def test_a_store_knows_how_it_is_divided(spark, store, out_dir):
     reopened = Store(spark, out_dir)
     reopened.append(frame(spark, value=[4], day=[DAY]))
     assert values(store.read([DAY])) == [1, 4]
-    assert reopened.unused_paths() == [f"{out_dir}/manifests/0000000001.json"]
+    assert reopened.unused_paths() == []
 
 
-def test_small_files_are_gathered_once_their_day_is_quiet(spark, store, monkeypatch):
-    monkeypatch.setattr("tapeloom.sinks.store.MAX_FOLDERS", 1)
+def test_small_files_are_gathered_once_their_day_is_quiet(spark, store):
     store.append(frame(spark, value=[4, 5], day=[DAY, day(1)]))
-    store.gather_small_files(busy=[day(1)])
+    store.compact(busy=[day(1)], max_folders=1)
     assert [len(store.read([each]).inputFiles()) for each in (DAY, day(1))] == [1, 2]
     assert values(store.read()) == [1, 2, 3, 4, 5]
 
@@ -53,6 +52,24 @@ def test_a_labelled_change_is_made_once(spark, store):
     assert (store.version(), values(store.read())) == (2, [1, 2, 3, 4])
 
 
+def test_no_label_is_forgotten_and_no_read_lists_the_manifests(spark, out_dir, monkeypatch):
+    store, rows = Store(spark, out_dir), spark.range(1, numPartitions=1)
+    for number in [*range(150), 0]:
+        store.replace(rows, label=f"update-{number}")
+    unused = set(store.unused_paths())
+    assert sum("manifests" in path for path in unused) == 139
+
+    # The store goes on as if a retention policy had taken the unused paths away.
+    has = Folder.has
+    monkeypatch.setattr(
+        Folder, "has", lambda self, name: f"{self.path}/{name}" not in unused and has(self, name)
+    )
+    monkeypatch.delattr(Folder, "_entries")
+    for version in range(150, 154):
+        assert (store.version(), store.has("update-0"), store.read().count()) == (version, True, 1)
+        store.replace(rows)
+
+
 def test_a_stop_before_the_manifest_changes_nothing(spark, store):
     with stopping(Folder, "create_text"):
         store.replace(frame(spark, value=[4], day=[DAY]), label="second")

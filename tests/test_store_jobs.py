@@ -2,21 +2,25 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tapeloom.plans.flows.foreign import foreign_top_stocks
 from tapeloom.plans.flows.update import update_foreign_flows
-from tapeloom.plans.stores.daily_run import update_stores
-from tapeloom.plans.stores.lookups import store_date_range
+from tapeloom.plans.stores.daily_run import UPDATES, update_stores
+from tapeloom.plans.stores.lookups import store_date_range, store_preview
 from tapeloom.plans.stores.repairs import compact_index_store, correct_index_store
 from tapeloom.plans.stores.updates import (
     append_open_interest_rows,
     update_index_store,
     update_large_trader_store,
+    update_open_interest_store,
 )
 from tapeloom.sinks.daily_store import DailyStore
+from tapeloom.sources.tables import SCHEMAS, read_table
 from tests.support.compare import file_stamps, last_written, rows_of
-from tests.support.running import stopping
+from tests.support.results import JOBS, matching_rows
+from tests.support.running import started_together, stopping
 from tests.support.tables import (
     DAY,
     at,
@@ -27,6 +31,7 @@ from tests.support.tables import (
     index_day,
     interest_row,
     page,
+    read_rows,
 )
 
 TABLES = {
@@ -80,10 +85,80 @@ def test_an_index_update_adds_each_day_once_across_stops(spark, data_dir, out_di
     assert written("skipped_requests") == [(1, day(1), 3, None)]
     assert written("quarantine", "payload_id", "reason") == [(4, "bad_number")]
 
-    assert rows_of(update_index_store(spark, data_dir, out_dir)) == rows_of(first)
+    second = update_index_store(spark, data_dir, out_dir)
+    assert rows_of(second, "doc_id", "inserted") == [(number, False) for number in range(1, 7)]
+    assert rows_of(second.drop("doc_id", "inserted")) == rows_of(first.drop("doc_id", "inserted"))
     assert written("report") == [(1, 3, 0, 3)]
 
 
+class TestStoresUpdatedInPlace:
+    """Every reader sees an updated store as it would see a plain table of the same rows."""
+
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def checks(request, spark, sample_dir, tmp_path_factory):
+        updated, plain = (tmp_path_factory.mktemp(name) for name in ("updated", "plain"))
+        for table in SCHEMAS:
+            for folder in (updated,) if table in UPDATES else (updated, plain):
+                (folder / f"{table}.parquet").symlink_to(Path(sample_dir, f"{table}.parquet"))
+        for update in (update_open_interest_store, update_index_store, correct_index_store):
+            update(spark, str(updated), str(updated))
+        for table in UPDATES:
+            rows = read_table(spark, str(updated), table).toArrow()
+            assert len(rows["doc_id"].drop_null().unique()) == len(rows)
+            assert len(rows) > len(read_rows(sample_dir, table))
+            pq.write_table(rows, plain / f"{table}.parquet")
+        yield from started_together(
+            request, lambda name: matching_rows(JOBS[name](spark, str(updated)), name, str(plain))
+        )
+
+    @pytest.mark.parametrize(
+        "name",
+        [
+            "store_preview",
+            "store_date_range",
+            "store_day_lookup",
+            "store_missing_days",
+            "flatten_open_interest",
+            "open_interest_wide",
+            "open_interest_daily_change",
+            "validate_open_interest_docs",
+            "export_open_interest_documents",
+            "compact_index_store",
+            "index_returns_drawdown",
+            "index_monthly_summary",
+        ],
+    )
+    def test_reader(self, checks, name):
+        assert checks[name].result() > 0
+
+
+def test_an_update_of_one_day_takes_only_that_days_payloads(spark, data_dir, out_dir, written):
+    update_open_interest_store(spark, data_dir, out_dir, request_day="2024/10/21")
+    assert written("report") == [(1, 1, 0, 1)]
+
+
+@pytest.mark.parametrize(
+    ("update", "store", "rows"),
+    [
+        (update_open_interest_store, "oi_store", 1),
+        (update_large_trader_store, "large_trader_store", 1),
+        (append_open_interest_rows, "open_interest_history", 2),
+    ],
+)
+def test_every_written_store_can_be_queried(spark, data_dir, update, store, rows):
+    update(spark, data_dir, data_dir)
+    found = store_date_range(spark, data_dir, store, start=DAY)
+    assert rows_of(found, "trade_day", "row_no") == [(DAY, place + 1) for place in range(rows)]
+    assert store_preview(spark, data_dir, store, limit=1).count() == 1
+
+
+def test_a_date_range_opens_only_its_months(spark, data_dir):
+    update_index_store(spark, data_dir, data_dir)
+    found = store_date_range(spark, data_dir, end="2024/08/31")
+    assert (rows_of(found, "doc_id"), len(found.inputFiles())) == ([(1,)], 1)
+
+
 def test_the_second_large_trader_run_skips_what_the_first_stored(spark, data_dir, out_dir, written):
     update_large_trader_store(spark, data_dir, out_dir)
     assert written("report", "run_no", "inserted_days", "skipped_days") == [(1, 1, 0), (2, 0, 1)]
@@ -159,7 +234,7 @@ def test_compaction_sets_each_row_aside_once(spark, data_dir, out_dir, stored):
 
     for _ in range(2):
         compact_index_store(spark, data_dir, out_dir)
-        assert stored("index_store", "doc_id") == [(1,), (3,), (None,), (None,)]
+        assert stored("index_store", "doc_id") == [(1,), (3,), (5,), (6,)]
         assert stored("set_aside", "doc_id", "reason") == [(2, "superseded"), (4, "undated")]
 
 

@@ -1,19 +1,40 @@
 """Late arrivals, redeliveries and restarts. The ticks, archives and payloads are made up."""
 
+import datetime as dt
+from functools import partialmethod
 from itertools import count
 from pathlib import Path
 
 import pytest
 
-from tapeloom.sinks.daily_store import DailyStore
 from tapeloom.sinks.store import Store
 from tapeloom.streaming import archive_bars, redelivery, trade_views
-from tapeloom.streaming.index_join import start_index_join
+from tapeloom.streaming.index_join import read_index_days, start_index_join
+from tapeloom.streaming.open_interest import read_documents, start_open_interest_documents
 from tapeloom.streaming.runner import arrivals
 from tapeloom.streaming.tick_landing import start_tick_landing, stream_tick_landing
 from tests.support.compare import bar_files, file_stamps, rows_of
+from tests.support.results import JOBS
 from tests.support.running import stopping
-from tests.support.tables import DAY, archive, at, day, index_answer, tick, write_rows
+from tests.support.tables import (
+    DAY,
+    archive,
+    at,
+    day,
+    index_answer,
+    interest_row,
+    page,
+    tick,
+    write_rows,
+)
+
+# For each input table: the row of a number, such that every number gives one row of result.
+ROW_OF = {
+    "ticks": lambda n: tick(product=f"P{n}", tick_id=n),
+    "tick_archives": lambda n: archive(f"20241022,TX,202411,9{n:02}00,1", archive_id=n),
+    "json_payloads": lambda n: index_answer("index_price", {0: "1"}, market_id=n, payload_id=n),
+    "html_payloads": lambda n: page("fut_oi", interest_row(), market_id=n, payload_id=n),
+}
 
 
 @pytest.fixture
@@ -72,10 +93,79 @@ def test_a_stream_that_lost_its_checkpoint_neither_skips_nor_repeats(spark, deli
     assert rows_of(trade_views.read_quote_board(spark, out_dir), "volume") == [(4,)]
 
 
-def test_a_replay_can_be_run_again(spark, tables, out_dir):
-    data_dir = tables(ticks=[tick(), tick(received_at=at("10:00"))])
-    for _ in range(2):
-        assert stream_tick_landing(spark, data_dir, out_dir).count() == 2
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_tick_landing", "ticks"),
+        ("stream_minute_bars", "ticks"),
+        ("stream_latest_prices", "ticks"),
+        ("stream_trading_bursts", "ticks"),
+        ("stream_archive_bars", "tick_archives"),
+        ("stream_index_join", "json_payloads"),
+        ("stream_open_interest_documents", "html_payloads"),
+    ],
+)
+def test_a_rerun_picks_up_the_files_added_to_a_table(spark, tmp_path, out_dir, name, table):
+    for number in (1, 2):
+        write_rows(tmp_path / f"{table}.parquet/{number}.parquet", table, [ROW_OF[table](number)])
+        assert JOBS[name](spark, str(tmp_path), out_dir).count() == number
+
+
+def test_a_rerun_picks_up_the_rows_added_to_a_single_file(spark, tmp_path, out_dir):
+    for number in (2, 2, 3):
+        write_rows(tmp_path / "ticks.parquet", "ticks", [tick()] * number)
+        assert stream_tick_landing(spark, str(tmp_path), out_dir).count() == number
+
+
+@pytest.mark.parametrize(
+    ("start", "read", "table", "store"),
+    [
+        (trade_views.start_minute_bars, trade_views.read_minute_bars, "ticks", "bars"),
+        (trade_views.start_trading_bursts, trade_views.read_trading_bursts, "ticks", "bursts"),
+        (start_index_join, read_index_days, "json_payloads", "index_days"),
+        (start_open_interest_documents, read_documents, "html_payloads", "documents"),
+    ],
+)
+def test_a_batch_writes_what_it_brings_and_compaction_changes_nothing(
+    spark, deliveries, out_dir, monkeypatch, start, read, table, store
+):
+    def rows_ever_written():
+        return spark.read.parquet(f"{out_dir}/{store}/data").count()
+
+    deliver, again = deliveries(start, table), ROW_OF[table](1)
+    deliver(*map(ROW_OF[table], range(20)))
+    deliver(again | {"tick_id": 20, "payload_id": 20})
+    assert rows_ever_written() <= 22
+
+    monkeypatch.setattr(Store, "compact", partialmethod(Store.compact, max_folders=2))
+    deliver(again | {"tick_id": 21, "payload_id": 21})
+    assert Store(spark, f"{out_dir}/{store}").read().count() == read(spark, out_dir).count() == 20
+
+
+def test_a_mistyped_year_rewrites_no_other_burst(spark, deliveries, out_dir):
+    deliver = deliveries(trade_views.start_trading_bursts, "ticks")
+    deliver(tick("90000", tick_id=1), tick("100000", tick_id=2))
+    deliver(tick(trade_date="20141022", tick_id=3))
+    assert spark.read.parquet(f"{out_dir}/bursts/data").count() == 3
+
+
+def test_a_late_trade_inside_a_burst_of_several_days(spark, deliveries, out_dir):
+    deliver = deliveries(trade_views.start_trading_bursts, "ticks")
+    times = (at("12:00") + dt.timedelta(minutes=5 * step) for step in range(3 * 288 + 1))
+    deliver(*(tick(f"{time:%H%M%S}", trade_date=f"{time:%Y%m%d}") for time in times))
+    deliver(tick("120100", trade_date="20241023", tick_id=0))
+    bursts = trade_views.read_trading_bursts(spark, out_dir)
+    assert rows_of(bursts) == [("TX", at("12:00"), at("12:00", 3), 866, 1732)]
+
+
+def test_the_first_page_of_a_day_wins_across_a_stop(spark, deliveries, out_dir):
+    deliver = deliveries(start_open_interest_documents, "html_payloads")
+    deliver(page("fut_oi", interest_row(figure=5), payload_id=5))
+    with stopping_at_write_of("contracts"):
+        deliver(page("fut_oi", interest_row(figure=3), payload_id=3), page("fut_oi", payload_id=2))
+    deliver()
+    assert rows_of(read_documents(spark, out_dir), "contracts.net_oi_lots") == [((3,),)]
+    assert rows_of(spark.read.parquet(f"{out_dir}/quarantine"), "payload_id") == [(2,)]
 
 
 def test_late_and_older_trades_do_not_displace_the_last_quote(spark, deliveries, out_dir):
@@ -139,6 +229,6 @@ def test_index_sides_meet_in_any_order(spark, deliveries, out_dir):
         index_answer("index_total_return", {0: "2"}, payload_id=3),
         index_answer("index_total_return", {0: "--"}, payload_id=6),
     )
-    days = DailyStore(spark, f"{out_dir}/index_days").read()
+    days = read_index_days(spark, out_dir)
     assert rows_of(days) == [(1, DAY, None, None, None, None, 2.0, 5, 3)]
     assert rows_of(spark.read.parquet(f"{out_dir}/quarantine"), "payload_id") == [(6,)]
