@@ -31,11 +31,12 @@ def gate_fault() -> Column:
 def inspect_first_table(pages: DataFrame, gate: Column, width: int) -> DataFrame:
     """Accept the pages whose ``gate`` is null and whose first table is ``width`` cells wide."""
     table_fault = first_failure(
-        no_table=F.size("records") > 0, bad_width=F.size(F.get("records", 0)["cells"]) == width
+        no_table=~F.array_size("records").eqNullSafe(0),
+        bad_width=F.size(F.get("records", 0)["cells"]) == width,
     )
     return (
         pages.withColumn("gate", gate)
-        .withColumn("records", first_table_grid(F.when(F.isnull("gate"), F.col("body"))))
+        .withColumn("records", first_table_grid(F.when(F.isnull("gate"), F.col("body")), width))
         .withColumn("reason", F.coalesce("gate", table_fault))
     )
 

@@ -1,43 +1,39 @@
 """The put/call ratio, one of several series in a market sentiment document.
 
-Its points are objects of ``x``, in epoch milliseconds, and ``y``. They are read as variants, so
+Its points are objects of ``x``, in epoch milliseconds, and ``y``. Each is read by itself, so
 that an element of another shape is skipped and spoils no other.
 """
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.feeds.feed import Feed
 from tapeloom.functions.checks import first_failure
-from tapeloom.sources.documents import json_object
+from tapeloom.sources.documents import STRING_MARK, element_texts
 from tapeloom.sources.tables import is_answered
 
-_DOCUMENT = "put_call_options struct<data: array<variant>>"
 _MILLISECONDS_PER_DAY = 86_400_000
 _LAST_EPOCH_DAY = (dt.date.max - dt.date(1970, 1, 1)).days
 
 
 def _inspect(payloads: DataFrame) -> DataFrame:
-    points = json_object(F.col("body"), _DOCUMENT)["put_call_options"]["data"]
+    points = element_texts(F.col("body"), "put_call_options", "data")
     reason = first_failure(unanswered=is_answered(), no_series=F.isnotnull("records"))
     return payloads.withColumn("records", points).withColumn("reason", reason)
 
 
-def _number(name: str) -> Column:
-    """A point's member if it is a JSON number. As JSON text, a string keeps its quotes."""
-    return F.to_json(F.try_variant_get("record", f"$.{name}", "variant")).try_cast("double")
-
-
 def _convert(records: DataFrame) -> DataFrame:
-    points = records.withColumn("epoch_day", F.floor(_number("x") / _MILLISECONDS_PER_DAY))
+    members = F.json_tuple("record", f"{STRING_MARK}x", f"{STRING_MARK}y").alias("x", "y")
+    epoch_day = F.floor(F.col("x").try_cast("double") / _MILLISECONDS_PER_DAY)
+    points = records.select("*", members).withColumn("epoch_day", epoch_day)
     return points.where(F.col("epoch_day").between(0, _LAST_EPOCH_DAY)).select(
         "payload_id",
         "row_no",
         "market_id",
         F.expr("string(date_from_unix_date(int(epoch_day)))").alias("ratio_date"),
-        _number("y").alias("ratio"),
+        F.col("y").try_cast("double").alias("ratio"),
     )
 
 

@@ -12,9 +12,6 @@ from tapeloom.functions.text import matches_trimmed, trimmed_match
 _WHOLE = "[+-]?[0-9]{1,15}"
 _FRACTION = r"(?:\.[0-9]+)?"
 
-# All 15 whole digits and 16 decimals, leaving room to add and scale prices without rounding.
-EXACT_NUMBER = "decimal(31,16)"
-
 
 def number_text(text: ColumnOrName) -> Column:
     """The trimmed text if it is a number, else null."""
@@ -52,8 +49,8 @@ def to_lots(text: ColumnOrName) -> Column:
 
 
 def two_decimals(number: ColumnOrName) -> Column:
-    """Text with exactly two decimals, half up, never with an exponent."""
-    return as_column(number).cast("decimal(38,2)").cast("string")
+    """The text of a number as a decimal of two places, rounded once and half up."""
+    return as_column(number).cast("decimal(18,2)")
 
 
 def is_positive(number: ColumnOrName) -> Column:

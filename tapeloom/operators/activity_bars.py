@@ -2,6 +2,8 @@
 
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +15,32 @@ from tapeloom.operators.series import Series
 from tapeloom.sources.tape import TRADE_ORDER
 
 
+class _LotsBefore:
+    """The running total of lots before each trade."""
+
+    output = pa.schema({"lots_before": pa.int64()})
+
+    def read(self, column: pa.Array) -> np.ndarray:
+        return column.to_numpy()
+
+    def run(self, state: int | None, values: np.ndarray) -> tuple[list[np.ndarray], int]:
+        totals = (state or 0) + values.cumsum()
+        return [totals - values], totals.item(-1)
+
+    def summarise(self, values: np.ndarray) -> int:
+        return int(values.sum())
+
+    def skip(self, state: int | None, summary: int) -> int:
+        return (state or 0) + summary
+
+
 def bars_by_volume(trades: DataFrame, lots: int) -> DataFrame:
     """Bars over each instrument's whole history, a new one after every ``lots`` lots.
 
     A trade is never split, so a large one makes ``bar_no`` skip.
     """
     rows = trades.select(*INSTRUMENT, *TRADE_ORDER, "price", "volume")
-    counted = Series.cut(rows, INSTRUMENT, TRADE_ORDER).with_total_before("volume", "lots_before")
+    counted = with_recurrence(Series.cut(rows, INSTRUMENT, TRADE_ORDER), "volume", _LotsBefore())
     bar_no = F.expr(f"lots_before div {lots:d} + 1").alias("bar_no")
     bars = with_prices_and_times(summarise(counted, [bar_no, *INSTRUMENT]))
     return bars.select(*INSTRUMENT, "bar_no", *BAR_TIMES, *BAR_VALUES)

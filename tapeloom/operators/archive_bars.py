@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.clock import interval_end
+from tapeloom.functions.numbers import two_decimals
 from tapeloom.market import PRICES
 from tapeloom.operators.bars import summarise, with_prices
 from tapeloom.operators.front_month import is_monthly, least_expiry_bars, of_least_expiry
+from tapeloom.sinks.bar_files import bar_line
 from tapeloom.sources.archives import archive_lines
 from tapeloom.sources.tape import lines_of_product, tick_fault, typed_lines
 
@@ -27,17 +29,24 @@ def monthly_summaries(lines: DataFrame) -> DataFrame:
     """Minute summaries of every monthly expiry.
 
     Unusable lines are summarised under a null ``bar_end``, as they still show that their expiry
-    was there.
+    was there. Each price is a pair of its ``value`` and what is ``printed`` for it.
     """
     bar_end = F.when(F.isnotnull("price"), interval_end("tick_time"))
-    monthly = lines.where(is_monthly()).withColumn("bar_end", bar_end)
+    price = F.struct(F.col("price").alias("value"), two_decimals("exact_price").alias("printed"))
+    monthly = lines.where(is_monthly()).withColumns({"bar_end": bar_end, "price": price})
     return summarise(monthly, SUMMARY_KEYS, ("tick_time", *FILE_ORDER))
 
 
 def front_month_archive_bars(summaries: DataFrame) -> DataFrame:
-    """The bars of each day's least expiry, from :func:`monthly_summaries`."""
+    """The bars of each day's least expiry with their ``bar_line``, from :func:`monthly_summaries`."""
     front = least_expiry_bars(summaries, ["file_day"]).dropna(subset="bar_end")
-    return with_prices(front).select("file_day", "bar_end", "expiry", *PRICES)
+    return with_prices(front).select(
+        "file_day",
+        "bar_end",
+        "expiry",
+        *(F.col(f"{name}.value").alias(name) for name in PRICES),
+        bar_line(f"{name}.printed" for name in PRICES).alias("bar_line"),
+    )
 
 
 def dropped_front_month_lines(lines: DataFrame, summaries: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapeloom.workspace import checkpoint
+
 
 def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Give each left row the other columns of its key's latest right row at or before its time.
@@ -25,7 +27,8 @@ def as_of_join_by_period(
 
     A left row that finds nothing in its own period takes the last right row of the earlier ones.
     """
-    both, piece = _stacked(left, right, keys, time).withColumn("period", period), [*keys, "period"]
+    both = checkpoint(_stacked(left, right, keys, time).withColumn("period", period))
+    piece = [*keys, "period"]
     earlier = Window.partitionBy(*keys).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
     last_of_period = F.max_by("known", F.when(F.isnotnull("known"), F.col(time)))
     carry = F.last(last_of_period, ignorenulls=True).over(earlier)

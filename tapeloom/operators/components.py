@@ -26,7 +26,8 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("lower").alias("least"))
+    # Spark splits a much-linked node in a join only if this side has a shuffle of its own.
+    return edges.groupBy("node").agg(F.min("lower").alias("least")).hint("rebalance")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -2,11 +2,15 @@
 
 Joining returns on their minute would make a row for every pair of products in every minute.
 Instead the minutes-by-products matrix is cut into tiles: a share of the minutes by two blocks of
-products. A task gets the sums for all pairs of its tile from a few matrix products, and Spark
-adds the tiles up. Tiles are bounded in both directions, however many products share a minute.
+products. The sums for all pairs of a tile come from a few matrix products. The tiles of two blocks
+stream through one task, which adds them up, so pairs are never shuffled. Tiles are bounded in both
+directions, however many products share a minute.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -15,17 +19,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.functions.clock import seconds_between
+from tapeloom.operators.sorted_rows import whole_groups
 
 BLOCK_PRODUCTS = 512
 TILE_MINUTES = 8192
 
-_SUMS = ("sum_a", "sum_b", "squares_a", "squares_b", "products")
-_TILE_SCHEMA = ", ".join(
-    [
-        "product_a string, product_b string, shared_minutes bigint",
-        *(f"{name} double" for name in (*_SUMS, "constant_a", "constant_b")),
-    ]
-)
+_BLOCKS = ("low_block", "high_block")
+_PAIR = ["product_a", "product_b"]
+
+# The figures of a pair, and how those of two tiles combine. A side's bounds are equal exactly if
+# it is constant.
+_FIGURES = {
+    "shared_minutes": "sum",
+    **dict.fromkeys(("sum_a", "sum_b", "squares_a", "squares_b", "products"), "sum"),
+    **dict.fromkeys(("lower_a", "lower_b"), "min"),
+    **dict.fromkeys(("upper_a", "upper_b"), "max"),
+}
+_SCHEMA = ", ".join([*(f"{name} string" for name in _PAIR), *(f"{n} double" for n in _FIGURES)])
 
 
 def return_correlations(
@@ -45,7 +55,9 @@ def return_correlations(
     products, minutes = returns.select(
         F.approx_count_distinct("product"), F.approx_count_distinct(minute)
     ).first()
-    blocks = max(1, math.ceil(products / block_products))
+    # Few products still make enough pairs of blocks for all cores.
+    cores = returns.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.isqrt(2 * cores), math.ceil(products / block_products))
     shares = max(1, math.ceil(minutes / tile_minutes))
     tiles = (
         returns.withColumn("block", F.pmod(F.xxhash64("product"), F.lit(blocks)))
@@ -58,23 +70,18 @@ def return_correlations(
             }
         )
         .drop("partner")
-        .groupBy("share", "low_block", "high_block")
-    )
-    pairs = (
-        tiles.applyInArrow(_tile_sums, _TILE_SCHEMA)
-        .groupBy("product_a", "product_b")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("shared_minutes", *_SUMS)),
-            (_varies("constant_a") & _varies("constant_b")).alias("both_vary"),
-        )
+        .repartition(blocks * (blocks + 1) // 2, *_BLOCKS)
+        .sortWithinPartitions(*_BLOCKS, "share")
     )
     correlation = F.try_divide(
         _comoment("products", "sum_a", "sum_b"),
         F.sqrt(_comoment("squares_a", "sum_a", "sum_a") * _comoment("squares_b", "sum_b", "sum_b")),
     )
-    correlation = F.when(F.col("both_vary"), F.nanvl(correlation, F.lit(None)))
-    return pairs.select(
-        "product_a", "product_b", "shared_minutes", correlation.alias("correlation")
+    both_vary = F.expr("lower_a < upper_a AND lower_b < upper_b")
+    return tiles.mapInArrow(_pair_sums, _SCHEMA).select(
+        *_PAIR,
+        F.col("shared_minutes").cast("bigint"),
+        F.when(both_vary, F.nanvl(correlation, F.lit(None))).alias("correlation"),
     )
 
 
@@ -82,9 +89,15 @@ def _comoment(products: str, left_sum: str, right_sum: str) -> Column:
     return F.col(products) - F.col(left_sum) * F.col(right_sum) / F.col("shared_minutes")
 
 
-def _varies(constant: str) -> Column:
-    """Whether a side varies within some tile, or from one tile to another."""
-    return F.bool_or(F.col(constant).isNull()) | (F.min(constant) != F.max(constant))
+def _pair_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tiles = whole_groups(batches, *_BLOCKS, "share")
+    for _, own in groupby(tiles, lambda tile: [tile[name][0] for name in _BLOCKS]):
+        yield from reduce(_combined, map(_tile_sums, map(pa.table, own))).to_batches()
+
+
+def _combined(one: pa.Table, other: pa.Table) -> pa.Table:
+    pairs = pa.concat_tables([one, other]).group_by(_PAIR, use_threads=False)
+    return pairs.aggregate(list(_FIGURES.items())).rename_columns(one.column_names)
 
 
 class _Block(NamedTuple):
@@ -115,8 +128,8 @@ def _block(rows: pa.Table, minutes: int) -> _Block:
 def _side_sums(own: _Block, other: _Block, shared: np.ndarray) -> np.ndarray:
     """Per pair, the sum and the sum of squares of the own returns over the shared minutes.
 
-    The third layer is their one value if they are all equal, else NaN. The variance of the labels
-    tells that exactly, where the variance of the returns would be rounding noise.
+    Two more layers bound them: by their one value if they are all equal, else by infinities. The
+    variance of the labels tells that exactly, where that of the returns would be rounding noise.
     """
     sums, squares, label_sums, label_squares = (
         matrix.T @ other.present
@@ -125,7 +138,8 @@ def _side_sums(own: _Block, other: _Block, shared: np.ndarray) -> np.ndarray:
     label = (label_sums // np.maximum(shared, 1)).astype(np.int64)
     is_constant = (label * shared == label_sums) & (label * label_sums == label_squares)
     value = np.take_along_axis(own.returns.T, label, axis=1)
-    return np.stack([sums, squares, np.where(is_constant, value, np.nan)])
+    bounds = (np.where(is_constant, value, beyond) for beyond in (-np.inf, np.inf))
+    return np.stack([sums, squares, *bounds])
 
 
 def _tile_sums(tile: pa.Table) -> pa.Table:
@@ -145,17 +159,17 @@ def _tile_sums(tile: pa.Table) -> pa.Table:
     left_sums = _side_sums(left, right, shared)
     right_sums = left_sums if low == high else _side_sums(right, left, shared.T)
     sides = zip(
-        ("product", "sum", "squares", "constant"),
+        ("product", "sum", "squares", "lower", "upper"),
         (left.products[rows], *left_sums[:, rows, columns]),
         (right.products[columns], *right_sums[:, columns, rows]),
     )
     sums = {
-        "shared_minutes": shared[rows, columns].astype(np.int64),
+        "shared_minutes": shared[rows, columns],
         "products": (left.returns.T @ right.returns)[rows, columns],
     }
     in_order = left_first[rows, columns]
     for name, of_left, of_right in sides:
         kind = pa.string() if name == "product" else pa.float64()
-        sums[f"{name}_a"] = pa.array(np.where(in_order, of_left, of_right), kind, from_pandas=True)
-        sums[f"{name}_b"] = pa.array(np.where(in_order, of_right, of_left), kind, from_pandas=True)
-    return pa.table(sums)
+        sums[f"{name}_a"] = pa.array(np.where(in_order, of_left, of_right), kind)
+        sums[f"{name}_b"] = pa.array(np.where(in_order, of_right, of_left), kind)
+    return pa.table(sums).select([*_PAIR, *_FIGURES])

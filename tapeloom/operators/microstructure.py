@@ -1,5 +1,13 @@
 """What single trades say about a market: bad prices, who drove them, and where volume lay."""
 
+from dataclasses import replace
+from decimal import Decimal
+from fractions import Fraction
+from statistics import median
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +15,8 @@ from tapeloom.functions.clock import interval_start, seconds_between
 from tapeloom.functions.text import trim
 from tapeloom.market import INSTRUMENT_DAY, PRODUCT_DAY
 from tapeloom.operators.as_of import as_of_join_by_period
-from tapeloom.operators.series import IS_OWN, PLACE, SEGMENT, Series
+from tapeloom.operators.recurrence import with_recurrence
+from tapeloom.operators.series import IS_OWN, PLACE, Series, map_segments
 from tapeloom.sources.tape import (
     TRADE_ORDER,
     delivered_trades,
@@ -16,6 +25,7 @@ from tapeloom.sources.tape import (
     tick_fault,
     typed_lines,
 )
+from tapeloom.workspace import checkpoint
 
 MIN_NEIGHBOURS = 3
 
@@ -31,84 +41,86 @@ def spikes(trades: DataFrame, reach: int, seconds: int, percent: int) -> DataFra
     Neighbours are the up to ``reach`` trades on each side, in the same instrument and day, that
     are at most ``seconds`` away. A trade with fewer than three of them is never flagged.
     """
+    # Tests on doubles only rule trades out, and leave slack for their rounding.
+    least_share = 0.99 * percent / 100
+
+    def rough_trades(segment: pa.RecordBatch) -> pa.RecordBatch:
+        """Where prices stay close for twice the reach, a trade is no spike and next to none."""
+        prices = np.pad(segment["price"].to_numpy(), 2 * reach)
+        around = sliding_window_view(prices, len(segment))
+        return segment.filter(around.max(axis=0) > around.min(axis=0) * (1 + least_share))
+
+    @F.arrow_udf("double")
+    def median_if_spike(prices: pa.Array, neighbours: pa.Array) -> pa.Array:
+        medians = []
+        for texts in zip(prices.to_pylist(), neighbours.to_pylist()):
+            price, *near = (Fraction(Decimal(text)) for text in (texts[0], *texts[1]))
+            middle = median(near or [price])
+            medians.append(float(middle) if abs(price - middle) * 100 > middle * percent else None)
+        return pa.array(medians, pa.float64())
+
     series = Series.cut(trades, INSTRUMENT_DAY, TRADE_ORDER)
-    in_order = series.within_segment()
-    # Where prices stay close for twice the reach, a trade is no spike and no neighbour of one.
-    # That test, with slack for its doubles, spares nearly all trades the lists and the decimals.
-    wide = in_order.rowsBetween(-2 * reach, 2 * reach)
-    is_rough = F.max("price").over(wide) > F.min("price").over(wide) * (1 + 0.99 * percent / 100)
-    quote = F.struct(PLACE, "tick_time", "exact_price")
+    rough = replace(series, rows=map_segments(series.rows, rough_trades, series.rows.schema))
+    quote = F.struct("price", "exact_price", PLACE, "tick_time")
     near = F.filter(
-        F.collect_list(quote).over(in_order.rangeBetween(-reach, reach)),
+        F.collect_list(quote).over(rough.within_segment().rangeBetween(-reach, reach)),
         lambda other: (other[PLACE] != F.col(PLACE))
         & (F.abs(seconds_between("tick_time", other["tick_time"])) <= seconds),
     )
-    twice_median = F.expr("get(near, size(near) div 2) + get(near, (size(near) - 1) div 2)")
-    is_spike = F.abs(F.col("exact_price") * 2 - twice_median) * 100 > twice_median * percent
+    middle = F.expr("get(near.price, size(near) div 2) + get(near.price, (size(near) - 1) div 2)") / 2
+    is_suspect = F.abs(F.col("price") - middle) > middle * least_share
     return (
-        series.with_overlap(reach, reach)
-        .withColumn("is_rough", is_rough)
-        .where("is_rough")
-        .withColumn("near", F.sort_array(near["exact_price"]))
-        .where(F.col(IS_OWN) & (F.size("near") >= MIN_NEIGHBOURS) & is_spike)
+        rough.with_overlap(reach, reach)
+        .withColumn("near", F.sort_array(near))
+        .where(F.col(IS_OWN) & (F.size("near") >= MIN_NEIGHBOURS) & is_suspect)
         .select(
             "tick_id",
             *INSTRUMENT_DAY,
             "tick_time",
             "price",
-            (twice_median.cast("double") / 2).alias("median_price"),
+            median_if_spike("exact_price", "near.exact_price").alias("median_price"),
             F.size("near").alias("neighbours"),
         )
+        .dropna(subset="median_price")
     )
 
 
-def order_flow(trades: DataFrame) -> DataFrame:
-    """Each instrument's daily volume, split by the tick rule.
-
-    A trade is a buy after a rise and a sell after a fall; at an unchanged price it keeps the side
-    of the trade before. Trades before the day's first change have no side.
+class TickRule:
+    """Gives a trade the ``side`` 1 after a rise, -1 after a fall, else that of the trade before.
 
-    The rule is applied twice: to the trades of each segment, and then to the segments, which
-    gives a side to the unchanged prices that a segment begins with.
+    Before the first change of price it is 0. The state is the last price and side.
     """
-    rows = trades.select(*INSTRUMENT_DAY, *TRADE_ORDER, "price", "volume")
-    series = Series.cut(rows, INSTRUMENT_DAY, TRADE_ORDER)
-    within, across = series.within_segment(), series.across_segments()
-    pieces = (
-        series.rows.withColumn("move", _move(F.lag("price").over(within), F.col("price")))
-        .withColumn("side", F.last("move", ignorenulls=True).over(within.rowsBetween(*_SO_FAR)))
-        .groupBy(SEGMENT, *INSTRUMENT_DAY)
-        .agg(
-            F.min_by("price", PLACE).alias("first_price"),
-            F.max_by("price", PLACE).alias("last_price"),
-            F.max_by("side", PLACE).alias("last_side"),
-            _volume_of_side(1).alias("buy_volume"),
-            _volume_of_side(-1).alias("sell_volume"),
-            _volume_of_side(None).alias("volume"),
-        )
-    )
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    side_before = F.last(F.coalesce("last_side", "move"), ignorenulls=True).over(earlier)
-    buys, sells = F.col("buy_volume"), F.col("sell_volume")
-    return (
-        pieces.withColumn("move", _move(F.lag("last_price").over(across), F.col("first_price")))
-        .withColumn("side", F.coalesce("move", side_before))
-        .groupBy(*INSTRUMENT_DAY)
-        .agg(
-            (F.sum(buys) + _volume_of_side(1)).alias("buy_volume"),
-            (F.sum(sells) + _volume_of_side(-1)).alias("sell_volume"),
-            _volume_of_side(None).alias("unsigned_volume"),
-        )
-        .withColumn("imbalance", F.try_divide(buys - sells, buys + sells))
-    )
 
+    output = pa.schema({"side": pa.int8()})
+
+    def read(self, column: pa.Array) -> np.ndarray:
+        return column.to_numpy()
+
+    def run(self, state: list | None, values: np.ndarray) -> tuple[list[np.ndarray], list]:
+        price, side = state or (values[0], 0)
+        moves = np.append(side, np.sign(np.diff(values, prepend=price))).astype(np.int8)
+        sides = moves[np.maximum.accumulate(np.arange(len(moves)) * (moves != 0))][1:]
+        return [sides], [values.item(-1), sides.item(-1)]
 
-def _move(before: Column, price: Column) -> Column:
-    return F.when(price > before, 1).when(price < before, -1)
+    def summarise(self, values: np.ndarray) -> list:
+        return [values.item(0), *self.run(None, values)[1]]
 
+    def skip(self, state: list | None, summary: list) -> list:
+        first_price, last_price, own_side = summary
+        return [last_price, own_side or self.run(state, np.array([first_price]))[1][1]]
 
-def _volume_of_side(side: int | None) -> Column:
-    return F.sum(F.when(F.col("side").eqNullSafe(side), F.col("volume")).otherwise(0))
+
+def order_flow(trades: DataFrame) -> DataFrame:
+    """Each instrument's daily volume, split by the :class:`TickRule`, which starts anew each day."""
+    rows = trades.select(*INSTRUMENT_DAY, *TRADE_ORDER, "price", "volume")
+    sided = with_recurrence(Series.cut(rows, INSTRUMENT_DAY, TRADE_ORDER), "price", TickRule())
+    volumes = (
+        F.sum(F.when(F.col("side") == side, F.col("volume")).otherwise(0)).alias(f"{name}_volume")
+        for name, side in {"buy": 1, "sell": -1, "unsigned": 0}.items()
+    )
+    buys, sells = F.col("buy_volume"), F.col("sell_volume")
+    days = sided.groupBy(*INSTRUMENT_DAY).agg(*volumes)
+    return days.withColumn("imbalance", F.try_divide(buys - sells, buys + sells))
 
 
 def volume_by_price(trades: DataFrame) -> DataFrame:
@@ -155,7 +167,8 @@ def spreads_with_legs(ticks: DataFrame) -> DataFrame:
     """
     second = [*INSTRUMENT_DAY, "tick_time"]
     has_two_legs = F.size(F.split("expiry", "/")) == 2
-    spreads = typed_lines(ticks.where(is_spread())).where(F.isnull(tick_fault()) & has_two_legs)
+    valid = typed_lines(ticks.where(is_spread())).where(F.isnull(tick_fault()) & has_two_legs)
+    spreads = checkpoint(once_each(valid.select("tick_id", *second, "price")))
     # Copies cannot change which trade is last, so they need not be removed.
     last_price = F.max_by("price", "tick_id").alias("leg_price")
     last_prices = delivered_trades(ticks).groupBy(second).agg(last_price)
@@ -177,7 +190,7 @@ def spreads_with_legs(ticks: DataFrame) -> DataFrame:
         # Spark splits a crowded second in the join only if this side has a shuffle of its own.
         .hint("rebalance")
     )
-    return once_each(spreads).join(leg_prices, second, "left").select(
+    return spreads.join(leg_prices, second, "left").select(
         "tick_id",
         *second,
         F.col("price").alias("spread_price"),

@@ -6,22 +6,28 @@ records, up to the range that would close any such bar.
 """
 
 from dataclasses import dataclass
+from decimal import Decimal
 from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+# Prices are counted in these parts of a point. A finer one is held as a fraction.
+_PARTS = 10_000
+
+_Exact = int | Fraction
+
 # Level k holds the highs and the lows of the aligned blocks of 2**k prices.
-_Extremes = list[tuple[list[int], list[int]]]
+_Extremes = list[tuple[np.ndarray, np.ndarray]]
 
 
 class _OpenBar(NamedTuple):
-    """A bar under way: the range that will close it, and its extremes so far."""
+    """A bar under way."""
 
-    limit: int
-    high: int
-    low: int
+    open: _Exact
+    high: _Exact
+    low: _Exact
 
 
 class _Progress(NamedTuple):
@@ -38,12 +44,12 @@ class _Summary(NamedTuple):
     """
 
     afresh: _Progress
-    records: list[tuple[int, int, _Progress]]
+    records: list[tuple[_Exact, _Exact, _Progress]]
 
 
 @dataclass(frozen=True)
 class RangeRule:
-    """Closes a bar once its range is ``share`` of its open, comparing prices as whole numbers."""
+    """Closes a bar once its range is ``share`` of its open, comparing prices exactly."""
 
     share: Fraction
     output = pa.schema({"bar_no": pa.int64(), "closes_bar": pa.bool_()})
@@ -54,32 +60,30 @@ class RangeRule:
 
     def read(self, column: pa.Array) -> np.ndarray:
         levels = column.dictionary_encode()
-        unit = 10**column.type.scale
-        ratios = (price.as_integer_ratio() for price in levels.dictionary.to_pylist())
-        scaled = np.array([top * unit // bottom for top, bottom in ratios], dtype=object)
-        return scaled[levels.indices.to_numpy()]
+        parts = [Fraction(Decimal(text)) * _PARTS for text in levels.dictionary.to_pylist()]
+        exact = [int(price) if price.is_integer() else price for price in parts]
+        fits = all(price.is_integer() and price < 2**63 for price in exact)
+        return np.array(exact, np.int64 if fits else object)[levels.indices.to_numpy()]
 
     def run(
         self, state: _Progress | None, values: np.ndarray
     ) -> tuple[list[np.ndarray], _Progress]:
         closed, bar = state or _Progress()
-        prices, place, closes = values.tolist(), 0, np.zeros(len(values), bool)
-        extremes = _extremes(prices)
-        while place < len(prices):
-            place, bar = _follow(bar or self._opened_at(prices[place]), extremes, place)
+        extremes, place, closes = _extremes(values), 0, np.zeros(len(values), bool)
+        while place < len(values):
+            place, bar = self._follow(bar, extremes, place)
             closes[place - 1] = bar is None
         closed_so_far = closed + closes.cumsum()
         return [closed_so_far + ~closes, closes], _Progress(int(closed_so_far[-1]), bar)
 
     def summarise(self, values: np.ndarray) -> _Summary:
-        prices = values.tolist()
-        extremes, known = _extremes(prices), {len(prices): _Progress()}
+        extremes, known = _extremes(values), {len(values): _Progress()}
 
         def progress_from(start: int) -> _Progress:
             """Follow bar after bar to the end, or to a start that an earlier call came by."""
             closed_starts = []
             while start not in known:
-                end, bar = _follow(self._opened_at(prices[start]), extremes, start)
+                end, bar = self._follow(None, extremes, start)
                 if bar is None:
                     closed_starts.append(start)
                     start = end
@@ -91,14 +95,13 @@ class RangeRule:
             return progress
 
         # A bar that outlives the first price opened below that price / (1 - share).
-        widest_limit = prices[0] * self.share / (1 - self.share)
-        records, high, low = [], prices[0], prices[0]
-        for place, price in enumerate(prices):
-            if place == 0 or not low <= price <= high:
-                high, low = max(high, price), min(low, price)
-                records.append((high, low, progress_from(place + 1)))
-                if high - low >= widest_limit:
-                    break
+        widest_range = values.item(0) * self.share / (1 - self.share)
+        highs, lows, records = np.maximum.accumulate(values), np.minimum.accumulate(values), []
+        for place in np.flatnonzero(np.diff(highs - lows, prepend=-1)).tolist():
+            high, low = highs.item(place), lows.item(place)
+            records.append((high, low, progress_from(place + 1)))
+            if high - low >= widest_range:
+                break
         return _Summary(progress_from(0), records)
 
     def skip(self, state: _Progress | None, summary: _Summary) -> _Progress:
@@ -106,42 +109,41 @@ class RangeRule:
         (closed_afresh, last_bar), records = summary
         if bar is None:
             return _Progress(closed + closed_afresh, last_bar)
-        limit, high, low = bar
+        opened, high, low = bar
         for record_high, record_low, (closed_later, last_bar) in records:
             high, low = max(high, record_high), min(low, record_low)
-            if high - low >= limit:
+            if high - low >= opened * self.share:
                 return _Progress(closed + 1 + closed_later, last_bar)
-        return _Progress(closed, _OpenBar(limit, high, low))
-
-    def _opened_at(self, price: int) -> _OpenBar:
-        return _OpenBar(-(-price * self.share.numerator // self.share.denominator), price, price)
-
-
-def _extremes(prices: list[int]) -> _Extremes:
-    highs = lows = prices
-    levels = []
-    while highs:
-        levels.append((highs, lows))
-        highs, lows = list(map(max, highs[::2], highs[1::2])), list(map(min, lows[::2], lows[1::2]))
+        return _Progress(closed, _OpenBar(opened, high, low))
+
+    def _follow(
+        self, bar: _OpenBar | None, extremes: _Extremes, place: int
+    ) -> tuple[int, _OpenBar | None]:
+        """Follow a bar, or a new one, from ``place``: the place after it, and the bar if still open.
+
+        Taking in whole blocks that cannot close it makes the cost logarithmic in the bar's length.
+        """
+        prices, level = extremes[0][0], 0
+        opened, high, low = bar or [prices.item(place)] * 3
+        limit, scale = opened * self.share.numerator, self.share.denominator
+        while place < len(prices):
+            while place + 2**level > len(prices):
+                level -= 1
+            (highs, lows), block = extremes[level], place >> level
+            new_high, new_low = max(high, highs.item(block)), min(low, lows.item(block))
+            if (new_high - new_low) * scale < limit:
+                high, low, place = new_high, new_low, place + 2**level
+                level += block % 2
+            elif level:
+                level -= 1
+            else:
+                return place + 1, None
+        return len(prices), _OpenBar(opened, high, low)
+
+
+def _extremes(prices: np.ndarray) -> _Extremes:
+    levels = [(prices, prices)]
+    while len(levels[-1][0]) > 1:
+        highs, lows = levels[-1]
+        levels.append((np.maximum(highs[:-1:2], highs[1::2]), np.minimum(lows[:-1:2], lows[1::2])))
     return levels
-
-
-def _follow(bar: _OpenBar, extremes: _Extremes, place: int) -> tuple[int, _OpenBar | None]:
-    """Follow a bar from ``place`` on: the place after it, and the bar if it is still open.
-
-    Taking in whole blocks that cannot close it makes the cost logarithmic in the bar's length.
-    """
-    (limit, high, low), count, level = bar, len(extremes[0][0]), 0
-    while place < count:
-        while place + 2**level > count:
-            level -= 1
-        (highs, lows), block = extremes[level], place >> level
-        new_high, new_low = max(high, highs[block]), min(low, lows[block])
-        if new_high - new_low < limit:
-            high, low, place = new_high, new_low, place + 2**level
-            level += block % 2
-        elif level:
-            level -= 1
-        else:
-            return place + 1, None
-    return count, _OpenBar(limit, high, low)

@@ -6,27 +6,25 @@ a series are chained into those states, and then all segments run in parallel.
 """
 
 import json
-from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise
+from fractions import Fraction
 from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tapeloom.operators.series import PLACE, SEGMENT, Series
+from tapeloom.operators.series import PLACE, SEGMENT, Series, map_segments
+from tapeloom.operators.sorted_rows import stretches
 
 
 class Recurrence(Protocol):
     """A rule from one column of a series to new columns.
 
     A series starts in the state None. States and summaries travel between tasks as JSON, so they
-    are made of numbers, None and sequences.
+    are made of numbers, fractions, None and sequences.
     """
 
     output: pa.Schema
@@ -46,61 +44,52 @@ class Recurrence(Protocol):
 
 def with_recurrence(series: Series, column: str, rule: Recurrence) -> DataFrame:
     """Add the output columns of ``rule``, run along every series over ``column``."""
-    states = F.broadcast(_states_at_cuts(series, column, rule))
-    rows = series.rows.join(states, PLACE, "left").sortWithinPartitions(PLACE)
+    keys = series.keys
+
+    def run(segment: pa.RecordBatch) -> pa.RecordBatch:
+        values, handed_over = rule.read(segment[column]), _from_json(segment["state"][0].as_py())
+        outputs = [
+            rule.run(None if own.start else handed_over, values[own])[0]
+            for own in stretches(segment, keys)
+        ]
+        for field, parts in zip(rule.output, zip(*outputs)):
+            segment = segment.append_column(field, pa.array(np.concatenate(parts), field.type))
+        return segment.drop_columns("state")
+
+    rows = series.rows.join(F.broadcast(_states_at_cuts(series, column, rule)), PLACE, "left")
     schema = StructType([*rows.drop("state").schema, *from_arrow_schema(rule.output)])
-    return rows.mapInArrow(partial(_run_partition, series.keys, column, rule), schema)
+    return map_segments(rows, run, schema)
 
 
 def _states_at_cuts(series: Series, column: str, rule: Recurrence) -> DataFrame:
     """The state at each place where a series goes on in a new segment: at most one per segment."""
-    piece = [*series.keys, SEGMENT]
-    resumes_at = F.lead(F.min(PLACE)).over(series.across_segments()).alias("resumes_at")
-    cuts = series.rows.groupBy(piece).agg(resumes_at).dropna(subset="resumes_at")
-    located = [*series.keys, "resumes_at"]
-
-    def summarise(rows: pa.Table) -> pa.Table:
-        summary = rule.summarise(rule.read(rows.sort_by(PLACE)[column].combine_chunks()))
-        first_row = rows.select(located).slice(0, 1)
-        return first_row.append_column("summary", [[json.dumps(summary)]])
-
-    def chain(summaries: pa.Table) -> pa.Table:
-        summaries, state, states = summaries.sort_by("resumes_at"), None, []
-        for summary in summaries["summary"].to_pylist():
-            state = rule.skip(state, json.loads(summary))
-            states.append(json.dumps(state))
-        return pa.table({PLACE: summaries["resumes_at"], "state": states})
-
-    return (
-        series.rows.join(F.broadcast(cuts), piece)
-        .select(*located, PLACE, column)
-        .groupBy("resumes_at")
-        .applyInArrow(summarise, cuts.select(located).schema.toNullable().add("summary", "string"))
-        .groupBy(*series.keys)
-        .applyInArrow(chain, f"{PLACE} bigint, state string")
-    )
-
-
-def _run_partition(
-    keys: tuple[str, ...], column: str, rule: Recurrence, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Run the rule over a sorted partition, holding one batch at a time."""
-    state = last_key = None
-    for batch in batches:
-        values, handed_over = rule.read(batch[column]), batch["state"]
-        starts = handed_over.is_valid().to_numpy(zero_copy_only=False, writable=True)
-        starts[0] |= [batch[name][0] for name in keys] != last_key
-        for name in keys:
-            starts[1:] |= np.asarray(pc.not_equal(batch[name][1:], batch[name][:-1]))
-        stretches = []
-        for start, end in pairwise([0, *(np.flatnonzero(starts[1:]) + 1), len(batch)]):
-            if starts[start]:
-                saved = handed_over[start].as_py()
-                state = saved and json.loads(saved)
-            outputs, state = rule.run(state, values[start:end])
-            stretches.append(outputs)
-        last_key = [batch[name][-1] for name in keys]
-        batch = batch.drop_columns("state")
-        for field, parts in zip(rule.output, zip(*stretches)):
-            batch = batch.append_column(field, pa.array(np.concatenate(parts), field.type))
-        yield batch
+    keys, located = series.keys, [*series.keys, PLACE]
+
+    def ends(segment: pa.RecordBatch) -> pa.RecordBatch:
+        """Only a segment's first series can have begun earlier, and only its last can go on."""
+        last = stretches(segment, keys)[-1]
+        summaries = {0: None, last.start: _to_json(rule.summarise(rule.read(segment[column][last])))}
+        starts = segment.select(located).take(list(summaries))
+        return starts.append_column("summary", pa.array(summaries.values()))
+
+    def chain(pieces: pa.Table) -> pa.Table:
+        pieces, state, states = pieces.sort_by(PLACE), None, []
+        for summary in pieces["summary"].to_pylist()[:-1]:
+            state = rule.skip(state, _from_json(summary))
+            states.append(_to_json(state))
+        return pa.table({PLACE: pieces[PLACE][1:], "state": pa.array(states, pa.string())})
+
+    rows = series.rows.select(*located, SEGMENT, column)
+    pieces = map_segments(rows, ends, rows.select(*located, F.lit("").alias("summary")).schema)
+    return pieces.groupBy(*keys).applyInArrow(chain, f"{PLACE} bigint, state string")
+
+
+def _to_json(value: Any) -> str:
+    return json.dumps(value, default=lambda part: {"ratio": list(map(hex, part.as_integer_ratio()))})
+
+
+def _from_json(text: str | None) -> Any:
+    def fraction(fields: dict) -> Fraction:
+        return Fraction(*(int(digits, 16) for digits in fields["ratio"]))
+
+    return text and json.loads(text, object_hook=fraction)

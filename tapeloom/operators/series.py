@@ -6,14 +6,16 @@ size, however the trades crowd into one instrument, day or second. Each segment
 by itself, and learns what came before it from a small summary of the earlier ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tapeloom.operators.sorted_rows import whole_groups
 from tapeloom.workspace import checkpoint
 
 # Both rise along a series. Places are unique, and consecutive within a segment.
@@ -113,6 +115,20 @@ class Series:
         return copies.withColumn(IS_OWN, F.col(SEGMENT) == own)
 
 
+def map_segments(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType
+) -> DataFrame:
+    """Apply a function to each segment of :attr:`Series.rows`, or of a projection of them.
+
+    The rows lie in order already, so unlike a window this takes neither a shuffle nor a sort.
+    """
+
+    def each_segment(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(function, whole_groups(batches, SEGMENT))
+
+    return rows.mapInArrow(each_segment, schema.toNullable())
+
+
 def with_row_ids(rows: DataFrame, order: Sequence[str], name: str, after: int) -> DataFrame:
     """Give the rows the consecutive ids that follow ``after``, without sorting them in one task."""
     numbered = Series.cut(rows, (), order).with_dense_places()

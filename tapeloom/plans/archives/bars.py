@@ -16,7 +16,7 @@ from tapeloom.operators.archive_bars import (
     product_lines,
 )
 from tapeloom.operators.bars import summarise, with_prices
-from tapeloom.sinks.bar_files import bar_line, write_bar_files
+from tapeloom.sinks.bar_files import write_bar_files
 from tapeloom.sinks.tables import distinct_days, write_quarantine, write_table
 from tapeloom.sources.archives import (
     CSV_FEED,
@@ -39,7 +39,7 @@ def tick_archive_bars(
     """
     archives = read_archives(spark, data_dir, CSV_FEED)
     bars, _ = publish_bar_files(archives, output_folder(spark, out_dir), product)
-    return bars.withColumn("bar_line", bar_line())
+    return bars
 
 
 def publish_bar_files(

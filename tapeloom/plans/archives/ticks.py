@@ -7,19 +7,21 @@ from tapeloom.functions.clock import Day, parse_day
 from tapeloom.market import MAIN_FUTURE_CODE
 from tapeloom.operators.archive_bars import FILE_ORDER, product_lines
 from tapeloom.operators.front_month import of_least_expiry
+from tapeloom.operators.membership import with_maybe_among
 from tapeloom.sinks.csv_files import write_csv
 from tapeloom.sinks.store import Store
 from tapeloom.sinks.tables import distinct_days, write_quarantine
 from tapeloom.sources.archives import (
     CSV_FEED,
+    REJECT_COLUMNS,
     RPT_FEED,
-    archive_lines,
     archive_rejects,
     inventory,
+    lines_and_failures,
     open_archives,
     read_archives,
 )
-from tapeloom.sources.tables import read_table
+from tapeloom.sources.tables import over_all_cores, read_table, scan_table
 from tapeloom.sources.tape import stored_tick_columns, tick_fault, typed_lines
 from tapeloom.workspace import cached, checkpoint, output_folder, run_folder, side_by_side
 
@@ -41,34 +43,42 @@ def load_tick_archives(
     """
     out_dir = output_folder(spark, out_dir)
     table = Store(spark, f"{out_dir}/ticks", "file_day")
-    archives = read_archives(spark, data_dir, CSV_FEED, RPT_FEED)
+    archives = scan_table(spark, data_dir, "tick_archives")
+    archives = archives.where(F.col("feed").isin(CSV_FEED, RPT_FEED))
     if day is not None:
         archives = archives.where(F.col("file_day") == parse_day(day))
-    opened = checkpoint(inventory(open_archives(archives, containing=None)))
-    counted = (
-        opened.where(F.col("outcome") == "ok")
-        .groupBy("file_path")
-        .agg(F.max("archive_id").alias("archive_id"))
-    )
-    # Choosing the archives before their lines exist means that only zipped bytes are ever joined.
-    blocks = open_archives(archives.join(counted, "archive_id", "semi"))
     is_valid = F.isnull("reason")
     lines = (
-        typed_lines(archive_lines(blocks))
-        .withColumn("reason", tick_fault())
+        typed_lines(lines_and_failures(open_archives(_without_superseded(archives))))
+        .withColumn("reason", F.coalesce("failure", tick_fault()))
         .withColumn("line", F.when(~is_valid, F.col("line")))
         .select(*FILE_ORDER, "feed", *stored_tick_columns(), "reason", "line")
     )
     ticks = lines.where(is_valid).drop("reason", "line")
-    rejects = archive_rejects(opened, lines.where(~is_valid))
+    rejects = lines.where(~is_valid).select(*REJECT_COLUMNS)
     side_by_side(
-        lambda: table.replace(ticks, distinct_days(opened, "file_day")),
+        lambda: table.replace(ticks, distinct_days(archives, "file_day")),
         lambda: write_quarantine(rejects, run_folder(spark, out_dir)),
         sharing=[lines],
     )
     return table.read()
 
 
+def _without_superseded(archives: DataFrame) -> DataFrame:
+    """Leave out the readable archives whose file has a later readable fetch.
+
+    Only files that were fetched more than once are opened for that, and only they are joined.
+    """
+    refetched = archives.groupBy("file_path").count().where(F.col("count") > 1)
+    flagged = with_maybe_among(over_all_cores(archives), refetched, "file_path", "is_refetched")
+    rivals = flagged.where("is_refetched")
+    readable = inventory(open_archives(rivals, containing=None)).where(F.col("outcome") == "ok")
+    readable = checkpoint(readable.select("file_path", "archive_id"))
+    last = readable.groupBy("file_path").agg(F.max("archive_id").alias("archive_id"))
+    kept = rivals.join(readable.join(last, "archive_id", "anti"), "archive_id", "anti")
+    return flagged.where("NOT is_refetched").unionByName(kept)
+
+
 def front_month_tick_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, product: str = MAIN_FUTURE_CODE
 ) -> DataFrame:

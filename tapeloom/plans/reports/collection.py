@@ -94,7 +94,8 @@ def feed_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def html_table_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract every table of every page with status 200 as a grid, to explore a new layout.
 
-    Writes ``table_rows``, and to ``skipped_pages`` those with another status or no table row.
+    Writes ``table_rows``, and to ``skipped_pages`` those with another status, with spans too large
+    to hold, or with no table row.
     """
     run_dir = run_folder(spark, out_dir)
     is_ok = F.col("http_status") == 200
@@ -104,7 +105,9 @@ def html_table_rows(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "http_status",
         table_grids(F.when(is_ok, F.col("body"))).alias("tables"),
     )
-    reason = first_failure(bad_status=is_ok, no_table=F.size(F.flatten("tables")) > 0)
+    reason = first_failure(
+        bad_status=is_ok, too_large=F.isnotnull("tables"), no_table=F.size(F.flatten("tables")) > 0
+    )
     skipped = pages.withColumn("reason", reason).dropna(subset="reason").drop("tables")
     rows = (
         pages.select("payload_id", F.posexplode("tables").alias("table_index", "grid"))

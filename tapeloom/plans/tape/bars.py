@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.functions.clock import DAY_SESSION, date_text, interval_end, is_time_between
+from tapeloom.functions.numbers import two_decimals
 from tapeloom.market import INSTRUMENT_DAY, MAIN_FUTURE_CODE, PRODUCT_DAY
 from tapeloom.operators.activity_bars import bars_by_range, bars_by_volume
 from tapeloom.operators.bars import (
@@ -52,7 +53,9 @@ def bar_text_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A text has a line per minute, so its length does not grow with the amount of trading.
     """
-    bars = front_month_minute_bars(read_prices(spark, data_dir))
+    # Rounding keeps the order of prices, so it can come before the highs and lows are found.
+    rounded = read_prices(spark, data_dir).withColumn("price", two_decimals("exact_price"))
+    bars = front_month_minute_bars(rounded)
     lines = F.sort_array(F.collect_list(F.struct("bar_end", bar_line().alias("line"))))["line"]
     return bars.groupBy(*PRODUCT_DAY).agg(
         F.concat(date_text("file_day", ""), F.lit(".txt")).alias("file_name"),

@@ -7,20 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.functions.clock import compact_date, date_text, time_text
-from tapeloom.functions.numbers import two_decimals
 from tapeloom.market import PRICES
 from tapeloom.sinks.files import Folder
 
 BAR_FILES = "bar_files"
 
 
-def bar_line() -> Column:
-    """The text line of a bar, dated by its end."""
-    return F.concat_ws(",", date_text("bar_end"), time_text("bar_end"), *map(two_decimals, PRICES))
+def bar_line(prices: Iterable[str] = PRICES) -> Column:
+    """The text line of a bar, dated by its end, from prices that have two decimals."""
+    return F.concat_ws(",", date_text("bar_end"), time_text("bar_end"), *prices)
 
 
 def write_bar_files(bars: DataFrame, out_dir: str, days: Iterable[dt.date] = ()) -> None:
-    """Write each ``file_day``'s bars in time order to ``<out_dir>/bar_files/<yyyyMMdd>.txt``.
+    """Write each ``file_day``'s ``bar_line`` by time to ``<out_dir>/bar_files/<yyyyMMdd>.txt``.
 
     A day's earlier file is replaced in one step, and other days are left alone. The files of those
     ``days`` that have no bars any more are emptied. One task writes a day: a line per minute.
@@ -32,7 +31,7 @@ def write_bar_files(bars: DataFrame, out_dir: str, days: Iterable[dt.date] = ())
         bars.withColumn("day", date_text("file_day", ""))
         .repartition(spark.sparkContext.defaultParallelism, "day")
         .sortWithinPartitions("day", "bar_end")
-        .select("day", bar_line().alias("line"))
+        .select("day", "bar_line")
     )
     with folder.draft() as draft:
         lines.write.partitionBy("day").option("maxRecordsPerFile", 0).text(draft, "none")

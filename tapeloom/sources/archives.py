@@ -1,10 +1,12 @@
 """Zipped tick history.
 
 Spark has no zip codec and no Big5 decoder, so a Python task opens each archive and numbers its
-lines. It streams the member in blocks, which bounds memory however long the member is.
+lines. It streams the member twice, which bounds memory however long the member is: once for its
+checksum and encoding, which only its last byte settles, and once for its lines.
 Splitting, typing and everything after that is done by Spark.
 """
 
+import codecs
 import io
 import lzma
 import zipfile
@@ -13,7 +15,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -32,6 +34,8 @@ ENCODINGS = {"utf-8": "utf-8-sig", "big5": "big5"}
 
 BLOCK_LINES = 50_000
 
+REJECT_COLUMNS = ("archive_id", "feed", "file_day", "line_no", "line", "reason")
+
 # What zipfile raises for cut, damaged, encrypted or exotically compressed archives.
 _ZIP_ERRORS = (
     zipfile.BadZipFile,
@@ -60,37 +64,31 @@ _BLOCK = pa.schema(
 )
 
 
-def _intact_zip(body: bytes) -> zipfile.ZipFile | None:
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(body))
-        for member in archive.infolist():
-            _read_through(archive.open(member))
-    except _ZIP_ERRORS:
-        return None
-    return archive
+def _checked_encoding(archive: zipfile.ZipFile, member: zipfile.ZipInfo | None) -> str | None:
+    """The member's encoding. Every member is read to its end, where a bad checksum raises."""
+    decoders = {name: codecs.getincrementaldecoder(name)() for name in ENCODINGS}
+    for entry in archive.infolist():
+        with archive.open(entry) as stream:
+            chunk = None
+            while chunk != b"":
+                chunk = stream.read(1 << 20)
+                if entry is member:
+                    decoders = {name: one for name, one in decoders.items() if _takes(one, chunk)}
+    return next(iter(decoders), None)
 
 
-def _read_through(stream: io.IOBase) -> None:
-    """Read a stream to its end, which is where a bad checksum or a cut character shows."""
-    with stream:
-        while stream.read(1 << 20):
-            pass
+def _takes(decoder: codecs.IncrementalDecoder, chunk: bytes) -> bool:
+    try:
+        decoder.decode(chunk, final=not chunk)
+    except UnicodeDecodeError:
+        return False
+    return True
 
 
 def _text(archive: zipfile.ZipFile, member: zipfile.ZipInfo, encoding: str) -> io.TextIOWrapper:
     return io.TextIOWrapper(archive.open(member), ENCODINGS[encoding], newline="\n")
 
 
-def _encoding(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> str | None:
-    for encoding in ENCODINGS:
-        try:
-            _read_through(_text(archive, member, encoding))
-        except UnicodeDecodeError:
-            continue
-        return encoding
-    return None
-
-
 def _field_places(feed: str, header: str) -> list[int | None] | None:
     """Where each of the line fields stands; None if the header lacks a required one."""
     if feed == RPT_FEED:
@@ -102,16 +100,20 @@ def _field_places(feed: str, header: str) -> list[int | None] | None:
 
 def _blocks(feed: str, body: bytes | None, containing: str | None) -> Iterator[dict]:
     """The blocks of one archive. The last one, and only that, tells the outcome."""
-    archive = None if body is None else _intact_zip(body)
-    if archive is None:
-        yield {"outcome": "unanswered" if body is None else "bad_zip"}
+    if body is None:
+        yield {"outcome": "unanswered"}
         return
     suffix = ".rpt" if feed == RPT_FEED else ".csv"
-    member = next((m for m in archive.infolist() if m.filename.lower().endswith(suffix)), None)
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(body))
+        member = next((m for m in archive.infolist() if m.filename.lower().endswith(suffix)), None)
+        encoding = _checked_encoding(archive, member)
+    except _ZIP_ERRORS:
+        yield {"outcome": "bad_zip"}
+        return
     if member is None:
         yield {"outcome": "no_member"}
         return
-    encoding = _encoding(archive, member)
     found = {"member_name": member.filename, "member_encoding": encoding}
     if encoding is None:
         yield {**found, "outcome": "bad_encoding"}
@@ -174,13 +176,23 @@ def inventory(blocks: DataFrame) -> DataFrame:
 
 def archive_lines(blocks: DataFrame) -> DataFrame:
     """One row per line of the readable archives, with its text and the fields of the raw tape."""
-    located = ["archive_id", "feed", "file_day"]
-    lines = blocks.select(*located, "field_places", F.inline("lines"))
+    return _split(blocks, F.inline("lines")).drop("outcome")
+
+
+def lines_and_failures(blocks: DataFrame) -> DataFrame:
+    """The :func:`archive_lines`, and a row without a line but with a ``failure`` for the others."""
+    rows = _split(blocks, F.inline_outer("lines"))
+    rows = rows.withColumn("failure", F.nullif("outcome", F.lit("ok"))).drop("outcome")
+    return rows.dropna(how="all", subset=["line_no", "failure"])
+
+
+def _split(blocks: DataFrame, lines: Column) -> DataFrame:
+    located = ["archive_id", "feed", "file_day", "outcome"]
     fields = (
         F.get("cells", F.get("field_places", place)).alias(name)
         for place, name in enumerate(LINE_FIELDS)
     )
-    cells = lines.withColumn("cells", F.split("line", ","))
+    cells = blocks.select(*located, "field_places", lines).withColumn("cells", F.split("line", ","))
     return cells.select(*located, "line_no", "line", *fields)
 
 
@@ -197,4 +209,4 @@ def archive_rejects(archives: DataFrame, bad_lines: DataFrame | None = None) ->
         F.lit(None).cast("string").alias("line"),
         F.col("outcome").alias("reason"),
     )
-    return rejects if bad_lines is None else rejects.union(bad_lines.select(rejects.columns))
+    return rejects if bad_lines is None else rejects.union(bad_lines.select(*REJECT_COLUMNS))

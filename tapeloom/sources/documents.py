@@ -4,6 +4,9 @@ An **envelope** is the stock exchange's table format: an object whose ``data`` i
 array of rows of cells, and whose ``fields`` names the cells.
 """
 
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,35 +14,63 @@ from tapeloom.sources.tables import is_answered
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ENVELOPE = "fields array<string>, data array<array<string>>"
-_STRING_OR_FLOAT = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9]++[.eE][0-9eE+-]++)'
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+# Everything from the last match on up to the next float outside a string, and that float.
+_UP_TO_FLOAT = (
+    rf'\G((?:[^"0-9-]++|"{_CHARACTERS}"|-?[0-9]++(?![.eE]))*+)(-?[0-9]++[.eE][0-9eE+-]++)'
+)
+# An arbitrary token that tells a quoted float from a string.
+_FLOAT_MARK = "float-5c1e0b7a93d44f26-"
+
+# What :func:`element_texts` puts in front of every key and string.
+STRING_MARK = "_"
 
 
 def single_json_value(text: Column) -> Column:
     """The text if it is exactly one JSON value, else null.
 
-    ``from_json`` stops after the first value and would accept anything behind it. As the first
-    of two array elements, the text has to be complete and to end where it should.
+    Spark's parsers stop after the first value and accept anything behind it. So the text is put
+    into an array: a further element is counted only if the text does not close that array itself.
     """
-    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, text)
+    alone, followed = (
+        F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in ("]", ",0]")
+    )
+    return F.when((alone == 1) & (followed == 2), text)
 
 
-def json_object(text: Column, schema: str) -> Column:
-    """The fields of ``schema`` from one well-formed JSON object; null where they do not fit."""
-    return F.from_json(single_json_value(text), schema, _STRICT)
+def element_texts(text: Column, *keys: str) -> Column:
+    """The JSON text of each element of the array that ``keys`` lead to in a well-formed object.
+
+    Every key and string in them begins with :data:`STRING_MARK`. Spark drops the quotes of a
+    string, and this keeps it from passing for the number or the object that it spells.
+    """
+    marked = F.regexp_replace(single_json_value(text), f'"({_CHARACTERS})"', f'"{STRING_MARK}$1"')
+    names = [STRING_MARK + key for key in keys]
+    schema = "".join(f"struct<{name}: " for name in names) + "array<string>" + ">" * len(names)
+    return reduce(getitem, names, F.from_json(marked, schema, _STRICT))
 
 
 def with_envelope(payloads: DataFrame) -> DataFrame:
     """Add ``fields`` and ``data``; ``data`` is null unless the answer is an envelope."""
     body = single_json_value(F.when(is_answered(), F.col("body")))
-    # Quoting bare floats keeps their digits: Spark would turn 12345678.9 into 1.23456789E7.
-    quoted = F.regexp_replace(body, _STRING_OR_FLOAT, '"$1$2"')
+    # Floats travel as marked strings to keep their digits: Spark would print 1.23456789E7.
+    quoted = F.regexp_replace(body, _UP_TO_FLOAT, f'$1"{_FLOAT_MARK}$2"')
     rows = F.col("envelope.data")
     is_table = (F.size(rows) > 0) & F.forall(rows, lambda row: row.isNotNull())
-    return (
-        payloads.withColumn("envelope", F.from_json(quoted, _ENVELOPE, _STRICT))
-        .withColumns({"fields": F.col("envelope.fields"), "data": F.when(is_table, rows)})
-        .drop("envelope")
-    )
+    table = {
+        "fields": _with_bare_floats(F.col("envelope.fields")),
+        "data": F.when(is_table, F.transform(rows, _with_bare_floats)),
+    }
+    parsed = payloads.withColumn("envelope", F.from_json(quoted, _ENVELOPE, _STRICT))
+    return parsed.withColumns(table).drop("envelope")
+
+
+def _with_bare_floats(cells: Column) -> Column:
+    def unmarked(cell: Column) -> Column:
+        bare = F.regexp_replace(cell, f'"?{_FLOAT_MARK}([^"]*)"?', "$1")
+        return F.when(cell.contains(_FLOAT_MARK), bare).otherwise(cell)
+
+    return F.transform(cells, unmarked)
 
 
 def widest_row() -> Column:

@@ -7,6 +7,7 @@ Choosing, checking and typing the cells is left to Spark.
 
 import re
 from collections.abc import Callable, Iterator
+from decimal import Decimal
 from html import unescape
 
 import pyarrow as pa
@@ -14,11 +15,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tapeloom.functions import ColumnOrName
+from tapeloom.functions import ColumnOrName, as_column
 from tapeloom.functions.text import WHITE_SPACE
 
-# The HTML standard reads a greater colspan as this one.
-MAX_COLSPAN = 1000
+# A page's grids are one value in one row, and a few bytes of spans can ask for any size. Pages
+# whose grids would take more than this are reported instead.
+MAX_GRID_BYTES = 256 * 2**20
+_BYTES_PER_CELL = 64
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
 # Text, then the markup that ends it: a comment, a script, a tag, a declaration or a cut-off tag.
@@ -32,7 +35,7 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*=\s*("[^"]*"|'[^']*'|\S*)""")
-_SPAN = re.compile(r"""["']?\s*\+?0*([1-9][0-9]{0,8})""")
+_SPAN = re.compile(r"""["']?\s*\+?0*([1-9][0-9]*)""")
 _WHITE_SPACE_RUN = re.compile(f"[{WHITE_SPACE}]+")
 
 _ROW_ENDS = {"/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot", "caption"}
@@ -41,6 +44,7 @@ _CELL_ENDS = {"td", "/td", "th", "/th", "tr", "/table", *_ROW_ENDS}
 # A cell as written: whether it is a th, its text and its attributes.
 _Cell = tuple[bool, str | None, str]
 _Table = list[list[_Cell]]
+_Grid = list[tuple[bool, list[str | None]]]
 
 _GRID = pa.list_(pa.struct({"is_header": pa.bool_(), "cells": pa.list_(pa.string())}))
 _WRITTEN_TABLE = pa.list_(pa.list_(pa.struct({"is_header": pa.bool_(), "text": pa.string()})))
@@ -86,12 +90,15 @@ def _spans(attributes: str) -> tuple[int, int]:
     """A cell's rowspan and colspan; 1 where the attribute is absent or no positive number."""
     values = dict(reversed(_ATTRIBUTE.findall(attributes.lower())))
     found = (_SPAN.match(values.get(name, "")) for name in ("rowspan", "colspan"))
-    rows, columns = (int(span[1]) if span else 1 for span in found)
-    return rows, min(columns, MAX_COLSPAN)
+    rows, columns = (int(Decimal(span[1])) if span else 1 for span in found)
+    return rows, columns
 
 
-def _grid(table: _Table) -> list[tuple[bool, list[str | None]]]:
-    """Repeat each cell over its spans and fill short rows up with None."""
+def _grid(table: _Table, max_width: int) -> _Grid | None:
+    """Repeat each cell over its spans and fill short rows up with None.
+
+    A table that is wider than ``max_width`` gives None, before the span in question is expanded.
+    """
     slots = [{} for _ in table]
     for row_no, row in enumerate(table):
         own, column = slots[row_no], 0
@@ -99,8 +106,10 @@ def _grid(table: _Table) -> list[tuple[bool, list[str | None]]]:
             while column in own:
                 column += 1
             own[column] = text
-            if attributes:
-                rows, columns = _spans(attributes)
+            rows, columns = _spans(attributes) if attributes else (1, 1)
+            if column + columns > max_width:
+                return None
+            if rows * columns > 1:
                 for covered in slots[row_no : row_no + rows]:
                     for place in range(column, column + columns):
                         covered.setdefault(place, text)
@@ -111,25 +120,41 @@ def _grid(table: _Table) -> list[tuple[bool, list[str | None]]]:
     ]
 
 
-def _per_page(read: Callable[[str], list], result: pa.DataType, page: ColumnOrName) -> Column:
+def _all_grids(page: str) -> list[_Grid] | None:
+    grids, room = [], MAX_GRID_BYTES
+    for table in _tables(page):
+        grid = _grid(table, room // _BYTES_PER_CELL // max(1, len(table)))
+        room -= sum(_BYTES_PER_CELL + len(text or "") for _, cells in grid or () for text in cells)
+        if grid is None or room < 0:
+            return None
+        grids.append(grid)
+    return grids
+
+
+def _per_page(
+    read: Callable[[str], list | None], result: pa.DataType, page: ColumnOrName
+) -> Column:
     @F.arrow_udf(from_arrow_type(result))
     def read_tables(pages: pa.Array) -> pa.Array:
-        return pa.array([read(text or "") for text in pages.to_pylist()], result)
+        bodies = pages.fill_null(b"").to_pylist()
+        return pa.array([read(body.decode(errors="replace")) for body in bodies], result)
 
-    return read_tables(page)
+    # A saved page is stored byte for byte, even if it is damaged and no longer UTF-8.
+    return read_tables(as_column(page).cast("binary"))
 
 
 def table_grids(page: ColumnOrName) -> Column:
     """Every table of the page as a rectangular grid: an array of ``(is_header, cells)`` rows.
 
-    A header row has only ``th`` cells of its own. Empty cells are null.
+    A header row has only ``th`` cells of its own. Empty cells are null. No grid is ever shortened:
+    if they exceed :data:`MAX_GRID_BYTES` together, the result is null.
     """
-    return _per_page(lambda text: [_grid(table) for table in _tables(text)], pa.list_(_GRID), page)
+    return _per_page(_all_grids, pa.list_(_GRID), page)
 
 
-def first_table_grid(page: ColumnOrName) -> Column:
-    """The grid of the page's first table; empty if there is none."""
-    return _per_page(lambda text: _grid(next(_tables(text), [])), _GRID, page)
+def first_table_grid(page: ColumnOrName, max_width: int) -> Column:
+    """The grid of the page's first table; empty if there is none, null if it is too wide."""
+    return _per_page(lambda text: _grid(next(_tables(text), []), max_width), _GRID, page)
 
 
 def written_tables(page: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions.checks import first_failure
 from tapeloom.functions.clock import plus_seconds, tape_time
-from tapeloom.functions.numbers import EXACT_NUMBER, number_text, to_lots
+from tapeloom.functions.numbers import number_text, to_lots
 from tapeloom.functions.text import trim
 from tapeloom.market import INSTRUMENT_DAY
 from tapeloom.sources.tables import read_table
@@ -27,7 +27,7 @@ LATE_AFTER_SECONDS = 60
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Read the text fields of tape or archive lines. Codes are trimmed, and bad values null.
 
-    ``exact_price`` repeats the price as a decimal for rules that compare exactly. ``volume`` is
+    ``exact_price`` keeps the price's text for rules that need all its digits. ``volume`` is
     the quantity, or 0 if that is unusable.
     """
     price, quantity = number_text("price"), to_lots("quantity")
@@ -42,7 +42,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         # Spark would push each filter on these fields down to the raw text, and parse that again.
         # It pushes nothing through a generator, even one that gives a single row.
         F.inline(F.array(decisive)),
-        price.cast(EXACT_NUMBER).alias("exact_price"),
+        price.alias("exact_price"),
         quantity.alias("quantity"),
         F.coalesce(quantity, F.lit(0)).alias("volume"),
     )

@@ -61,4 +61,4 @@ def stream_archive_bars(
     """Replay the tick archives into front-month minute bars and their daily text files."""
     out_dir = output_folder(spark, out_dir)
     replay(spark, data_dir, "tick_archives", out_dir, start_archive_bars)
-    return front_month_archive_bars(Store(spark, f"{out_dir}/minutes").read())
+    return front_month_archive_bars(Store(spark, f"{out_dir}/minutes").read()).drop("bar_line")

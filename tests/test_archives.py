@@ -1,6 +1,7 @@
 """Tick archives and the files made from them. The archives, damaged or not, are made up."""
 
 import codecs
+import zipfile
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,7 @@ from tapeloom.plans.archives.ticks import (
 )
 from tapeloom.sinks.bar_files import read_bar_files
 from tapeloom.sinks.store import Store
-from tapeloom.sources.archives import BLOCK_LINES
+from tapeloom.sources.archives import BLOCK_LINES, _blocks
 from tests.support.compare import bar_files, file_stamps, last_written, rows_of
 from tests.support.running import stopping
 from tests.support.tables import CSV_HEADER, DAY, archive, day, zipped
@@ -102,6 +103,26 @@ def test_a_member_longer_than_a_block_keeps_every_line(spark, tables):
     assert totals == (count, count, count)
 
 
+def test_a_member_is_inflated_twice_and_the_others_once(monkeypatch):
+    body, opened = zipped({"notes.txt": b"", "a.csv": f"{CSV_HEADER}\n{LINE}".encode("big5")}), []
+    open_member = zipfile.ZipFile.open
+
+    def counted(self, member):
+        opened.append(member.filename)
+        return open_member(self, member)
+
+    monkeypatch.setattr(zipfile.ZipFile, "open", counted)
+    assert [block["line_count"] for block in _blocks("ticks_csv", body, "")] == [1]
+    assert opened == ["notes.txt", "a.csv", "a.csv"]
+
+
+def test_printed_prices_are_rounded_once_from_their_text(spark, tables):
+    lines = [LINE.replace("100", price) for price in ("999999999999999.99", "1.004" + "9" * 17)]
+    assert rows_of(tick_archive_bars(spark, tables(tick_archives=[archive(*lines)])), "bar_line") == [
+        ("2024-10-22,09:01:00,999999999999999.99,999999999999999.99,1.00,1.00",)
+    ]
+
+
 def test_loading_a_day_again_replaces_only_that_day(spark, tables, out_dir):
     other_day = archive(LINE, "x", file_day=day(1), file_path="other.zip")
     first = [archive(LINE, LINE, "20241022,TX"), other_day]

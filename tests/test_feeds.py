@@ -43,6 +43,8 @@ def test_only_one_well_formed_object_is_an_envelope(spark, tables):
         f"{{{data}}} x",
         f"{{{data}}}{{}}",
         f"{{{data}}}, 1",
+        f"{{{data}}},1] junk",
+        f"{{{data}}}] junk",
         f"{{{data}",
         f"[{{{data}}}]",
         f'{{{data}, "x": NaN}}',
@@ -62,6 +64,33 @@ def test_cells_that_are_no_strings_count_as_their_json_text(spark, tables):
     assert rows_of(rows, *STOCK_FIELDS) == [("true", "2330", '{"a":1}', "-1.25", "[7]", None)]
 
 
+def test_floats_inside_a_cell_stay_as_written(spark, tables):
+    cells = r'''{"v":1.5}, [12345678.90], {"v":"1.5"}, "a \"2.5\" b", 1E3, -0.0'''
+    answer = payload("foreign_stock", f'{{"fields": [1, 2, 3, 4, 5, 6], "data": [[{cells}]]}}')
+    rows = FOREIGN_STOCKS.read(spark, tables(json_payloads=[answer])).rows()
+    assert rows_of(rows, *STOCK_FIELDS) == [
+        ('{"v":1.5}', "[12345678.90]", '{"v":"1.5"}', 'a "2.5" b', "1E3", "-0.0")
+    ]
+
+
+def test_an_odd_put_call_point_spoils_no_other(spark, tables):
+    points = r'''{"x":0,"y":1,"n":1,"n":2}, "{\"x\":0}", {"x":"0"}, [0], {"x":864e5,"y":0.5}'''
+    answer = payload("put_call", f'{{"put_call_options": {{"data": [{points}]}}}}')
+    ratios = put_call_feed(spark, tables(json_payloads=[answer]))
+    assert rows_of(ratios, "row_no", "ratio_date", "ratio") == [
+        (1, "1970-01-01", 1.0),
+        (5, "1970-01-02", 0.5),
+    ]
+
+
+def test_a_span_too_large_to_hold_is_reported(spark, tables, out_dir):
+    pages = [payload("fut_oi", "日期 商品 <table><td colspan=99999999999>a")]
+    data_dir = tables(html_payloads=pages)
+    assert html_table_rows(spark, data_dir, out_dir).isEmpty()
+    assert rows_of(last_written(spark, out_dir, "skipped_pages"), "reason") == [("too_large",)]
+    assert rows_of(feed_outcome_report(spark, data_dir), "outcome") == [("bad_width",)]
+
+
 def test_put_call_points_are_dated_in_utc(spark, tables):
     points = [{"x": 0, "y": 1}, None, {"x": 86399999.5}, {"x": 253402300799999, "y": "1"}]
     points += [{"x": 253402300800000}, {"x": -0.5}, {"x": 1e300}]

@@ -65,8 +65,16 @@ def test_whole_numbers_and_whole_parts(check):
 
 def test_two_decimals_go_half_up_without_an_exponent(check):
     check(
-        lambda column: numbers.two_decimals(column.cast("double")),
-        {"1.005": "1.01", "-1.005": "-1.01", "23500": "23500.00", "12345678.9": "12345678.90"},
+        lambda column: numbers.two_decimals(column).cast("string"),
+        {
+            "1.005": "1.01",
+            "-1.005": "-1.01",
+            "23500": "23500.00",
+            "12345678.9": "12345678.90",
+            "999999999999999.99": "999999999999999.99",
+            "999999999999999.995": "1000000000000000.00",
+            "1.004" + "9" * 60: "1.00",
+        },
     )
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tapeloom.sources.html import MAX_COLSPAN, table_grids
+from tapeloom.sources.html import table_grids
 from tests.support.compare import frame
 
 CASES = {
@@ -19,7 +19,7 @@ CASES = {
         '<table><tr><td colspan=0>a<td colspan=x>b<td title="colspan=3" data-colspan=2>c</table>',
         [[["a", "b", "c"]]],
     ),
-    "huge colspan": ("<table><td colspan=99999999999>a", [[["a"] * MAX_COLSPAN]]),
+    "great spans": (f"<table><td colspan=1500 rowspan={'9' * 5000}>a", [[["a"] * 1500]]),
     "cell text": (
         "<table><tr><td> &#33274;<b>股</b>&nbsp;\n x<BR/>y </td>stray<td> </td><td>1 < 2 &lt;td>",
         [[["臺股 x y", None, "1 < 2 <td>"]]],

@@ -1,12 +1,16 @@
 """Properties of the physical plans that decide how the jobs do on large tables."""
 
+import re
+from itertools import pairwise
+
 import pytest
 
 from tapeloom.catalog import jobs
 from tapeloom.feeds.catalog import FEEDS
+from tapeloom.operators.front_month import front_month_minute_bars
 from tapeloom.sources import tables
 from tapeloom.sources.tables import over_all_cores
-from tapeloom.sources.tape import is_trade, typed_lines
+from tapeloom.sources.tape import is_trade, read_trades, typed_lines
 
 JOBS = jobs()
 
@@ -57,7 +61,7 @@ def test_filtering_typed_lines_does_not_parse_them_again(spark, odd_dir, plan_of
     ("name", "pushed", "unread"),
     [
         ("day_session_ticks", "StringContains(product,TX)", "remark"),
-        ("store_date_range", "GreaterThanOrEqual(trade_day,2024-08-26)", "contracts"),
+        ("open_interest_wide", "IsNotNull(trade_day)", "long_oi_amt"),
         ("store_day_lookup", "EqualTo(feed,fut_oi)", "net_oi_lots"),
     ],
 )
@@ -66,6 +70,59 @@ def test_filters_and_columns_reach_the_scan(spark, odd_dir, plan_of, name, pushe
     assert pushed in plan and unread not in plan
 
 
+def test_days_reach_the_scan(spark, odd_dir, plan_of):
+    in_range = JOBS["store_date_range"](spark, odd_dir, start="2024/08/26")
+    assert "GreaterThanOrEqual(trade_day,2024-08-26)" in plan_of(in_range, "formatted")
+    for feed in FEEDS:
+        rows = feed.read(spark, odd_dir, "2024/10/22").rows()
+        assert "EqualTo(request_day,2024-10-22)" in plan_of(rows, "formatted")
+
+
+def test_the_outcome_report_scans_each_table_once(spark, odd_dir, plan_of):
+    assert plan_of(JOBS["feed_outcome_report"](spark, odd_dir)).count("FileScan") == 3
+
+
+@pytest.fixture
+def steps_of(spark, odd_dir, plan_of, monkeypatch):
+    """A function that gives the plans of all that a job checkpoints, and then of its result."""
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    def steps(name):
+        result = JOBS[name](spark, odd_dir)
+        return [*plans, plan_of(result)]
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    return steps
+
+
+@pytest.mark.parametrize("name", ["volume_bars", "range_bars", "price_spikes", "signed_order_flow"])
+def test_work_in_trade_order_shuffles_the_whole_tape_twice(steps_of, name):
+    cut, rest = steps_of(name)
+    assert cut.count("Exchange ") == 2
+    # Each later read of the sorted tape is worked on in place before anything is exchanged.
+    steps = re.findall(r"\bExchange|\bSort\b|MapInArrow|ExistingRDD", rest)
+    assert {above for above, step in pairwise(steps) if step == "ExistingRDD"} == {"MapInArrow"}
+
+
+def test_spread_legs_take_one_scan_for_each_side(steps_of):
+    assert sum(plan.count("FileScan") for plan in steps_of("spread_leg_prices")) == 2
+
+
+def test_pairs_of_products_are_never_shuffled(steps_of):
+    above, _ = steps_of("comovement_groups")[1].split("MapInArrow")
+    assert "Filter" in above and "Exchange" not in above
+
+
+def test_weekly_expiries_go_before_the_first_shuffle(spark, odd_dir, plan_of):
+    plan = plan_of(front_month_minute_bars(read_trades(spark, odd_dir)))
+    assert "[0-9]{6}" in plan.rpartition("Exchange")[2]
+
+
 def test_choosing_the_latest_rows_reads_only_the_columns_in_use(spark, odd_dir, plan_of):
     assert "block_mark" not in plan_of(JOBS["approx_distinct_stocks"](spark, odd_dir), "formatted")
 

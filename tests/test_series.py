@@ -1,6 +1,5 @@
 """Ordered work gives the same result wherever a series is cut."""
 
-from decimal import Decimal
 from fractions import Fraction
 
 import numpy as np
@@ -12,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tapeloom.operators.indicators import MacdRule
+from tapeloom.operators.microstructure import TickRule
 from tapeloom.operators.range_rule import RangeRule
 from tapeloom.operators.recurrence import with_recurrence
 from tapeloom.operators.series import IS_OWN, SEGMENT, Series
@@ -94,8 +94,18 @@ def test_exponential_averages_skip_to_where_they_run(pieces):
 
 
 def test_a_range_is_compared_without_rounding():
-    prices = ["100.1", "100.2000999999999999", "100.2001"]
+    prices = ["100.1", "100.2000" + "9" * 50, "100.2001"]
     rule = RangeRule(Fraction(1, 1000))
-    values = rule.read(pa.array(map(Decimal, prices), pa.decimal128(31, 16)))
+    values = rule.read(pa.array(prices))
     (_, closes), _ = rule.run(None, values)
     assert closes.tolist() == [False, False, True]
+
+
+@settings(deadline=None, database=None)
+@given(pieces_of(st.sampled_from([1.0, 1.0, 1.0, 2.0])))
+def test_sides_skip_to_where_they_run(pieces):
+    rule, state, found = TickRule(), None, []
+    for piece in map(np.array, pieces):
+        found += rule.run(state, piece)[0][0].tolist()
+        state = rule.skip(state, rule.summarise(piece))
+    assert found == rule.run(None, np.concatenate(pieces))[0][0].tolist()

@@ -12,7 +12,12 @@ import pytest
 from tapeloom.operators.components import component_roots
 from tapeloom.operators.correlation import return_correlations
 from tapeloom.plans.flows.foreign import approx_distinct_stocks
-from tapeloom.plans.tape.bars import front_month_bars, gap_preserving_bars
+from tapeloom.plans.tape.bars import (
+    bar_text_per_day,
+    front_month_bars,
+    gap_preserving_bars,
+    range_bars,
+)
 from tapeloom.plans.tape.quality import approx_price_quantiles, price_spikes
 from tests.support.compare import assert_rows, defined, frame, rows_of
 from tests.support.plain_series import components
@@ -34,7 +39,7 @@ def test_a_gap_of_a_year_is_filled_minute_by_minute(spark, tables):
 def test_exactly_one_percent_is_no_spike(spark, tables):
     last_trades = {
         "A": ("90000", "101.101"),
-        "B": ("90000", "101.1010000000000001"),
+        "B": ("90000", "101.101" + "0" * 40 + "1"),
         "C": ("90500", "99"),
         "D": ("90501", "99"),
     }
@@ -44,6 +49,19 @@ def test_exactly_one_percent_is_no_spike(spark, tables):
     assert rows_of(spikes, "product", "median_price") == [("B", 100.1), ("C", 100.1)]
 
 
+def test_a_range_bar_stays_open_by_its_last_digit_across_segments(spark, tables):
+    prices = ["1000", *["1000." + "9" * 17] * 40, "1001", "5"]
+    bars = range_bars(spark, tables(ticks=[tick(price=price) for price in prices]))
+    assert rows_of(bars, "bar_no", "trades", "is_closed") == [(1, 42, True), (2, 1, False)]
+
+
+def test_bar_text_is_rounded_once_from_the_price_text(spark, tables):
+    ticks = [tick(price=price) for price in ("999999999999999.99", "1.004" + "9" * 17)]
+    assert rows_of(bar_text_per_day(spark, tables(ticks=ticks)), "bar_text") == [
+        ("2024-10-22,09:01:00,999999999999999.99,999999999999999.99,1.00,1.00",)
+    ]
+
+
 def test_price_quantiles_stay_within_their_rank_error(spark, sample_dir):
     prices = defined("trades", sample_dir).aggregate("(product, expiry), list_sort(list(price))")
     exact, estimates = dict(prices.fetchall()), approx_price_quantiles(spark, sample_dir).collect()
