@@ -6,7 +6,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from types import NoneType
-from typing import Any, get_args
+from typing import Any, get_args, get_origin
 
 from tapeloom.catalog import jobs, live_streams, required
 from tapeloom.session import build_session
@@ -65,11 +65,23 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _reader(annotation: Any) -> Callable[[str], Any]:
-    """How to read an option of this type. Days stay text, and ``none`` unsets an optional one."""
+    """How to read an option of this type.
+
+    Days stay text, lists are parted by commas, and ``none`` unsets an optional value.
+    """
     kinds = get_args(annotation) or (annotation,)
-    parse = {int: int, float: float, dt.time: dt.time.fromisoformat}.get(kinds[0], str)
+    parsers = {int: int, float: float, bool: _flag, dt.time: dt.time.fromisoformat}
+    parse = parsers.get(kinds[0], str)
 
     def option(text: str) -> Any:
+        if get_origin(annotation) is Sequence:
+            return [parse(part) for part in text.split(",")]
         return None if NoneType in kinds and text == "none" else parse(text)
 
     return option
+
+
+def _flag(text: str) -> bool:
+    if text not in ("true", "false"):
+        raise argparse.ArgumentTypeError("must be true or false")
+    return text == "true"

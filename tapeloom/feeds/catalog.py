@@ -20,3 +20,5 @@ FEEDS = (
     PUT_CALL,
     VOLATILITY_INDEX,
 )
+
+FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions.clock import Day
 from tapeloom.sinks.tables import write_quarantine
-from tapeloom.sources.tables import over_all_cores, scan_payloads
+from tapeloom.sources.tables import read_payloads
 from tapeloom.workspace import cached
 
 # Later fetches, and within a payload later rows, are the newer word.
@@ -37,8 +37,8 @@ class Feed:
     table: str
     inspect: Callable[[DataFrame], DataFrame]
     convert: Callable[[DataFrame], DataFrame]
+    source_names: Mapping[str, str] = field(compare=False)
     shares_table: bool = True
-    source_names: Mapping[str, str] = field(default_factory=dict, compare=False)
 
     def owns(self) -> Column:
         """Whether a row of the feed's payload table belongs to this feed."""
@@ -84,10 +84,8 @@ def read_feeds(
     spark: SparkSession, data_dir: str, *feeds: Feed, request_day: Day | None = None
 ) -> list[ParsedFeed]:
     """Like :meth:`Feed.read` for several feeds, listing the files of each table only once."""
-    tables = {
-        name: over_all_cores(scan_payloads(spark, data_dir, name, request_day))
-        for name in {feed.table for feed in feeds}
-    }
+    names = {feed.table for feed in feeds}
+    tables = {name: read_payloads(spark, data_dir, name, request_day) for name in names}
     return [feed.parse(tables[feed.table]) for feed in feeds]
 
 

@@ -46,9 +46,10 @@ def _convert(values: Sequence[str], records: DataFrame) -> DataFrame:
     return records.select("payload_id", "row_no", "market_id", "record.trade_day", *figures)
 
 
-def _index_feed(name: str, values: Sequence[str]) -> Feed:
-    return Feed(name, "json_payloads", partial(_inspect, values), partial(_convert, values))
+def _index_feed(name: str, values: Sequence[str], headers: Sequence[str]) -> Feed:
+    steps = partial(_inspect, values), partial(_convert, values)
+    return Feed(name, "json_payloads", *steps, dict(zip(["trade_day", *values], headers)))
 
 
-INDEX_PRICE = _index_feed("index_price", PRICES)
-TOTAL_RETURN = _index_feed("index_total_return", ["tri_close"])
+INDEX_PRICE = _index_feed("index_price", PRICES, ["日期", "開盤", "最高", "最低", "收盤"])
+TOTAL_RETURN = _index_feed("index_total_return", ["tri_close"], ["日期", "報酬指數"])

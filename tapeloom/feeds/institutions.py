@@ -17,6 +17,16 @@ TOTAL_UNIT = "合計"
 
 STOCK_FIELDS = ("block_mark", "stock_code", "stock_name", "buy_shares", "sell_shares", "net_shares")
 
+# The Chinese names of a stock's columns; that of the block mark is empty.
+_STOCK_SOURCE_NAMES = {
+    "stock_code": "證券代號",
+    "stock_name": "證券名稱",
+    "buy_shares": "買進股數",
+    "sell_shares": "賣出股數",
+    "net_shares": "買賣超股數",
+    "block_trade": "鉅額成交",
+}
+
 
 def block_trade(mark: Column) -> Column:
     """1 where the mark is exactly the asterisk that flags a block trade, else 0."""
@@ -87,5 +97,9 @@ def _convert_stocks(records: DataFrame) -> DataFrame:
     )
 
 
-INSTITUTION_AMOUNTS = Feed("inst_amount", "json_payloads", _inspect_amounts, _convert_amounts)
-FOREIGN_STOCKS = Feed("foreign_stock", "json_payloads", _inspect_stocks, _convert_stocks)
+INSTITUTION_AMOUNTS = Feed(
+    "inst_amount", "json_payloads", _inspect_amounts, _convert_amounts, {"unit_name": UNIT_FIELD}
+)
+FOREIGN_STOCKS = Feed(
+    "foreign_stock", "json_payloads", _inspect_stocks, _convert_stocks, _STOCK_SOURCE_NAMES
+)

@@ -23,6 +23,21 @@ LARGE_TRADER_FIELDS = (
     "market_oi",
 )
 
+# The Chinese names of these fields, in their order.
+_SOURCE_NAMES = (
+    "契約名稱",
+    "到期月份（週別)",
+    "五大買方部位",
+    "五大買方百分比",
+    "十大買方部位",
+    "十大部位百分比",
+    "五大賣方部位",
+    "五大賣方百分比",
+    "十大賣方部位",
+    "十大賣方部位百分比",
+    "全市場未沖銷部位",
+)
+
 
 def _inspect(pages: DataFrame) -> DataFrame:
     return inspect_first_table(pages, gate_fault(), len(LARGE_TRADER_FIELDS))
@@ -38,4 +53,10 @@ def _convert(records: DataFrame) -> DataFrame:
     )
 
 
-LARGE_TRADERS = Feed("large_trader", "html_payloads", _inspect, _convert)
+LARGE_TRADERS = Feed(
+    "large_trader",
+    "html_payloads",
+    _inspect,
+    _convert,
+    source_names=dict(zip(LARGE_TRADER_FIELDS, _SOURCE_NAMES)),
+)

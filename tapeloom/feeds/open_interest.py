@@ -4,7 +4,7 @@ Both have a serial number, the product and the investor, and then the measures.
 index futures are kept. Measures are read leniently: a bad cell becomes null and spoils no other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,24 @@ from tapeloom.sources.tables import is_answered
 
 ENTRY_FIELDS = ("product", "investor", *MEASURES)
 
+# The Chinese names of the ENTRY_FIELDS, in their order.
+LOCAL_FIELD_NAMES = (
+    "商品名稱",
+    "身份別",
+    "多方交易口數",
+    "多方交易金額",
+    "空方交易口數",
+    "空方交易金額",
+    "交易淨口數",
+    "交易淨金額",
+    "多方未平倉口數",
+    "多方未平倉金額",
+    "空方未平倉口數",
+    "空方未平倉金額",
+    "未平倉淨口數",
+    "未平倉淨金額",
+)
+
 _LABEL_CELLS = 3
 
 
@@ -46,7 +64,10 @@ def _convert(measures: Sequence[str], records: DataFrame) -> DataFrame:
     return rows.where(F.col("product").isin(*INDEX_FUTURES))
 
 
-OPEN_INTEREST = Feed("fut_oi", "html_payloads", _inspect_day, partial(_convert, MEASURES))
-NIGHT_TRADES = Feed(
-    "fut_oi_night", "html_payloads", _inspect_night, partial(_convert, TRADE_MEASURES)
-)
+def _page_feed(name: str, inspect: Callable, measures: Sequence[str]) -> Feed:
+    source_names = dict(zip(("product", "investor", *measures), LOCAL_FIELD_NAMES))
+    return Feed(name, "html_payloads", inspect, partial(_convert, measures), source_names)
+
+
+OPEN_INTEREST = _page_feed("fut_oi", _inspect_day, MEASURES)
+NIGHT_TRADES = _page_feed("fut_oi_night", _inspect_night, TRADE_MEASURES)

@@ -20,6 +20,16 @@ NET_WORD = "多空淨額"
 
 POSITION_FIELDS = tuple(f"{kind}_{side}" for kind in INVESTORS for side in ("long", "short"))
 
+# The Chinese names of the contract and of each investor type's open long and short lots.
+_SOURCE_NAMES = {
+    "contract": "契約",
+    **{
+        f"{kind}_{side}": f"{investor}{side_name}未平倉"
+        for kind, investor in INVESTORS.items()
+        for side, side_name in (("long", "多方"), ("short", "空方"))
+    },
+}
+
 _HEADER_ROWS = 2
 _LABEL_CELLS = 3
 
@@ -73,4 +83,4 @@ def _convert(records: DataFrame) -> DataFrame:
     )
 
 
-POSITIONS = Feed("positions", "html_payloads", _inspect, _convert)
+POSITIONS = Feed("positions", "html_payloads", _inspect, _convert, _SOURCE_NAMES)

@@ -37,4 +37,4 @@ def _convert(records: DataFrame) -> DataFrame:
     )
 
 
-PUT_CALL = Feed("put_call", "json_payloads", _inspect, _convert)
+PUT_CALL = Feed("put_call", "json_payloads", _inspect, _convert, {"ratio": "y"})

@@ -70,4 +70,11 @@ def _convert(records: DataFrame) -> DataFrame:
     )
 
 
-VOLATILITY_INDEX = Feed("vix", "vix_payloads", _inspect, _convert, shares_table=False)
+VOLATILITY_INDEX = Feed(
+    "vix",
+    "vix_payloads",
+    _inspect,
+    _convert,
+    source_names={"trade_day": DATE_HEADER, "vix": VALUE_HEADER},
+    shares_table=False,
+)

@@ -1,65 +1,67 @@
 """Taking a collector's saved files into the input tables."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapeloom.feeds.catalog import FEEDS
 from tapeloom.operators.series import with_row_ids
-from tapeloom.sinks.files import Folder
-from tapeloom.sources.archives import CSV_FEED, RPT_FEED
-from tapeloom.sources.landing import saved_files
-from tapeloom.sources.tables import PAYLOAD_TABLES, SCHEMAS, has_table, scan_table
-from tapeloom.workspace import checkpoint
+from tapeloom.sinks.tables import write_table
+from tapeloom.sources.landing import FILE_NAMES, ROOT, saved_files, with_bodies
+from tapeloom.sources.tables import SCHEMAS, has_table, scan_table
+from tapeloom.workspace import checkpoint, run_folder, side_by_side
 
-_FEEDS_OF_TABLE = {
-    "tick_archives": [CSV_FEED, RPT_FEED],
-    **{table: [feed.name for feed in FEEDS if feed.table == table] for table in PAYLOAD_TABLES},
-}
 _FETCH = ["fetched_at", "file_path"]
 
 
-def take_in_files(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+def take_in_files(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None, refetches: bool = False
+) -> DataFrame:
     """Append saved report and archive files to the input tables, which are created if need be.
 
     ``landing_dir`` defaults to ``<data_dir>/landing``; :mod:`tapeloom.sources.landing` has its
-    layout. A file is taken once, and again as a refetch if it is saved anew. Ids rise with the
-    time of saving. Returns the new files; ``is_taken`` is false where a name fits no request.
+    layout. Each file becomes an answered row, byte for byte, with ids that rise with the time of
+    saving. A path is taken once; with ``refetches``, again whenever it has been saved anew. Paths
+    of another form are written to ``skipped_paths``. Returns a line for every row of the tables.
     """
-    landing_dir = landing_dir or f"{data_dir}/landing"
-    folders = Folder(spark, landing_dir).names()
-    reports = [
-        _append_new_files(saved_files(spark, landing_dir, saved), data_dir, table)
-        for table, feeds in _FEEDS_OF_TABLE.items()
-        if (saved := [feed for feed in feeds if feed in folders])
-    ]
-    if not reports:
-        raise FileNotFoundError(f"{landing_dir} has no folder that is named after a feed")
-    return reduce(DataFrame.union, reports)
+    landing_dir = landing_dir or f"{data_dir}/{ROOT}"
+    files = checkpoint(saved_files(spark, landing_dir))
+    skipped = files.where(F.isnull("table_name")).select("file_path")
+    write_table(skipped, run_folder(spark, data_dir), "skipped_paths")
+    key = _FETCH if refetches else ["file_path"]
+    append = partial(_append_new_files, files, landing_dir, data_dir, key)
+    side_by_side(*(partial(append, table) for table in FILE_NAMES))
+    return reduce(DataFrame.union, (_contents(spark, data_dir, table) for table in FILE_NAMES))
 
 
-def _append_new_files(files: DataFrame, data_dir: str, table: str) -> DataFrame:
+def _append_new_files(
+    files: DataFrame, landing_dir: str, data_dir: str, key: list[str], table: str
+) -> None:
+    """Files are compared and numbered by their listing alone, and only new ones are read."""
     spark, schema = files.sparkSession, StructType.fromDDL(SCHEMAS[table])
-    id_name, last_id = schema.names[0], 0
-    day = F.col("day")
-    is_taken = day.isNotNull()
-    if "market_id" in schema.names:
-        is_taken &= F.isnotnull("market_id")
-    # Files are compared and numbered by their listing alone, without reading them.
-    new = files.select("feed", *_FETCH, "saved_at", is_taken.alias("is_taken"))
+    new, id_name, last_id = files.where(F.col("table_name") == table), schema.names[0], 0
     if has_table(spark, data_dir, table):
         taken = scan_table(spark, data_dir, table)
         last_id = taken.agg(F.max(id_name)).first()[0] or 0
-        new = new.join(taken, _FETCH, "anti")
-    new = checkpoint(new)
-    ids = with_row_ids(new.where("is_taken").select(_FETCH), _FETCH, id_name, after=last_id)
-    oldest = new.where("is_taken").agg(F.min(F.unix_micros("saved_at"))).first()[0]
-    recent = files.where(F.col("saved_at") >= F.timestamp_micros(F.lit(oldest)))
-    rows = recent.join(ids, _FETCH).withColumns({"file_day": day, "request_day": day})
+        new = new.join(taken, key, "anti")
+    rows = with_bodies(with_row_ids(new, _FETCH, id_name, last_id), landing_dir).withColumns(
+        {"file_day": F.col("day"), "request_day": F.col("day"), "http_status": F.lit(200)}
+    )
     typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
-    if ("body", "string") in typed.dtypes:
-        typed = typed.withColumn("body", F.make_valid_utf8("body"))
     typed.write.parquet(f"{data_dir}/{table}.parquet", mode="append")
-    return new.select("feed", *_FETCH, "is_taken")
+
+
+def _contents(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    rows = scan_table(spark, data_dir, table).withColumnRenamed("request_day", "file_day")
+    market_id = F.col("market_id") if "market_id" in rows.columns else F.lit(None).cast("bigint")
+    body = F.col("body").cast("binary")
+    return rows.select(
+        "file_path",
+        F.lit(table).alias("table_name"),
+        "feed",
+        market_id.alias("market_id"),
+        "file_day",
+        F.octet_length(body).cast("bigint").alias("byte_count"),
+        F.sha2(body, 256).alias("body_sha256"),
+    )

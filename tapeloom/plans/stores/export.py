@@ -3,29 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeloom.feeds.open_interest import ENTRY_FIELDS
+from tapeloom.feeds.open_interest import ENTRY_FIELDS, LOCAL_FIELD_NAMES
 from tapeloom.operators.documents import current_documents
 from tapeloom.sources.tables import read_table
 from tapeloom.workspace import run_folder
 
-# The Chinese names of a document's list and of an entry's fields, in the order of ENTRY_FIELDS.
+# The Chinese name of a document's list.
 LOCAL_LIST_NAME = "期貨契約"
-LOCAL_FIELD_NAMES = (
-    "商品名稱",
-    "身份別",
-    "多方交易口數",
-    "多方交易金額",
-    "空方交易口數",
-    "空方交易金額",
-    "交易淨口數",
-    "交易淨金額",
-    "多方未平倉口數",
-    "多方未平倉金額",
-    "空方未平倉口數",
-    "空方未平倉金額",
-    "未平倉淨口數",
-    "未平倉淨金額",
-)
 
 
 def export_open_interest_documents(

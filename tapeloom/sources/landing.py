@@ -1,42 +1,108 @@
-"""Files that a collector saved, as rows of the payload and archive tables.
+"""Files that a collector saved as ``<feed>/<number>/<name>`` in a landing folder.
 
-Reports lie in ``<feed>/<market_id>/<yyyyMMdd>...``, named after the day that was asked for. Tick
-archives lie anywhere below ``<feed>/`` and keep the exchange's name, ``Daily_yyyy_MM_dd.zip``.
+The name tells the day and the table. The number is a report's market, or an archive's piece. Tasks
+list and read the files through ``pyarrow.fs``: Spark's own file source would hold the whole listing
+in one process, and passes over empty files, which are answers too.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Iterator
+from functools import partial
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tapeloom.functions.clock import compact_date
+from tapeloom.sinks.files import Folder
 
 EXCHANGE_ZONE = "Asia/Taipei"
 
+# The names of each table's files.
+FILE_NAMES = {
+    "html_payloads": r"[0-9]{8}\.html",
+    "json_payloads": r"[0-9]{8}\.json",
+    "vix_payloads": r"[0-9]{8}\.txt",
+    "tick_archives": r"Daily_[0-9]{4}_[0-9]{2}_[0-9]{2}\.zip",
+}
 
-def saved_files(spark: SparkSession, landing_dir: str, feeds: Sequence[str]) -> DataFrame:
-    """A row per file in the feeds' folders, with what its path says; null where it says nothing.
+# A file_path begins with this, wherever the landing folder is.
+ROOT = "landing"
 
-    A saved file counts as answered, at the time it was last written. An empty one is no answer.
-    A filter on ``saved_at`` skips files without opening them.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    saved_at = F.col("_metadata.file_modification_time").alias("saved_at")
-    folders = (
-        reader.load(f"{landing_dir}/{feed}").select("*", saved_at, F.lit(feed).alias("feed"))
-        for feed in feeds
+_FOLDERS = rf"^{ROOT}/[a-z_]+/[0-9]{{1,18}}/"
+_BATCH_BYTES = 16 * 2**20
+_ENTRY = pa.schema(
+    {"file_path": pa.string(), "is_file": pa.bool_(), "saved_in_utc": pa.timestamp("us")}
+)
+
+
+def with_path_facts(files: DataFrame) -> DataFrame:
+    """Add what ``file_path`` says; ``table_name`` is null for a path of any other form."""
+    path, parts = F.col("file_path"), F.split("file_path", "/")
+    day = compact_date(F.regexp_replace(F.get(parts, 3), "[^0-9]", ""))
+    tables = (
+        F.when(path.rlike(rf"{_FOLDERS}{name}\z"), table) for table, name in FILE_NAMES.items()
     )
-    digits = F.regexp_extract("path", "/(?:Daily_)?([0-9]{4}_?[0-9]{2}_?[0-9]{2})[^/]*$", 1)
-    since_epoch = F.expr("unix_micros(saved_at) * INTERVAL 1 MICROSECOND")
-    in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
-    return reduce(DataFrame.union, folders).select(
-        "feed",
-        F.regexp_extract("path", "/([0-9]+)/[^/]+$", 1).try_cast("bigint").alias("market_id"),
-        compact_date(F.replace(digits, F.lit("_"))).alias("day"),
-        F.col("path").alias("file_path"),
-        F.lit(200).alias("http_status"),
-        F.convert_timezone(F.lit("UTC"), F.lit(EXCHANGE_ZONE), in_utc).alias("fetched_at"),
-        "saved_at",
-        F.col("content").alias("body"),
+    return files.withColumns(
+        {
+            "table_name": F.when(day.isNotNull(), F.coalesce(*tables)),
+            "feed": F.get(parts, 1),
+            "market_id": F.get(parts, 2).try_cast("bigint"),
+            "day": day,
+        }
     )
+
+
+def saved_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A row per file :func:`with_path_facts`, ``fetched_at`` the time when it was last written."""
+    uri, tasks = Folder(spark, landing_dir).uri(), spark.sparkContext.defaultParallelism
+    schema = from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True)
+    root = F.lit(ROOT).alias("file_path"), F.lit(False).alias("is_file")
+    entries = spark.range(1, numPartitions=1).select(*root)
+    for is_last_level in (False, False, True):
+        listed = entries.mapInArrow(partial(_open_folders, uri, is_last_level), schema)
+        entries = listed.repartition(tasks, "file_path")
+    fetched_at = F.convert_timezone(F.lit("UTC"), F.lit(EXCHANGE_ZONE), "saved_in_utc")
+    files = entries.where("is_file").select("file_path", fetched_at.alias("fetched_at"))
+    return with_path_facts(files)
+
+
+def with_bodies(files: DataFrame, landing_dir: str) -> DataFrame:
+    """Add each file's bytes as ``body``."""
+    uri = Folder(files.sparkSession, landing_dir).uri()
+    schema = files.withColumn("body", F.lit(b"")).schema.toNullable()
+    # A listed file is a few bytes to Spark, which would otherwise give them all to a few tasks.
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
+    return spread.mapInArrow(partial(_read_files, uri), schema)
+
+
+def _open_folders(
+    uri: str, recursive: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Put its entries in the place of each folder."""
+    system, root = FileSystem.from_uri(uri)
+    for batch in batches:
+        for entry in batch.to_pylist():
+            if entry["is_file"]:
+                yield pa.RecordBatch.from_pylist([entry], _ENTRY)
+                continue
+            folder = FileSelector(root + entry["file_path"].removeprefix(ROOT), True, recursive)
+            found = [
+                (ROOT + info.path.removeprefix(root), info.is_file, (info.mtime_ns or 0) // 1000)
+                for info in system.get_file_info(folder)
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_ENTRY)))
+
+
+def _read_files(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = FileSystem.from_uri(uri)
+    for batch in batches:
+        bodies, held = [], 0
+        for end, path in enumerate(batch["file_path"].to_pylist(), 1):
+            with system.open_input_file(root + path.removeprefix(ROOT)) as file:
+                bodies.append(file.read())
+            held += len(bodies[-1])
+            if held >= _BATCH_BYTES or end == len(batch):
+                yield batch[end - len(bodies) : end].append_column("body", pa.array(bodies))
+                bodies, held = [], 0

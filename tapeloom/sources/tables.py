@@ -89,6 +89,13 @@ def scan_payloads(
     return payloads.where(F.col("request_day") == parse_day(request_day))
 
 
+def read_payloads(
+    spark: SparkSession, data_dir: str, name: str, request_day: Day | None = None
+) -> DataFrame:
+    """Like :func:`scan_payloads`, but ready to be parsed on all cores."""
+    return over_all_cores(scan_payloads(spark, data_dir, name, request_day))
+
+
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether :func:`read_table` would find the table."""
     is_plain = Folder(spark, data_dir).has(f"{name}.parquet")

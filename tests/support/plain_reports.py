@@ -332,3 +332,53 @@ def daily_update_run(data_dir):
             counts = Counter(day in held for day in offered)
             days = len(offered), counts[False], counts[True]
             yield store, market, len(payloads), len(payloads) - len(usable), *days
+
+
+def dated_rows(data_dir):
+    """For each feed, its rows as payload id, row number, market, date and further values."""
+    ratios = defined("put_call_feed", data_dir).fetchall()
+    return {
+        "fut_oi": open_interest_feed(data_dir),
+        "fut_oi_night": night_trades_feed(data_dir),
+        "large_trader": large_trader_feed(data_dir),
+        "positions": positions_by_investor(data_dir),
+        "index_price": defined("index_price_feed", data_dir).fetchall(),
+        "index_total_return": defined("total_return_feed", data_dir).fetchall(),
+        "inst_amount": amount_rows(data_dir),
+        "foreign_stock": defined("foreign_stock_feed", data_dir).fetchall(),
+        "put_call": [(*x[:3], dt.date.fromisoformat(x[3]), x[4]) for x in ratios],
+        "vix": volatility_index_feed(data_dir),
+    }
+
+
+def fetches_of(data_dir, feed):
+    if feed == "vix":
+        return read_rows(data_dir, "vix_payloads")
+    fetches = read_rows(data_dir, "html_payloads") + read_rows(data_dir, "json_payloads")
+    return [fetch for fetch in fetches if fetch["feed"] == feed]
+
+
+def load_feeds_by_day(data_dir):
+    for feed, rows in dated_rows(data_dir).items():
+        by_payload = grouped(rows, itemgetter(0))
+        requests = grouped(fetches_of(data_dir, feed), itemgetter("market_id", "request_day"))
+        for request, fetches in requests.items():
+            own = [row for fetch in fetches for row in by_payload[fetch["payload_id"]]]
+            latest_day = max((row[3] for row in own), default=None)
+            yield feed, *request, len(fetches), len({row[0] for row in own}), len(own), latest_day
+
+
+def bars_with_known_reports(data_dir):
+    rows, figures = dated_rows(data_dir), []
+    rows["fut_oi"] = [x[:-1] for x in rows["fut_oi"] if x[4:6] == ("臺股期貨", "外資")]
+    for feed in ("fut_oi", "vix", "put_call"):
+        fetched = {fetch["payload_id"]: fetch["fetched_at"] for fetch in fetches_of(data_dir, feed)}
+        ranked = [(x[2], x[3], fetched[x[0]], x[0], x[1], x[-1]) for x in rows[feed]]
+        figures.append(grouped(sorted(ranked, reverse=True), itemgetter(0)))
+    markets = {row["product"]: row["market_id"] for row in read_rows(data_dir, "products")}
+    bars = defined("front_month_bars", data_dir).select("product, file_day, bar_end, close_price")
+    for bar in bars.fetchall():
+        market, attached = markets.get(bar[0]), []
+        for figure in figures:
+            attached += next(((x[1], x[-1]) for x in figure[market] if x[2] < bar[2]), (None, None))
+        yield *bar, market, *attached

@@ -61,3 +61,29 @@ def comovement_groups(data_dir):
     products = {bar[0] for bar in defined("front_month_bars", data_dir).fetchall()}
     for product, group in components(products, links).items():
         yield product, min(group), len(group), sum(product in link for link in links)
+
+
+def breakout_day(bars, lookback):
+    """The number of positions and the profit of a day's bars of open, high, low and close."""
+    held = positions = cash = 0
+    for place in range(lookback, len(bars) - 1):
+        _, highs, lows, _ = zip(*bars[place - lookback : place])
+        signal = (bars[place][3] > max(highs)) - (bars[place][3] < min(lows))
+        if signal and signal != held:
+            cash -= (signal - held) * bars[place + 1][0]
+            held, positions = signal, positions + 1
+    return positions, cash + held * bars[-1][3]
+
+
+def breakout_backtest(data_dir):
+    bars = sorted(defined("front_month_bars", data_dir).fetchall())
+    for product, history in grouped(bars, lambda bar: bar[0]).items():
+        days = grouped(history, lambda bar: bar[1])
+        prices = {day: [list(map(Fraction, bar[4:8])) for bar in own] for day, own in days.items()}
+        for lookback in (2, 5, 20, 60):
+            total = peak = 0
+            for day in days:
+                positions, profit = breakout_day(prices[day], lookback)
+                total += profit
+                peak = max(peak, total)
+                yield product, lookback, day, positions, *map(float, (profit, total, peak - total))

@@ -1,18 +1,22 @@
 """Getting files in and running jobs from the command line. The files are made up for the tests."""
 
 import datetime as dt
+import hashlib
 import os
 from types import SimpleNamespace
 
 import pytest
 
 from tapeloom import cli
+from tapeloom.plans import intake
 from tapeloom.plans.intake import take_in_files
+from tapeloom.plans.reports.collection import html_table_rows
 from tapeloom.plans.reports.loads import total_return_feed
 from tapeloom.sources.tables import read_table
 from tapeloom.streaming.trade_views import read_quote_board
 from tapeloom.workspace import output_folder, shared_folder, side_by_side
-from tests.support.compare import bar_files, rows_of
+from tests.support.compare import bar_files, last_written, rows_of
+from tests.support.running import stopping
 from tests.support.tables import DAY, archive, at, index_answer, index_day, tick, write_rows
 
 
@@ -47,15 +51,30 @@ def test_from_saved_answers_to_a_query_on_a_new_store(run, tmp_path, capsys):
     assert "22300.55| 46900.12" in capsys.readouterr().out
 
 
-def test_a_file_is_taken_once_and_again_when_saved_anew(spark, tmp_path):
-    data_dir, folder = str(tmp_path), tmp_path / "landing/index_total_return"
+def test_empty_and_damaged_files_are_kept_and_other_paths_reported(spark, tmp_path):
+    bodies = {"fut_oi/7/20241022.html": b"<table><td>a\xe8", "_new/007/20241022.txt": b""}
+    others = ["notes", "vix/1/20240230.txt", "Vix/1/20241022.txt", "vix/1/old/20241022.txt"]
+    for path, body in {**bodies, **dict.fromkeys(others, b"x")}.items():
+        save(tmp_path / "saved here" / path, body)
+    taken = take_in_files(spark, str(tmp_path), str(tmp_path / "saved here"))
+    assert rows_of(taken, "file_path", "market_id", "body_sha256") == sorted(
+        (f"landing/{path}", 7, hashlib.sha256(body).hexdigest()) for path, body in bodies.items()
+    )
+    skipped = last_written(spark, str(tmp_path), "skipped_paths")
+    assert rows_of(skipped) == sorted((f"landing/{path}",) for path in others)
+    assert rows_of(html_table_rows(spark, str(tmp_path)), "cells") == [(("a\ufffd",),)]
+
+
+def test_a_file_is_taken_once_across_a_stop_and_again_on_request(spark, run, tmp_path):
+    data_dir, path = str(tmp_path), tmp_path / "landing/index_total_return/7/20241022.json"
     first, second = (index_answer("index_total_return", {0: x})["body"].encode() for x in "12")
-    save(folder / "7/20241022.json", first)
-    save(folder / "notes.txt", b"no report")
-    assert rows_of(take_in_files(spark, data_dir), "is_taken") == [(False,), (True,)]
-    assert rows_of(take_in_files(spark, data_dir), "is_taken") == [(False,)]
-    save(folder / "7/20241022.json", second, hour=11)
-    take_in_files(spark, data_dir)
+    save(path, first)
+    save(tmp_path / "landing/vix/7/20241022.txt", b"")
+    with stopping(intake, "_append_new_files", lambda *arguments: "vix_payloads" in arguments):
+        take_in_files(spark, data_dir)
+    save(path, second, hour=11)
+    assert rows_of(take_in_files(spark, data_dir), "feed") == [("index_total_return",), ("vix",)]
+    run("take_in_files", data_dir, "--refetches", "true")
 
     fetches = read_table(spark, data_dir, "json_payloads")
     assert rows_of(fetches, "market_id", "request_day", "fetched_at") == [
@@ -72,6 +91,8 @@ def test_options_are_read_by_their_types(spark, run, tables, out_dir, capsys):
     assert rows_of(spark.read.parquet(out_dir), "tick_id") == [(2,)]
     run("store_date_range", data_dir, "--start", "2024/10/22", "--end", "none", "--limit", 1)
     assert "123.5" in capsys.readouterr().out
+    run("breakout_backtest", data_dir, "--lookbacks", "3,77")
+    assert " 77|" in capsys.readouterr().out
 
 
 def test_a_stream_can_be_run_by_name(spark, run, tmp_path, out_dir):
