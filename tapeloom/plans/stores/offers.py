@@ -50,7 +50,7 @@ def first_index_days(prices: ParsedFeed, total_returns: ParsedFeed) -> DataFrame
         .agg(F.max("prices").alias("prices"), F.max("total_return").alias("total_return"))
         .select(*MARKET_DAY, "request_day", "prices.*", "total_return.tri_close")
     )
-    return earliest(offers, MARKET_DAY, "request_day").drop("request_day")
+    return earliest(offers, MARKET_DAY, "request_day").select(*MARKET_DAY, *INDEX_VALUES)
 
 
 def newest_index_days(prices: ParsedFeed, total_returns: ParsedFeed) -> DataFrame:
