@@ -11,6 +11,10 @@ The index follows Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity
    groups therefore names all groups worth a look.
 4. Each set's overlap with such a group's union bounds its similarity to every member. The group is
    opened only for the sets that pass, and their overlaps are counted exactly.
+
+Counting the links within a crowd of near copies takes a comparison of every two of its groups.
+Components alone don't: a crowd is first connected along a tree of its groups, and sets that are
+connected by then are not compared again.
 """
 
 from collections.abc import Iterable, Iterator
@@ -46,14 +50,16 @@ def near_duplicate_classes(
     shingle_words: int = SHINGLE_WORDS,
     percent: int = SIMILAR_PERCENT,
     group_sets: int = GROUP_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Each row gives ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to,
-    its own included) and ``n_links`` (how many other rows it is linked with). Only ``doc_id`` and
-    ``text`` are read. A to Z are lower-cased. A text with too few words is one shingle; a null
-    text or one without words has none and no links. Repeated rows are linked like other copies,
-    and rows that share an id share their component. Rows without an id take no part.
+    its own included) and, with ``count_links``, ``n_links`` (how many other rows it is linked
+    with). Only ``doc_id`` and ``text`` are read. A to Z are lower-cased. A text with too few words
+    is one shingle; a null text or one without words has none and no links. Repeated rows are linked
+    like other copies, and rows that share an id share their component. Rows without an id take no
+    part.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must lie between 1 and 100")
@@ -63,9 +69,13 @@ def near_duplicate_classes(
         reduced = Shards.deal(named).with_totals(shingle_sets, _ShingleSets.SCHEMA, np.uint32)
         sets = staged(reduced, scratch)
         distinct = staged(_distinct_sets(sets), scratch)
-        groups = staged(_groups(distinct, group_sets), scratch)
+        joined = distinct.withColumn("root", F.lit(None).cast("bigint"))
+        if not count_links:
+            joined = _with_crowd_roots(joined, group_sets, percent, scratch)
+        groups = staged(_groups(_in_parts(joined, group_sets, scratch)), scratch)
         links = staged(_links(groups, staged(_neighbours(groups), scratch), percent), scratch)
-        return staged(_classes(sets, distinct, links, scratch))
+        classes = staged(_classes(sets, joined, links, scratch))
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -76,7 +86,7 @@ def drop_near_duplicates(
     Of several rows with that id, the one whose text sorts first stays, null last. Rows without an
     id all stay.
     """
-    classes = near_duplicate_classes(docs, shingle_words, percent)
+    classes = near_duplicate_classes(docs, shingle_words, percent, count_links=False)
     leaders = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     place = unused_name("place")
     by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
@@ -148,18 +158,45 @@ def _distinct_sets(sets: DataFrame) -> DataFrame:
     )
 
 
-def _groups(distinct: DataFrame, group_sets: int) -> DataFrame:
-    """Split the families into groups, and store each with the ``rarest`` tokens of its members."""
+def _in_parts(sets: DataFrame, group_sets: int, scratch: str) -> DataFrame:
+    """Give each set its ``part`` among the ``parts`` of its family, null if that fits one group.
+
+    The sets that are known to have the same ``root`` are a family of their own.
+    """
+    sets = sets.withColumn("family", F.coalesce("root", "family"))
     load = F.greatest(F.count("*") / group_sets, F.sum("n_shingles") / GROUP_TOKENS)
-    large = distinct.groupBy("family").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1)
-    part = F.pmod(F.xxhash64("digest"), F.coalesce("parts", F.lit(1)))
-    members = (
-        distinct.join(large, "family", "left")
-        .groupBy(F.xxhash64("family", part).alias("group_id"))
-        .agg(F.collect_list(F.struct(*distinct.columns)).alias("members"))
+    large = sets.groupBy("family").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1)
+    part = F.pmod(F.xxhash64("digest"), "parts")
+    return sets.join(staged(large, scratch), "family", "left").withColumn("part", part)
+
+
+def _with_crowd_roots(sets: DataFrame, group_sets: int, percent: int, scratch: str) -> DataFrame:
+    """Compare the groups of large families along a binary tree, and note the crowds that form.
+
+    Each set of a connected crowd that would fill a group gets the crowd's least id as ``root``.
+    """
+    crowded = _in_parts(sets, group_sets, scratch).dropna(subset="part")
+    groups = staged(_groups(crowded), scratch)
+    if groups.isEmpty():
+        return sets
+    tree = crowded.where(F.col("part") > 0).select(
+        F.xxhash64("family", F.shiftright("part", 1)).alias("left_id"),
+        F.xxhash64("family", "part").alias("right_id"),
     )
-    schema = f"group_id bigint, n_sets int, rarest array<bigint>, sets {TokenGroup.SCHEMA}"
-    return map_to_rows(members, _unite, schema, _GROUPS_AT_A_TIME)
+    links = staged(_links(groups, tree.distinct(), percent).select("doc_id", "reached"), scratch)
+    roots = component_roots(links).withColumnRenamed("node", "doc_id")
+    crowds = staged(roots.groupBy("root").count().where(F.col("count") >= group_sets), scratch)
+    members = roots.join(crowds, "root", "left_semi")
+    return staged(sets.drop("root").join(members, "doc_id", "left"), scratch)
+
+
+def _groups(sets: DataFrame) -> DataFrame:
+    """Store each part of a family as a group, with the ``rarest`` tokens of its members."""
+    member = F.struct("digest", "doc_id", "copies", "n_shingles", "n_rarest", "tokens")
+    group_id = F.xxhash64("family", "part", "root").alias("group_id")
+    members = sets.groupBy(group_id, "root").agg(F.collect_list(member).alias("members"))
+    fields = "group_id bigint, root bigint, n_sets int, rarest array<bigint>"
+    return map_to_rows(members, _unite, f"{fields}, sets {TokenGroup.SCHEMA}", _GROUPS_AT_A_TIME)
 
 
 def _unite(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -167,16 +204,21 @@ def _unite(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         members = row["members"]
         rarest = [np.frombuffer(one["tokens"], np.int64, one["n_rarest"]) for one in members]
         stored = TokenGroup.of(members).to_row()
-        yield row["group_id"], len(members), np.unique(np.concatenate(rarest)), stored
+        yield row["group_id"], row["root"], len(members), np.unique(np.concatenate(rarest)), stored
 
 
 def _neighbours(groups: DataFrame) -> DataFrame:
-    """The pairs of groups that have one of their members' rarest tokens in common."""
-    matrix = groups.select(F.explode("rarest").alias("token"), "group_id")
+    """The pairs of groups that have one of their members' rarest tokens in common.
+
+    The groups of one root count as one side, so no pair of them is ever formed.
+    """
+    side = F.struct("root", F.when(F.isnull("root"), F.col("group_id")).alias("group"))
+    matrix = groups.select(F.explode("rarest").alias("token"), side.alias("side"), "group_id")
     return (
-        matrix.toDF("token", "left_id")
-        .join(matrix.toDF("token", "right_id"), "token")
-        .where(F.col("left_id") < F.col("right_id"))
+        matrix.toDF("token", "left_side", "left_id")
+        .join(matrix.select("token", "side").distinct(), "token")
+        .where(F.col("left_side") < F.col("side"))
+        .join(matrix.toDF("token", "side", "right_id"), ["token", "side"])
         .select("left_id", "right_id")
         .distinct()
     )
@@ -214,7 +256,8 @@ def _classes(sets: DataFrame, distinct: DataFrame, links: DataFrame, scratch: st
     documents = sets.select("doc_id", "n_shingles", "digest")
     compared = staged(documents.join(of_sets, "digest").drop("digest"), scratch)
     ends = ("doc_id", "reached")
-    roots = component_roots(links.select(*ends).union(compared.select(*ends)))
+    in_crowds = distinct.select("doc_id", "root").dropna()
+    roots = component_roots(links.select(*ends).union(compared.select(*ends)).union(in_crowds))
     alone = documents.where(F.col("digest").isNull()).drop("digest").withColumn("n_links", F.lit(0))
     return (
         compared.drop("reached")

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from tapeloom.llm import jaccard
 from tapeloom.llm.jaccard import drop_near_duplicates, near_duplicate_classes
 from tapeloom.llm.queries import jaccard_join, text_table
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, edited, prose, with_clashes, words_of
@@ -49,8 +50,25 @@ def test_large_families_chains_and_borderline_pairs(spark, group_sets):
         edited(rng, long_text, 500),
     ]
     rng.shuffle(texts)
-    found = near_duplicate_classes(documents(spark, texts), group_sets=group_sets)
-    assert as_tuples(found) == classes_by_brute_force(dict(enumerate(texts)))
+    docs, expected = documents(spark, texts), classes_by_brute_force(dict(enumerate(texts)))
+    assert as_tuples(near_duplicate_classes(docs, group_sets=group_sets)) == expected
+    uncounted = near_duplicate_classes(docs, group_sets=group_sets, count_links=False)
+    assert as_tuples(uncounted) == [row[:3] for row in expected]
+
+
+def test_a_crowd_of_near_copies_is_connected_without_pairing_its_groups(spark, monkeypatch):
+    compared, links = [], jaccard._links
+
+    def counted(groups, neighbours, percent):
+        compared.append(neighbours.count())
+        return links(groups, neighbours, percent)
+
+    monkeypatch.setattr(jaccard, "_links", counted)
+    common = prose(random.Random(4), 100)
+    docs = documents(spark, [f"{common} {number}" for number in range(3000)])
+    found = near_duplicate_classes(docs, group_sets=30, count_links=False)
+    assert as_tuples(found) == [(number, 97, 0) for number in range(3000)]
+    assert sum(compared) < 250
 
 
 def test_sets_made_only_of_common_tokens(spark):
