@@ -3,7 +3,10 @@
 The method is that of Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011).
 A node's density is its characters per tag, lowered for links. The node whose children's densities
 have the greatest sum is content, and the least density on its path to the body is the threshold
-for further content. Before that, whatever a page itself declares to be furniture is set aside.
+for further content.
+
+Density alone takes long comments or notices for a short article. So whatever a page declares to be
+furniture is set aside first, and the search begins around its headline or declared article.
 """
 
 import math
@@ -36,6 +39,8 @@ _DESCRIBING_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _LANDMARKS = ("article", "main")
+# Elements that hold a part of a text. If one is the densest, the text is what holds it.
+_PARTS = frozenset("blockquote dd dl figure li ol pre section ul".split())
 
 # A further subtree is content if its density sum is at least this share of the greatest.
 _FURTHER_SHARE = 0.3
@@ -183,20 +188,19 @@ class _Densities:
         """The subtree with the greatest density sum, and those that the threshold lets in."""
         scope = self._scope()
         best = self._best[scope]
-        path = [best]
-        while path[-1].parent:
-            path.append(path[-1].parent)
+        while best.tag in _PARTS and best is not scope and best.parent is not self._body:
+            best = best.parent
+        path = _path_to_body(best)
         threshold, on_path = min(self._density[node] for node in path), set(path)
         # The parts of a declared article belong together, however short some of them are.
         article = next((node for node in path if node.tag == "article"), best)
-        roots, waiting = [article, *self._headline(best, path)], [scope]
+        roots, waiting = [article, *self._headline(best, path)], [self._body]
         while waiting:
             node = waiting.pop()
             if node is article or self._density[node] < threshold:
                 continue
-            further = self._best[node]
-            if node not in on_path and self._continues(further, best):
-                roots.append(further)
+            if node not in on_path and self._continues(self._best[node], best, scope):
+                roots.append(self._best[node])
             waiting += self._children[node]
         return roots
 
@@ -206,20 +210,35 @@ class _Densities:
         return node.block is node and own.links > 1 and own.link_chars > _LINK_SHARE * own.chars
 
     def _scope(self) -> Node:
-        """The declared article or main part if it has a fair amount of text, or else the body."""
-        least = _FURTHER_SHARE * self._sum[self._best[self._body]]
-        for tag in _LANDMARKS:
-            sums = {node: self._sum[self._best[node]] for node in self._children if node.tag == tag}
-            if sums and max(sums.values()) >= least:
-                return max(sums, key=sums.get)
-        return self._body
-
-    def _continues(self, node: Node, best: Node) -> bool:
-        """Whether a subtree has enough text to be more of the article, and is built like it."""
-        is_alike = (node.tag, node.content) == (best.tag, best.content)
+        """The narrowest part around the headline, or else declared part, with enough text."""
+        headlines = [node for node in self._children if node.tag == "h1" and self._density[node]]
+        around = _path_to_body(max(headlines, key=self._density.get))[1:] if headlines else []
+        if article := next((node for node in around if node.tag == "article"), None):
+            return article
+        declared = [node for node in self._children if node.tag in _LANDMARKS]
+        declared.sort(key=lambda node: (_LANDMARKS.index(node.tag), -self._peak(node)))
+        least = _FURTHER_SHARE * self._peak(self._body)
+        stories = [node for node in around[:-1] if self._has_prose(self._best[node])]
+        return next(node for node in (*stories, *declared, self._body) if self._peak(node) >= least)
+
+    def _peak(self, node: Node) -> float:
+        return self._sum[self._best[node]]
+
+    def _has_prose(self, node: Node) -> bool:
+        """Whether a node is more than a heading with a byline."""
+        headings = (child for child in self._children[node] if child.tag == "h1")
+        return self._sum[node] > 2 * sum(map(self._density.get, headings))
+
+    def _continues(self, node: Node, best: Node, scope: Node) -> bool:
+        """Whether a subtree is marked up like the best one, or is ample prose close to it."""
+        if best.content.strip() and (node.tag, node.content) == (best.tag, best.content):
+            return node.tag != "article"
+        if not scope.index <= node.index < scope.end:
+            return False
+        if node.tag == "p":
+            return node.parent is best.parent
         has_paragraphs = sum(child.tag == "p" for child in self._children[node]) > 1
-        is_prose = is_alike or has_paragraphs or (node.tag == "p" and node.parent is best.parent)
-        return is_prose and self._sum[node] >= _FURTHER_SHARE * self._sum[best]
+        return has_paragraphs and self._sum[node] >= _FURTHER_SHARE * self._sum[best]
 
     def _headline(self, best: Node, path: Sequence[Node]) -> list[Node]:
         """The heading that stands just before the content, unless that has a main heading."""
@@ -229,5 +248,13 @@ class _Densities:
             siblings = self._children[node.parent]
             before = [one for one in siblings if one.index < node.index and self._density[one]]
             if before:
-                return [one for one in before[-2:] if one.tag in HEADINGS]
+                near = [*before[-2:], *(c for c in self._children[before[-1]] if c.tag == "h1")]
+                return [one for one in near if one.tag in HEADINGS]
         return []
+
+
+def _path_to_body(node: Node) -> list[Node]:
+    path = [node]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    return path

@@ -27,6 +27,9 @@ LAYOUTS = {
     f"<div>{LINKS}{LINKS}</div></div><div>{NOTICE}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{HEADLINE}{BODY}<td>{LINKS}<tr><td>{NOTICE}</table>",
     "long comments": f'<div>{HEADLINE}{BODY}</div><div id="readerComments">{CHATTER}</div>',
+    "unmarked comments": f"<div>{HEADLINE}{BODY}</div><div><h3>Replies</h3>{CHATTER}</div>",
+    "headline with a byline": f"<div><div>{HEADLINE}<i>by me</i></div><div>{BODY}</div></div>",
+    "lead outside": f"<div>{HEADLINE}{PARAGRAPHS[0]}<div>{''.join(PARAGRAPHS[1:])}</div></div>{LINKS}",
     "headline outside": f"<div>{LINKS}</div><div>{HEADLINE}<div>{BODY}</div></div>",
     "split in two": f'<div>{LINKS}</div><div class="x">{HEADLINE}{"".join(PARAGRAPHS[:2])}</div>'
     f'<div>{LINKS}</div><div class="x">{"".join(PARAGRAPHS[2:])}</div>',
