@@ -4,7 +4,7 @@ import argparse
 import datetime as dt
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import NoneType
 from typing import Any, get_args, get_origin
 
@@ -15,7 +15,12 @@ from tapeloom.streaming.runner import arrivals
 
 def main(argv: Sequence[str] | None = None) -> None:
     """The command line."""
-    options = vars(_parser().parse_args(argv))
+    run_command(command_parser("tapeloom", __doc__, jobs(), live_streams()), argv)
+
+
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None = None) -> None:
+    """Run the job or stream of a :func:`command_parser` that the arguments name."""
+    options = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tapeloom").setLevel(logging.INFO)
     spark, function = build_session(options.pop("master")), options.pop("function")
@@ -31,8 +36,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(show)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tapeloom", description=__doc__)
+def command_parser(
+    program: str, about: str, batch: Mapping[str, Callable], streams: Mapping[str, Callable]
+) -> argparse.ArgumentParser:
+    """A parser with a command for each batch job and each live stream."""
+    parser = argparse.ArgumentParser(prog=program, description=about)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     commands = parser.add_subparsers(required=True, metavar="NAME")
 
@@ -52,12 +60,12 @@ def _parser() -> argparse.ArgumentParser:
                 )
         return command
 
-    for name, job in jobs().items():
+    for name, job in batch.items():
         command = add_command(name, job)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--save-to", help="a new folder for the result, as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print if not saving")
-    for name, start in live_streams().items():
+    for name, start in streams.items():
         command = add_command(name, start)
         command.add_argument("inbox", help=f"where Parquet files of {required(start)[0]} arrive")
         command.add_argument("out_dir", help="the folder of the stream's tables and checkpoint")
