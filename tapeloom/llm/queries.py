@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeloom.llm.chat import Budget, chat_windows
 from tapeloom.llm.jaccard import near_duplicate_classes
 from tapeloom.llm.language import fit_language_model, with_language
 from tapeloom.llm.main_text import with_main_text
@@ -11,6 +12,7 @@ from tapeloom.llm.packing import length_batches, token_lengths
 from tapeloom.llm.passages import remove_repeated_passages
 from tapeloom.llm.quality import fit_references, with_quality
 from tapeloom.llm.token_files import read_token_files, write_token_files
+from tapeloom.llm.winnowing import with_fingerprint
 from tapeloom.llm.words import split_words
 from tapeloom.workspace import run_folder
 
@@ -40,6 +42,13 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
+def conversation_windows(
+    spark: SparkSession, data_dir: str, tokens: int = Budget.tokens
+) -> DataFrame:
+    """The conversations as formatted windows of ``tokens`` at most, with their loss spans."""
+    return chat_windows(text_table(spark, data_dir, "conversations"), Budget(tokens))
+
+
 def length_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket, batch and slot of every token sequence of the documents."""
     return length_batches(token_lengths(text_table(spark, data_dir, "documents")))
@@ -73,6 +82,12 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(text_table(spark, data_dir, "documents"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's winnowed hashes with their positions."""
+    docs = with_fingerprint(text_table(spark, data_dir, "documents"))
+    return docs.select("doc_id", "fingerprint")
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix with the weights 5, 2, 1 takes."""
     docs = text_table(spark, data_dir, "documents")
