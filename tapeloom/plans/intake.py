@@ -18,7 +18,7 @@ _FETCH = ["fetched_at", "file_path"]
 def take_in_files(
     spark: SparkSession, data_dir: str, landing_dir: str | None = None, refetches: bool = False
 ) -> DataFrame:
-    """Append saved report and archive files to the input tables, which are created if need be.
+    """Append saved report and archive files to the input tables' folders, created if need be.
 
     ``landing_dir`` defaults to ``<data_dir>/landing``; :mod:`tapeloom.sources.landing` has its
     layout. Each file becomes an answered row, byte for byte, with ids that rise with the time of

@@ -5,7 +5,8 @@ from tapeloom.definitions import has_definition
 from tests.support import plain_archives, plain_reports, plain_series
 from tests.support.compare import assert_as_defined, assert_rows
 
-JOBS = jobs()
+# File intake writes the input tables that all other jobs only read.
+JOBS = {name: job for name, job in jobs().items() if name != "take_in_files"}
 PLAIN_VERSIONS = {
     name: getattr(module, name)
     for module in (plain_archives, plain_reports, plain_series)

@@ -227,7 +227,8 @@ def test_a_correction_survives_a_stop_and_then_changes_nothing(
 
 
 def test_compaction_sets_each_row_aside_once(spark, data_dir, out_dir, stored):
-    before = rows_of(update_index_store(spark, data_dir, out_dir).drop("inserted"))
+    update_index_store(spark, data_dir, out_dir)
+    before = stored("index_store")
     with stopping(DailyStore, "replace"):
         compact_index_store(spark, data_dir, out_dir)
     assert stored("index_store") == before
