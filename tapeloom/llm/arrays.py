@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 # A task works on this much text at a time. Its arrays take some thirty times as much memory.
 PIECE_BYTES = 4 << 20
 
-type ArrowColumn = pa.Array | pa.ChunkedArray
+ArrowColumn = pa.Array | pa.ChunkedArray
 
 
 def offsets_of(lengths: Iterable[int] | np.ndarray) -> np.ndarray:

@@ -56,7 +56,7 @@ def spelled_out(turn: Turn) -> str:
 
 
 def render(turns: Sequence[Turn], n_repeated: int = 0) -> tuple[str, list[tuple[int, int]]]:
-    """The formatted turns, and the spans of the assistant's texts after the first ``n_repeated``."""
+    """The formatted turns, and the spans of assistant texts after the first ``n_repeated``."""
     parts, length, spans = [_BEGIN], len(_BEGIN), []
     for number, (role, text) in enumerate(turns):
         opening, closing = _MARKERS.get(role) or (f"{_ROLE}{escape(role)}{_ROLE_TEXT}", _ROLE_END)

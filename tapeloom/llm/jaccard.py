@@ -27,7 +27,15 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeloom.llm.arrays import changes, map_to_rows, offsets_of, ranges, rows_of, sums_between, utf8
+from tapeloom.llm.arrays import (
+    changes,
+    map_to_rows,
+    offsets_of,
+    ranges,
+    rows_of,
+    sums_between,
+    utf8,
+)
 from tapeloom.llm.columns import unused_name
 from tapeloom.llm.shards import Shards
 from tapeloom.llm.staging import scratch_folder, staged

@@ -26,6 +26,7 @@ EXCERPT_CHARS = 512
 _PREDICTION = "lang_pred string, score double"
 _LETTER = regex.compile(r"\p{L}")
 _TRAINING_WINDOWS = 96
+_MAX_STEPS = 5000
 # So many windows' states fit the processor's cache.
 _WINDOWS_AT_A_TIME = 1024
 
@@ -68,7 +69,7 @@ def fit_language_model(
     rows_per_language: int = 1000,
     sample_rows: int = 50_000,
     hidden: int = 16,
-    steps: int = 300,
+    steps_per_language: int = 75,
     seed: int = 0,
 ) -> LanguageModel:
     """Train on a sample of the rows that have a ``lang`` and a ``text`` with letters.
@@ -95,6 +96,7 @@ def fit_language_model(
     rng = np.random.default_rng(seed)
     network = Network.initial(hidden, len(languages), rng)
     if len(languages) > 1:
+        steps = min(_MAX_STEPS, steps_per_language * len(languages))
         network = train(network, _training_batches(examples, rng), np.linspace(0.04, 0.001, steps))
     return LanguageModel(tuple(languages), network)
 

@@ -86,15 +86,16 @@ def main_blocks(page: str) -> list[str]:
 
 def _without_furniture(nodes: Sequence[Node]) -> list[Node]:
     """The nodes outside declared furniture. A wrapper around the article is none, by any name."""
-    headlines, landmarks, mains, paragraphs = (
-        [0, *accumulate(node.tag in tags for node in nodes)]
-        for tags in (("h1",), _LANDMARKS, ("main",), ("p",))
-    )
+    counted = ("h1", "article", "main", "p")
+    totals = [[0, *accumulate(node.tag == tag for node in nodes)] for tag in counted]
 
     def wraps_article(node: Node) -> bool:
-        inside = [sums[node.end] - sums[node.index] for sums in (headlines, landmarks, paragraphs)]
-        has_story = inside[0] > 0 and (inside[1] > 0 or 2 * inside[2] > max(2, paragraphs[-1]))
-        return has_story or mains[node.end] > mains[node.index]
+        n_headlines, n_articles, n_mains, n_paragraphs = (
+            sums[node.end] - sums[node.index] for sums in totals
+        )
+        has_most_prose = 2 * n_paragraphs > max(2, totals[-1][-1])
+        is_story = n_headlines > 0 and (n_articles > 0 or has_most_prose)
+        return is_story or n_mains > 0 or (node.tag == "form" and has_most_prose)
 
     visible, index, article_end = [nodes[0]], 1, 0
     while index < len(nodes):

@@ -15,6 +15,7 @@ anywhere else in the corpus. The work has three steps:
 Only hashes and passages are exchanged, never positions, and no automaton grows with the corpus.
 """
 
+import hashlib
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import partial
@@ -40,8 +41,10 @@ AUTOMATON_BYTES = 1 << 20
 # Small enough for the passages of a usual shard to fit one automaton.
 SHARD_BYTES = 2 << 20
 
-# One window in so many, chosen by content, starts a new passage, so that none gets very long.
+# An automaton is freed recursively, so no passage may be very long. A chain is cut after so many
+# windows, and a longer word than this is matched by its digest.
 _PASSAGE_WINDOWS = 512
+_WORD_BYTES = 63
 
 _TEXTS = f"{SHARD} int, text string, occurrences bigint"
 _SPAN = pa.struct({"first_word": pa.int64(), "n_words": pa.int64()})
@@ -140,8 +143,9 @@ class _Chains:
         self._words = words = Words(utf8(rows["text"]))
         self._copies = rows["occurrences"].to_numpy()[words.owners]
         self._windows, self._steps = words.windows(window_words), words.windows(window_words + 1)
-        self._hashes = words.hashes(self._windows, window_words)
-        self.keys = np.concatenate([self._hashes, words.hashes(self._steps, window_words + 1)])
+        self.keys = np.concatenate(
+            [words.hashes(self._windows, window_words), words.hashes(self._steps, window_words + 1)]
+        )
         self.weights = self._copies[np.concatenate([self._windows, self._steps])]
 
     def finish(self, totals: np.ndarray) -> pa.Table:
@@ -150,7 +154,8 @@ class _Chains:
         stepped_into[self._steps + 1] = totals[len(self._windows) :]
         # Two windows always occur together if the step between them is as frequent as both.
         is_chained = (stepped_into[self._windows] == seen) & ~changes(seen) & (seen < MOST)
-        is_first = ~is_chained | (self._hashes % _PASSAGE_WINDOWS == 0)
+        chain_starts = np.maximum.accumulate(np.where(is_chained, 0, self._windows))
+        is_first = (self._windows - chain_starts) % _PASSAGE_WINDOWS == 0
         firsts = self._windows[is_first & (seen > 1)]
         lasts = self._windows[np.roll(is_first, -1) & (seen > 1)]
         excerpts = self._words.excerpts(firsts, lasts + self._window_words)
@@ -200,7 +205,14 @@ def _without(rows: pa.Table, texts: Sequence[bytes], is_removed: np.ndarray) ->
 
 
 def _single_spaced(text: bytes) -> bytes:
-    return b" ".join(text.split())
+    words = text.split()
+    if max(map(len, words), default=0) > _WORD_BYTES:
+        words = map(_shortened, words)
+    return b" ".join(words)
+
+
+def _shortened(word: bytes) -> bytes:
+    return word if len(word) <= _WORD_BYTES else hashlib.sha256(word).hexdigest().encode()
 
 
 def _add_up(texts: Iterable[bytes], counts: Iterable[int]) -> Counter[bytes]:

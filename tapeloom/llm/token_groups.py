@@ -8,8 +8,8 @@ import numpy as np
 
 from tapeloom.llm.arrays import offsets_of, ranges, sums_between
 
-# Overlaps are counted by matrix products over so many tokens at a time.
-_DENSE_TOKENS = 8192
+# Overlaps are counted by products of matrices of so many cells, few enough for exact float32 sums.
+_DENSE_CELLS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -97,8 +97,9 @@ def link_summaries(
         return
     partners = right.reaching(on_right, percent)
     overlaps = np.zeros((len(queries), len(partners)), np.int64)
-    for first in range(0, len(on_left), _DENSE_TOKENS):
-        part = slice(first, first + _DENSE_TOKENS)
+    width = max(1, _DENSE_CELLS // max(overlaps.shape))
+    for first in range(0, len(on_left), width):
+        part = slice(first, first + width)
         held = left.incidence(queries, on_left[part])
         overlaps += (held @ right.incidence(partners, on_right[part]).T).astype(np.int64)
     unions = left.sizes[queries, None] + right.sizes[partners] - overlaps

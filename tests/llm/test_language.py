@@ -24,7 +24,7 @@ def labelled(spark):
 
 @pytest.fixture(scope="module")
 def model(labelled):
-    return fit_language_model(labelled, steps=40)
+    return fit_language_model(labelled, steps_per_language=20)
 
 
 def test_back_propagation_matches_finite_differences():
@@ -75,7 +75,7 @@ def test_the_filter_keeps_rows_as_they_are(spark, model):
 
 
 def test_the_model_does_not_depend_on_the_layout(labelled, model):
-    again = fit_language_model(labelled.repartition(5), steps=40)
+    again = fit_language_model(labelled.repartition(5), steps_per_language=20)
     assert all(map(np.array_equal, again.network, model.network))
 
 

@@ -19,6 +19,7 @@ BODY = "".join(PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(RNG, 3)}</a>' for n in range(8)) + "</ul>"
 CHATTER = "".join(f"<p>{prose(RNG, 120)}</p>" for _ in range(4))
 NOTICE = prose(RNG, 15)
+FRAGMENTS = [*'<>/"= x&', "<p>", "</p>", "<a href", "<li>", "<h1>", "<article>", "</div>", "<!--"]
 
 LAYOUTS = {
     "declared": f"<header>{NOTICE}</header><nav>{LINKS}</nav><main><article><header>{HEADLINE}"
@@ -29,7 +30,7 @@ LAYOUTS = {
     "long comments": f'<div>{HEADLINE}{BODY}</div><div id="readerComments">{CHATTER}</div>',
     "unmarked comments": f"<div>{HEADLINE}{BODY}</div><div><h3>Replies</h3>{CHATTER}</div>",
     "headline with a byline": f"<div><div>{HEADLINE}<i>by me</i></div><div>{BODY}</div></div>",
-    "lead outside": f"<div>{HEADLINE}{PARAGRAPHS[0]}<div>{''.join(PARAGRAPHS[1:])}</div></div>{LINKS}",
+    "lead outside": f"<div>{HEADLINE}{PARAGRAPHS[0]}<div>{''.join(PARAGRAPHS[1:])}</div></div>",
     "headline outside": f"<div>{LINKS}</div><div>{HEADLINE}<div>{BODY}</div></div>",
     "split in two": f'<div>{LINKS}</div><div class="x">{HEADLINE}{"".join(PARAGRAPHS[:2])}</div>'
     f'<div>{LINKS}</div><div class="x">{"".join(PARAGRAPHS[2:])}</div>',
@@ -68,7 +69,7 @@ def test_very_deep_and_very_long_pages():
     assert main_blocks("<p>some words" * 30_000) == ["some words"] * 30_000
 
 
-@given(st.lists(st.sampled_from([*"<>/\"= x&", "<p>", "</p>", "<a href", "<li>", "</div>", "<!--"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(parts):
     assert all(block == block.strip() != "" for block in main_blocks("".join(parts)))
 

@@ -76,6 +76,11 @@ def test_densely_overlapping_repeats_over_many_automata(spark, window):
     assert_like_brute_force(spark, texts, window, shard_bytes=400, automaton_bytes=100)
 
 
+def test_very_long_words_inside_repeated_passages(spark):
+    texts = [f"one two {'x' * 3_000_000}{end} three four" for end in "aab"]
+    assert_like_brute_force(spark, texts, 3)
+
+
 def test_equal_hashes_of_different_words_remove_nothing(spark, monkeypatch):
     def by_length(self):
         return (self.ends - self.starts).astype(np.uint64)

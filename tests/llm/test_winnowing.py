@@ -60,7 +60,8 @@ def test_twelve_shared_words_always_share_a_mark_that_locates_them(spark):
 def test_likeness_and_text_form(spark):
     rng = random.Random(3)
     shared, one, other = (prose(rng, 2000) for _ in range(3))
-    rows = [(one, one.upper()), (None, ""), (one, other), (one, None), (shared + one, shared + other)]
+    rows = [(one, one.upper()), (None, ""), (one, other), (one, None)]
+    rows.append((shared + one, shared + other))
     pairs = spark.createDataFrame(rows, "one string, other string")
     marks = pairs.select(fingerprint("one").alias("one"), fingerprint("other").alias("other"))
     found = marks.select(likeness(marks.one, marks.other), as_text(marks.other)).collect()
