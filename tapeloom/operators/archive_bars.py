@@ -38,7 +38,7 @@ def monthly_summaries(lines: DataFrame) -> DataFrame:
 
 
 def front_month_archive_bars(summaries: DataFrame) -> DataFrame:
-    """The bars of each day's least expiry with their ``bar_line``, from :func:`monthly_summaries`."""
+    """Each day's bars of the least expiry, with ``bar_line``, from :func:`monthly_summaries`."""
     front = least_expiry_bars(summaries, ["file_day"]).dropna(subset="bar_end")
     return with_prices(front).select(
         "file_day",

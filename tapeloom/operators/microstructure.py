@@ -67,7 +67,7 @@ def spikes(trades: DataFrame, reach: int, seconds: int, percent: int) -> DataFra
         lambda other: (other[PLACE] != F.col(PLACE))
         & (F.abs(seconds_between("tick_time", other["tick_time"])) <= seconds),
     )
-    middle = F.expr("get(near.price, size(near) div 2) + get(near.price, (size(near) - 1) div 2)") / 2
+    middle = sum(F.expr(f"get(near.price, (size(near) - {less}) div 2)") for less in (0, 1)) / 2
     is_suspect = F.abs(F.col("price") - middle) > middle * least_share
     return (
         rough.with_overlap(reach, reach)
@@ -111,7 +111,7 @@ class TickRule:
 
 
 def order_flow(trades: DataFrame) -> DataFrame:
-    """Each instrument's daily volume, split by the :class:`TickRule`, which starts anew each day."""
+    """Each instrument's daily volume, split by the :class:`TickRule`, which starts anew daily."""
     rows = trades.select(*INSTRUMENT_DAY, *TRADE_ORDER, "price", "volume")
     sided = with_recurrence(Series.cut(rows, INSTRUMENT_DAY, TRADE_ORDER), "price", TickRule())
     volumes = (

@@ -119,7 +119,7 @@ class RangeRule:
     def _follow(
         self, bar: _OpenBar | None, extremes: _Extremes, place: int
     ) -> tuple[int, _OpenBar | None]:
-        """Follow a bar, or a new one, from ``place``: the place after it, and the bar if still open.
+        """Follow a bar, or a new one, from ``place``: the place after it, and the bar if open.
 
         Taking in whole blocks that cannot close it makes the cost logarithmic in the bar's length.
         """

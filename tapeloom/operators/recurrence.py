@@ -68,7 +68,8 @@ def _states_at_cuts(series: Series, column: str, rule: Recurrence) -> DataFrame:
     def ends(segment: pa.RecordBatch) -> pa.RecordBatch:
         """Only a segment's first series can have begun earlier, and only its last can go on."""
         last = stretches(segment, keys)[-1]
-        summaries = {0: None, last.start: _to_json(rule.summarise(rule.read(segment[column][last])))}
+        summary = rule.summarise(rule.read(segment[column][last]))
+        summaries = {0: None, last.start: _to_json(summary)}
         starts = segment.select(located).take(list(summaries))
         return starts.append_column("summary", pa.array(summaries.values()))
 
@@ -85,7 +86,10 @@ def _states_at_cuts(series: Series, column: str, rule: Recurrence) -> DataFrame:
 
 
 def _to_json(value: Any) -> str:
-    return json.dumps(value, default=lambda part: {"ratio": list(map(hex, part.as_integer_ratio()))})
+    def fields(fraction: Fraction) -> dict:
+        return {"ratio": [hex(fraction.numerator), hex(fraction.denominator)]}
+
+    return json.dumps(value, default=fields)
 
 
 def _from_json(text: str | None) -> Any:

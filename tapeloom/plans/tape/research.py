@@ -69,9 +69,10 @@ def breakout_backtest(
 
 def _known_figures(interest: ParsedFeed, volatility: ParsedFeed, ratios: ParsedFeed) -> DataFrame:
     """A market's figures as of each first ``bar_end`` after a fetch: a row per minute at most."""
-    is_foreign = (F.col("product") == MAIN_FUTURE_NAME) & (F.col("investor") == INVESTORS["foreign"])
+    of_main_future = interest.rows().where(F.col("product") == MAIN_FUTURE_NAME)
+    foreign = of_main_future.where(F.col("investor") == INVESTORS["foreign"])
     published = [
-        _ranked(interest, interest.rows().where(is_foreign), "trade_day", "net_oi_lots"),
+        _ranked(interest, foreign, "trade_day", "net_oi_lots"),
         _ranked(volatility, volatility.rows(), "trade_day", "vix"),
         _ranked(ratios, ratios.rows(), "ratio_date", "ratio"),
     ]

@@ -141,7 +141,7 @@ class Store:
     def compact(
         self, fold: Fold | None = None, busy: Partitions = (), max_folders: int = MAX_FOLDERS
     ) -> None:
-        """Rewrite, through ``fold``, the partitions that appends have scattered and are not busy."""
+        """Rewrite through ``fold`` the partitions that appends have scattered, unless busy."""
         folders = Counter(folder.rpartition("=")[2] for folder in self._manifest().folders)
         quiet = set(self.partitions()).difference(busy)
         if scattered := [day for day in quiet if folders[str(day)] > max_folders]:

@@ -74,7 +74,8 @@ def replay(
     inbox = Folder(spark, f"{out_dir}/inbox")
     deliveries, delivered = f"{inbox.path}/delivery-*", len(inbox.names())
     if delivered:
-        rows = rows.join(spark.read.schema(rows.schema).parquet(deliveries), rows.columns[0], "anti")
+        earlier = spark.read.schema(rows.schema).parquet(deliveries)
+        rows = rows.join(earlier, rows.columns[0], "anti")
     for number, part in enumerate(_in_order_of_arrival(rows), delivered + 1):
         inbox.create(f"delivery-{number}", part.hint("rebalance").write.parquet)
         start(arrivals(spark, deliveries, table), out_dir).awaitTermination()
