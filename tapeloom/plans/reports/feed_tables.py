@@ -42,24 +42,7 @@ def load_feeds(
     """
     out_dir, chosen = output_folder(spark, out_dir), [FEEDS_BY_NAME[name] for name in feeds]
     first, last = (day and parse_day(day) for day in (request_day or start, request_day or end))
-
-    def attempt(feed: Feed) -> Exception | None:
-        try:
-            _load_days(spark, data_dir, out_dir, feed, first, last)
-        except Exception as error:
-            logger.exception("the load of %s failed", feed.name)
-            return error
-        return None
-
-    errors = dict(zip(feeds, side_by_side(*(partial(attempt, feed) for feed in chosen))))
-    status = {
-        "feed": list(errors),
-        "outcome": ["failed" if error else "finished" for error in errors.values()],
-        "error": [str(error or "") for error in errors.values()],
-    }
-    write_table(spark.createDataFrame(pa.table(status)), run_folder(spark, out_dir), "status")
-    if failed := {name: error for name, error in errors.items() if error}:
-        raise ExceptionGroup(f"not loaded: {', '.join(failed)}", list(failed.values()))
+    _load_each(spark, data_dir, out_dir, chosen, first, last)
     return feed_table_report(spark, data_dir, out_dir, chosen)
 
 
@@ -67,10 +50,9 @@ def load_feeds_by_day(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Set up the feeds' tables as daily runs would: the history, the last day, and its retry."""
     out_dir = output_folder(spark, out_dir)
     last = all_fetches(spark, data_dir).agg(F.max("request_day")).first()[0]
-    if last is not None:
-        load_feeds(spark, data_dir, out_dir, end=last - dt.timedelta(days=1))
-        load_feeds(spark, data_dir, out_dir, request_day=last)
-    return load_feeds(spark, data_dir, out_dir, request_day=last)
+    for days in [(None, last and last - dt.timedelta(days=1)), (last, last), (last, last)]:
+        _load_each(spark, data_dir, out_dir, FEEDS, *days)
+    return feed_table_report(spark, data_dir, out_dir)
 
 
 def read_feed_table(
@@ -111,6 +93,34 @@ def _store(spark: SparkSession, out_dir: str, name: str, part: str) -> Store:
     return Store(spark, f"{out_dir}/feeds/{name}/{part}", "request_day")
 
 
+def _load_each(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    feeds: Sequence[Feed],
+    first: dt.date | None,
+    last: dt.date | None,
+) -> None:
+    def attempt(feed: Feed) -> Exception | None:
+        try:
+            _load_days(spark, data_dir, out_dir, feed, first, last)
+        except Exception as error:
+            logger.exception("the load of %s failed", feed.name)
+            return error
+        return None
+
+    outcomes = side_by_side(*(partial(attempt, feed) for feed in feeds))
+    errors = {feed.name: error for feed, error in zip(feeds, outcomes)}
+    status = {
+        "feed": list(errors),
+        "outcome": ["failed" if error else "finished" for error in errors.values()],
+        "error": [str(error or "") for error in errors.values()],
+    }
+    write_table(spark.createDataFrame(pa.table(status)), run_folder(spark, out_dir), "status")
+    if failed := {name: error for name, error in errors.items() if error}:
+        raise ExceptionGroup(f"not loaded: {', '.join(failed)}", list(failed.values()))
+
+
 def _load_days(
     spark: SparkSession,
     data_dir: str,

@@ -2,12 +2,17 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tapeloom.session import build_session
 from tests.support.odd_tables import OddTables
 from tests.support.running import AS_ON_A_CLUSTER, changed_settings
 from tests.support.tables import write_tables
 
+# Spark's threads share the machine, so the time that an example takes says nothing.
+settings.register_profile("untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
