@@ -27,6 +27,9 @@ _PREDICTION = "lang_pred string, score double"
 _LETTER = regex.compile(r"\p{L}")
 _TRAINING_WINDOWS = 96
 _MAX_STEPS = 5000
+_THINNED_LANGUAGES = 1000
+# So many times the wanted rows are drawn, since copies and texts without letters drop out.
+_SPARE = 3
 # So many windows' states fit the processor's cache.
 _WINDOWS_AT_A_TIME = 1024
 
@@ -82,8 +85,9 @@ def fit_language_model(
     excerpt = F.substring("text", 1 + F.pmod(F.hash("text", F.lit(seed)), starts), EXCERPT_CHARS)
     shuffled = Window.partitionBy("lang").orderBy(F.xxhash64("excerpt", F.lit(seed)))
     sample = (
-        labelled.select(F.col("lang").cast("string"), excerpt.alias("excerpt"))
-        .where(F.col("lang").isNotNull() & F.col("excerpt").rlike(r"\p{L}"))
+        _thinned(labelled, _SPARE * rows_per_language, seed)
+        .select("lang", excerpt.alias("excerpt"))
+        .where(F.col("excerpt").rlike(r"\p{L}"))
         .distinct()
         .withColumn("place", F.row_number().over(shuffled))
         .where(F.col("place") <= rows_per_language)
@@ -118,6 +122,18 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return docs.withColumn(found, _predictor(model)("text")).where(is_identified).drop(found)
 
 
+def _thinned(labelled: DataFrame, wanted: int, seed: int) -> DataFrame:
+    """About ``wanted`` rows of each common language and all of the others, without a shuffle."""
+    rows = labelled.select(F.col("lang").cast("string"), "text").dropna(subset="lang")
+    sizes = rows.groupBy("lang").count().where(F.col("count") > wanted)
+    common = sizes.orderBy(F.desc("count"), "lang").limit(_THINNED_LANGUAGES).collect()
+    if not common:
+        return rows
+    shares = F.create_map(*(F.lit(part) for lang, size in common for part in (lang, wanted / size)))
+    lot = F.xxhash64("text", F.lit(seed)) / 2.0**64 + 0.5
+    return rows.where(lot <= F.coalesce(F.try_element_at(shares, F.col("lang")), F.lit(1.0)))
+
+
 def _predictor(model: LanguageModel):
     @F.arrow_udf(_PREDICTION)
     def predict_language(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

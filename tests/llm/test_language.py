@@ -79,6 +79,14 @@ def test_the_model_does_not_depend_on_the_layout(labelled, model):
     assert all(map(np.array_equal, again.network, model.network))
 
 
+def test_a_rare_language_is_learned_beside_a_common_one(spark):
+    rng = random.Random(3)
+    north = documents(spark, [prose(rng, 10, SYLLABLES["north"]) for _ in range(2000)], "north")
+    south = documents(spark, [prose(rng, 30, SYLLABLES["south"]) for _ in range(3)], "south")
+    model = fit_language_model(north.union(south), rows_per_language=10, steps_per_language=20)
+    assert with_language(north.union(south), model).where("lang != lang_pred").isEmpty()
+
+
 def test_no_labels_and_no_rows(spark):
     unlabelled = documents(spark, ["some text"], None)
     model = fit_language_model(unlabelled)
