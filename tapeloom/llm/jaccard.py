@@ -262,7 +262,8 @@ def _classes(sets: DataFrame, distinct: DataFrame, links: DataFrame, scratch: st
         (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
     )
     documents = sets.select("doc_id", "n_shingles", "digest")
-    compared = staged(documents.join(of_sets, "digest").drop("digest"), scratch)
+    # Spark splits a much-copied set in the join only if the other side has a shuffle of its own.
+    compared = staged(documents.join(of_sets.hint("rebalance"), "digest").drop("digest"), scratch)
     ends = ("doc_id", "reached")
     in_crowds = distinct.select("doc_id", "root").dropna()
     roots = component_roots(links.select(*ends).union(compared.select(*ends)).union(in_crowds))
