@@ -13,10 +13,11 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.llm.arrays import PIECE_BYTES, changes, pack, unpack
+from tapeloom.workspace import checkpoint
 
 SHARD = "shard"
 
@@ -25,6 +26,9 @@ MOST = 2**32 - 1
 
 _SHARDS_PER_BUCKET = 3
 
+# What a row weighs besides its text, so that rows without one fill shards too.
+_ROW_BYTES = 32
+
 
 class Keyed(Protocol):
     """A shard's rows as seen by :meth:`Shards.with_totals`."""
@@ -51,13 +55,25 @@ class Shards:
         """Deal rows with a ``text`` into as many shards as their size calls for.
 
         A row's shard follows from its ``doc_id`` and text, so copies of a text spread over all
-        shards, and a task that is run again deals as it did before.
+        shards, and a task that is run again deals as it did before. If the repeats of one row would
+        overfill a shard, rows are dealt by their position instead. That can differ from one reading
+        to the next, so such a deal is checkpointed.
         """
-        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        content = F.xxhash64("doc_id", "text")
+        weight = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
+        equal_rows = docs.groupBy(content).agg(
+            F.sum(weight).alias("size"), (F.sum(weight) - F.max(weight)).alias("repeats")
+        )
+        size, repeats = equal_rows.agg(F.sum("size"), F.max("repeats")).fillna(0).first()
         cores = docs.sparkSession.sparkContext.defaultParallelism
         count = max(cores, math.ceil(size / shard_bytes))
-        shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-        return cls(docs.withColumn(SHARD, shard), count)
+
+        def dealt_by(lot: Column) -> DataFrame:
+            return docs.withColumn(SHARD, F.pmod(lot, F.lit(count)).cast("int"))
+
+        if repeats <= shard_bytes:
+            return cls(dealt_by(content), count)
+        return cls(checkpoint(dealt_by(F.xxhash64(F.monotonically_increasing_id()))), count)
 
     def with_totals(
         self, view: Callable[[pa.Table], Keyed], schema: str, key_type: type = np.uint64

@@ -108,6 +108,13 @@ def test_repeated_rows_nulls_and_clashing_columns(spark):
     assert {(row.shard, row.others, row["a.b"]) for row in found} == {("mine",) * 3}
 
 
+def test_a_row_that_is_repeated_over_many_shards(spark):
+    rows = [(None, "a b c d", "en", "s", 7)] * 300 + [(1, "x b c d", "en", "s", 7)]
+    docs = with_clashes(spark.createDataFrame(rows, DOCUMENTS), "size", "repeats")
+    found = remove_repeated_passages(docs, 3, shard_bytes=500).collect()
+    assert Counter((row.doc_id, row.text) for row in found) == {(None, ""): 300, (1, "x"): 1}
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
