@@ -5,8 +5,9 @@ The index follows Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity
 
 1. Tokens are counted over the whole corpus. Those that only one document has can't be in any
    overlap, and a document with too many of them can't be similar to another.
-2. Equal sets become one. Similar sets are put into **groups** of bounded size, and each group's
-   token union is stored. The grouping decides the cost of the join, never its result.
+2. Equal sets become one, and so do linked sets that differ only in such tokens, like the letters
+   made from one form. Similar sets are put into **groups** of bounded size, and each group's token
+   union is stored. The grouping decides the cost of the join, never its result.
 3. Two similar sets share one of their rarest tokens. The sparse matrix of those tokens and their
    groups therefore names all groups worth a look.
 4. Each set's overlap with such a group's union bounds its similarity to every member. The group is
@@ -98,9 +99,10 @@ def drop_near_duplicates(
     leaders = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     place = unused_name("place")
     by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
-    kept = docs.join(leaders, "doc_id", "left_semi").withColumn(place, F.row_number().over(by_text))
+    # Ranking comes first, because Spark then thins the rows of a common id before the shuffle.
+    firsts = docs.withColumn(place, F.row_number().over(by_text)).where(F.col(place) == 1)
     unnamed = docs.where(F.col("doc_id").isNull())
-    return unnamed.unionByName(kept.where(F.col(place) == 1).drop(place))
+    return unnamed.unionByName(firsts.drop(place).join(leaders.distinct(), "doc_id"))
 
 
 class _ShingleSets:
@@ -133,14 +135,27 @@ class _ShingleSets:
         described = [None] * len(self._sizes)
         for row in np.flatnonzero((spare >= 0) & (self._sizes > 0)):
             own = slice(offsets[row], offsets[row + 1])
-            described[row] = _describe(self.keys[own].view(np.int64), totals[own], spare[row])
+            tokens = self.keys[own].view(np.int64)
+            digest = _digest(tokens, totals[own], self._percent)
+            described[row] = digest, *_describe(tokens, totals[own], spare[row])
         fields = {"digest": "binary", "family": "int64", "n_rarest": "int64", "tokens": "binary"}
         columns = pa.array(described, pa.struct(fields)).flatten()
         return pa.table([self._doc_ids, self._sizes, *columns], ["doc_id", "n_shingles", *fields])
 
 
-def _describe(tokens: np.ndarray, totals: np.ndarray, spare: int) -> tuple[bytes, int, int, bytes]:
-    """A set's digest and family, and its shared tokens from rare to common.
+def _digest(tokens: np.ndarray, totals: np.ndarray, percent: int) -> bytes:
+    """A name that sets have in common if they are linked, and overlap every other set alike.
+
+    Sets of one size with the same shared tokens overlap each other in just those. If that is enough
+    for a link, the tokens that each has alone don't matter.
+    """
+    shared = tokens[totals > 1]
+    is_enough = 100 * len(shared) >= percent * (2 * len(tokens) - len(shared))
+    return xxhash.xxh3_128_digest(shared if is_enough else tokens, seed=len(tokens))
+
+
+def _describe(tokens: np.ndarray, totals: np.ndarray, spare: int) -> tuple[int, int, bytes]:
+    """A set's family, how many of its tokens are its rarest, and the shared ones, rare first.
 
     A similar set can lack only ``spare`` of them, so it has one of the first ``spare + 1``. The
     family is a min-hash of the tokens that are about as frequent as is typical of the set: near
@@ -149,7 +164,7 @@ def _describe(tokens: np.ndarray, totals: np.ndarray, spare: int) -> tuple[bytes
     order = np.argsort(totals, kind="stable")[np.count_nonzero(totals == 1) :]
     typical = int(totals[order[len(order) // 2]])
     family = tokens[(totals > typical // 2) & (totals <= 2 * typical)].min()
-    return xxhash.xxh3_128_digest(tokens), int(family), int(spare) + 1, tokens[order].tobytes()
+    return int(family), int(spare) + 1, tokens[order].tobytes()
 
 
 def _distinct_sets(sets: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
+import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, count, islice
 
 import pytest
 
@@ -56,19 +57,45 @@ def test_large_families_chains_and_borderline_pairs(spark, group_sets):
     assert as_tuples(uncounted) == [row[:3] for row in expected]
 
 
-def test_a_crowd_of_near_copies_is_connected_without_pairing_its_groups(spark, monkeypatch):
-    compared, links = [], jaccard._links
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs of groups each step of a join compares."""
+    counts, links = [], jaccard._links
 
     def counted(groups, neighbours, percent):
-        compared.append(neighbours.count())
+        counts.append(neighbours.count())
         return links(groups, neighbours, percent)
 
     monkeypatch.setattr(jaccard, "_links", counted)
+    return counts
+
+
+def test_a_crowd_of_near_copies_is_connected_without_pairing_its_groups(spark, compared):
     common = prose(random.Random(4), 100)
-    docs = documents(spark, [f"{common} {number}" for number in range(3000)])
+    # Each text comes twice, so no token is one document's alone and all 3000 sets stay apart.
+    docs = documents(spark, [f"{common} {number}" for number in range(3000)] * 2)
     found = near_duplicate_classes(docs, group_sets=30, count_links=False)
-    assert as_tuples(found) == [(number, 97, 0) for number in range(3000)]
-    assert sum(compared) < 250
+    assert as_tuples(found) == [(number, 97, 0) for number in range(6000)]
+    assert 0 < sum(compared) < 250
+
+
+def test_links_among_texts_of_one_form_are_counted_without_pairing_them(spark, compared):
+    common = prose(random.Random(4), 100)
+    docs = documents(spark, [f"{common} {number}" for number in range(3000)])
+    found = near_duplicate_classes(docs, group_sets=30)
+    assert as_tuples(found) == [(number, 97, 0, 2999) for number in range(3000)]
+    assert sum(compared) == 0
+
+
+def test_texts_of_one_form_on_both_sides_of_the_threshold(spark):
+    own = (f"own{number}" for number in count())
+    texts = [
+        " ".join([*(f"form{form}word{word}" for word in range(12)), *islice(own, n_own)])
+        for form, lengths in enumerate([[2], [3], [0, 4], [0, 5], [1, 2, 3, 4]])
+        for n_own in lengths * 3
+    ]
+    found = near_duplicate_classes(documents(spark, texts), 1)
+    assert as_tuples(found) == classes_by_brute_force(dict(enumerate(texts)), 1)
 
 
 def test_sets_made_only_of_common_tokens(spark):
@@ -95,6 +122,15 @@ def test_one_document_of_each_class_stays(spark):
     )
 
 
+def test_a_much_repeated_row_is_thinned_before_it_is_shuffled(spark, as_on_a_cluster, capsys):
+    text = prose(random.Random(5), 400)
+    docs = spark.range(3000).selectExpr("least(id, 1)", f"if(id > 0, '{text}', '')")
+    kept = drop_near_duplicates(docs.toDF("doc_id", "text"))
+    kept.explain()
+    assert re.search(r"WindowGroupLimit .*, 1, Partial", capsys.readouterr().out)
+    assert as_tuples(kept) == [(0, ""), (1, text)]
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
