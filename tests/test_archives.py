@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from tapeloom.plans.archives import ticks as tick_jobs
 from tapeloom.plans.archives.backfill import backfill_bar_files
 from tapeloom.plans.archives.bars import rpt_archive_bars, tick_archive_bars
 from tapeloom.plans.archives.ticks import (
@@ -15,7 +16,7 @@ from tapeloom.plans.archives.ticks import (
 )
 from tapeloom.sinks.bar_files import read_bar_files
 from tapeloom.sinks.store import Store
-from tapeloom.sources.archives import BLOCK_LINES, _blocks
+from tapeloom.sources.archives import BLOCK_LINES, _blocks, open_archives
 from tests.support.compare import bar_files, file_stamps, last_written, rows_of
 from tests.support.running import stopping
 from tests.support.tables import CSV_HEADER, DAY, archive, day, zipped
@@ -138,6 +139,19 @@ def test_loading_a_day_again_replaces_only_that_day(spark, tables, out_dir):
     assert rows_of(quarantine, "archive_id", "line", "reason") == [(4, None, "bad_zip")]
 
 
+def test_only_refetched_files_are_opened_twice(spark, tables, monkeypatch):
+    opened = []
+
+    def recorded(archives, **options):
+        opened.append(rows_of(archives, "archive_id"))
+        return open_archives(archives, **options)
+
+    monkeypatch.setattr(tick_jobs, "open_archives", recorded)
+    fetches = [archive(LINE, file_path=path) for path in ("a.zip", "b.zip", "a.zip", "c.zip")]
+    load_tick_archives(spark, tables(tick_archives=fetches))
+    assert opened == [[(1,), (3,)], [(2,), (3,), (4,)]]
+
+
 def test_exported_files_start_with_a_byte_order_mark_and_a_header(spark, tables, out_dir):
     archives = [archive(LINE), archive(LINE.replace(",100", ",12345678.123456"), encoding="utf-8")]
     ticks = front_month_tick_export(spark, tables(tick_archives=archives), out_dir)
