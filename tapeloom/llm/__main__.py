@@ -14,6 +14,7 @@ JOBS = (
     queries.conversation_windows,
     queries.length_packing,
     queries.token_output,
+    queries.training_batches,
 )
 
 if __name__ == "__main__":

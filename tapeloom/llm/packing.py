@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeloom.llm.arrays import offsets_of
@@ -15,6 +15,8 @@ MAX_LENGTH = 4096
 N_BUCKETS = 16
 BATCH_TOKENS = 65_536
 
+_ID_BYTES = 4
+
 
 def token_lengths(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Each row's ``doc_id`` and ``n_tokens``: those of its text, if any, and an end token."""
@@ -63,6 +65,49 @@ def length_batches(
     )
 
 
+def padded_batches(
+    tokens: DataFrame,
+    pad_id: int,
+    max_length: int = MAX_LENGTH,
+    n_buckets: int = N_BUCKETS,
+    batch_tokens: int = BATCH_TOKENS,
+    seed: int = 0,
+) -> DataFrame:
+    """Fill the :func:`length_batches` with the ids that ``read_token_files`` gives, a row each.
+
+    ``input_ids`` is a matrix of little-endian uint32 with a line of ``bucket_length`` for each of
+    the batch's ``sequences``. These tell the line's ``doc_id``, its ``start`` in that document, and
+    the ``n_tokens`` that come before its padding.
+
+    Documents are told apart by their ``start`` in the corpus, so ``doc_id`` may be null or
+    repeated. Other columns are not read, and no rows give no batches.
+    """
+    docs = tokens.select(F.col("start").alias("document"), "doc_id", "n_tokens", "ids")
+    lengths = docs.select(F.col("document").alias("doc_id"), "n_tokens")
+    plan = length_batches(lengths, max_length, n_buckets, batch_tokens, seed)
+    part = F.substring("ids", F.col("start") * _ID_BYTES + 1, max_length * _ID_BYTES)
+    # Documents are cut before the join, so that each id is shuffled once however long they are.
+    parts = docs.withColumn("start", _starts("n_tokens", max_length)).withColumn("ids", part)
+    padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
+    line = F.struct(
+        "slot",
+        F.struct("doc_id", "start", "n_tokens").alias("sequence"),
+        F.rpad("ids", (F.col("bucket_length") * _ID_BYTES).cast("int"), padding).alias("ids"),
+    )
+    return (
+        parts.drop("n_tokens")
+        .join(plan.withColumnRenamed("doc_id", "document"), ["document", "start"])
+        .groupBy("bucket_length", "batch_no")
+        .agg(F.sort_array(F.collect_list(line)).alias("lines"))
+        .select(
+            "bucket_length",
+            "batch_no",
+            F.col("lines.sequence").alias("sequences"),
+            _end_to_end(F.col("lines.ids")).alias("input_ids"),
+        )
+    )
+
+
 def optimal_bounds(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
     """The rising bucket lengths, ``n_buckets`` at most, that pad these lengths the least."""
     lengths = sorted(histogram)
@@ -87,7 +132,16 @@ def _sequences(lengths: DataFrame, max_length: int) -> DataFrame:
         {"document": F.struct("doc_id"), "one": F.lit(1)}
     )
     numbered = Series.cut(copies, ["document"], ["total"]).with_total_before("one", "copy_no")
-    starts = F.sequence(F.lit(0), F.col("total") - 1, F.lit(max_length))
     n_tokens = F.least(F.col("total") - F.col("start"), F.lit(max_length))
-    cut = numbered.withColumn("start", F.explode(starts))
+    cut = numbered.withColumn("start", _starts("total", max_length))
     return staged(cut.select("doc_id", "copy_no", "start", n_tokens.alias("n_tokens")))
+
+
+def _starts(total: str, max_length: int) -> Column:
+    """A row for the start of each sequence of a document with so many tokens."""
+    return F.explode(F.sequence(F.lit(0), F.col(total) - 1, F.lit(max_length)))
+
+
+def _end_to_end(parts: Column) -> Column:
+    """An array of binaries as one. Spark joins only strings in linear time, hence the detour."""
+    return F.unhex(F.array_join(F.transform(parts, lambda part: F.hex(part)), ""))

@@ -8,12 +8,13 @@ from tapeloom.llm.jaccard import near_duplicate_classes
 from tapeloom.llm.language import fit_language_model, with_language
 from tapeloom.llm.main_text import with_main_text
 from tapeloom.llm.mixing import cyclic_weights, mix_plan
-from tapeloom.llm.packing import length_batches, token_lengths
+from tapeloom.llm.packing import length_batches, padded_batches, token_lengths
 from tapeloom.llm.passages import remove_repeated_passages
 from tapeloom.llm.quality import fit_references, with_quality
 from tapeloom.llm.token_files import read_token_files, write_token_files
 from tapeloom.llm.winnowing import with_fingerprint
 from tapeloom.llm.words import split_words
+from tapeloom.sinks.tables import write_table
 from tapeloom.workspace import run_folder
 
 END_ID = 2
@@ -77,6 +78,15 @@ def token_output(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def training_batches(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pad_id: int = END_ID
+) -> DataFrame:
+    """Write the documents as token files, and from those the padded ``batches`` for a trainer."""
+    folder = run_folder(spark, out_dir)
+    write_token_files(text_table(spark, data_dir, "documents"), folder, END_ID)
+    return write_table(padded_batches(read_token_files(spark, folder), pad_id), folder, "batches")
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and its number of links."""
     return near_duplicate_classes(text_table(spark, data_dir, "documents"))

@@ -2,13 +2,16 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tapeloom.llm.packing import length_batches, optimal_bounds, token_lengths
-from tests.llm.corpus import documents, with_clashes
+from tapeloom.llm.packing import length_batches, optimal_bounds, padded_batches, token_lengths
+from tapeloom.llm.queries import END_ID, training_batches
+from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 
 LENGTHS = "doc_id bigint, n_tokens bigint"
+TOKENS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 
 def padded_size(histogram, bounds):
@@ -53,5 +56,39 @@ def test_texts_are_measured_with_an_end_token(spark):
     assert [row.n_tokens for row in lengths.collect()] == [1, 1, 3]
 
 
+def lines_of(batch):
+    matrix = np.frombuffer(batch.input_ids, "<u4").reshape(-1, batch.bucket_length)
+    return zip(batch.sequences, matrix.tolist(), strict=True)
+
+
+def test_padded_batches_hold_every_id_once(spark, as_on_a_cluster):
+    sizes = [*((number, 1 + 7 * number) for number in range(30)), (None, 5), *[(99, 17)] * 40]
+    rows, owners, pad_id = [], [], 2**32 - 2
+    for doc_id, size in [*sizes, (100, 5000)]:
+        ids = np.arange(len(owners), len(owners) + size, dtype="<u4")
+        rows.append((doc_id, len(owners), size, ids.tobytes()))
+        owners += [(doc_id, place) for place in range(size)]
+    tokens = with_clashes(spark.createDataFrame(rows, TOKENS), "document", "slot", "lines")
+
+    found = []
+    for batch in padded_batches(tokens, pad_id, 64, 4, 200).collect():
+        assert len(batch.input_ids) <= 4 * 200
+        for (doc_id, start, n_tokens), line in lines_of(batch):
+            assert owners[line[0]] == (doc_id, start)
+            assert line == [*range(line[0], line[0] + n_tokens), *[pad_id] * len(line[n_tokens:])]
+            found += line[:n_tokens]
+    assert sorted(found) == list(range(len(owners)))
+
+
+def test_texts_become_batches(spark, tmp_path, out_dir):
+    docs = documents(spark, ODD_TEXTS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    batches = training_batches(spark, str(tmp_path), out_dir, pad_id=0).collect()
+    ids = {one.doc_id: line[: one.n_tokens] for batch in batches for one, line in lines_of(batch)}
+    assert {doc_id: len(own) for doc_id, own in ids.items()} == dict(token_lengths(docs).collect())
+    assert {own[-1] for own in ids.values()} == {END_ID}
+
+
 def test_empty_table(spark):
+    assert padded_batches(spark.createDataFrame([], TOKENS), 0).collect() == []
     assert length_batches(spark.createDataFrame([], LENGTHS)).collect() == []
