@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeloom.llm.arrays import (
+    PIECE_BYTES,
     changes,
     map_to_rows,
     offsets_of,
@@ -60,6 +61,7 @@ def near_duplicate_classes(
     percent: int = SIMILAR_PERCENT,
     group_sets: int = GROUP_SETS,
     count_links: bool = True,
+    shard_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -68,15 +70,15 @@ def near_duplicate_classes(
     with). Only ``doc_id`` and ``text`` are read. A to Z are lower-cased. A text with too few words
     is one shingle; a null text or one without words has none and no links. Repeated rows are linked
     like other copies, and rows that share an id share their component. Rows without an id take no
-    part.
+    part. A task works on ``shard_bytes`` of text at a time, which changes no result.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must lie between 1 and 100")
     named = docs.select(F.col("doc_id").cast("bigint"), "text").dropna(subset="doc_id")
     shingle_sets = partial(_ShingleSets, shingle_words, percent)
     with scratch_folder(docs.sparkSession) as scratch:
-        reduced = Shards.deal(named).with_totals(shingle_sets, _ShingleSets.SCHEMA, np.uint32)
-        sets = staged(reduced, scratch)
+        shards = Shards.deal(named, shard_bytes)
+        sets = staged(shards.with_totals(shingle_sets, _ShingleSets.SCHEMA, np.uint32), scratch)
         distinct = staged(_distinct_sets(sets), scratch)
         joined = distinct.withColumn("root", F.lit(None).cast("bigint"))
         if not count_links:
@@ -88,14 +90,19 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    percent: int = SIMILAR_PERCENT,
+    shard_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Keep, with all its columns, the document with the least id of each component.
 
     Of several rows with that id, the one whose text sorts first stays, null last. Rows without an
     id all stay.
     """
-    classes = near_duplicate_classes(docs, shingle_words, percent, count_links=False)
+    classes = near_duplicate_classes(
+        docs, shingle_words, percent, count_links=False, shard_bytes=shard_bytes
+    )
     leaders = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     place = unused_name("place")
     by_text = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))

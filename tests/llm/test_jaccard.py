@@ -57,6 +57,14 @@ def test_large_families_chains_and_borderline_pairs(spark, group_sets):
     assert as_tuples(uncounted) == [row[:3] for row in expected]
 
 
+def test_small_shards_give_the_same_classes(spark):
+    rng = random.Random(5)
+    originals = [prose(rng, 80) for _ in range(40)]
+    texts = [edited(rng, text, n_edits) for n_edits in range(4) for text in originals]
+    found = near_duplicate_classes(documents(spark, texts), shard_bytes=1000)
+    assert as_tuples(found) == classes_by_brute_force(dict(enumerate(texts)))
+
+
 @pytest.fixture
 def compared(monkeypatch):
     """How many pairs of groups each step of a join compares."""
