@@ -18,6 +18,7 @@ from tapeloom.feeds.feed import Feed
 from tapeloom.functions.clock import Day, parse_day
 from tapeloom.sinks.store import Store
 from tapeloom.sinks.tables import write_table
+from tapeloom.sources.bodies import small_batches
 from tapeloom.sources.tables import all_fetches, over_all_cores, scan_table
 from tapeloom.workspace import cached, output_folder, run_folder, side_by_side
 
@@ -109,7 +110,8 @@ def _load_each(
             return error
         return None
 
-    outcomes = side_by_side(*(partial(attempt, feed) for feed in feeds))
+    with small_batches(spark):
+        outcomes = side_by_side(*(partial(attempt, feed) for feed in feeds))
     errors = {feed.name: error for feed, error in zip(feeds, outcomes)}
     status = {
         "feed": list(errors),
