@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tapeloom.functions.clock import Day
 from tapeloom.sinks.tables import write_quarantine
+from tapeloom.sources.bodies import small_batches
 from tapeloom.sources.tables import read_payloads
 from tapeloom.workspace import cached
 
@@ -116,6 +117,6 @@ def all_rejects(*feeds: ParsedFeed) -> DataFrame:
 @contextmanager
 def quarantining(run_dir: str, *feeds: ParsedFeed) -> Iterator[None]:
     """Write the feeds' rejects to ``quarantine``; inside the block, nothing is parsed again."""
-    with cached(*(feed.payloads for feed in feeds)):
+    with small_batches(feeds[0].payloads.sparkSession), cached(*(feed.payloads for feed in feeds)):
         write_quarantine(all_rejects(*feeds), run_dir)
         yield

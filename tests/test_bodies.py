@@ -82,3 +82,8 @@ def run_in_small_batches(spark, tables, markets, monkeypatch):
 def test_feed_tables_are_loaded_in_small_batches(run_in_small_batches, markets):
     report = run_in_small_batches("load_feeds_by_day")
     assert_rows(report.select("market_id", "stored_rows"), [(market, 1) for market in markets])
+
+
+def test_the_market_sheet_reads_pages_in_small_batches(run_in_small_batches, markets):
+    sheet = run_in_small_batches("daily_market_sheet")
+    assert_rows(sheet.select("market_id", "foreign_net_oi"), zip(markets, markets))
