@@ -11,6 +11,7 @@ from tapeloom.feeds.pages import FEED_WORDS, gate_fault
 from tapeloom.functions.checks import first_failure
 from tapeloom.functions.clock import Day, date_text, parse_day
 from tapeloom.sinks.tables import write_apart, write_table
+from tapeloom.sources.bodies import small_batches
 from tapeloom.sources.documents import is_rectangular, with_envelope
 from tapeloom.sources.html import table_grids
 from tapeloom.sources.tables import PAYLOAD_TABLES, all_fetches, read_table, scan_table
@@ -119,7 +120,7 @@ def html_table_rows(spark: SparkSession, data_dir: str, out_dir: str | None = No
             "row.*",
         )
     )
-    with cached(pages):
+    with small_batches(spark), cached(pages):
         write_table(skipped.hint("rebalance"), run_dir, "skipped_pages")
         return write_table(rows, run_dir, "table_rows")
 

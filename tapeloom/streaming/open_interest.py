@@ -8,6 +8,7 @@ from tapeloom.market import MARKET_DAY
 from tapeloom.operators.documents import nest_first_page
 from tapeloom.operators.latest import earliest
 from tapeloom.sinks.daily_store import DailyStore
+from tapeloom.sources.bodies import small_batches
 from tapeloom.sources.tables import over_all_cores
 from tapeloom.streaming.runner import quarantine_batch, replay, start_stream
 from tapeloom.workspace import output_folder, side_by_side
@@ -26,11 +27,12 @@ def start_open_interest_documents(
         store = DailyStore(batch.sparkSession, f"{out_dir}/documents")
         pages = OPEN_INTEREST.parse(over_all_cores(batch))
         documents = nest_first_page(pages.rows(), ENTRY_FIELDS)
-        side_by_side(
-            lambda: store.append(documents, label),
-            lambda: quarantine_batch(pages.rejects(), out_dir, label),
-            sharing=[pages.payloads],
-        )
+        with small_batches(batch.sparkSession):
+            side_by_side(
+                lambda: store.append(documents, label),
+                lambda: quarantine_batch(pages.rejects(), out_dir, label),
+                sharing=[pages.payloads],
+            )
         store.compact(_of_first_page)
 
     return start_stream(html_payloads, out_dir, apply, every)

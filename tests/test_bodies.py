@@ -87,3 +87,13 @@ def test_feed_tables_are_loaded_in_small_batches(run_in_small_batches, markets):
 def test_the_market_sheet_reads_pages_in_small_batches(run_in_small_batches, markets):
     sheet = run_in_small_batches("daily_market_sheet")
     assert_rows(sheet.select("market_id", "foreign_net_oi"), zip(markets, markets))
+
+
+def test_open_interest_is_loaded_in_small_batches(run_in_small_batches, markets):
+    rows = run_in_small_batches("open_interest_feed")
+    assert_rows(rows.select("market_id", "net_oi_lots"), zip(markets, markets))
+
+
+@pytest.mark.parametrize("name", ["html_table_rows", "stream_open_interest_documents"])
+def test_pages_are_explored_and_streamed_in_small_batches(run_in_small_batches, markets, name):
+    assert run_in_small_batches(name).count() == len(markets)
