@@ -97,3 +97,8 @@ def test_open_interest_is_loaded_in_small_batches(run_in_small_batches, markets)
 @pytest.mark.parametrize("name", ["html_table_rows", "stream_open_interest_documents"])
 def test_pages_are_explored_and_streamed_in_small_batches(run_in_small_batches, markets, name):
     assert run_in_small_batches(name).count() == len(markets)
+
+
+def test_the_daily_update_reads_pages_in_small_batches(run_in_small_batches, markets):
+    report = run_in_small_batches("daily_update_run")
+    assert_rows(report.select("market_id", "inserted_days"), [(market, 1) for market in markets])
