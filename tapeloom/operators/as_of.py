@@ -17,7 +17,8 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str
 
     A key is one window, which suits short series such as daily ones.
     """
-    return _matched(_stacked(left, right, keys, time), keys, time).select(*left.columns, "known.*")
+    filled = _filled(_stacked(left, right, keys, time), keys, time)
+    return filled.where("is_left").select(*left.columns, "known.*")
 
 
 def as_of_join_by_period(
@@ -26,15 +27,17 @@ def as_of_join_by_period(
     """Like :func:`as_of_join`, but a key is split by ``period``, which must rise with the time.
 
     A left row that finds nothing in its own period takes the last right row of the earlier ones.
+    The right side is sorted once; of its rows, only the last of each period goes any further.
     """
-    both = checkpoint(_stacked(left, right, keys, time).withColumn("period", period))
-    piece = [*keys, "period"]
+    # A sort is fastest when its first column settles most comparisons.
+    piece = ["period", *keys]
+    both = _stacked(left, right, keys, time).withColumn("period", period)
+    kept = checkpoint(_filled(both, piece, time).where("is_left OR is_last"))
     earlier = Window.partitionBy(*keys).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
-    last_of_period = F.max_by("known", F.when(F.isnotnull("known"), F.col(time)))
-    carry = F.last(last_of_period, ignorenulls=True).over(earlier)
+    carry = F.last("known", ignorenulls=True).over(earlier)
     return (
-        _matched(both, piece, time)
-        .join(both.groupBy(piece).agg(carry.alias("carried")), piece, "left")
+        kept.where("is_left")
+        .join(kept.where("is_last").select(*piece, carry.alias("carried")), piece, "left")
         .withColumn("known", F.coalesce("known", "carried"))
         .select(*left.columns, "known.*")
     )
@@ -47,12 +50,13 @@ def _stacked(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str)
     return left.unionByName(known, allowMissingColumns=True)
 
 
-def _matched(both: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """The left rows, each with the latest ``known`` of its key."""
+def _filled(both: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Each row with its key's latest ``known``, and the marks ``is_left`` and ``is_last``."""
     in_time = Window.partitionBy(*keys).orderBy(time, "is_left")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        both.withColumn("is_left", F.isnull("known"))
-        .withColumn("known", F.last("known", ignorenulls=True).over(so_far))
-        .where("is_left")
+    return both.withColumn("is_left", F.isnull("known")).withColumns(
+        {
+            "known": F.last("known", ignorenulls=True).over(so_far),
+            "is_last": F.isnull(F.lead("is_left").over(in_time)),
+        }
     )
