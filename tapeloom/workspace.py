@@ -84,9 +84,10 @@ def side_by_side(*steps: Callable[[], Any], sharing: Sequence[DataFrame] = ()) -
     A small write then no longer leaves the cluster idle. The DataFrames that the steps are
     ``sharing`` are computed once beforehand. A failure is raised when all steps have ended.
     """
-    in_job_group = inheritable_thread_target(SparkSession.active())
+    spark = SparkSession.active()
     with cached(*sharing), ThreadPoolExecutor(len(steps)) as threads:
         for frame in sharing:
             frame.count()
-        running = [threads.submit(in_job_group(step)) for step in steps]
+        # Settings reach tasks as thread properties, so each step needs its own copy of those.
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
