@@ -13,6 +13,7 @@ from tapeloom.functions.checks import first_failure
 from tapeloom.functions.clock import compact_date
 from tapeloom.functions.numbers import to_number
 from tapeloom.functions.text import trim
+from tapeloom.sources.bodies import read_each
 from tapeloom.sources.tables import is_answered
 
 # Header names of the trading date and of the index.
@@ -24,8 +25,7 @@ _LINES_BEFORE_DATA = 2
 
 def _decode_big5(bodies: pa.Array) -> pa.Array:
     """Spark decodes Big5 only behind a legacy setting, which a job should not depend on."""
-    texts = (body and body.decode("big5", "replace") for body in bodies.to_pylist())
-    return pa.array(texts, pa.string())
+    return read_each(lambda body: body and body.decode("big5", "replace"), bodies, pa.string())
 
 
 def _cells(line: Column) -> Column:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapeloom.catalog import jobs
+from tapeloom.feeds.volatility_index import _decode_big5
 from tapeloom.sources import bodies, html
 from tapeloom.sources.bodies import BATCH_SETTING, read_each, small_batches
 from tests.support.compare import assert_rows
@@ -102,3 +103,12 @@ def test_pages_are_explored_and_streamed_in_small_batches(run_in_small_batches,
 def test_the_daily_update_reads_pages_in_small_batches(run_in_small_batches, markets):
     report = run_in_small_batches("daily_update_run")
     assert_rows(report.select("market_id", "inserted_days"), [(market, 1) for market in markets])
+
+
+def test_more_big5_files_in_a_batch_take_no_more_python_objects():
+    texts = [f"交易日期\t{number}\n" * 500 for number in range(1000)]
+    files = pa.array([text.encode("big5") for text in texts] + [b"", None])
+    _, few = with_peak_bytes(_decode_big5, files[:100])
+    decoded, many = with_peak_bytes(_decode_big5, files)
+    assert decoded.to_pylist() == [*texts, "", None]
+    assert many < 2 * few
