@@ -6,11 +6,13 @@ A feed's rows are the store ``<out_dir>/feeds/<name>/rows``, and its rejected pa
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import partial, reduce
+from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeloom.feeds.catalog import FEEDS, FEEDS_BY_NAME
@@ -68,14 +70,16 @@ def feed_table_report(
     spark: SparkSession, data_dir: str, out_dir: str, feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:
     """Per feed, market and request day: the payloads fetched, and what the table holds of them."""
-    sightings = []
+    sightings, key = [], ["market_id", "request_day", "payload_id"]
     for feed in feeds:
-        fetched = scan_table(spark, data_dir, feed.table).where(feed.owns())
         rows = read_feed_table(spark, out_dir, feed.name)
         day = F.col("trade_day" if "trade_day" in rows.columns else "ratio_date").cast("date")
-        key = [F.lit(feed.name).alias("feed"), "market_id", "request_day", "payload_id"]
-        sightings.append(rows.select(*key, F.lit(1).alias("rows"), day.alias("day")))
-        sightings.append(fetched.select(*key, F.lit(0), F.lit(None)))
+        owner = F.lit(feed.name).alias("feed")
+        sightings.append(rows.select(owner, *key, F.lit(1).alias("rows"), day.alias("day")))
+    for table, owners in _by_table(feeds).items():
+        fetched = scan_table(spark, data_dir, table).where(_any_owns(owners))
+        owner = F.coalesce(*(F.when(feed.owns(), feed.name) for feed in owners))
+        sightings.append(fetched.select(owner, *key, F.lit(0), F.lit(None)))
     return (
         reduce(DataFrame.union, sightings)
         .groupBy(*_REQUEST, "payload_id")
@@ -94,6 +98,41 @@ def _store(spark: SparkSession, out_dir: str, name: str, part: str) -> Store:
     return Store(spark, f"{out_dir}/feeds/{name}/{part}", "request_day")
 
 
+def _by_table(feeds: Sequence[Feed]) -> dict[str, list[Feed]]:
+    owners = {}
+    for feed in feeds:
+        owners.setdefault(feed.table, []).append(feed)
+    return owners
+
+
+def _any_owns(feeds: Sequence[Feed]) -> Column:
+    return reduce(or_, (feed.owns() for feed in feeds))
+
+
+@contextmanager
+def _shared_payloads(
+    feeds: Sequence[Feed], read: Callable[[str], DataFrame]
+) -> Iterator[dict[str, DataFrame]]:
+    """The payloads of each table that several of the feeds use, read once and cached.
+
+    A table that fails is left out, since some of its feeds may still be able to read their part.
+    """
+    shared = {}
+    with ExitStack() as caches:
+        for table, owners in _by_table(feeds).items():
+            if len(owners) == 1:
+                continue
+            try:
+                payloads = read(table).where(_any_owns(owners))
+                caches.enter_context(cached(payloads))
+                payloads.count()
+            except Exception:
+                logger.warning("the feeds of %s will each read it alone", table, exc_info=True)
+            else:
+                shared[table] = payloads
+        yield shared
+
+
 def _load_each(
     spark: SparkSession,
     data_dir: str,
@@ -102,16 +141,21 @@ def _load_each(
     first: dt.date | None,
     last: dt.date | None,
 ) -> None:
-    def attempt(feed: Feed) -> Exception | None:
+    read = partial(_read_days, spark, data_dir, first=first, last=last)
+
+    def attempt(feed: Feed, shared: dict[str, DataFrame]) -> Exception | None:
         try:
-            _load_days(spark, data_dir, out_dir, feed, first, last)
+            payloads = shared[feed.table] if feed.table in shared else read(feed.table)
+            _load_days(spark, payloads, out_dir, feed, first, last)
         except Exception as error:
             logger.exception("the load of %s failed", feed.name)
             return error
         return None
 
-    with small_batches(spark):
-        outcomes = side_by_side(*(partial(attempt, feed) for feed in feeds))
+    # Only a single day's bodies are cached. Those of a range grow with the length of the history.
+    sharing = feeds if first and first == last else ()
+    with small_batches(spark), _shared_payloads(sharing, read) as shared:
+        outcomes = side_by_side(*(partial(attempt, feed, shared) for feed in feeds))
     errors = {feed.name: error for feed, error in zip(feeds, outcomes)}
     status = {
         "feed": list(errors),
@@ -123,23 +167,30 @@ def _load_each(
         raise ExceptionGroup(f"not loaded: {', '.join(failed)}", list(failed.values()))
 
 
+def _read_days(
+    spark: SparkSession, data_dir: str, table: str, first: dt.date | None, last: dt.date | None
+) -> DataFrame:
+    payloads = scan_table(spark, data_dir, table)
+    if first:
+        payloads = payloads.where(F.col("request_day") >= first)
+    if last:
+        payloads = payloads.where(F.col("request_day") <= last)
+    return over_all_cores(payloads)
+
+
 def _load_days(
     spark: SparkSession,
-    data_dir: str,
+    payloads: DataFrame,
     out_dir: str,
     feed: Feed,
     first: dt.date | None,
     last: dt.date | None,
 ) -> None:
-    payloads = scan_table(spark, data_dir, feed.table)
-    if first:
-        payloads = payloads.where(F.col("request_day") >= first)
-    if last:
-        payloads = payloads.where(F.col("request_day") <= last)
-    parsed = feed.parse(over_all_cores(payloads))
+    parsed = feed.parse(payloads)
     rows = parsed.rows().join(parsed.payloads.select("payload_id", "request_day"), "payload_id")
     with cached(parsed.payloads):
-        for part, content in {"rows": rows, "quarantine": parsed.rejects()}.items():
+        # The rejects fill the cache. If the join came first, both its sides would parse at once.
+        for part, content in {"quarantine": parsed.rejects(), "rows": rows}.items():
             store = _store(spark, out_dir, feed.name, part)
             days = [day for day in store.partitions() if (first or day) <= day <= (last or day)]
             store.replace(content, days)

@@ -26,6 +26,17 @@ def changed_settings(spark, values):
             spark.conf.set(key, value)
 
 
+def counted(rows, counter):
+    """The same rows, which add their number to an accumulator each time Spark computes them."""
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def started_together(request, run, *arguments):
     """Yield, by ``name``, a future of ``run`` for each selected test of the requesting class.
 

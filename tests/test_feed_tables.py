@@ -2,15 +2,20 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tapeloom.feeds.catalog import FEEDS
+from tapeloom.plans.reports import feed_tables
 from tapeloom.plans.reports.feed_tables import load_feeds, read_feed_table
 from tapeloom.sinks.store import Store
-from tests.support.compare import last_written, rows_of
-from tests.support.tables import DAY, day, index_answer, interest_row, page
+from tapeloom.sources.tables import scan_table
+from tests.support.compare import assert_rows, last_written, rows_of
+from tests.support.running import counted
+from tests.support.tables import DAY, day, index_answer, interest_row, page, payload, write_rows
 
 FEED = "index_total_return"
+NEIGHBOUR = "index_price"
 
 
 def test_a_load_replaces_its_own_day_and_no_other(spark, tables, out_dir):
@@ -40,6 +45,68 @@ def test_a_failed_feed_does_not_block_the_others(spark, tables, out_dir):
     assert read_feed_table(spark, out_dir, "fut_oi").count() == 1
 
 
+def test_a_days_load_and_its_report_each_read_a_table_once(spark, tables, out_dir, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(feed_tables, "scan_table", lambda *table: counted(scan_table(*table), read))
+    answers = [index_answer(FEED, {0: "1"}), index_answer(NEIGHBOUR, {0: "2"})]
+    report = load_feeds(spark, tables(json_payloads=answers), out_dir, [FEED, NEIGHBOUR], DAY)
+    assert read.value == len(answers)
+    assert_rows(report, [(feed, 1, DAY, 1, 1, 1, DAY) for feed in (FEED, NEIGHBOUR)])
+    assert read.value == 2 * len(answers)
+
+
+def test_the_write_that_parses_a_feed_asks_for_it_once(spark, tables, out_dir, monkeypatch, capsys):
+    plans, replace = [], Store.replace
+
+    def recorded(store, rows, days):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        replace(store, rows, days)
+
+    monkeypatch.setattr(Store, "replace", recorded)
+    load_feeds(spark, tables(json_payloads=[index_answer(FEED, {0: "1"})]), out_dir, [FEED])
+    assert plans[0].count("InMemoryTableScan") == 1
+
+
+@pytest.mark.parametrize("request_day", [DAY, None])
+def test_odd_payloads_load_alike_by_day_and_all_at_once(spark, tables, out_dir, request_day):
+    answers = [
+        index_answer(FEED, {0: "1"}, market_id=None),
+        payload(FEED, None),
+        payload(FEED, ""),
+        payload(None, "{}"),
+        index_answer(FEED, {0: "2"}, payload_id=None),
+        *[index_answer(NEIGHBOUR, {0: "3"}, payload_id=9)] * 2,
+    ]
+    data_dir = tables(json_payloads=answers, vix_payloads=[payload(FEED, b""), payload(None, None)])
+    report = load_feeds(spark, data_dir, out_dir, [FEED, NEIGHBOUR, "put_call", "vix"], request_day)
+    expected = [
+        (FEED, None, DAY, 1, 1, 1, DAY),
+        (FEED, 1, DAY, 3, 0, 0, None),
+        (NEIGHBOUR, 1, DAY, 1, 1, 4, DAY),
+        ("vix", 1, DAY, 2, 0, 0, None),
+    ]
+    assert_rows(report, expected)
+    quarantine = Store(spark, f"{out_dir}/feeds/{FEED}/quarantine").read()
+    assert rows_of(quarantine, "payload_id", "reason") == [(2, "unanswered"), (3, "no_envelope")]
+
+
+def test_a_damaged_file_fails_only_the_feed_that_is_in_it(spark, tmp_path, out_dir):
+    files = {feed: tmp_path / f"json_payloads.parquet/{feed}.parquet" for feed in (FEED, NEIGHBOUR)}
+    for number, (feed, file) in enumerate(files.items()):
+        write_rows(file, "json_payloads", [index_answer(feed, {0: "1"}, payload_id=number)])
+    # A made-up corruption of one file's bodies, which leaves its footer readable.
+    metadata = pq.read_metadata(files[FEED])
+    with files[FEED].open("r+b") as damaged:
+        damaged.seek(metadata.row_group(0).column(metadata.num_columns - 1).data_page_offset)
+        damaged.write(bytes(16))
+    with pytest.raises(ExceptionGroup, match=FEED):
+        load_feeds(spark, str(tmp_path), out_dir, [FEED, NEIGHBOUR], DAY)
+    status = last_written(spark, out_dir, "status")
+    assert dict(rows_of(status, "feed", "outcome")) == {FEED: "failed", NEIGHBOUR: "finished"}
+    assert read_feed_table(spark, out_dir, NEIGHBOUR).count() == 1
+
+
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_source_names_belong_to_columns_and_differ(spark, odd_dir, feed):
     assert set() < feed.source_names.keys() < set(feed.read(spark, odd_dir).rows().columns)
