@@ -5,7 +5,7 @@ Here the ids are bits in the store ``seen``, 64 neighbouring lines of the tape t
 reads only the words of its own days and range of ids, and adds its own.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapeloom.sinks.store import Partitions, Store
 from tapeloom.sources.tables import over_all_cores
 from tapeloom.streaming.runner import start_stream
-from tapeloom.workspace import side_by_side
+from tapeloom.workspace import cached, side_by_side
 
 # Once in this many batches, the small files of the batch's days are folded together.
 BATCHES_PER_FOLD = 32
@@ -26,23 +26,38 @@ _BIT = "shiftleft(1L, int(tick_id & 63))"
 def start_tick_stream(
     ticks: DataFrame,
     out_dir: str,
-    apply: Callable[[DataFrame, Partitions, str], None],
+    apply: Callable[..., None],
     every: str | None,
+    parse: Callable[[DataFrame], tuple[DataFrame, Sequence[DataFrame]]] | None = None,
 ) -> StreamingQuery:
-    """Call ``apply`` with the raw lines that no earlier batch had, the batch's days and label."""
+    """Call ``apply`` with the raw lines that no earlier batch had, the batch's days and label.
 
-    def apply_to_unseen(batch: DataFrame, label: str) -> None:
+    A stream with several outputs gives ``parse``, which returns all lines parsed and the parts it
+    derives from them, each with ``tick_id`` and ``file_day``. ``apply`` then gets what is new in
+    each part. The parsed lines are cached and also give the ids, so the batch is read only once.
+    """
+
+    def apply_to_batch(batch: DataFrame, label: str) -> None:
+        lines = over_all_cores(batch)
+        if parse is None:
+            apply_to_unseen(batch, [lines], label)
+            return
+        parsed, parts = parse(lines)
+        with cached(parsed):
+            apply_to_unseen(parsed, parts, label)
+
+    def apply_to_unseen(batch: DataFrame, parts: Sequence[DataFrame], label: str) -> None:
         seen = Store(batch.sparkSession, f"{out_dir}/seen", "file_day")
         ids = batch.selectExpr("file_day", f"{_WORD} AS word", f"{_BIT} AS bits")
         days, low, high = ids.selectExpr("collect_set(file_day)", "min(word)", "max(word)").first()
-        lines = over_all_cores(batch)
         if days and seen.exists():
             # A batch that is run again may find its own ids there already, and must ignore them.
             earlier = seen.read(days).where(F.col("batch") != label)
-            lines = _unseen(lines, earlier.where(f"word >= {low} AND word <= {high}"))
-        side_by_side(lambda: apply(lines, days, label), lambda: _remember(seen, ids, days, label))
+            in_range = earlier.where(f"word >= {low} AND word <= {high}")
+            parts = [_unseen(part, in_range) for part in parts]
+        side_by_side(lambda: apply(*parts, days, label), lambda: _remember(seen, ids, days, label))
 
-    return start_stream(ticks, out_dir, apply_to_unseen, every)
+    return start_stream(ticks, out_dir, apply_to_batch, every)
 
 
 def _united(ids: DataFrame) -> DataFrame:
@@ -50,7 +65,8 @@ def _united(ids: DataFrame) -> DataFrame:
 
 
 def _unseen(lines: DataFrame, seen: DataFrame) -> DataFrame:
-    is_seen = F.expr(f"file_day = seen_day AND {_WORD} = word AND (bits & {_BIT}) != 0")
+    # The word alone is the key, as Spark's join table for a single number is much the smaller.
+    is_seen = F.expr(f"{_WORD} = word AND if(file_day = seen_day, bits & {_BIT}, 0) != 0")
     return lines.join(seen.withColumnRenamed("file_day", "seen_day"), is_seen, "anti")
 
 

@@ -24,8 +24,7 @@ def start_tick_landing(ticks: DataFrame, out_dir: str, every: str | None = None)
     A quarantined tick has its ``reason`` and its ``line`` as it came.
     """
 
-    def land(lines: DataFrame, days: Partitions, label: str) -> None:
-        landed = Store(lines.sparkSession, f"{out_dir}/ticks", "file_day")
+    def judge(lines: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         fault, line = tick_fault(), F.struct(*LINE_FIELDS, "remark", "received_at")
         judged = typed_lines(lines.withColumn("line", line)).select(
             "tick_id",
@@ -36,14 +35,17 @@ def start_tick_landing(ticks: DataFrame, out_dir: str, every: str | None = None)
         )
         valid = once_each(judged.where("reason IS NULL").drop("reason", "line"))
         invalid = judged.where("reason IS NOT NULL").select("tick_id", "file_day", "reason", "line")
+        return judged, [valid, invalid.distinct()]
+
+    def land(valid: DataFrame, invalid: DataFrame, days: Partitions, label: str) -> None:
+        landed = Store(valid.sparkSession, f"{out_dir}/ticks", "file_day")
         side_by_side(
             lambda: landed.append(valid, label),
-            lambda: quarantine_batch(invalid.distinct(), out_dir, label),
-            sharing=[judged],
+            lambda: quarantine_batch(invalid, out_dir, label),
         )
         landed.compact(busy=days)
 
-    return start_tick_stream(ticks, out_dir, land, every)
+    return start_tick_stream(ticks, out_dir, land, every, judge)
 
 
 def stream_tick_landing(

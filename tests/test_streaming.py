@@ -13,9 +13,9 @@ from tapeloom.streaming.index_join import read_index_days, start_index_join
 from tapeloom.streaming.open_interest import read_documents, start_open_interest_documents
 from tapeloom.streaming.runner import arrivals
 from tapeloom.streaming.tick_landing import start_tick_landing, stream_tick_landing
-from tests.support.compare import bar_files, file_stamps, rows_of
+from tests.support.compare import assert_rows, bar_files, file_stamps, rows_of
 from tests.support.results import JOBS
-from tests.support.running import stopping
+from tests.support.running import AS_ON_A_CLUSTER, changed_settings, counted, stopping
 from tests.support.tables import (
     DAY,
     archive,
@@ -85,6 +85,36 @@ def test_ticks_land_once_across_a_fold_of_the_seen_ids(spark, deliveries, out_di
     assert rows_of(quarantine, "tick_id", "reason", "line.price") == [(62, "bad_price", "-")]
 
 
+def test_landing_reads_each_batch_once(spark, deliveries, out_dir):
+    read = spark.sparkContext.accumulator(0)
+    deliver = deliveries(lambda ticks, to: start_tick_landing(counted(ticks, read), to), "ticks")
+    lines = [tick(tick_id=1), tick(price="-", tick_id=2), tick(tick_id=3)]
+    deliver(*lines[:2])
+    deliver(*lines)
+    assert read.value == 5
+    assert rows_of(Store(spark, f"{out_dir}/ticks").read(), "tick_id") == [(1,), (3,)]
+
+
+@pytest.mark.parametrize("settings", [{}, AS_ON_A_CLUSTER], ids=["broadcast", "shuffled"])
+def test_a_landed_tick_is_known_again_by_its_id_and_day(spark, deliveries, out_dir, settings):
+    deliver = deliveries(start_tick_landing, "ticks")
+    lines = [
+        tick(tick_id=1),
+        tick(tick_id=2, product=None),
+        tick(tick_id=3, file_day=None),
+        tick(tick_id=None),
+    ]
+    reused = [tick(tick_id=1, file_day=day(1)), tick(tick_id=1, price=""), tick(tick_id=2)]
+    with changed_settings(spark, settings):
+        deliver(*lines, *lines)
+        deliver()
+        deliver(*lines, *reused)
+    landed = Store(spark, f"{out_dir}/ticks").read().select("tick_id", "file_day")
+    assert_rows(landed, [(1, DAY), (1, day(1)), *[(3, None), (None, DAY)] * 2])
+    quarantine = spark.read.parquet(f"{out_dir}/quarantine")
+    assert rows_of(quarantine, "tick_id", "reason") == [(2, "blank_product")]
+
+
 def test_a_stream_that_lost_its_checkpoint_neither_skips_nor_repeats(spark, deliveries, out_dir):
     deliver = deliveries(trade_views.start_quote_board, "ticks")
     deliver(tick(tick_id=1))
