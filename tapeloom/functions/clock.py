@@ -84,6 +84,11 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("bigint")
 
 
+def epoch_seconds(time: ColumnOrName) -> Column:
+    """Seconds since 1970 as a double, which tells microseconds apart for 272 years either way."""
+    return (as_column(time) - F.expr(_EPOCH)).cast("decimal(18,6)").cast("double")
+
+
 def _seconds_into(time: ColumnOrName, minutes: int) -> Column:
     return F.pmod(seconds_between(F.expr(_EPOCH), time), F.lit(60 * minutes))
 

@@ -7,16 +7,19 @@ from statistics import median
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeloom.functions.clock import interval_start, seconds_between
+from tapeloom.functions.clock import epoch_seconds, interval_start, seconds_between
 from tapeloom.functions.text import trim
 from tapeloom.market import INSTRUMENT_DAY, PRODUCT_DAY
 from tapeloom.operators.as_of import as_of_join_by_period
 from tapeloom.operators.recurrence import with_recurrence
 from tapeloom.operators.series import IS_OWN, PLACE, Series, map_segments
+from tapeloom.operators.sorted_rows import stretches
 from tapeloom.sources.tape import (
     TRADE_ORDER,
     delivered_trades,
@@ -34,6 +37,8 @@ VOLUME_BANDS = {"band_low": 15, "median_price": 50, "band_high": 85}
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
+_SIDES = {"bought": 1, "sold": -1, "leading": 0}
+
 
 def spikes(trades: DataFrame, reach: int, seconds: int, percent: int) -> DataFrame:
     """The trades that are more than ``percent`` away from the median of their neighbours.
@@ -112,17 +117,59 @@ class TickRule:
 
 def order_flow(trades: DataFrame) -> DataFrame:
     """Each instrument's daily volume, split by the :class:`TickRule`, which starts anew daily."""
-    rows = trades.select(*INSTRUMENT_DAY, *TRADE_ORDER, "price", "volume")
-    sided = with_recurrence(Series.cut(rows, INSTRUMENT_DAY, TRADE_ORDER), "price", TickRule())
-    volumes = (
-        F.sum(F.when(F.col("side") == side, F.col("volume")).otherwise(0)).alias(f"{name}_volume")
-        for name, side in {"buy": 1, "sell": -1, "unsigned": 0}.items()
+    # Seconds sort like the times they stand for, and compress better in the shuffle.
+    second = epoch_seconds("tick_time").alias("second")
+    rows = trades.select(*INSTRUMENT_DAY, second, "tick_id", "price", "volume")
+    # The sort first samples its input, which would fetch the trades from their shuffle twice.
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        pieces = Series.cut(rows, INSTRUMENT_DAY, ["second", "tick_id"], condense=_flow_pieces)
+    finally:
+        rows.unpersist()
+
+    def leading(side: int) -> Column:
+        return F.sum(F.when(F.col("side") == side, F.col("leading")).otherwise(0))
+
+    sided = with_recurrence(pieces, "price", TickRule())
+    days = sided.groupBy(*INSTRUMENT_DAY).agg(
+        (F.sum("bought") + leading(1)).alias("buy_volume"),
+        (F.sum("sold") + leading(-1)).alias("sell_volume"),
+        leading(0).alias("unsigned_volume"),
     )
     buys, sells = F.col("buy_volume"), F.col("sell_volume")
-    days = sided.groupBy(*INSTRUMENT_DAY).agg(*volumes)
     return days.withColumn("imbalance", F.try_divide(buys - sells, buys + sells))
 
 
+def _flow_pieces(sorted_trades: DataFrame) -> DataFrame:
+    """Pieces of consecutive trades, each with its first price and the lots bought and sold.
+
+    Lots before the first price change are ``leading``: their side depends on earlier pieces.
+    """
+    trades = sorted_trades.select(*INSTRUMENT_DAY, "price", "volume")
+    schema = trades.withColumns(dict.fromkeys(_SIDES, F.col("volume"))).drop("volume").schema
+    return trades.mapInArrow(lambda batches: map(_sum_pieces, batches), schema.toNullable())
+
+
+def _sum_pieces(trades: pa.RecordBatch) -> pa.RecordBatch:
+    # Unlike the keys themselves, their codes are never null.
+    codes = {name: trades[name].dictionary_encode("encode").indices for name in INSTRUMENT_DAY}
+    days, prices = stretches(pa.record_batch(codes), INSTRUMENT_DAY), trades["price"].to_numpy()
+    sides = np.concatenate([TickRule().run(None, prices[day])[0][0] for day in days])
+
+    is_start = np.zeros(len(trades), bool)
+    is_start[[day.start for day in days]] = True
+    # The two trades of the last price change hand the price and the side on to the next batch.
+    last_change = np.flatnonzero(np.diff(prices))[-1:]
+    is_start[last_change] = is_start[last_change + 1] = True
+
+    pieces, numbers = trades.drop_columns("volume").filter(is_start), is_start.cumsum()
+    for name, side in _SIDES.items():
+        lots = pa.table({"piece": numbers, "lots": pc.if_else(sides == side, trades["volume"], 0)})
+        sums = lots.group_by("piece", use_threads=False).aggregate([("lots", "sum")])
+        pieces = pieces.append_column(name, sums.sort_by("piece")["lots_sum"].combine_chunks())
+    return pieces
+
+
 def volume_by_price(trades: DataFrame) -> DataFrame:
     """Per instrument and day with volume: its busiest price and the prices of the volume bands.
 

@@ -51,17 +51,19 @@ class Series:
         keys: Sequence[str],
         order: Sequence[str],
         partitions: int | None = None,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
     ) -> "Series":
         """Sort rows into partitions, by default as many as Spark chooses, and those into segments.
 
         Keys must not be null, and ``order`` must tell a key's rows apart. The range bounds come
         from a sample, so the result is checkpointed for all later steps to see the same cut.
+        Before that, ``condense`` may turn the sorted rows into fewer, in place and in their order.
         """
         columns = [*keys, *order]
         ranges = rows.repartitionByRange(*([partitions] if partitions else []), *columns)
-        placed = checkpoint(
-            ranges.sortWithinPartitions(*columns).withColumn(PLACE, F.monotonically_increasing_id())
-        )
+        in_order = ranges.sortWithinPartitions(*columns)
+        kept = condense(in_order) if condense else in_order
+        placed = checkpoint(kept.withColumn(PLACE, F.monotonically_increasing_id()))
         counts = placed.groupBy(F.expr(f"{PLACE} div {_PLACES_PER_PARTITION}")).count()
         partition_rows = dict(sorted(counts.collect()))
         segment_rows = 1 + max(partition_rows.values(), default=0) // SEGMENTS_PER_PARTITION
